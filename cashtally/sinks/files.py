@@ -1,0 +1,26 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names, without folder, of everything that fits a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    system, location = _resolve(spark, path)
+    system.createNewFile(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,0 +1,34 @@
+"""Loads the plain-SQL definitions that lie beside the Spark code.
+
+Each `.sql` file states in DuckDB SQL what a job returns, with no regard for scale. Tests hold
+the Spark plans to them. `$name` stands for a parameter, or else for the query in `name.sql`.
+"""
+
+import re
+from datetime import date, timedelta
+from pathlib import Path
+
+from cashtally import defaults
+
+_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+
+_DATES = {
+    "run_date": defaults.RUN_DATE,
+    "report_date": defaults.REPORT_DATE,
+    "first_date": defaults.MONTH.first,
+    "last_date": defaults.MONTH.last,
+}
+
+
+def definition(name: str, **dates: date) -> str:
+    """The self-contained SQL text of `name`; `dates` override the default dates."""
+    dates = _DATES | dates
+    if name == "daily_run":
+        day = dates["run_date"] - timedelta(days=1)
+        dates |= {"report_date": day, "first_date": day, "last_date": day}
+
+    def expand(placeholder: re.Match) -> str:
+        word = placeholder.group(1)
+        return f"DATE '{dates[word]}'" if word in dates else f"(\n{definition(word, **dates)})"
+
+    return re.sub(r"\$([a-z_]+)", expand, _FILES[name].read_text(encoding="utf-8"))
