@@ -1,14 +1,17 @@
 """Dates and limits that jobs use when the caller names none."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
-from cashtally.functions.times import Period
-
 RUN_DATE = date(2022, 8, 3)  # a daily run reports on the day before
 REPORT_DATE = date(2022, 7, 15)
-MONTH = Period(date(2022, 7, 1), date(2022, 7, 31))  # the month being closed
-MONTH_END = MONTH.last
+MONTH_START = date(2022, 7, 1)  # of the month being closed
+MONTH_END = date(2022, 7, 31)
+NEXT_MONTH = date(2022, 8, 1)
+REFRESH_FROM = date(2022, 7, 25)  # first day that a preliminary close lacks
+UNREVIEWED_FROM = date(2022, 7, 22)  # first day whose matches and breaks are still to be judged
 
 DAILY_COUNT_LIMIT = 5  # per card
 DAILY_AMOUNT_LIMIT = Decimal("200000.00")
+
+MATCH_TOLERANCE = timedelta(minutes=5)  # between the bank's clock and the operator's

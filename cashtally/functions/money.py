@@ -20,6 +20,11 @@ def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     return or_zero(minuend) - or_zero(subtrahend)
 
 
+def multiple(amount: ColumnOrName, times: ColumnOrName) -> Column:
+    """The amount counted a whole number of times, which saves repeating its row."""
+    return (as_column(amount) * as_column(times)).cast(TOTAL)
+
+
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet `where`, null if they hold no amount."""
     counted = amount if where is None else F.when(where, as_column(amount))

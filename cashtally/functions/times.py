@@ -36,6 +36,11 @@ class Period:
         """The period of a single date."""
         return cls(day, day)
 
+    @classmethod
+    def before(cls, day: date) -> "Period":
+        """All dates earlier than `day`."""
+        return cls(last=day - DAY)
+
     def holds(self, time: ColumnOrName) -> Column:
         """The time lies in the period. Parquet scans receive this as a plain range."""
         within = as_column(time).isNotNull()
@@ -60,11 +65,6 @@ def to_micros(time: ColumnOrName) -> Column:
     return F.call_function("div", as_column(time) - F.expr(_EPOCH), F.lit(MICROSECOND))
 
 
-def from_micros(micros: ColumnOrName) -> Column:
-    """The inverse of `to_micros`."""
-    return F.expr(_EPOCH) + F.lit(MICROSECOND) * as_column(micros)
-
-
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the `step` that holds the time, such as its whole second or clock hour."""
     return as_column(time) - F.lit(MICROSECOND) * F.pmod(to_micros(time), step // MICROSECOND)

@@ -3,37 +3,38 @@
 After Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In
 each pass every node merges into the neighbour with the smallest hash, or stays if its own is
 smaller. The graph shrinks by a constant factor per pass in expectation, so even one long chain
-takes a logarithmic number of passes, and no step gathers a node's neighbours.
+takes a logarithmic number of passes, and no step gathers a node's neighbours. Once the edges are
+counted to be few enough for one task, that task finishes the work.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.operators.joins import spread_join
-from cashtally.session import snapshot
+from cashtally.session import materialize, materialize_counted, task_rows
 
 
 def with_component(rows: DataFrame, member: str, memberships: DataFrame) -> DataFrame:
     """Add `component`, equal for exactly those rows whose members are connected.
 
-    `memberships` has the non-null columns `member` and `link`; members who share a link are
-    connected, directly or through others. The label is an arbitrary member of the component.
+    `memberships` has the non-null text column `member` and a non-null `link`. Members who share
+    a link are connected, directly or through others. The label is any member of the component.
     """
-    edges, remaining = snapshot(_edges(memberships, member))
+    edges, remaining = materialize_counted(_edges(memberships, member))
     passes = []
-    while remaining:
-        merges = _merges(edges, seed=len(passes))
+    while remaining > task_rows(rows.sparkSession):
+        merges = materialize(_merges(edges, seed=len(passes)))
         passes.append(merges)
-        edges, remaining = snapshot(_contract(edges, merges))
+        edges, remaining = materialize_counted(_contract(edges, merges))
 
-    rows = rows.withColumn("component", F.col(member))
-    if not passes:
-        return rows
+    labels = edges.coalesce(1).mapInArrow(_union_find, "node string, label string")
     # Composing from the last pass backwards keeps every join as small as its own pass.
-    labels = passes.pop()
     for merges in reversed(passes):
         labels = _relabel(merges, "label", labels)
-    return _relabel(rows, "component", labels)
+    return _relabel(rows.withColumn("component", F.col(member)), "component", labels)
 
 
 def _edges(memberships: DataFrame, member: str) -> DataFrame:
@@ -76,3 +77,21 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+
+
+def _union_find(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each node with the smallest of its component, whatever the order of the edges."""
+    parent: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = parent[above]
+            node = above
+        return node
+
+    for batch in edges:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            smaller, larger = sorted(map(root, ends))
+            parent[larger] = smaller
+    if parent:
+        yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})

@@ -5,7 +5,7 @@ In order of preference:
 - `stack` and group: when every side reduces to one row per key, a single shuffle does it and
   partial aggregation absorbs the hot key.
 - `spread_join`: when rows must keep their identity.
-- `fan_out_join`: a left join whose right side may hold very many rows for one key.
+- `fan_out_join`: when the right side may hold very many rows for one key.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.functions.columns import present
+from cashtally.operators.skew import crowded_keys
+from cashtally.session import task_rows
 
-LANE_ROWS = 250_000
-SALTED_KEYS = 10_000
+# Each left row multiplies its lane, so a lane is kept well below a task's worth of rows.
+_LANES_PER_TASK = 64
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def spread_join(
     later grouping by it, silently turns that off. Joining on a throwaway copy of the key rules
     both out. Inner joins split on either side; left, semi and anti joins on the left.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if not nulls_match:
         right = right.where(present(*keys))
     left, right = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))
@@ -49,34 +51,39 @@ def spread_join(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str, lane_rows: int = LANE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    *,
+    sample_by: Sequence[str],
 ) -> DataFrame:
-    """A left join that salts the keys for which `right` has more than `lane_rows` rows.
+    """A left or inner join that salts the keys for which `right` has many rows.
 
-    Spark cannot split the right side of a left join. Here a crowded key's right rows are hashed
-    into lanes and its left rows visit every lane. At most `SALTED_KEYS` keys, the largest, are
-    salted, which bounds the broadcast; all others are joined as usual.
+    Spark cannot split the right side of a left join, nor see that a small partition will
+    multiply. Here a crowded key's right rows are hashed into lanes and its left rows visit every
+    lane. `sample_by` names columns that tell the right rows apart.
     """
-    crowded = F.broadcast(
-        right.where(present(on))
-        .groupBy(on)
-        .count()
-        .where(F.col("count") > lane_rows)
-        .orderBy(F.desc("count"), on)
-        .limit(SALTED_KEYS)
-        .select(on, F.ceil(F.col("count") / lane_rows).alias("_lanes"))
-    )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    visitors = left.join(crowded, on, "left").withColumn(
+    keys = _as_list(on)
+    right = right.where(present(*keys))
+    lane_rows = task_rows(right.sparkSession) // _LANES_PER_TASK
+    crowded = F.broadcast(crowded_keys(right, keys, sample_by, lane_rows))
+    lanes = F.coalesce("_pieces", F.lit(1))
+    visitors = left.join(crowded, keys, "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
     )
-    residents = right.join(crowded, on, "left").select(
+    residents = right.join(crowded, keys, "left").select(
         *right.columns,
         F.pmod(F.xxhash64(*right.columns), lanes).alias("_lane"),
         F.lit(True).alias("_found"),
     )
+    # A crowded key has partners for certain, so a lane that happens to be empty is no miss.
     return (
-        spread_join(visitors, residents, [on, "_lane"], "left")
-        .where(F.col("_found") | F.isnull("_lanes"))
-        .drop("_lanes", "_lane", "_found")
+        spread_join(visitors, residents, [*keys, "_lane"], how, nulls_match=True)
+        .where(F.col("_found") | F.isnull("_pieces"))
+        .drop("_pieces", "_lane", "_found")
     )
+
+
+def _as_list(names: str | Sequence[str]) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)

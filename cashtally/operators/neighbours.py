@@ -1,8 +1,4 @@
-"""As-of lookups: the events closest in time to each probe, without forming pairs.
-
-Probes and events are merged into one timeline per key, along which running aggregates carry the
-nearest event. The cost is that of a sort, however dense a key is.
-"""
+"""Lookups by closeness in time. Only `pairs_within` forms pairs, and only those it returns."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -11,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.functions.times import MICROSECOND, to_micros
-from cashtally.operators.joins import stack
+from cashtally.operators.joins import fan_out_join, spread_join, stack
 from cashtally.operators.timeline import Running, Timeline
 
 
@@ -22,12 +18,15 @@ def with_neighbours(
     time: str,
     count_within: timedelta | None = None,
 ) -> DataFrame:
-    """Add to each probe the structs `before` and `after` of its key's nearest events.
+    """An as-of join: add to each probe the structs `before` and `after` of its nearest events.
 
     Both frames hold distinct rows with the columns `keys` and a non-null `time`; null keys are
     alike. `before` is the latest event at or before the probe and `after` the first later one.
     Each holds the event's columns other than the keys, and of simultaneous events the smallest
     is taken. With `count_within`, column `nearby` counts the events at most that far away.
+
+    Probes and events are merged into one timeline per key, along which running aggregates carry
+    the nearest event. The cost is that of a sort, however dense a key is.
     """
     payload = [name for name in events.columns if name not in keys]
     marks = events.select(
@@ -56,6 +55,49 @@ def with_neighbours(
     )
 
 
+def without_neighbour(
+    probes: DataFrame, events: DataFrame, key: str, time: str, reach: timedelta
+) -> DataFrame:
+    """The probes that have no event of their key at most `reach` away.
+
+    Time is divided into cells as wide as the reach. A probe then only has to look at three
+    moments: any event in its own cell, the last in the cell before and the first in the next.
+    """
+    offers = events.select(key, time, F.explode(F.lit([-1, 0, 1])).alias("_shift"))
+    moments = offers.groupBy(key, (_cell(time, reach) + F.col("_shift")).alias("_cell")).agg(
+        F.max(F.when(F.col("_shift") == 1, F.col(time))).alias("_earlier"),
+        F.max(F.when(F.col("_shift") == 0, F.col(time))).alias("_inside"),
+        F.min(F.when(F.col("_shift") == -1, F.col(time))).alias("_later"),
+    )
+    gap = F.least(*(F.abs(F.col(name) - F.col(time)) for name in ("_earlier", "_inside", "_later")))
+    placed = probes.withColumn("_cell", _cell(time, reach))
+    return (
+        spread_join(placed, moments, [key, "_cell"], "left")
+        .where(gap.isNull() | (gap > reach))
+        .select(*probes.columns)
+    )
+
+
+def pairs_within(
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], reach: timedelta
+) -> DataFrame:
+    """A band join: the rows of equal `key` whose two `times` are at most `reach` apart."""
+    left_time, right_time = times
+    own = _cell(left_time, reach)
+    visitors = left.withColumn("_cell", F.explode(F.sequence(own - 1, own + 1)))
+    residents = right.withColumn("_cell", _cell(right_time, reach))
+    return (
+        fan_out_join(visitors, residents, [key, "_cell"], "inner", sample_by=right.columns)
+        .where(F.abs(F.col(left_time) - F.col(right_time)) <= reach)
+        .drop("_cell")
+    )
+
+
+def _cell(time: str, width: timedelta) -> Column:
+    micros, step = to_micros(time), max(width // MICROSECOND, 1)
+    return F.call_function("div", micros - F.pmod(micros, step), F.lit(step))
+
+
 def _by_distance(distance: Column) -> Column:
     return F.when(F.isnotnull("_event"), F.struct(distance.alias("_distance"), "_event"))
 
@@ -63,7 +105,7 @@ def _by_distance(distance: Column) -> Column:
 def _with_reach(marks: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Surround each event with a +1 where it comes into reach and a -1 where it leaves."""
     change = F.col("_change")
-    return marks.withColumn("_change", F.explode(F.lit([1, 0, -1]))).select(
+    return marks.withColumn("_change", F.explode(F.lit([1, 0, -1]).cast("array<long>"))).select(
         *keys,
         (F.col("_at") - change * reach + (change < 0).cast("long")).alias("_at"),
         "_tie",

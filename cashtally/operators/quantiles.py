@@ -1,11 +1,10 @@
-"""Exact quantiles and ranks that never gather a group in one task."""
+"""Exact quantiles and ranks that never gather a large group in one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtally.operators.joins import spread_join
 from cashtally.operators.timeline import Running, Timeline
 
 
@@ -17,23 +16,46 @@ def exact_percentiles(
     `histogram` has a `count` for each distinct key and non-null value. Of n values in ascending
     order, percentile p is the one at position ceil(n * p / 100), counted from 1.
     """
-    ranked = Timeline.of(histogram, keys, [value]).add(
-        _position=Running.sum("count"), _size=Running.sum("count", "whole")
-    )
+    ranked = _with_positions(Timeline.of(histogram, keys, [value]))
     return ranked.rows.groupBy(*keys).agg(
         F.max("_size").alias("count"),
-        *(
-            F.min(F.when(F.col("_position") * 100 >= F.col("_size") * p, F.col(value))).alias(name)
-            for name, p in percents.items()
-        ),
+        *(F.min(_from_percentile(value, p)).alias(name) for name, p in percents.items()),
     )
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows in the group with a larger `value`; ties share a rank."""
-    ranks = (
-        Timeline.of(rows.groupBy(*keys, value).count(), keys, [value])
-        .add(_at_least=Running.sum("count", "from_here"))
-        .rows.select(*keys, value, (F.col("_at_least") - F.col("count") + 1).alias(name))
+def median_and_deviation(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, its `count`, its `median` and as `deviation` the median distance from that."""
+    by_distance = (
+        _with_positions(Timeline.of(histogram, keys, [value]))
+        .add(median=Running.min(_from_percentile(value, 50), "whole"))
+        .with_columns(_distance=F.abs(F.col(value) - F.col("median")))
+        .reorder("_distance", value)
+        .add(_position=Running.sum("count"))
+    )
+    return by_distance.rows.groupBy(*keys).agg(
+        F.max("_size").alias("count"),
+        F.max("median").alias("median"),
+        F.min(_from_percentile("_distance", 50)).alias("deviation"),
     )
-    return spread_join(rows, ranks, [*keys, value], nulls_match=True)
+
+
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], member: str, value: Column, name: str
+) -> DataFrame:
+    """Add 1 plus the number of the group's members with a smaller `value`; ties share a rank."""
+    starts_tie = ~F.col("_value").eqNullSafe(F.col("_previous"))
+    return (
+        Timeline.of(rows.withColumn("_value", value), keys, ["_value", member])
+        .add(_position=Running.sum(F.lit(1)), _previous=Running.max("_value", "before"))
+        .add(_rank=Running.max(F.when(starts_tie, F.col("_position"))))
+        .rows.select(*rows.columns, F.col("_rank").alias(name))
+    )
+
+
+def _with_positions(line: Timeline) -> Timeline:
+    return line.add(_position=Running.sum("count"), _size=Running.sum("count", "whole"))
+
+
+def _from_percentile(value: str, percent: int) -> Column:
+    """The value on rows at or beyond the percentile, so that their minimum is the percentile."""
+    return F.when(F.col("_position") * 100 >= F.col("_size") * percent, F.col(value))

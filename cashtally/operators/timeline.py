@@ -1,26 +1,28 @@
 """Running aggregates over ordered groups of any size.
 
-A window hands a whole group to one task. A `Timeline` instead cuts the sorted rows into slices
-of similar size, runs the window inside each slice and then adds what the group's other slices
-contribute. Only groups that straddle a cut need that correction: at most two rows per slice,
-however large the data, which is why it can be broadcast.
+A window hands a whole group to one task. A `Timeline` first cuts crowded groups into slices of
+similar size, runs the window inside each slice and then adds what the group's other slices
+contribute. If a sample shows no crowded group, all that remains is a plain window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashtally.functions.columns import ColumnOrName
 from cashtally.operators.joins import spread_join
-from cashtally.session import checkpoint
+from cashtally.operators.skew import cut_points
+from cashtally.session import materialize, task_rows
 
 SLICE = "_slice"
+_CROWDED = "_crowded"
 
-# The rows of its group that an aggregate sees from a row; each scope includes the row itself.
-Scope = Literal["so_far", "from_here", "whole"]
+# The rows of its group that an aggregate sees. Only "before" and "after" leave out the row itself.
+Scope = Literal["before", "so_far", "from_here", "after", "whole"]
 
 
 @dataclass(frozen=True)
@@ -50,87 +52,114 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows sorted by `keys` and `order`, with the number of their slice in column `SLICE`."""
+    """Groups of rows in a fixed order. If any is `crowded`, column `SLICE` numbers its slices."""
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    crowded: bool
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        sample_by: Sequence[str] = (),
+        seed: int = 0,
     ) -> "Timeline":
-        """Slice `rows`, which must be unique in `keys` and `order`: aggregate ties first.
+        """Order `rows`, which must be unique in `keys` and `order`: aggregate ties first.
 
-        Spark places the cuts by sampling, so they are frozen in a checkpoint; otherwise two
-        readers, or a task that is run again, could see different ones.
+        The rows are sampled at once, by `sample_by` or else by keys and order. Materialize them
+        beforehand if that sample cannot be pushed below their costly steps.
         """
-        ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
-        sliced = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
-        return cls(sliced, tuple(keys), tuple(order))
+        spark = rows.sparkSession
+        sample_by = sample_by or [*keys, *order]
+        cuts = cut_points(rows, keys, order, sample_by, task_rows(spark), seed)
+        found = cuts.toArrow()
+        if found.num_rows:
+            most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
+            frozen = F.broadcast(spark.createDataFrame(found, cuts.schema))
+            rows = spread_join(rows, frozen, keys, "left", nulls_match=True)
+            rows = _number_slices(rows, order, most_cuts)
+        return cls(rows, tuple(keys), tuple(order), crowded=found.num_rows > 0)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with everything that has been added to them."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, _CROWDED)
+
+    @property
+    def slice_keys(self) -> tuple[str, ...]:
+        """The columns of `sliced` that divide it into pieces small enough for one task."""
+        return (*self.keys, SLICE) if self.crowded else self.keys
+
+    def with_columns(self, **columns: Column) -> "Timeline":
+        """Add columns that depend on their own row alone."""
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
+    def reorder(self, *order: str) -> "Timeline":
+        """The same groups in another order, which again must tell their rows apart."""
+        if self.crowded:
+            return Timeline.of(materialize(self.rows), self.keys, order)
+        return replace(self, order=order)
 
     def add(self, **aggregates: Running) -> "Timeline":
         """Add one column per aggregate, computed across all slices of the row's group."""
-        inside = Window.partitionBy(*self.keys, SLICE)
+        own_slice = Window.partitionBy(*self.slice_keys)
         rows = self.sliced.withColumns(
             {
-                f"_inside_{name}": running.aggregate(running.value).over(
-                    _frame(inside, self.order, running.scope, 0)
-                )
-                for name, running in aggregates.items()
+                name: each.aggregate(each.value).over(_frame(own_slice, self.order, each.scope))
+                for name, each in aggregates.items()
             }
         )
-        rows = self._with_other_slices(rows, aggregates).withColumns(
-            {
-                name: running.combine(F.col(f"_inside_{name}"), F.col(name))
-                for name, running in aggregates.items()
+        if self.crowded:
+            carried = {f"_carried{name}": each for name, each in aggregates.items()}
+            others = F.broadcast(self.other_slices(**carried))
+            combined = {
+                name: each.combine(F.col(name), F.col(f"_carried{name}"))
+                for name, each in aggregates.items()
             }
-        )
-        return replace(self, sliced=rows.drop(*(f"_inside_{name}" for name in aggregates)))
+            rows = spread_join(rows, others, self.slice_keys, "left", nulls_match=True)
+            rows = rows.withColumns(combined).drop(*carried)
+        return replace(self, sliced=rows)
 
-    def add_outside(self, **aggregates: Running) -> "Timeline":
-        """Like `add`, but over the group's other slices only; null where there are none."""
-        return replace(self, sliced=self._with_other_slices(self.sliced, aggregates))
+    def other_slices(self, **aggregates: Running) -> DataFrame:
+        """For each slice of a crowded group, the aggregates over the group's other slices.
 
-    def _with_other_slices(self, rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+        There are at most two slices per cut point, so the result is small enough to broadcast.
+        """
         group = Window.partitionBy(*self.keys)
 
-        def outside(name: str, running: Running) -> Column:
-            earlier, later = (
-                running.aggregate(name).over(_frame(group, [SLICE], scope, 1))
-                for scope in ("so_far", "from_here")
-            )
-            if running.scope == "whole":
-                return running.combine(earlier, later)
-            return earlier if running.scope == "so_far" else later
-
-        corrections = (
-            self.sliced.groupBy(*self.keys, SLICE)
+        def outside(name: str, each: Running) -> Column:
+            earlier = each.aggregate(name).over(_frame(group, [SLICE], "before"))
+            later = each.aggregate(name).over(_frame(group, [SLICE], "after"))
+            if each.scope == "whole":
+                return each.combine(earlier, later)
+            return earlier if each.scope in ("before", "so_far") else later
+
+        return (
+            self.sliced.where(_CROWDED)
+            .groupBy(*self.slice_keys)
             .agg(*(each.aggregate(each.value).alias(name) for name, each in aggregates.items()))
-            .select(
-                *self.keys,
-                SLICE,
-                F.count("*").over(group).alias("_slices"),
-                *(outside(name, each).alias(name) for name, each in aggregates.items()),
-            )
-            .where(F.col("_slices") > 1)
-            .drop("_slices")
+            .withColumns({name: outside(name, each) for name, each in aggregates.items()})
         )
-        on = [*self.keys, SLICE]
-        return spread_join(rows, F.broadcast(corrections), on, "left", nulls_match=True)
 
 
-def _frame(window: WindowSpec, order: Sequence[str], scope: Scope, skip: int) -> WindowSpec:
-    """The frame of `scope`, less the `skip` nearest rows.
+def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Count the `_cuts` at or before each row, by a binary search unrolled into projections."""
+    rows = rows.withColumns({SLICE: F.lit(0), _CROWDED: F.isnotnull("_cuts")})
+    for power in reversed(range(most_cuts.bit_length())):
+        passed = F.get("_cuts", F.col(SLICE) + 2**power - 1) <= F.struct(*order)
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
+    return rows.drop("_cuts")
+
 
-    Looking ahead is done in reverse order: Spark evaluates a shrinking frame in quadratic time.
-    """
+def _frame(window: WindowSpec, order: Sequence[str], scope: Scope) -> WindowSpec:
+    """Looking ahead is done in reverse order, as Spark takes quadratic time if a frame shrinks."""
     if scope == "whole":
         return window
-    direction = F.asc if scope == "so_far" else F.desc
-    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -skip)
+    direction = F.asc if scope in ("before", "so_far") else F.desc
+    last = -1 if scope in ("before", "after") else Window.currentRow
+    return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last)

@@ -1,5 +1,6 @@
 """The business vocabulary: which codes in the source tables mean what."""
 
+import tomllib
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,6 +24,13 @@ class Profile:
     debit: str = "DR"
     placeholders: tuple[str, ...] = ("", "NA")  # logged when the bank gave no reference
 
+    @classmethod
+    def load(cls, path: str) -> "Profile":
+        """The profile in a TOML file, which need only name the codes that differ."""
+        with open(path, "rb") as file:
+            codes = tomllib.load(file)
+        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in codes.items()})
+
     @property
     def succeeded(self) -> Column:
         """The request row is a successful deposit."""
@@ -43,6 +51,11 @@ class Profile:
         """The request row carries a real bank reference."""
         return ~F.col("ref_no").isin(*self.placeholders)
 
+    @property
+    def service_id(self) -> Column:
+        """The row's `log_id` is that of a cash deposit and not of another channel."""
+        return F.col("log_id").contains(self.service)
+
     @property
     def deposit_entry(self) -> Column:
         """The ledger row is a deposit's recharge, its fee or the reversal of the fee."""

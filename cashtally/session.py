@@ -1,20 +1,29 @@
-"""Spark session settings, the cluster's shared folder and ways of cutting lineage."""
+"""Spark session settings, the cluster's shared folder and the cutting of lineage."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cashtally import files
+
+Result = TypeVar("Result")
+
+TASK_ROWS = "spark.cashtally.taskRows"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,47 +37,51 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows of one group a task is given before the group is split."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
     Only a session on a single machine may leave it unset and gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cashtally-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cashtally-"))
+    return context.getCheckpointDir()
 
 
-def fresh_dir(spark: SparkSession) -> str:
-    """The path of a new, unused folder inside the shared folder."""
-    return f"{shared_dir(spark)}/cashtally-{uuid.uuid4().hex}"
+def output_dir(spark: SparkSession, out_dir: str | None) -> str:
+    """The caller's output folder, or else a new one in the shared folder."""
+    return out_dir or f"{shared_dir(spark)}/cashtally-output-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_dir(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
-
-def snapshot(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write `rows` as a table in the shared folder; return it and its number of rows.
-
-    Loops use this instead of `checkpoint`, which inherits the size estimate of its plan: those
-    estimates multiply with every join and soon cost more than the work itself.
+    Unlike a checkpoint, the table can be read by column and tells the planner its true size.
+    It lasts as long as the application.
     """
     spark = rows.sparkSession
-    path = fresh_dir(spark)
+    path = files.session_folder(spark, f"{shared_dir(spark)}/cashtally-scratch-") + "/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, together with the number of rows, counted while they are written."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side; raise the first error once all have ended."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -1,10 +1,10 @@
 """Result tables: Parquet folders under an output folder, written only through Spark's writer.
 
 Spark commits a write after all of its tasks have succeeded, so lost executors leave nothing half
-done. Partitions are swapped at that commit, which lets a job read the ones it is replacing.
+done. A table has one writing job at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,37 +12,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cashtally import files
 from cashtally.operators.joins import spread_join
-from cashtally.session import fresh_dir
-from cashtally.sinks import files
+from cashtally.session import output_dir
 
-Partition = date | int
+Partition = date | int | str
 
 
-def output_dir(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or else a new one in the cluster's shared folder."""
-    return out_dir or fresh_dir(spark)
-
-
-def store(rows: DataFrame, out_dir: str | None, name: str, append: bool = False) -> DataFrame:
-    """Replace table `name` with `rows`, even if there are none, and return it as stored.
-
-    With `append` the rows are added instead, and running twice adds them twice.
-    """
+def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Replace table `name` with `rows`, even if there are none, and return it as stored."""
     spark = rows.sparkSession
     path = f"{output_dir(spark, out_dir)}/{name}"
-    rows.write.mode("append" if append else "overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def distinct_values(rows: DataFrame, partition: Column | str) -> set[Partition]:
-    """The partitions that `rows` fall into: dates or bucket numbers, so always few."""
-    return {row[0] for row in rows.select(partition).dropna().distinct().collect()}
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table divided by a non-null date or bucket number, and changed a partition at a time."""
+    """A table divided by a non-null date or bucket number, and changed a partition at a time.
+
+    Partition values are few, whatever the number of rows, so they are handled as Python sets.
+    """
 
     spark: SparkSession
     path: str
@@ -54,24 +44,32 @@ class PartitionedTable:
     def like(
         cls, rows: DataFrame, out_dir: str | None, name: str, partition: str, *subpartitions: str
     ) -> "PartitionedTable":
-        """The table `name`, which may not exist yet, with the columns of `rows`."""
+        """Open table `name`, which may not exist yet, with the columns of `rows`."""
         spark = rows.sparkSession
         path = f"{output_dir(spark, out_dir)}/{name}"
-        return cls(spark, path, rows.schema, partition, subpartitions)
+        table = cls(spark, path, rows.schema.toNullable(), partition, subpartitions)
+        table._finish_rewrites()
+        return table
 
     def partitions(self) -> list[str]:
         """The stored partition values as text, in ascending order of that text."""
         folders = files.find(self.spark, self._folder("*"))
         return [folder.partition("=")[2] for folder in folders]
 
-    def read(self, partitions: Iterable[Partition | str] | None = None) -> DataFrame:
-        """The stored rows. If `partitions` are named, no other folder is even listed."""
-        paths = [self.path] if partitions is None else map(self._folder, sorted(partitions))
-        stored = [path for path in paths if files.exists(self.spark, path)]
-        if not stored:
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that `rows` fall into."""
+        return {value for (value,) in rows.select(self.partition).distinct().collect()}
+
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The stored rows. If `partitions` are named, the files of no others are even listed."""
+        if partitions is None:
+            paths = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            paths = [self._folder(value) for value in self._stored(partitions)]
+        if not paths:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*stored).to(self.schema.toNullable())
+        return reader.parquet(*paths).to(self.schema)
 
     def replace_partitions(
         self, rows: DataFrame, covering: Iterable[Partition] = (), keep: Column | None = None
@@ -97,38 +95,61 @@ class PartitionedTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=layout)
         )
-        written = set(seen.get["written"])
-        for value in {*covering, *seen.get["offered"]} - written:
-            if files.exists(self.spark, self._folder(value)):
-                self._no_rows().drop(*layout).write.parquet(self._folder(value), mode="overwrite")
+        metrics = seen.get
+        written = set(metrics["written"])
+        for value in {*self._stored([*covering, *metrics["offered"]])} - {*map(str, written)}:
+            self._no_rows().drop(*layout).write.parquet(self._folder(value), mode="overwrite")
         return written
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert rows whose key decides their partition.
+    def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace `partitions` with `rows` that were derived from what they hold now.
 
-        `combine` receives the changes together with the stored rows of the partitions that
-        they touch, and returns what those partitions hold from now on.
+        A job that dies while Spark swaps the folders could not derive those rows again. They are
+        therefore saved first, and the next job that opens the table finishes the swap.
         """
-        touched = distinct_values(changes, self.partition)
-        self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched)
+        if not self._stored(partitions):
+            if partitions:
+                self.replace_partitions(rows)
+            return
+        with files.working_folder(self.spark, f"{self.path}.redo/") as redo:
+            rows.to(self.schema).write.parquet(f"{redo}/rows")
+            with files.working_folder(self.spark, f"{redo}/swapping-"):
+                self.replace_partitions(self._saved_rows(redo), partitions)
 
     def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, partitions: Iterable[Partition] | None = None
+        self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition]
     ) -> None:
-        """Swap the stored rows of the distinct `keys` for `rows`; null keys are alike.
+        """Within `partitions`, swap the rows of the distinct `keys` for `rows`; nulls are alike."""
+        if self._stored(partitions):
+            kept = spread_join(self.read(partitions), keys, keys.columns, "anti", nulls_match=True)
+            rows = kept.unionByName(rows)
+        self.rewrite(rows, partitions)
+
+    def upsert(self, rows: DataFrame, *keys: str) -> set[Partition]:
+        """Insert or replace `rows`, whose `keys` never change partition; return those touched.
 
-        Only the partitions that hold those keys or receive rows are rewritten. Naming them in
-        `partitions` saves a scan of the table's key columns.
+        The rows are read several times, so they should be materialized.
         """
-        if partitions is None:
-            held = spread_join(self.read(), keys, keys.columns, "semi", nulls_match=True)
-            both = held.select(self.partition).union(rows.select(self.partition))
-            partitions = distinct_values(both, self.partition)
-        partitions = set(partitions)
-        others = spread_join(self.read(partitions), keys, keys.columns, "anti", nulls_match=True)
-        self.replace_partitions(others.unionByName(rows), partitions)
-
-    def _folder(self, value: Partition | str) -> str:
+        touched = self.partitions_of(rows)
+        self.replace_keys(rows.select(*keys), rows, touched)
+        return touched
+
+    def _finish_rewrites(self) -> None:
+        for name in files.find(self.spark, f"{self.path}.redo/*"):
+            redo = f"{self.path}.redo/{name}"
+            begun = files.find(self.spark, f"{redo}/swapping-*")
+            if begun and not files.exists(self.spark, f"{redo}/finished"):
+                self.replace_partitions(self._saved_rows(redo))
+                files.touch(self.spark, f"{redo}/finished")
+
+    def _saved_rows(self, redo: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{redo}/rows")
+
+    def _stored(self, partitions: Iterable[Partition]) -> list[str]:
+        wanted = set(map(str, partitions))
+        return sorted(wanted.intersection(self.partitions())) if wanted else []
+
+    def _folder(self, value: Partition) -> str:
         return f"{self.path}/{self.partition}={value}"
 
     def _no_rows(self) -> DataFrame:

@@ -77,3 +77,11 @@ TIME_COLUMNS = {
     "limit_credit_ledger": "txn_date_time",
     "bank_statement": "transaction_date",
 }
+
+# The column that holds the id of the request that a table's rows belong to.
+ID_COLUMNS = {
+    "request_log": "log_id",
+    "wallet_ledger": "unique_identification_no",
+    "limit_accept_log": "identificationnumber",
+    "limit_credit_ledger": "source_txn_id",
+}

@@ -8,13 +8,12 @@ by position. Everything here works on lines as rows of `file_path`, `line_no` an
 import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.functions.columns import first_of, present
 from cashtally.functions.money import AMOUNT
 from cashtally.functions.times import DAY
-from cashtally.session import checkpoint
 from cashtally.sources.schemas import STATEMENT_COLUMNS, TIME
 
 SEPARATOR = "|"
@@ -31,16 +30,13 @@ _TYPED_FIELDS = {
 }
 
 
-def delivery_pattern(run_date: date, suffix: str = TEXT_SUFFIX) -> str:
-    """The files of a daily run: delivered on `run_date`, for the day before."""
+def file_pattern(run_date: date | None = None, suffix: str = TEXT_SUFFIX) -> str:
+    """The statement files delivered on `run_date` for the day before, or else all of them."""
+    if run_date is None:
+        return f"*/*/*/statement_*{suffix}"
     return f"{run_date:%Y/%m/%d}/statement_{run_date - DAY:%Y%m%d}*{suffix}"
 
 
-def archive_pattern(suffix: str = TEXT_SUFFIX) -> str:
-    """All statement files, whenever they came."""
-    return f"*/*/*/statement_*{suffix}"
-
-
 def path_matches(pattern: str) -> Column:
     """`file_path` fits the pattern, in which `*` stands for any text without a slash."""
     literals = pattern.split("*")
@@ -50,11 +46,11 @@ def path_matches(pattern: str) -> Column:
     return path.startswith(literals[0]) & path.rlike(rf"\A{regex}\z")
 
 
-def with_file_dates(lines: DataFrame, suffix: str = TEXT_SUFFIX) -> DataFrame:
+def with_file_dates(lines: DataFrame) -> DataFrame:
     """Rows of statement files whose path names two real dates, with both dates added."""
     form = (
         rf"\A({_YEAR})/([0-9]{{2}})/([0-9]{{2}})"
-        rf"/statement_({_YEAR})([0-9]{{2}})([0-9]{{2}})[^/]*{re.escape(suffix)}\z"
+        rf"/statement_({_YEAR})([0-9]{{2}})([0-9]{{2}})[^/]*\z"
     )
 
     def named_date(groups: str) -> Column:
@@ -68,17 +64,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven typed statement columns, and a `reason` on lines that are no deposit.
 
     Fields lose surrounding spaces and are null if empty. Identifiers stay text, so leading
-    zeros survive. `reason` is `HEADER`, `field_count` or the first column that is unreadable.
+    zeros survive. `reason` is `HEADER`, `unreadable_file`, `field_count` or the first column that
+    is unreadable. Lines from a workbook bring their `cells` and are not split.
     """
+    if "cells" not in lines.columns:
+        lines = lines.withColumn("cells", F.split("line_text", re.escape(SEPARATOR)))
     fields = [
-        F.nullif(F.trim(F.get("_fields", position)), F.lit("")).alias(name)
+        F.nullif(F.trim(F.get("cells", position)), F.lit("")).alias(name)
         for position, name in enumerate(STATEMENT_COLUMNS)
     ]
     # A generator keeps later filters from being pushed down and splitting the line once more
     # for every field that they mention.
-    texts = lines.withColumn("_fields", F.split("line_text", re.escape(SEPARATOR))).select(
-        *lines.columns, F.size("_fields").alias("_count"), F.inline(F.array(F.struct(*fields)))
-    )
+    texts = lines.select("*", F.inline(F.array(F.struct(*fields))))
     typed = {
         name: F.when(F.col(name).rlike(rf"\A{form}\z"), F.col(name).try_cast(kind))
         for name, (form, kind) in _TYPED_FIELDS.items()
@@ -86,11 +83,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = first_of(
         {
             HEADER: F.col("line_no") == 1,
-            "field_count": F.col("_count") != len(STATEMENT_COLUMNS),
+            "unreadable_file": F.isnull("cells"),
+            "field_count": F.size("cells") != len(STATEMENT_COLUMNS),
             **{name: F.isnotnull(name) & value.isNull() for name, value in typed.items()},
         }
     )
-    return texts.withColumns(typed | {"reason": reason}).drop("_count")
+    return texts.withColumns(typed | {"reason": reason}).drop("cells")
 
 
 def valid_lines(parsed: DataFrame, *extra: str) -> DataFrame:
@@ -98,38 +96,7 @@ def valid_lines(parsed: DataFrame, *extra: str) -> DataFrame:
     return parsed.where(F.isnull("reason")).select(*STATEMENT_COLUMNS, "file_path", *extra)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame, *extra: str) -> DataFrame:
     """The parsed lines that are neither a header nor valid, unchanged, with place and reason."""
     rejected = parsed.where(F.col("reason") != HEADER)
-    return rejected.select("file_path", "line_no", "line_text", "reason")
-
-
-def archive_path() -> Column:
-    """The scanned file's path from the year folder on."""
-    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.substring_index(F.url_decode(escaped), "/", -4)
-
-
-def read_text_lines(spark: SparkSession, archive_dir: str, pattern: str) -> DataFrame:
-    """The lines of the text files under `archive_dir` that fit `pattern`.
-
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    number of lines in the file's earlier blocks.
-    """
-    scanned = checkpoint(
-        spark.read.text(f"{archive_dir}/{pattern}").select(
-            archive_path().alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    offsets = (
-        scanned.groupBy("file_path", "block")
-        .agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
-        .select("file_path", "block", (through_block - F.col("last_serial")).alias("offset"))
-    )
-    return scanned.join(offsets, ["file_path", "block"]).select(
-        "file_path", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
-    )
+    return rejected.select("file_path", "line_no", "line_text", "reason", *extra)

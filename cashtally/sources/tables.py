@@ -5,9 +5,10 @@ folder of files, or `catalog:<database>`. Plain `catalog:` means the session's c
 and its temporary views.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cashtally.sources.schemas import SCHEMAS
 
@@ -39,21 +40,24 @@ def stream_table(
     return reader.schema(SCHEMAS[name]).parquet(f"{location}/{{{name}.parquet}}")
 
 
-def check_schemas(spark: SparkSession, location: str, names: Iterable[str]) -> None:
+def stored_schema(spark: SparkSession, location: str, name: str) -> StructType:
+    """The columns that a source table really has."""
+    if location.startswith(_CATALOG):
+        return spark.table(_catalog_name(location, name)).schema
+    return spark.read.parquet(f"{location}/{name}.parquet").schema
+
+
+def check_schemas(found: Mapping[str, StructType]) -> None:
     """Raise `SchemaError` unless the tables hold their declared columns and types.
 
     Parquet read with a declared schema turns a missing column into nulls, which would pass for
     breaks in every report.
     """
     problems = []
-    for name in names:
-        if location.startswith(_CATALOG):
-            stored = spark.table(_catalog_name(location, name))
-        else:
-            stored = spark.read.parquet(f"{location}/{name}.parquet")
-        found = {column.lower(): kind for column, kind in stored.dtypes}
+    for name, schema in found.items():
+        kinds = {field.name.lower(): field.dataType.simpleString() for field in schema}
         for field in SCHEMAS[name]:
-            actual, declared = found.get(field.name, "missing"), field.dataType.simpleString()
+            actual, declared = kinds.get(field.name, "missing"), field.dataType.simpleString()
             if actual != declared:
                 problems.append(f"{name}.{field.name} is {actual}, expected {declared}")
     if problems:
