@@ -1,0 +1,64 @@
+"""Checks of the ledger against itself."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cashtally.books import Books, Source
+from cashtally.functions.columns import first_of
+from cashtally.functions.money import total_or_zero
+from cashtally.functions.times import ALL_DATES
+from cashtally.operators.timeline import Running, Timeline
+
+
+def wallet_running_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Replay the whole ledger into each wallet's balance and its lowest balance so far.
+
+    Entries of the same moment form one row, so they need no order.
+    """
+    books = Books.open(spark, source)
+    direction, amount = F.col("trans_type"), F.col("amount_transferred")
+    signed = F.when(direction == books.profile.credit, amount).otherwise(-amount)
+    moments = (
+        books.table("wallet_ledger", ALL_DATES)
+        .withColumnRenamed("retailer_wallet_id", "wallet_id")
+        .where(F.isnotnull("wallet_id") & direction.isin(books.profile.credit, books.profile.debit))
+        .groupBy("wallet_id", "transfer_date")
+        .agg(F.count("*").alias("entries"), total_or_zero(signed).alias("movement"))
+    )
+    return (
+        Timeline.of(moments, ["wallet_id"], ["transfer_date"])
+        .add(balance=Running.sum("movement"))
+        .add(lowest_balance=Running.min("balance"))
+        .rows
+    )
+
+
+def charge_reversal_match(spark: SparkSession, source: Source) -> DataFrame:
+    """Check every reversed deposit charge against the charge that it reverses."""
+    books = Books.open(spark, source)
+    charge = F.col("comments") == books.profile.charge
+    reversal = F.col("comments") == books.profile.reversal
+    outcome = first_of(
+        {
+            "no_charge": F.col("charge_rows") == 0,
+            "full": F.col("reversed") == F.col("charged"),
+            "under": F.col("reversed") < F.col("charged"),
+        },
+        "over",
+    )
+    return (
+        books.table("wallet_ledger")
+        .withColumnRenamed("unique_identification_no", "log_id")
+        .where((charge | reversal) & F.isnotnull("log_id"))
+        .groupBy("log_id")
+        .agg(
+            F.count_if(charge).alias("charge_rows"),
+            F.count_if(reversal).alias("reversal_rows"),
+            total_or_zero("amount_transferred", charge).alias("charged"),
+            total_or_zero("amount_transferred", reversal).alias("reversed"),
+            F.min(F.when(charge, F.col("transfer_date"))).alias("first_charge"),
+            F.min(F.when(reversal, F.col("transfer_date"))).alias("first_reversal"),
+        )
+        .where(F.col("reversal_rows") > 0)
+        .withColumn("outcome", outcome)
+    )
