@@ -9,14 +9,14 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashtally.functions.money import total
 from cashtally.functions.times import ALL_DATES, SECOND, Period, floor_time
 from cashtally.operators.dedupe import first_per_group
-from cashtally.operators.joins import stack
+from cashtally.operators.joins import sieve, stack
 from cashtally.profile import DEFAULT_PROFILE, Profile
 from cashtally.session import run_together
 from cashtally.sources.archive import Archive
@@ -41,6 +41,18 @@ def with_deposit_second(statement: DataFrame) -> DataFrame:
     return statement.withColumn("deposit_second", floor_time("transaction_date", SECOND))
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Of each deposit's rows, the smallest from the last `file_path`; rows without one come last.
+
+    Spark drops most of the others before the shuffle, so a deposit may have any number.
+    """
+    best_first = Window.partitionBy(*DEPOSIT_KEY).orderBy(
+        F.desc_nulls_last("file_path"), *map(F.asc_nulls_last, DEPOSIT_ORDER)
+    )
+    ranked = rows.withColumn("_place", F.row_number().over(best_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
 @dataclass(frozen=True)
 class Books:
     """Source tables at `location`, read in the terms of `profile`.
@@ -64,6 +76,16 @@ class Books:
         """The same books with some tables exchanged."""
         return replace(self, tables={**self.tables, **tables})
 
+    def around(self, references: DataFrame) -> "Books":
+        """The same books with a statement that is only complete for some values of `ref_no`.
+
+        It keeps the bank rows with those references, and all that could displace one of them.
+        """
+        statement = with_deposit_second(self.table("bank_statement"))
+        wanted = references.selectExpr("ref_no AS transaction_id")
+        kept = sieve(statement, sieve(statement, wanted, "transaction_id"), DEPOSIT_KEY)
+        return self.with_tables(bank_statement=kept.drop("deposit_second"))
+
     def check_schemas(self, names: Collection[str]) -> None:
         """Raise `SchemaError` unless the tables hold their declared columns and types."""
 
@@ -80,7 +102,7 @@ class Books:
         if name in self.tables:
             rows = self.tables[name]
         else:
-            rows = read_table(self.spark, self.location, name)
+            rows = read_table(self.spark, self.location, name, period)
         return rows.where(period.holds(TIME_COLUMNS[name])) if period else rows
 
     def statement_lines(self, run_date: date | None = None) -> DataFrame:
@@ -119,16 +141,15 @@ class Books:
         return stack(self.recharges(period), self.limit_credits(period))
 
     def decisions(self, period: Period | None = None) -> DataFrame:
-        """The distinct decisions on limit replenishments for deposits."""
+        """The decisions on limit replenishments for deposits, exact repeats included."""
         return (
             self.table("limit_accept_log", period)
             .withColumnRenamed("identificationnumber", "log_id")
             .where(self.profile.service_id)
-            .distinct()
         )
 
     def accepts(self, period: Period | None = None) -> DataFrame:
-        """The distinct decisions that granted a replenishment."""
+        """The decisions that granted a replenishment, exact repeats included."""
         return self.decisions(period).where(F.col("status") == self.profile.accepted)
 
     def wallet_listings(self) -> DataFrame:

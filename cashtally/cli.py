@@ -5,7 +5,7 @@ import inspect
 import sys
 import typing
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 
 from cashtally.books import Books
@@ -13,12 +13,25 @@ from cashtally.catalog import Job, all_jobs
 from cashtally.jobs.landing import MissingStatementError
 from cashtally.profile import DEFAULT_PROFILE, Profile
 from cashtally.session import build_session
+from cashtally.sinks.catalog import publish
 from cashtally.sinks.tables import store
 from cashtally.sources.archive import Archive
 from cashtally.sources.statements import TEXT_SUFFIX
 from cashtally.sources.tables import SchemaError
 from cashtally.streaming.runner import Pace
 
+_DAYS_AGO = {"today": 0, "yesterday": 1}
+
+# What a scheduled job means if it names no date. Other dates that a job needs must be given.
+_USUAL_DATES = {"run_date": "today", "report_date": "yesterday", "as_of": "yesterday"}
+
+
+def day(text: str) -> date:
+    """An option that is a date, or `today` or `yesterday` by the clock of the tables, UTC."""
+    if text in _DAYS_AGO:
+        return datetime.now(UTC).date() - timedelta(days=_DAYS_AGO[text])
+    return date.fromisoformat(text)
+
 
 def amount(text: str) -> Decimal:
     """An option that is an amount of money."""
@@ -35,11 +48,12 @@ def seconds(text: str) -> timedelta:
 
 # For each type of job parameter, how its option is read and shown.
 _OPTION_TYPES = {
-    date: (date.fromisoformat, "YYYY-MM-DD"),
+    date: (day, "DATE"),
     timedelta: (seconds, "SECONDS"),
     Decimal: (amount, "AMOUNT"),
     int: (int, "N"),
     float: (float, "SHARE"),
+    str: (str, "NAME"),
 }
 
 
@@ -62,6 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if options.out_dir and "out_dir" not in parameters:
         result = store(result, options.out_dir, options.job)
+    if options.table:
+        result = publish(result, options.table, append=options.append)
     result.show(options.show, truncate=40)
     return 0
 
@@ -74,6 +90,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="folder of Parquet tables, or catalog:DATABASE")
         command.add_argument("--out", dest="out_dir", help="folder for the stored tables")
+        command.add_argument("--table", metavar="NAME", help="catalog table for the result")
+        command.add_argument("--append", action="store_true", help="add to that table")
         command.add_argument("--archive", help="folder tree of statement files")
         command.add_argument("--suffix", default=TEXT_SUFFIX, help="of those files: .txt or .xlsx")
         command.add_argument(
@@ -93,6 +111,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--every", type=seconds, metavar="SECONDS", help="keep running")
     elif kind is bool:
         command.add_argument(flag, action="store_true")
+    elif kind is date and parameter.default is not None:
+        usual = _USUAL_DATES.get(parameter.name)
+        about = f"default {usual}" if usual else "YYYY-MM-DD, today or yesterday"
+        command.add_argument(
+            flag, type=day, default=usual, required=not usual, metavar="DATE", help=about
+        )
     elif parameter.name != "out_dir":
         parse, metavar = _OPTION_TYPES[kind]
         command.add_argument(

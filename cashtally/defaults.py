@@ -1,4 +1,8 @@
-"""Dates and limits that jobs use when the caller names none."""
+"""Dates and limits that jobs use when the caller names none.
+
+The dates are those of one worked month-end close, July 2022. Scheduled jobs pass their own, and
+the command line never falls back on these.
+"""
 
 from datetime import date, timedelta
 from decimal import Decimal
@@ -14,4 +18,7 @@ UNREVIEWED_FROM = date(2022, 7, 22)  # first day whose matches and breaks are st
 DAILY_COUNT_LIMIT = 5  # per card
 DAILY_AMOUNT_LIMIT = Decimal("200000.00")
 
+CHARGE_RATE = Decimal("0.0015")  # of the deposit
+MINIMUM_CHARGE = Decimal("5.00")
+
 MATCH_TOLERANCE = timedelta(minutes=5)  # between the bank's clock and the operator's

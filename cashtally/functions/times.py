@@ -28,7 +28,7 @@ class Period:
     last: date | None = None
 
     def __post_init__(self) -> None:
-        if self.first and self.last and self.first > self.last:
+        if self.closed and self.first > self.last:
             raise ValueError(f"period starts on {self.first}, after its end on {self.last}")
 
     @classmethod
@@ -41,6 +41,11 @@ class Period:
         """All dates earlier than `day`."""
         return cls(last=day - DAY)
 
+    @property
+    def closed(self) -> bool:
+        """Whether both ends are given, which makes the period a small part of a long history."""
+        return bool(self.first and self.last)
+
     def holds(self, time: ColumnOrName) -> Column:
         """The time lies in the period. Parquet scans receive this as a plain range."""
         within = as_column(time).isNotNull()
@@ -52,7 +57,7 @@ class Period:
 
     def days(self) -> list[date]:
         """Every date of a closed period. An open one names no dates of its own."""
-        if not (self.first and self.last):
+        if not self.closed:
             return []
         return [self.first + n * DAY for n in range((self.last - self.first).days + 1)]
 

@@ -19,6 +19,7 @@ from cashtally.jobs.landing import delivered_lines, stage
 from cashtally.operators.joins import stack
 from cashtally.plans.reports import limits, reconciliation, summaries, tracker
 from cashtally.session import output_dir, run_together
+from cashtally.sinks.catalog import publish
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import TABLES
 
@@ -76,15 +77,19 @@ def daily_run(
     run_date: date = defaults.RUN_DATE,
     resume: bool = False,
     keep_history: bool = False,
+    database: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Land yesterday's statement and replace the seven reports; return their control totals.
 
     With `resume`, an unfinished run of the same date only makes the tables that it still lacks.
     With `keep_history`, each table is also kept in `<table>_history` under its run date.
+    With `database`, each table is also published there under its own name.
     """
-    out_dir = output_dir(spark, out_dir)
-    build_tables(Books.open(spark, source), run_date, out_dir, resume, keep_history)
+    books, out_dir = Books.open(spark, source), output_dir(spark, out_dir)
+    build_tables(
+        books, run_date, out_dir, resume=resume, keep_history=keep_history, database=database
+    )
     return control_totals(spark, out_dir)
 
 
@@ -110,8 +115,10 @@ def build_tables(
     books: Books,
     run_date: date,
     out_dir: str,
+    *,
     resume: bool = False,
     keep_history: bool = False,
+    database: str | None = None,
     stop_after: int | None = None,
 ) -> None:
     """Stage the statement and make the reports side by side, or only `stop_after` of them."""
@@ -128,6 +135,8 @@ def build_tables(
             rows = stored.withColumn("run_date", F.lit(run_date))
             history = PartitionedTable.like(rows, out_dir, f"{name}_history", "run_date")
             history.replace_partitions(rows, [run_date])
+        if database:
+            publish(stored, f"{database}.{name}")
         run.note(name)
 
     if STAGING in run.pending():
@@ -144,17 +153,19 @@ def build_tables(
 
 def control_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The number of rows and the control total of each table that a run has stored."""
-    totals = (
+    stored = (
         spark.read.schema(f"{column} {TOTAL.simpleString()}")
         .parquet(f"{out_dir}/{name}")
-        .agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total_or_zero(column).alias("control_total"),
-        )
+        .selectExpr(f"'{name}' AS table_name", f"{column} AS amount", "true AS stored")
         for name, column in CONTROL_COLUMNS.items()
     )
-    return stack(*totals)
+    # One weightless row per name keeps an empty table in the result.
+    names = F.explode(F.lit(list(CONTROL_COLUMNS))).alias("table_name")
+    return (
+        stack(*stored, spark.range(1, numPartitions=1).select(names))
+        .groupBy("table_name")
+        .agg(F.count("stored").alias("row_count"), total_or_zero("amount").alias("control_total"))
+    )
 
 
 def _reports(day: date) -> dict[str, partial[DataFrame]]:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import DEPOSIT_KEY, Books, Source, with_deposit_second
 from cashtally.functions.times import Period
-from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.joins import narrow_to, stack
+from cashtally.plans.credits.replenishments import credited_requests
 from cashtally.plans.reports.reconciliation import BOOKKEEPING, reconcile
-from cashtally.session import materialize, output_dir
+from cashtally.session import materialize, materialize_all, output_dir
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import ID_COLUMNS, TIME_COLUMNS
 
@@ -50,16 +51,21 @@ def refresh_reconciliation(
 
     `books` holds all rows, the new ones included, and `arrivals` only the new ones.
     """
+    statement = books.table("bank_statement", period)
     ids = materialize(_affected_ids(books, arrivals, period))
 
-    def narrowed(rows: DataFrame, column: str) -> DataFrame:
-        return spread_join(rows, ids.toDF(column), column, "semi", nulls_match=True)
+    def affected(name: str, column: str) -> DataFrame:
+        """Request rows of any date multiply a replenishment, so only they are not cut by date."""
+        rows = books.table(name, None if name == "request_log" else period)
+        return narrow_to(rows, ids.toDF(column))
 
-    affected = {name: narrowed(books.table(name), column) for name, column in ID_COLUMNS.items()}
-    rows = materialize(reconcile(books.with_tables(**affected), period))
-    table = _table(rows, out_dir)
-    outdated = narrowed(table.read(), "match_id")
-    table.replace_keys(ids.toDF("match_id"), rows, table.partitions_of(stack(outdated, rows)))
+    tables = materialize_all(*(affected(name, column) for name, column in ID_COLUMNS.items()))
+    narrowed = books.with_tables(bank_statement=statement, **dict(zip(ID_COLUMNS, tables)))
+    rows = materialize(reconcile(narrowed.around(narrowed.requests(period)), period))
+
+    table, keys = _table(rows, out_dir), ids.toDF("match_id")
+    outdated = narrow_to(table.read(), keys)
+    table.replace_keys(keys, rows, table.partitions_of(stack(outdated, rows)))
     return table.read().drop(*BOOKKEEPING)
 
 
@@ -68,12 +74,12 @@ def _affected_ids(books: Books, arrivals: Books, period: Period) -> DataFrame:
     statement, new_rows = (
         with_deposit_second(side.table("bank_statement", period)) for side in (books, arrivals)
     )
-    seconds = new_rows.select(*DEPOSIT_KEY).distinct()
-    rivals = spread_join(statement, seconds, DEPOSIT_KEY, "semi", nulls_match=True)
-    references = rivals.select(F.col("transaction_id").alias("ref_no")).distinct()
+    rivals = narrow_to(statement, new_rows.select(*DEPOSIT_KEY).distinct())
+    references = rivals.selectExpr("transaction_id AS ref_no").dropna().distinct()
     touched = stack(
-        spread_join(books.requests(period), references, "ref_no", "semi"),
-        arrivals.table("request_log"),
+        narrow_to(books.requests(period), references),
+        arrivals.requests(period),
+        credited_requests(books, period, arrivals.table("request_log")),
         arrivals.credits(period),
         arrivals.accepts(period),
     )

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtally import defaults, files
-from cashtally.books import DEPOSIT_KEY, DEPOSIT_ORDER, Books, Source, with_deposit_second
+from cashtally.books import (
+    DEPOSIT_KEY,
+    DEPOSIT_ORDER,
+    Books,
+    Source,
+    latest_versions,
+    with_deposit_second,
+)
 from cashtally.functions.columns import first_of, present
 from cashtally.functions.times import ALL_DATES, DAY, Period
-from cashtally.operators.joins import stack
+from cashtally.operators.joins import sieve, stack
 from cashtally.session import materialize, output_dir
 from cashtally.sinks.tables import PartitionedTable, store
 from cashtally.sources.schemas import STATEMENT_COLUMNS
@@ -29,8 +36,10 @@ def statement_history_upsert(
     """
     books, out_dir = Books.open(spark, source), output_dir(spark, out_dir)
     deposit_date = F.to_date("deposit_second")
-    staged = books.deposits(ALL_DATES, *DEPOSIT_ORDER[2:]).withColumns(
-        {"file_path": F.lit(None).cast("string"), "staged": F.lit(True), "deposit_date": deposit_date}
+    staged = (
+        books.deposits(ALL_DATES, *DEPOSIT_ORDER[2:])
+        .withColumns({"file_path": F.lit(None).cast("string"), "staged": F.lit(True)})
+        .withColumn("deposit_date", deposit_date)
     )
     history = PartitionedTable.like(staged, out_dir, "statement_history", "deposit_date")
     if not files.exists(spark, f"{history.path}/_SEEDED"):
@@ -40,12 +49,12 @@ def statement_history_upsert(
     parsed = parse_lines(books.statement_lines())
     store(rejected_lines(parsed), out_dir, "statement_history_rejects")
     delivered = with_deposit_second(valid_lines(parsed).where(F.isnotnull("transaction_date")))
-    delivered = materialize(_winners(delivered).withColumn("deposit_date", deposit_date))
+    delivered = materialize(latest_versions(delivered).withColumn("deposit_date", deposit_date))
     touched = history.partitions_of(delivered)
     # Both sides hold one row per deposit by now, so this window sees two at most.
     ever_staged = F.max("staged").over(Window.partitionBy(*DEPOSIT_KEY))
     rivals = stack(history.read(touched), delivered).withColumn("staged", ever_staged)
-    history.rewrite(_winners(rivals), touched)
+    history.rewrite(latest_versions(rivals), touched)
 
     action = first_of({"kept": F.isnull("file_path"), "updated": F.col("staged")}, "inserted")
     return history.read().select(*STATEMENT_COLUMNS, "deposit_second", action.alias("merge_action"))
@@ -92,7 +101,7 @@ def upsert_request_states(log_rows: DataFrame, out_dir: str) -> DataFrame:
 
     stored = F.struct("last_seen", *_STATE)
     changes = (
-        incoming.join(table.read(), "log_id", "left")
+        incoming.join(sieve(table.read(), log_rows, "log_id"), "log_id", "left")
         .where((F.col("state") > stored) | (F.col("earliest") < F.col("first_seen")))
         .withColumn("state", F.greatest("state", stored))
         .select(
@@ -102,14 +111,5 @@ def upsert_request_states(log_rows: DataFrame, out_dir: str) -> DataFrame:
             F.coalesce("filed_under", F.to_date("earliest")).alias("filed_under"),
         )
     )
-    table.upsert(materialize(changes), "log_id")
+    table.upsert(changes, "log_id")
     return table.read().select("log_id", *_STATE, "first_seen", "last_seen")
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    """The best row of each deposit. Spark drops most of the others before the shuffle."""
-    best_first = Window.partitionBy(*DEPOSIT_KEY).orderBy(
-        F.desc_nulls_last("file_path"), *map(F.asc_nulls_last, DEPOSIT_ORDER)
-    )
-    ranked = rows.withColumn("_place", F.row_number().over(best_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")

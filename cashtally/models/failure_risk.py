@@ -16,6 +16,7 @@ from cashtally.session import materialize
 # Traits whose record of failures is a feature. Each record is shrunk towards the overall rate as
 # if it held `_PRIOR_REQUESTS` more requests, so a new or rare value counts as average.
 _TRAITS = ("size", "hour", "agg_id", "client_id", "card_no")
+_FEW_VALUES = ("size", "hour")  # at most 62 powers of two and 24 hours, so safe to broadcast
 _PRIOR_REQUESTS = 25
 _FOLDS = 5
 
@@ -49,6 +50,8 @@ def failure_risk_model(
     base_rate = (failures + 1) / (requests + 2)
     for trait in _TRAITS:
         records = history.groupBy(trait).agg(_records(base_rate).alias("records"))
+        if trait in _FEW_VALUES:
+            records = F.broadcast(records)
         record = F.coalesce(F.col("records")[F.col("fold")], F.lit(0.0))
         examples = spread_join(examples, records, trait, "left", nulls_match=True)
         examples = examples.withColumn(f"{trait}_record", record).drop("records")

@@ -17,15 +17,15 @@ from cashtally.operators.joins import spread_join
 from cashtally.session import materialize, materialize_counted, task_rows
 
 
-def with_component(rows: DataFrame, member: str, memberships: DataFrame) -> DataFrame:
-    """Add `component`, equal for exactly those rows whose members are connected.
+def components(memberships: DataFrame, member: str) -> DataFrame:
+    """Each member who shares a link with another, and as `component` a label for those connected.
 
     `memberships` has the non-null text column `member` and a non-null `link`. Members who share
-    a link are connected, directly or through others. The label is any member of the component.
+    a link are connected, directly or through others. The label is one of the component's members.
     """
     edges, remaining = materialize_counted(_edges(memberships, member))
     passes = []
-    while remaining > task_rows(rows.sparkSession):
+    while remaining > task_rows(memberships.sparkSession):
         merges = materialize(_merges(edges, seed=len(passes)))
         passes.append(merges)
         edges, remaining = materialize_counted(_contract(edges, merges))
@@ -34,7 +34,7 @@ def with_component(rows: DataFrame, member: str, memberships: DataFrame) -> Data
     # Composing from the last pass backwards keeps every join as small as its own pass.
     for merges in reversed(passes):
         labels = _relabel(merges, "label", labels)
-    return _relabel(rows.withColumn("component", F.col(member)), "component", labels)
+    return labels.select(F.col("node").alias(member), F.col("label").alias("component"))
 
 
 def _edges(memberships: DataFrame, member: str) -> DataFrame:

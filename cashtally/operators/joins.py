@@ -5,20 +5,21 @@ In order of preference:
 - `stack` and group: when every side reduces to one row per key, a single shuffle does it and
   partial aggregation absorbs the hot key.
 - `spread_join`: when rows must keep their identity.
-- `fan_out_join`: when the right side may hold very many rows for one key.
+- the module `salting`: when a key may have very many rows on a side that Spark cannot split.
+
+If only a small part of a table can match, `sieve` drops the rest before any of them shuffles it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtally.functions.columns import present
-from cashtally.operators.skew import crowded_keys
-from cashtally.session import task_rows
+Keys = str | Sequence[str]
 
-# Each left row multiplies its lane, so a lane is kept well below a task's worth of rows.
-_LANES_PER_TASK = 64
+# A sieve broadcasts at most this many pairs of integers, however many keys it is given.
+SIEVE_WORDS = 2**20
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -29,61 +30,51 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    nulls_match: bool = False,
+    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is always free to split.
 
     Spark only splits a skewed join if both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning. An input that was just grouped by the key, or a
-    later grouping by it, silently turns that off. Joining on a throwaway copy of the key rules
-    both out. Inner joins split on either side; left, semi and anti joins on the left.
+    later grouping by it, silently turns that off. Joining on the key's hash as well rules both
+    out. Inner joins split on either side; left, semi and anti joins on the left.
     """
-    keys = _as_list(on)
-    if not nulls_match:
-        right = right.where(present(*keys))
-    left, right = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))
-    return left.join(right, "_key", how).select("_key.*", "*").drop("_key")
-
-
-def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str,
-    *,
-    sample_by: Sequence[str],
-) -> DataFrame:
-    """A left or inner join that salts the keys for which `right` has many rows.
+    keys = _key_names(on, left, right)
+    if nulls_match:
+        packed = (side.withColumn("_key", F.struct(*keys)).drop(*keys) for side in (left, right))
+        return spread_join(*packed, "_key", how).select("_key.*", "*").drop("_key")
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """All rows whose key occurs in `wanted`, nulls alike, and as few others as cheaply possible.
 
-    Spark cannot split the right side of a left join, nor see that a small partition will
-    multiply. Here a crowded key's right rows are hashed into lanes and its left rows visit every
-    lane. `sample_by` names columns that tell the right rows apart.
+    The wanted keys are folded into a Bloom filter, three bits in one word for each, so `rows` are
+    not shuffled. Up to five million keys, about one unwanted row in fifty slips through. With
+    more keys more slip through, but a wanted row is never lost.
     """
-    keys = _as_list(on)
-    right = right.where(present(*keys))
-    lane_rows = task_rows(right.sparkSession) // _LANES_PER_TASK
-    crowded = F.broadcast(crowded_keys(right, keys, sample_by, lane_rows))
-    lanes = F.coalesce("_pieces", F.lit(1))
-    visitors = left.join(crowded, keys, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    residents = right.join(crowded, keys, "left").select(
-        *right.columns,
-        F.pmod(F.xxhash64(*right.columns), lanes).alias("_lane"),
-        F.lit(True).alias("_found"),
-    )
-    # A crowded key has partners for certain, so a lane that happens to be empty is no miss.
-    return (
-        spread_join(visitors, residents, [*keys, "_lane"], how, nulls_match=True)
-        .where(F.col("_found") | F.isnull("_pieces"))
-        .drop("_pieces", "_lane", "_found")
-    )
-
-
-def _as_list(names: str | Sequence[str]) -> list[str]:
-    return [names] if isinstance(names, str) else list(names)
+    code = F.xxhash64(*_key_names(on, rows, wanted))
+    word = code.bitwiseAND(SIEVE_WORDS - 1)
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(Column.bitwiseOR, bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have one of the distinct `keys`, which should be few among theirs."""
+    on = keys.columns
+    return spread_join(sieve(rows, keys, on), keys, on, "semi", nulls_match=True)
+
+
+def _key_names(on: Keys, left: DataFrame, right: DataFrame) -> list[str]:
+    """The keys as a list. Equal values of different types hash differently and would not meet."""
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        kinds = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(kinds) > 1:
+            raise TypeError(f"join key {key} has two types: {' and '.join(sorted(kinds))}")
+    return keys

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.functions.times import MICROSECOND, to_micros
-from cashtally.operators.joins import fan_out_join, spread_join, stack
+from cashtally.operators.joins import stack
+from cashtally.operators.salting import salted_join
 from cashtally.operators.timeline import Running, Timeline
 
 
@@ -55,27 +56,24 @@ def with_neighbours(
     )
 
 
-def without_neighbour(
-    probes: DataFrame, events: DataFrame, key: str, time: str, reach: timedelta
+def with_counterpart(
+    rows: DataFrame, keys: Sequence[str], time: str, side: str, reach: timedelta, *ties: str
 ) -> DataFrame:
-    """The probes that have no event of their key at most `reach` away.
+    """Add `has_counterpart`: the other side has a row with equal keys at most `reach` away.
 
-    Time is divided into cells as wide as the reach. A probe then only has to look at three
-    moments: any event in its own cell, the last in the cell before and the first in the next.
+    Column `side` is true or false, and `ties` tell simultaneous rows of one side apart.
     """
-    offers = events.select(key, time, F.explode(F.lit([-1, 0, 1])).alias("_shift"))
-    moments = offers.groupBy(key, (_cell(time, reach) + F.col("_shift")).alias("_cell")).agg(
-        F.max(F.when(F.col("_shift") == 1, F.col(time))).alias("_earlier"),
-        F.max(F.when(F.col("_shift") == 0, F.col(time))).alias("_inside"),
-        F.min(F.when(F.col("_shift") == -1, F.col(time))).alias("_later"),
-    )
-    gap = F.least(*(F.abs(F.col(name) - F.col(time)) for name in ("_earlier", "_inside", "_later")))
-    placed = probes.withColumn("_cell", _cell(time, reach))
-    return (
-        spread_join(placed, moments, [key, "_cell"], "left")
-        .where(gap.isNull() | (gap > reach))
-        .select(*probes.columns)
+    own, moment = F.col(side), F.col(time)
+    line = Timeline.of(rows, keys, [time, side, *ties]).add(
+        _last_true=Running.max(F.when(own, moment)),
+        _last_false=Running.max(F.when(~own, moment)),
+        _next_true=Running.min(F.when(own, moment), "from_here"),
+        _next_false=Running.min(F.when(~own, moment), "from_here"),
     )
+    earlier = F.when(own, F.col("_last_false")).otherwise(F.col("_last_true"))
+    later = F.when(own, F.col("_next_false")).otherwise(F.col("_next_true"))
+    gap = F.least(moment - earlier, later - moment)
+    return line.rows.select(*rows.columns, (gap <= reach).eqNullSafe(True).alias("has_counterpart"))
 
 
 def pairs_within(
@@ -83,19 +81,20 @@ def pairs_within(
 ) -> DataFrame:
     """A band join: the rows of equal `key` whose two `times` are at most `reach` apart."""
     left_time, right_time = times
-    own = _cell(left_time, reach)
-    visitors = left.withColumn("_cell", F.explode(F.sequence(own - 1, own + 1)))
-    residents = right.withColumn("_cell", _cell(right_time, reach))
+    # With cells four times as wide as the reach, only every other left row visits a second one.
+    span, moment = max(reach // MICROSECOND, 1), to_micros(left_time)
+    cells = F.sequence(_cell(moment - span, 4 * span), _cell(moment + span, 4 * span))
+    visitors = left.withColumn("_cell", F.explode(cells))
+    residents = right.withColumn("_cell", _cell(to_micros(right_time), 4 * span))
     return (
-        fan_out_join(visitors, residents, [key, "_cell"], "inner", sample_by=right.columns)
+        salted_join(visitors, residents, [key, "_cell"], "inner", right_by=right.columns)
         .where(F.abs(F.col(left_time) - F.col(right_time)) <= reach)
         .drop("_cell")
     )
 
 
-def _cell(time: str, width: timedelta) -> Column:
-    micros, step = to_micros(time), max(width // MICROSECOND, 1)
-    return F.call_function("div", micros - F.pmod(micros, step), F.lit(step))
+def _cell(micros: Column, width: int) -> Column:
+    return F.call_function("div", micros, F.lit(width))
 
 
 def _by_distance(distance: Column) -> Column:

@@ -1,7 +1,7 @@
 """Finding crowded groups from a sample, so that only they pay for being split.
 
-Rows are sampled by hash. The sample is thus the same however often and wherever it is computed,
-and Spark pushes it down to the scan if the hashed columns are grouping keys or stored columns.
+The sample decides how work is divided and never which rows are returned. It is drawn by a hash of
+the `sample_by` columns, which Spark pushes below any grouping by them, down to the scan.
 """
 
 from collections.abc import Sequence
@@ -19,11 +19,15 @@ MAX_PIECES = 32_768
 def crowded_keys(
     rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str], piece_rows: int
 ) -> DataFrame:
-    """The largest groups that hold several times `piece_rows`, with that factor as `_pieces`."""
+    """The largest groups that hold several times `piece_rows`, with that factor as `_pieces`.
+
+    Without `sample_by` the sample is random, so that exact copies of a row count too.
+    """
+    pieces = F.least(F.floor(F.count("*") / SAMPLES_PER_PIECE), F.lit(MAX_PIECES))
     return (
         _sample(rows, sample_by, piece_rows, seed=0)
         .groupBy(*keys)
-        .agg(F.least(F.floor(F.count("*") / SAMPLES_PER_PIECE), F.lit(MAX_PIECES)).alias("_pieces"))
+        .agg(pieces.alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), *keys)
         .limit(MAX_PIECES)
@@ -51,6 +55,19 @@ def cut_points(
     )
 
 
+def frozen(groups: DataFrame) -> DataFrame | None:
+    """One of the bounded tables above, computed now and ready to broadcast; None if it is empty.
+
+    Every stage and every retried task then sees the same groups.
+    """
+    found = groups.toArrow()
+    if not found.num_rows:
+        return None
+    return F.broadcast(groups.sparkSession.createDataFrame(found, groups.schema))
+
+
 def _sample(rows: DataFrame, by: Sequence[str], piece_rows: int, seed: int) -> DataFrame:
     one_in = max(piece_rows // SAMPLES_PER_PIECE, 2)
+    if not by:
+        return rows.sample(1 / one_in, seed)
     return rows.where(F.xxhash64(F.lit(seed), *by) % one_in == 0)

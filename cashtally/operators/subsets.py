@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cashtally.functions.times import MICROSECOND, to_micros
 from cashtally.operators.groups import map_groups, with_column
 
+_MOST_PARTS = 3
+
 
 def group_parts(items: DataFrame, key: str, reach: timedelta) -> DataFrame:
     """The parts that were assigned to a whole, with that whole's `item` as column `whole`.
@@ -64,7 +66,8 @@ def _solve_cells(items: pa.Table, starts: np.ndarray, reach: int) -> pa.Table:
 class _Stock:
     """The unused parts within a window of time that only moves forward, kept by size.
 
-    A search looks at distinct sizes, so it costs the same however many parts share them.
+    A search looks at distinct sizes, so it costs the same however many parts share them, and a
+    search that failed is not repeated until a part arrives that could change the outcome.
     """
 
     def __init__(self, parts: list[int], at: list[int], size: list[int]) -> None:
@@ -72,6 +75,7 @@ class _Stock:
         self._coming, self._entered = deque(parts), deque()
         self._by_size: dict[int, deque[int]] = {}
         self._sizes: list[int] = []
+        self._hopeless: set[int] = set()
 
     def move_to(self, start: int, end: int) -> None:
         """Hold the parts from `start` to `end`, both included."""
@@ -80,7 +84,10 @@ class _Stock:
             self._entered.append(part)
             if self._size[part] not in self._by_size:
                 insort(self._sizes, self._size[part])
-            self._by_size.setdefault(self._size[part], deque()).append(part)
+            alike = self._by_size.setdefault(self._size[part], deque())
+            alike.append(part)
+            if len(alike) <= _MOST_PARTS:
+                self._hopeless.clear()
         while self._entered and self._at[self._entered[0]] < start:
             part = self._entered.popleft()
             alike = self._by_size.get(self._size[part])
@@ -89,14 +96,17 @@ class _Stock:
 
     def take(self, wanted: int) -> list[int]:
         """Remove and return two parts, or else three, whose sizes add up; none if impossible."""
+        if wanted in self._hopeless:
+            return []
         sizes, held = self._sizes, self._by_size
-        for smallest in [0, *sizes[: bisect_right(sizes, wanted // 3)]]:
+        for smallest in [0, *sizes[: bisect_right(sizes, wanted // _MOST_PARTS)]]:
             rest = wanted - smallest
             for middle in sizes[bisect_left(sizes, smallest) : bisect_right(sizes, rest // 2)]:
                 if rest - middle in held:
                     chosen = [size for size in (smallest, middle, rest - middle) if size]
                     if all(chosen.count(size) <= len(held[size]) for size in chosen):
                         return [self._pop(size) for size in chosen]
+        self._hopeless.add(wanted)
         return []
 
     def _pop(self, size: int) -> int:

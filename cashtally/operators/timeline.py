@@ -9,13 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashtally.functions.columns import ColumnOrName
 from cashtally.operators.joins import spread_join
-from cashtally.operators.skew import cut_points
+from cashtally.operators.skew import cut_points, frozen
 from cashtally.session import materialize, task_rows
 
 SLICE = "_slice"
@@ -74,16 +73,13 @@ class Timeline:
         The rows are sampled at once, by `sample_by` or else by keys and order. Materialize them
         beforehand if that sample cannot be pushed below their costly steps.
         """
-        spark = rows.sparkSession
         sample_by = sample_by or [*keys, *order]
-        cuts = cut_points(rows, keys, order, sample_by, task_rows(spark), seed)
-        found = cuts.toArrow()
-        if found.num_rows:
-            most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
-            frozen = F.broadcast(spark.createDataFrame(found, cuts.schema))
-            rows = spread_join(rows, frozen, keys, "left", nulls_match=True)
+        cuts = frozen(cut_points(rows, keys, order, sample_by, task_rows(rows.sparkSession), seed))
+        if cuts is not None:
+            (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
+            rows = spread_join(rows, cuts, keys, "left", nulls_match=True)
             rows = _number_slices(rows, order, most_cuts)
-        return cls(rows, tuple(keys), tuple(order), crowded=found.num_rows > 0)
+        return cls(rows, tuple(keys), tuple(order), crowded=cuts is not None)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,7 +103,8 @@ class Timeline:
 
     def add(self, **aggregates: Running) -> "Timeline":
         """Add one column per aggregate, computed across all slices of the row's group."""
-        own_slice = Window.partitionBy(*self.slice_keys)
+        # As a partition key, the flag lets `other_slices` skip this window for ordinary groups.
+        own_slice = Window.partitionBy(*self.slice_keys, *([_CROWDED] if self.crowded else []))
         rows = self.sliced.withColumns(
             {
                 name: each.aggregate(each.value).over(_frame(own_slice, self.order, each.scope))

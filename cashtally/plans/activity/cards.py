@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, present
-from cashtally.functions.money import TOTAL, total_or_zero
+from cashtally.functions.money import TOTAL, total, total_or_zero
 from cashtally.functions.times import ALL_DATES, DAY
 from cashtally.operators.joins import spread_join
 from cashtally.operators.quantiles import median_and_deviation
@@ -40,6 +40,32 @@ def card_limit_breaches(
     )
 
 
+def limit_splitting_alerts(
+    spark: SparkSession, source: Source, *, amount_limit: Decimal = defaults.DAILY_AMOUNT_LIMIT
+) -> DataFrame:
+    """Find agents who got past the daily amount limit by dividing their cash.
+
+    The limit applies per card and aggregator. On the days listed, an agent's successful deposits
+    kept to it on each such channel and exceeded it together, so no card shows a breach.
+    """
+    books = Books.open(spark, source)
+    return (
+        books.table("request_log", ALL_DATES)
+        .where(books.profile.succeeded & (F.col("amount") > 0))
+        .where(present("client_id", "card_no", "agg_id"))
+        .groupBy("client_id", F.to_date("log_date_time").alias("report_date"), "card_no", "agg_id")
+        .agg(F.count("*").alias("deposits"), total("amount").alias("amount"))
+        .groupBy("client_id", "report_date")
+        .agg(
+            F.count("*").alias("channels"),
+            F.sum("deposits").alias("deposits"),
+            total("amount").alias("amount"),
+            F.max("amount").alias("max_channel_amount"),
+        )
+        .where((F.col("amount") > amount_limit) & (F.col("max_channel_amount") <= amount_limit))
+    )
+
+
 def card_rolling_peaks(spark: SparkSession, source: Source, *, span: timedelta = DAY) -> DataFrame:
     """Find each card's busiest 24 hours, which daily limits miss around midnight.
 

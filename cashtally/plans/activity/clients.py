@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtally.books import Books, Source
-from cashtally.operators.components import with_component
+from cashtally.operators.components import components
 from cashtally.operators.joins import spread_join, stack
 from cashtally.session import materialize
 
@@ -20,9 +20,13 @@ def linked_client_groups(spark: SparkSession, source: Source) -> DataFrame:
         "retailer_id AS client_id", "'wallet:' || wallet_id AS link"
     )
     holdings = materialize(stack(cards, wallets).where(F.isnotnull("client_id")).distinct())
-    agents = holdings.select("client_id").distinct()
-    agents = materialize(with_component(agents, "client_id", holdings.dropna()))
-    groups = agents.groupBy("component").agg(
+    linked = materialize(components(holdings.dropna(), "client_id"))
+    groups = linked.groupBy("component").agg(
         F.min("client_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return spread_join(agents, groups, "component").drop("component")
+    agents = holdings.select("client_id").distinct()
+    return agents.join(spread_join(linked, groups, "component"), "client_id", "left").select(
+        "client_id",
+        F.coalesce("group_id", "client_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )

@@ -7,7 +7,7 @@ from cashtally.books import Books, Source
 from cashtally.functions.columns import present
 from cashtally.functions.money import difference, total, total_or_zero
 from cashtally.functions.times import ALL_DATES
-from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.operators.neighbours import with_neighbours
 from cashtally.plans.matching.open_items import BANK_ROW, not_in_log
 from cashtally.session import materialize
@@ -33,18 +33,21 @@ def failed_deposit_refunds(spark: SparkSession, source: Source) -> DataFrame:
     """List failed deposits whose cash the bank took and no retry or credit has made good."""
     books = Books.open(spark, source)
     profile = books.profile
-    attempts = (
-        books.requests()
-        .where(profile.has_reference)
-        .groupBy("ref_no", "log_id")
-        .agg(
-            F.count_if(profile.failed).alias("failures"),
-            F.count_if(profile.succeeded).alias("successes"),
-            F.min("client_id").alias("client_id"),
-        )
+    referenced = books.requests().where(profile.has_reference)
+    # Few deposits fail, so most rows of every source can be left behind before the shuffles.
+    failures = referenced.where(profile.failed)
+    suspects = sieve(referenced, failures, "ref_no")
+    attempts = suspects.groupBy("ref_no", "log_id").agg(
+        F.count_if(profile.failed).alias("failures"),
+        F.count_if(profile.succeeded).alias("successes"),
+        F.min("client_id").alias("client_id"),
+    )
+    credited = (
+        sieve(books.credits(), suspects, "log_id")
+        .groupBy("log_id")
+        .agg(total("credit_amount").alias("credited"))
     )
-    credited = books.credits().groupBy("log_id").agg(total("credit_amount").alias("credited"))
-    cash = books.deposits().withColumnRenamed("transaction_id", "ref_no")
+    cash = books.around(failures).deposits().withColumnRenamed("transaction_id", "ref_no")
     refundable = (F.sum("failures") > 0) & (F.sum("successes") == 0)
     return (
         stack(spread_join(attempts, credited, "log_id", "left"), cash)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, present
-from cashtally.functions.money import total_or_zero
-from cashtally.operators.joins import spread_join, stack
+from cashtally.functions.money import or_zero, total_or_zero
+from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.plans.credits.breaks import with_credits
 from cashtally.session import materialize
 
@@ -62,6 +62,31 @@ def excess_credits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def reversal_clawbacks(spark: SparkSession, source: Source) -> DataFrame:
+    """Show for each reversed deposit how much of its credit is still to be taken back.
+
+    A reversal is logged beside the success and does not replace it, so the reconciliation goes
+    on showing such a request as matched. The agent may keep the part that was not reversed.
+    """
+    books = Books.open(spark, source)
+    is_reversal = F.col("processing_status") == books.profile.reversed
+    rows = with_credits(books.requests(), books.credits())
+    may_keep = F.greatest(F.col("success_amount") - F.col("reversed_amount"), F.lit(0))
+    return (
+        sieve(rows, books.requests().where(is_reversal), "log_id")
+        .groupBy("log_id")
+        .agg(
+            F.min("client_id").alias("client_id"),
+            F.count_if(is_reversal).alias("reversal_rows"),
+            total_or_zero("amount", books.profile.succeeded).alias("success_amount"),
+            total_or_zero(F.abs("amount"), is_reversal).alias("reversed_amount"),
+            total_or_zero("credit_amount").alias("credited_amount"),
+        )
+        .where(F.col("reversal_rows") > 0)
+        .withColumn("clawback", or_zero(F.greatest(F.col("credited_amount") - may_keep, F.lit(0))))
+    )
+
+
 def misdirected_credits(spark: SparkSession, source: Source) -> DataFrame:
     """Find recharges that went to a wallet which none of the depositing agents owns."""
     books = Books.open(spark, source)

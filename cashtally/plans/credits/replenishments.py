@@ -7,15 +7,14 @@ from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, tally
 from cashtally.functions.money import multiple, total, total_or_zero
 from cashtally.functions.times import ALL_DATES, Period
-from cashtally.operators.joins import stack
+from cashtally.operators.joins import sieve, stack
 
 
 def accept_credit_match(spark: SparkSession, source: Source) -> DataFrame:
     """Match limit decisions with limit credits, to find accepts never paid and the reverse."""
     books = Books.open(spark, source)
-    decisions = books.decisions().select(
-        "log_id", F.col("status").eqNullSafe(books.profile.accepted).alias("accepted")
-    )
+    accepted = F.col("status").eqNullSafe(books.profile.accepted)
+    decisions = books.decisions().distinct().select("log_id", accepted.alias("accepted"))
     accepts, paid = F.col("accepts"), F.col("credit_rows") > 0
     outcome = first_of(
         {
@@ -64,11 +63,10 @@ def weighted_credits(books: Books, period: Period, requests: DataFrame) -> DataF
     That `weight` is found by multiplying counts, so the combinations are never formed.
     """
     credits = books.limit_credits(period).withColumn("report_date", F.to_date("credit_time"))
-    accepts = books.accepts(period).select(
-        "log_id", F.to_date("txn_date_time").alias("report_date"), "status"
-    )
+    accepts = books.accepts(period).distinct().withColumn("report_date", F.to_date("txn_date_time"))
+    logged = credited_requests(books, period, requests).selectExpr("log_id", "true AS logged")
     per_day = (
-        stack(credits, accepts, requests.select("log_id", F.lit(True).alias("logged")))
+        stack(credits, accepts, logged)
         .where(books.profile.service_id)
         .groupBy("log_id", "report_date")
         .agg(
@@ -85,3 +83,15 @@ def weighted_credits(books: Books, period: Period, requests: DataFrame) -> DataF
         .where(F.col("credit_rows") > 0)
         .withColumn("tracked_amount", multiple("amount", "weight"))
     )
+
+
+def credited_requests(books: Books, period: Period, requests: DataFrame) -> DataFrame:
+    """At least those `requests` whose id received a deposit limit credit in the period.
+
+    A credit's request may be of any date. Without this step a report on one day would shuffle
+    the request log of all time.
+    """
+    requests = requests.where(books.profile.service_id)
+    if not period.closed:
+        return requests
+    return sieve(requests, books.limit_credits(period).where(books.profile.service_id), "log_id")

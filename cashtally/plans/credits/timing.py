@@ -1,10 +1,13 @@
-"""How long after a request its credit and its bank row appear."""
+"""How long after a request its decision, its credit and its bank row appear."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtally.books import Books, Source
 from cashtally.functions.times import ALL_DATES, HOUR, to_micros
+from cashtally.operators.calendar import fill_calendar, to_date_total
 from cashtally.operators.joins import spread_join
 from cashtally.operators.quantiles import exact_percentiles
 from cashtally.plans.credits.breaks import with_credits
@@ -62,11 +65,44 @@ def credit_latency(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumnRenamed("count", "credited")
 
 
+def limit_decision_backlog(
+    spark: SparkSession, source: Source, *, target: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """Count by day the limit replenishments asked for, decided, decided late and left waiting.
+
+    A replenishment waits from its first log row until its first timed accept or reject, and its
+    agent cannot use the deposit meanwhile. A decision is late if it took longer than `target`.
+    """
+    books = Books.open(spark, source)
+    is_final = F.col("status").isin(books.profile.accepted, books.profile.rejected)
+    asked, decided = F.min("txn_date_time"), F.min(F.when(is_final, F.col("accept_date_time")))
+    is_decision = F.col("step") == "decided"
+    days = (
+        books.decisions(ALL_DATES)
+        .groupBy("log_id")
+        .agg(
+            asked.alias("asked"),
+            # The two times come from different clocks, and no wait is shorter than none.
+            F.when(decided.isNotNull(), F.greatest(asked, decided)).alias("decided"),
+            (decided - asked > target).alias("late"),
+        )
+        .unpivot("late", ["asked", "decided"], "step", "time")
+        .where(F.isnotnull("time"))
+        .groupBy(F.to_date("time").alias("report_date"))
+        .agg(
+            F.count_if(~is_decision).alias("asked"),
+            F.count_if(is_decision).alias("decided"),
+            F.count_if(is_decision & F.col("late")).alias("decided_late"),
+        )
+    )
+    waiting = to_date_total(F.col("asked") - F.col("decided"), "report_date")
+    return fill_calendar(days, "report_date").fillna(0).withColumn("waiting", waiting)
+
+
 def _first_times(requests: DataFrame, credits: DataFrame, *further: Column) -> DataFrame:
     """Per request id, the earliest `request_time` and the earliest credit on each route."""
-    first_credits = (
-        F.min(F.when(F.col("route") == route, F.col("credit_time"))).alias(route) for route in ROUTES
-    )
+    route, time = F.col("route"), F.col("credit_time")
+    first_credits = (F.min(F.when(route == name, time)).alias(name) for name in ROUTES)
     return (
         with_credits(requests, credits)
         .groupBy("log_id")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, tally
 from cashtally.functions.money import difference, total, total_or_zero
-from cashtally.operators.components import with_component
-from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.components import components
+from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.session import materialize
 
 # Normal forms of the texts that people and spreadsheets put in place of a missing reference.
@@ -99,22 +99,24 @@ def match_groups(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("log_id", F.when(profile.has_reference, F.col("ref_no")).alias("link"))
         .agg(total("amount", profile.concluded).alias("amount"))
     )
-    cash = books.cash_per_reference().withColumnRenamed("ref_no", "link")
-    grouped = with_component(
-        spread_join(links, cash, "link", "left"), "log_id", links.where(F.isnotnull("link"))
+    referenced = links.where(F.isnotnull("link"))
+    # Few ids share a reference or have a second one, and only those are carried any further.
+    tangled = materialize(
+        links.groupBy("log_id")
+        .agg(F.count("link").alias("links"), total("amount").alias("amount"))
+        .join(components(referenced, "log_id"), "log_id", "left")
+        .where(F.isnotnull("component") | (F.col("links") > 1))
+        .select("log_id", "amount", F.coalesce("component", "log_id").alias("component"))
     )
-    # One row for each id, with its logged amount, and one for each reference, with its cash.
-    members = (
-        grouped.selectExpr(
-            "component",
-            "stack(2, log_id, amount, NULL, NULL, NULL, NULL, link, bank_amount)"
-            " AS (log_id, amount, ref_no, bank_amount)",
-        )
-        .groupBy("component", "log_id", "ref_no")
-        .agg(total("amount").alias("amount"), F.max("bank_amount").alias("bank_amount"))
+    references = materialize(
+        spread_join(sieve(referenced, tangled, "log_id"), tangled, "log_id")
+        .selectExpr("component", "link AS ref_no")
+        .distinct()
     )
+    cash = references.join(books.around(references).cash_per_reference(), "ref_no", "left")
     return (
-        members.groupBy("component")
+        stack(tangled, cash)
+        .groupBy("component")
         .agg(
             F.min("log_id").alias("group_id"),
             F.count("log_id").alias("id_count"),
@@ -122,7 +124,6 @@ def match_groups(spark: SparkSession, source: Source) -> DataFrame:
             total_or_zero("amount").alias("request_amount"),
             total_or_zero("bank_amount").alias("bank_amount"),
         )
-        .where(F.greatest("id_count", "reference_count") > 1)
         .withColumn("difference", difference("request_amount", "bank_amount"))
         .drop("component")
     )

@@ -1,16 +1,28 @@
-"""Checks of the bank's statement: did it come, and what does it repeat."""
+"""Checks of the bank's statement: did it come, is it whole, what does it repeat or correct."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtally.books import DEPOSIT_KEY, DEPOSIT_ORDER, Books, Source, with_deposit_second
+from cashtally.books import (
+    DEPOSIT_KEY,
+    DEPOSIT_ORDER,
+    Books,
+    Source,
+    latest_versions,
+    with_deposit_second,
+)
 from cashtally.functions.columns import first_of, tally
 from cashtally.functions.money import difference, total
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.calendar import fill_calendar
 from cashtally.operators.dedupe import first_per_group
+from cashtally.operators.joins import sieve, spread_join
+from cashtally.session import materialize
 from cashtally.sources.schemas import STATEMENT_COLUMNS
-from cashtally.sources.statements import with_file_dates
+from cashtally.sources.statements import parse_lines, valid_lines, with_file_dates
+
+# The line with which the bank ends some files.
+_TRAILER = r"\ARows in file\|([0-9]{1,18})\z"
 
 
 def statement_dedupe(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,3 +86,57 @@ def statement_delivery_check(spark: SparkSession, source: Source) -> DataFrame:
         {"on_time": F.col("on_time_files") > 0, "off_schedule": F.col("other_files") > 0}, "missing"
     )
     return fill_calendar(days, "business_date").fillna(0).withColumn("outcome", outcome)
+
+
+def statement_trailer_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each statement file's rows with the number that its trailer declares.
+
+    Lines lost in transit are invisible to any check of single lines. A row is a line, valid or
+    not, that holds a digit, which leaves out blank lines and repeated headers.
+    """
+    text = F.col("line_text")
+    declared = F.regexp_extract(text, _TRAILER, 1).try_cast("long")
+    found, expected = F.col("found_rows"), F.col("declared_rows")
+    outcome = first_of(
+        {"complete": found == expected, "short": found < expected, "long": found > expected},
+        "no_trailer",
+    )
+    is_row = (F.col("line_no") > 1) & text.rlike("[0-9]") & declared.isNull()
+    return (
+        Books.open(spark, source)
+        .statement_lines()
+        .groupBy("file_path")
+        .agg(F.count_if(is_row).alias("found_rows"), F.max(declared).alias("declared_rows"))
+        .withColumn("outcome", outcome)
+    )
+
+
+def statement_corrections(spark: SparkSession, source: Source) -> DataFrame:
+    """List the staged deposits whose reference or amount a delivered statement file changes.
+
+    This is the preview of `statement_history_upsert`: it shows which closed days the merge would
+    restate, and by how much.
+    """
+    books = Books.open(spark, source)
+    lines = with_deposit_second(valid_lines(parse_lines(books.statement_lines())))
+    delivered = materialize(latest_versions(lines.where(F.isnotnull("deposit_second"))))
+    statement = sieve(with_deposit_second(books.table("bank_statement")), delivered, DEPOSIT_KEY)
+    staged = first_per_group(statement, DEPOSIT_KEY, DEPOSIT_ORDER[:2]).withColumnsRenamed(
+        {"transaction_id": "staged_transaction_id", "transaction_amount": "staged_amount"}
+    )
+    return (
+        spread_join(delivered, staged, DEPOSIT_KEY, nulls_match=True)
+        .where(
+            ~F.equal_null("transaction_id", "staged_transaction_id")
+            | ~F.equal_null("transaction_amount", "staged_amount")
+        )
+        .select(
+            *DEPOSIT_KEY,
+            "file_path",
+            "staged_transaction_id",
+            "transaction_id",
+            "staged_amount",
+            "transaction_amount",
+            difference("transaction_amount", "staged_amount").alias("restatement"),
+        )
+    )

@@ -9,13 +9,24 @@ from cashtally import defaults
 from cashtally.books import DEPOSIT_KEY, Books, Source
 from cashtally.functions.money import difference, multiple, or_zero, total
 from cashtally.functions.times import Period
-from cashtally.operators.joins import fan_out_join, spread_join, stack
-from cashtally.session import materialize
+from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.salting import Join, per_key, salted_join
+from cashtally.plans.credits.replenishments import credited_requests
 from cashtally.sinks.tables import store
 
 # Not part of the report: the id that a row was matched by, and the day that it belongs to.
 BOOKKEEPING = ("match_id", "activity_date")
 
+_REQUEST_STATE = (
+    "log_id",
+    "ref_no",
+    "txn_date",
+    "client_id",
+    "agg_id",
+    "processing_status",
+    "processing_desc",
+)
+
 
 def transaction_reconciliation(
     spark: SparkSession,
@@ -37,21 +48,23 @@ def transaction_reconciliation(
 
 def reconcile(books: Books, period: Period) -> DataFrame:
     """The rows of the reconciliation, followed by the `BOOKKEEPING` columns."""
-    ledger = ledger_groups(books, period)
-    bank = books.deposits(period).withColumn("ref_no", F.col("transaction_id"))
-    # The sample for crowded ids cannot be pushed through the joins behind the replenishments.
-    limits = materialize(replenishments(books, period))
-
-    rows = request_groups(books, period)
-    rows = fan_out_join(rows, bank, "ref_no", "left", sample_by=DEPOSIT_KEY)
-    rows = fan_out_join(rows, limits, "log_id", "left", sample_by=limits.columns)
-    rows = fan_out_join(rows, ledger, "log_id", "left", sample_by=["log_id", "credit_time"])
-    # A full outer join could not be split at a hot id; a left and an anti join can.
-    requestless = spread_join(
-        ledger, books.requests(period).select("log_id").distinct(), "log_id", "anti"
+    requests, recharges = books.requests(period), books.recharges(period)
+    credits = books.limit_credits(period).where(books.profile.service_id)
+    accepts = books.accepts(period)
+    listings = books.wallet_listings().groupBy("wallet_id", "retailer_id").count()
+    logged = credited_requests(books, period, books.table("request_log"))
+    tables = (
+        requests,
+        spread_join(recharges, listings, "wallet_id"),
+        credits,
+        accepts,
+        logged.groupBy("log_id", "agg_id", "trans_type").count(),
     )
+    rows = per_key(_match_by_id, tables, "log_id", stack(requests, recharges, credits, accepts))
 
-    return stack(rows, requestless).select(
+    bank = books.deposits(period).withColumn("ref_no", F.col("transaction_id"))
+    rows = salted_join(rows, bank, ["ref_no"], "left", right_by=DEPOSIT_KEY)
+    return rows.select(
         F.when(F.isnotnull("request_date"), F.col("log_id")).alias("log_id"),
         F.col("transaction_id").alias("bank_transaction_id"),
         "txn_date",
@@ -75,50 +88,35 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     )
 
 
-def request_groups(books: Books, period: Period) -> DataFrame:
-    """The logged amount of each state of a request."""
-    state = ("txn_date", "client_id", "agg_id", "processing_status", "processing_desc")
-    return (
-        books.requests(period)
-        .groupBy("log_id", "ref_no", *state)
-        .agg(
-            total("amount").alias("request_amount"),
-            F.to_date(F.min("log_date_time")).alias("request_date"),
-        )
-    )
-
-
-def ledger_groups(books: Books, period: Period) -> DataFrame:
-    """Recharges per id, agent, time and direction, counted once per listing of their wallet."""
-    listings = books.wallet_listings().groupBy("wallet_id", "retailer_id").count()
-    return (
-        spread_join(books.recharges(period), listings, "wallet_id")
-        .groupBy("log_id", "retailer_id", "credit_time", "direction")
-        .agg(total(multiple("credit_amount", "count")).alias("ledger_amount"))
-    )
-
+def _match_by_id(
+    join: Join,
+    requests: DataFrame,
+    listed_recharges: DataFrame,
+    credits: DataFrame,
+    accepts: DataFrame,
+    request_counts: DataFrame,
+) -> DataFrame:
+    """Each state of a request with its replenishments and recharges, and recharges without one.
 
-def replenishments(books: Books, period: Period) -> DataFrame:
-    """Limit credits per id and time, times the id's request rows, repeated for each accept."""
-    credits = (
-        books.limit_credits(period)
-        .where(books.profile.service_id)
-        .groupBy("log_id", F.col("credit_time").alias("replenished_at"))
-        .agg(total("credit_amount").alias("credited"))
+    A recharge counts once per listing of its wallet, and a limit credit once per request row of
+    its id. Both are multiplied by a `count` instead of being repeated.
+    """
+    states = requests.groupBy(*_REQUEST_STATE).agg(
+        total("amount").alias("request_amount"),
+        F.to_date(F.min("log_date_time")).alias("request_date"),
     )
-    requests = (
-        books.table("request_log")
-        .where(books.profile.service_id)
-        .groupBy("log_id", "agg_id", "trans_type")
-        .count()
+    ledger = listed_recharges.groupBy("log_id", "retailer_id", "credit_time", "direction").agg(
+        total(multiple("credit_amount", "count")).alias("ledger_amount")
     )
-    accepts = books.accepts(period).select("log_id", "status", "txn_date_time")
-    return spread_join(spread_join(credits, accepts, "log_id"), requests, "log_id").select(
+    paid = credits.groupBy("log_id", "credit_time").agg(total("credit_amount").alias("paid"))
+    granted = join(paid, accepts.distinct().select("log_id", "status", "txn_date_time"), "inner")
+    replenishments = join(granted, request_counts, "inner").select(
         "log_id",
-        "replenished_at",
-        F.col("txn_date_time").alias("asked_at"),
+        # Not reported, but it tells the rows of a hot id apart when they are salted.
+        F.struct("credit_time", "txn_date_time").alias("replenishment"),
         F.col("status").alias("replenishment_status"),
         F.col("agg_id").alias("replenishment_reason"),
         F.col("trans_type").alias("replenishment_trans_type"),
-        multiple("credited", "count").alias("replenishment_amount"),
+        multiple("paid", "count").alias("replenishment_amount"),
     )
+    return join(join(states, replenishments, "left"), ledger, "full")

@@ -7,7 +7,8 @@ from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, tally
 from cashtally.functions.money import multiple, total, total_or_zero
 from cashtally.functions.times import ALL_DATES
-from cashtally.operators.joins import fan_out_join, stack
+from cashtally.operators.joins import stack
+from cashtally.operators.salting import salted_join
 
 
 def client_ledger_statement(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,4 +70,4 @@ def wallet_mapping_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def with_owners(rows: DataFrame, books: Books) -> DataFrame:
     """Each row once per agent who owns its `wallet_id`, or once with a null `retailer_id`."""
     owners = books.wallet_owners()
-    return fan_out_join(rows, owners, "wallet_id", "left", sample_by=owners.columns)
+    return salted_join(rows, owners, ["wallet_id"], "left", right_by=owners.columns)

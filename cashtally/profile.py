@@ -13,8 +13,10 @@ class Profile:
 
     aggregator: str = "AGG_A"  # the collecting bank that is reconciled
     service: str = "CDM"  # cash deposit machine; its request ids contain this text
-    success: str = "S"
+    success: str = "S"  # request statuses
     failure: str = "F"
+    pending: str = "P"
+    reversed: str = "R"
     accepted: str = "Accept"  # limit decisions
     rejected: str = "Reject"
     recharge: str = "recharge"  # ledger comments

@@ -10,14 +10,16 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cashtally import files
-from cashtally.operators.joins import spread_join
+from cashtally.operators.joins import spread_join, stack
 from cashtally.session import output_dir
 
 Partition = date | int | str
 
+_REAL = "_real"
+
 
 def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Replace table `name` with `rows`, even if there are none, and return it as stored."""
@@ -111,10 +113,15 @@ class PartitionedTable:
             if partitions:
                 self.replace_partitions(rows)
             return
+        # A blank row for each partition makes the swap empty those that are left without rows.
+        values = F.explode(F.lit([str(value) for value in partitions])).alias(self.partition)
+        blanks = self.spark.range(1, numPartitions=1).select(values)
+        blanks = blanks.select(F.col(self.partition).cast(self.schema[self.partition].dataType))
+        saved = stack(rows.to(self.schema).withColumn(_REAL, F.lit(True)), blanks)
         with files.working_folder(self.spark, f"{self.path}.redo/") as redo:
-            rows.to(self.schema).write.parquet(f"{redo}/rows")
+            saved.write.parquet(f"{redo}/rows")
             with files.working_folder(self.spark, f"{redo}/swapping-"):
-                self.replace_partitions(self._saved_rows(redo), partitions)
+                self._swap_in(redo)
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition]
@@ -126,12 +133,15 @@ class PartitionedTable:
         self.rewrite(rows, partitions)
 
     def upsert(self, rows: DataFrame, *keys: str) -> set[Partition]:
-        """Insert or replace `rows`, whose `keys` never change partition; return those touched.
-
-        The rows are read several times, so they should be materialized.
-        """
-        touched = self.partitions_of(rows)
-        self.replace_keys(rows.select(*keys), rows, touched)
+        """Insert or replace `rows`, whose `keys` never change partition; return those touched."""
+        if not self.partitions():
+            return self.replace_partitions(rows)
+        rows.persist()
+        try:
+            touched = self.partitions_of(rows)
+            self.replace_keys(rows.select(*keys), rows, touched)
+        finally:
+            rows.unpersist()
         return touched
 
     def _finish_rewrites(self) -> None:
@@ -139,11 +149,13 @@ class PartitionedTable:
             redo = f"{self.path}.redo/{name}"
             begun = files.find(self.spark, f"{redo}/swapping-*")
             if begun and not files.exists(self.spark, f"{redo}/finished"):
-                self.replace_partitions(self._saved_rows(redo))
+                self._swap_in(redo)
                 files.touch(self.spark, f"{redo}/finished")
 
-    def _saved_rows(self, redo: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{redo}/rows")
+    def _swap_in(self, redo: str) -> None:
+        schema = StructType([*self.schema, StructField(_REAL, BooleanType())])
+        saved = self.spark.read.schema(schema).parquet(f"{redo}/rows")
+        self.replace_partitions(saved, keep=F.col(_REAL))
 
     def _stored(self, partitions: Iterable[Partition]) -> list[str]:
         wanted = set(map(str, partitions))

@@ -3,6 +3,9 @@
 A location is either a folder that holds `<table>.parquet` for each table, as a file or as a
 folder of files, or `catalog:<database>`. Plain `catalog:` means the session's current database
 and its temporary views.
+
+A table with a long history should be partitioned by `event_date`, the date of its time column.
+Batch jobs then open only the partitions of the dates that they report on.
 """
 
 from collections.abc import Mapping
@@ -10,8 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cashtally.functions.times import Period
 from cashtally.sources.schemas import SCHEMAS
 
+DATE_PARTITION = "event_date"
 _CATALOG = "catalog:"
 
 
@@ -19,25 +24,33 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or holds it with another type."""
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The declared columns of a source table."""
+def read_table(
+    spark: SparkSession, location: str, name: str, period: Period | None = None
+) -> DataFrame:
+    """The declared columns of a source table, without any partitions outside `period`."""
     schema = SCHEMAS[name]
     if location.startswith(_CATALOG):
-        return spark.table(_catalog_name(location, name)).to(schema)
-    return spark.read.schema(schema).parquet(f"{location}/{name}.parquet")
+        rows = spark.table(_catalog_name(location, name))
+    else:
+        rows = spark.read.schema(schema).parquet(f"{location}/{name}.parquet")
+    if period and DATE_PARTITION in rows.columns:
+        rows = rows.where(period.holds(DATE_PARTITION))
+    return rows if rows.schema == schema else rows.to(schema)
 
 
 def stream_table(
     spark: SparkSession, location: str, name: str, max_files: int | None = None
 ) -> DataFrame:
     """A source table as a stream of the files added to it, at most `max_files` per batch."""
-    reader = spark.readStream
+    # By default a stream skips files that were written a week before the newest that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if location.startswith(_CATALOG):
         return reader.table(_catalog_name(location, name)).to(SCHEMAS[name])
     # As a pattern the path may name a single file, which a stream otherwise refuses.
-    return reader.schema(SCHEMAS[name]).parquet(f"{location}/{{{name}.parquet}}")
+    pattern = f"{location}/{{{name}.parquet}}"
+    return reader.schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)
 
 
 def stored_schema(spark: SparkSession, location: str, name: str) -> StructType:

@@ -32,9 +32,20 @@ _CLOCK_COLUMN = STATEMENT_COLUMNS.index("time_of_deposit")
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 _LAST_DAY = 2_950_000
 
+_SHARED_TEXTS = "xl/sharedStrings.xml"
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError)
-_LINES = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "cells": pa.list_(pa.string())})
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    ValueError,
+    RuntimeError,  # encrypted, or compressed by an unknown method
+)
+_LINES = pa.schema(
+    {"file_path": pa.string(), "line_no": pa.int64(), "cells": pa.list_(pa.string())}
+)
 
 
 def workbook_lines(workbooks: DataFrame) -> DataFrame:
@@ -52,7 +63,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
             try:
-                rows = list(_sheet_rows(zipfile.ZipFile(io.BytesIO(content.as_py()))))
+                rows = list(_Workbook(content.as_py()).rows())
             except _DAMAGE:
                 rows = [(0, None)]
             for chunk in itertools.batched(rows, 10_000):
@@ -60,74 +71,93 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([[path] * len(chunk), numbers, cells], schema=_LINES)
 
 
-def _sheet_rows(book: zipfile.ZipFile) -> Iterator[tuple[int, list[str]]]:
-    """Each filled row's number and its cells as text.
-
-    A sheet may omit empty cells at the end of a row. A row that gets as far as the deposit's time
-    is padded to full width; a shorter one, such as a total, stays short and will be rejected.
-    """
-    outline = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    in_1904 = any(each.get("date1904") in ("1", "true") for each in outline.findall("{*}workbookPr"))
-    day_zero = _DAY_ZERO_1904 if in_1904 else _DAY_ZERO
-    shared = []
-    if "xl/sharedStrings.xml" in book.namelist():
-        shared = [_rich_text(item) for item in _elements(book, "xl/sharedStrings.xml", "si")]
-
-    number = 0
-    for row in _elements(book, _first_sheet(book, outline), "row"):
-        number, column, cells = int(row.get("r", number + 1)), -1, {}
-        for cell in row.iterfind("{*}c"):
-            column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-            if text := _cell_text(cell, column, shared, day_zero):
-                cells[column] = text
-        if cells:
-            width = len(STATEMENT_COLUMNS) if column >= _DATE_COLUMNS[0] else 0
-            yield number, [cells.get(place, "") for place in range(max(width, max(cells) + 1))]
-
-
-def _first_sheet(book: zipfile.ZipFile, outline: Element) -> str:
-    sheet = outline.findall("{*}sheets/{*}sheet")[0]
-    (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
-    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    target = {each.get("Id"): each.attrib["Target"] for each in links}[link]
-    return posixpath.join("/xl", target).lstrip("/")
-
-
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements of one kind, freeing each after use."""
-    for _, element in ElementTree.iterparse(book.open(part)):
-        if element.tag.rpartition("}")[2] == tag:
-            yield element
-            element.clear()
+class _Workbook:
+    """A zip file of XML parts, of which only the values of the first sheet are read."""
+
+    def __init__(self, content: bytes) -> None:
+        self._parts = zipfile.ZipFile(io.BytesIO(content))
+        self._outline = ElementTree.fromstring(self._parts.read("xl/workbook.xml"))
+        # Tags are looked up with their namespace, as a wildcard is many times slower.
+        self._space = self._outline.tag.removesuffix("workbook")
+        settings = self._outline.findall(self._space + "workbookPr")
+        in_1904 = any(each.get("date1904") in ("1", "true") for each in settings)
+        self._day_zero = _DAY_ZERO_1904 if in_1904 else _DAY_ZERO
+        self._shared = []
+        if _SHARED_TEXTS in self._parts.namelist():
+            self._shared = [self._rich_text(item) for item in self._elements(_SHARED_TEXTS, "si")]
+
+    def rows(self) -> Iterator[tuple[int, list[str]]]:
+        """Each filled row's number and its cells as text.
+
+        A sheet may omit empty cells at the end of a row. A row that gets as far as the deposit's
+        time is padded to full width; a shorter one, such as a total, will be rejected.
+        """
+        number = 0
+        for row in self._elements(self._first_sheet(), "row"):
+            number, column, cells = int(row.get("r", number + 1)), -1, {}
+            for cell in row.findall(self._space + "c"):
+                address = cell.get("r")
+                column = _column_index(address) if address else column + 1
+                if text := self._cell_text(cell, column):
+                    cells[column] = text
+            if cells:
+                width = len(STATEMENT_COLUMNS) if column >= _DATE_COLUMNS[0] else 0
+                yield number, [cells.get(place, "") for place in range(max(width, max(cells) + 1))]
+
+    def _first_sheet(self) -> str:
+        sheet = self._outline.findall("{*}sheets/{*}sheet")[0]
+        (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
+        links = ElementTree.fromstring(self._parts.read("xl/_rels/workbook.xml.rels"))
+        target = {each.get("Id"): each.attrib["Target"] for each in links}[link]
+        return posixpath.join("/xl", target).lstrip("/")
+
+    def _elements(self, part: str, name: str) -> Iterator[Element]:
+        """Stream the elements of one kind, freeing each after use."""
+        tag = self._space + name
+        for _, element in ElementTree.iterparse(self._parts.open(part)):
+            if element.tag == tag:
+                yield element
+                element.clear()
+
+    def _rich_text(self, item: Element) -> str:
+        tag = self._space + "t"
+        text = item.findtext(tag)
+        if text is None:
+            text = "".join(run.findtext(tag, "") for run in item.findall(self._space + "r"))
+        return _unescaped(text)
+
+    def _cell_text(self, cell: Element, column: int) -> str:
+        kind, value = cell.get("t", "n"), cell.findtext(self._space + "v")
+        if kind == "inlineStr":
+            return "".join(map(self._rich_text, cell.findall(self._space + "is")))
+        if not value:
+            return ""
+        if kind == "s":
+            return self._shared[int(value)]
+        if kind == "n":
+            return self._number_text(float(value), column)
+        if kind == "d" and column in _DATE_COLUMNS:
+            return str(datetime.fromisoformat(value.rstrip("Z")))
+        return _unescaped(value)
+
+    def _number_text(self, number: float, column: int) -> str:
+        is_clock = column == _CLOCK_COLUMN and 0 <= number < 1
+        if is_clock or (column in _DATE_COLUMNS and 0 <= number < _LAST_DAY):
+            moment = self._day_zero + timedelta(milliseconds=round(number * 86_400_000))
+            return f"{moment:%H:%M:%S}" if is_clock else str(moment)
+        # A spreadsheet shows 15 digits; anything beyond is binary noise.
+        return f"{Decimal(f'{number:.15g}'):f}"
 
 
 def _column_index(address: str) -> int:
     """0 for A1, 26 for AA1."""
-    letters = address.rstrip("0123456789")[:3]
-    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(letters[::-1])) - 1
+    index = 0
+    for letter in address.rstrip("0123456789")[:3]:
+        index = index * 26 + ord(letter) - ord("A") + 1
+    return index - 1
 
 
-def _rich_text(item: Element) -> str:
-    text = "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
-
-
-def _cell_text(cell: Element, column: int, shared: list[str], day_zero: datetime) -> str:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.findall("{*}is")))
-    value = cell.findtext("{*}v", "")
-    if not value or kind not in ("s", "d", "n"):
-        return value
-    if kind == "s":
-        return shared[int(value)]
-    if kind == "d":
-        return str(datetime.fromisoformat(value.rstrip("Z"))) if column in _DATE_COLUMNS else value
-
-    number = float(value)
-    is_clock = column == _CLOCK_COLUMN and 0 <= number < 1
-    if is_clock or (column in _DATE_COLUMNS and 0 <= number < _LAST_DAY):
-        moment = day_zero + timedelta(milliseconds=round(number * 86_400_000))
-        return f"{moment:%H:%M:%S}" if is_clock else str(moment)
-    # A spreadsheet shows 15 digits; anything beyond is binary noise.
-    return f"{Decimal(f'{number:.15g}'):f}"

@@ -1,17 +1,11 @@
-"""Starting streams, and the two ways in which they keep a table current."""
+"""Starting streams and running them to their end."""
 
-from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cashtally.books import Books
-from cashtally.functions.times import DAY
-from cashtally.operators.joins import spread_join
-from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.tables import stream_table
 
 
@@ -49,60 +43,3 @@ class Pace:
 
 
 CATCH_UP = Pace()
-
-
-def on_changed_totals(
-    totals: DataFrame, table: PartitionedTable, pace: Pace, apply: Callable[[DataFrame], object]
-) -> None:
-    """Run a streaming aggregation and `apply` each batch's changed groups to `table`.
-
-    They carry whole totals, not increments, so applying a batch twice does no harm.
-    """
-
-    def handle(changed: DataFrame, _batch_id: int) -> None:
-        changed.persist()
-        try:
-            apply(changed)
-        finally:
-            changed.unpersist()
-
-    pace.run(totals.writeStream.outputMode("update").foreachBatch(handle), table.path)
-
-
-def keep_derived(
-    events: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    *,
-    name: str,
-    out_dir: str,
-    pace: Pace,
-    reach: timedelta = timedelta(0),
-) -> DataFrame:
-    """Keep table `name` equal to `derive` of all events so far, and return it.
-
-    Events and derived rows both have the non-null columns `keys` and `report_date`. A derived
-    row may only depend on events with its keys that lie within `reach` of its date. Each batch
-    is added to a journal; then only its keys, on the dates within its reach, are derived again.
-    """
-    layout = events.withColumn("batch_id", F.lit(0).cast("long"))
-    journal = PartitionedTable.like(layout, out_dir, f"{name}_journal", "report_date", "batch_id")
-    table = PartitionedTable.like(derive(journal.read([])), out_dir, name, "report_date")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = journal.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        affected = _within(arrived, reach)
-        context = journal.read(_within(affected, reach))
-        touched = context.where(F.col("batch_id") == batch_id).select(*keys).distinct()
-        if batch_id > 0:
-            context = spread_join(context, touched, keys, "semi")
-        rows = derive(context).where(F.col("report_date").isin(affected))
-        table.replace_keys(touched, rows, affected)
-
-    pace.run(events.writeStream.foreachBatch(handle), table.path)
-    return table.read()
-
-
-def _within(days: Iterable[date], reach: timedelta) -> set[date]:
-    span = -(-reach // DAY)
-    return {day + shift * DAY for day in days for shift in range(-span, span + 1)}

@@ -8,7 +8,7 @@ from cashtally.functions.columns import first_of
 from cashtally.functions.money import total_or_zero
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.dedupe import first_per_group
-from cashtally.operators.joins import spread_join
+from cashtally.operators.joins import sieve, spread_join
 from cashtally.session import output_dir
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import STATEMENT_COLUMNS
@@ -64,6 +64,7 @@ def stream_statement_dedupe(
         fresh = first_per_group(batch, [*DEPOSIT_KEY, "deposit_date"], DEPOSIT_ORDER)
         if batch_id > 0:
             seen = table.read(table.partitions_of(batch)).where(F.col("batch_id") < batch_id)
+            seen = sieve(seen, batch, DEPOSIT_KEY)
             fresh = spread_join(fresh, seen, DEPOSIT_KEY, "anti", nulls_match=True)
         table.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id)))
 

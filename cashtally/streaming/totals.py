@@ -1,4 +1,10 @@
-"""Totals that stay current during the day."""
+"""Totals that stay current during the day.
+
+A streaming aggregation hands on the whole totals of the groups that changed, not increments, so
+storing a batch twice does no harm.
+"""
+
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +12,20 @@ from pyspark.sql import functions as F
 from cashtally.books import DEPOSIT_KEY, DEPOSIT_ORDER, Books, Source, with_deposit_second
 from cashtally.functions.columns import tally
 from cashtally.functions.money import difference, total, total_or_zero
-from cashtally.functions.times import ALL_DATES, HOUR, floor_time
+from cashtally.functions.times import ALL_DATES, HOUR, floor_time, month_of
 from cashtally.operators.dedupe import first_per_group
 from cashtally.operators.joins import stack
 from cashtally.plans.wallets.owners import with_owners
-from cashtally.session import output_dir
+from cashtally.session import materialize, output_dir
 from cashtally.sinks.tables import PartitionedTable
-from cashtally.streaming.runner import CATCH_UP, Pace, keep_derived, on_changed_totals
+from cashtally.streaming.journal import Journal
+from cashtally.streaming.runner import CATCH_UP, Pace
 
 _AGENT_BUCKETS = 16
+_TRACKER_COLUMNS = """
+    report_date date, request_count bigint, net_amount decimal(38,2), bank_count bigint,
+    bank_amount decimal(38,2), diff_bank decimal(38,2), batch_id bigint, month date
+"""
 
 
 def stream_request_summary(
@@ -32,11 +43,15 @@ def stream_request_summary(
             total("amount").alias("amount"),
             F.max("amount").alias("max_amount"),
         )
-        .withColumn("report_date", F.to_date("hour_start"))
+        .withColumn("month", month_of("hour_start"))
     )
-    table = PartitionedTable.like(hours, out_dir, "hourly_requests", "report_date")
-    on_changed_totals(hours, table, pace, lambda changed: table.upsert(changed, *keys))
-    return table.read().drop("report_date")
+    table = PartitionedTable.like(hours, out_dir, "hourly_requests", "month")
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(changed, *keys)
+
+    pace.run(hours.writeStream.outputMode("update").foreachBatch(upsert), table.path)
+    return table.read().drop("month")
 
 
 def stream_client_recharges(
@@ -46,8 +61,10 @@ def stream_client_recharges(
 
     The stream totals by wallet first, so a busy wallet is looked up once per batch. Each owner's
     share of the wallet totals is stored, and the agents' totals follow from those shares.
+    The client table is read at each start, whose first batch moves all totals to today's owners.
     """
     books = pace.streaming(Books.open(spark, source), "wallet_ledger")
+    books = books.with_tables(client_dim=materialize(books.table("client_dim")))
     out_dir = output_dir(spark, out_dir)
     wallets = (
         books.recharges()
@@ -70,14 +87,22 @@ def stream_client_recharges(
             F.max("last_recharge").alias("last_recharge"),
         )
 
-    shares = PartitionedTable.like(per_owner(wallets), out_dir, "wallet_recharges", "bucket")
-    agents = PartitionedTable.like(per_agent(shares.read([])), out_dir, "client_recharges", "bucket")
+    layout = per_owner(wallets)
+    shares = PartitionedTable.like(layout, out_dir, "wallet_recharges", "bucket")
+    agents = PartitionedTable.like(per_agent(layout), out_dir, "client_recharges", "bucket")
 
-    def apply(changed: DataFrame) -> None:
-        buckets = shares.upsert(per_owner(changed), "retailer_id", "wallet_id")
-        agents.replace_partitions(per_agent(shares.read(buckets)))
+    @cache
+    def reassign_once() -> None:
+        if buckets := shares.partitions():
+            shares.rewrite(per_owner(shares.read().select(*wallets.columns).distinct()), buckets)
+            agents.replace_partitions(per_agent(shares.read()), buckets)
 
-    on_changed_totals(wallets, agents, pace, apply)
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        reassign_once()
+        touched = shares.upsert(per_owner(changed), "retailer_id", "wallet_id")
+        agents.replace_partitions(per_agent(shares.read(touched)))
+
+    pace.run(wallets.writeStream.outputMode("update").foreachBatch(upsert), agents.path)
     return agents.read().drop("bucket")
 
 
@@ -86,39 +111,62 @@ def stream_bank_tracker(
 ) -> DataFrame:
     """Keep the daily comparison of logged deposits and bank cash current as both sides arrive.
 
-    A late row corrects its own date, also if it displaces a bank row that was counted before.
+    A batch adds its changes to the dates that it touches, however late. A bank row that displaces
+    one counted before takes that one out again. Each date notes the last batch that it has had.
     """
     books = pace.streaming(Books.open(spark, source), "request_log", "bank_statement")
+    out_dir = output_dir(spark, out_dir)
     requests = books.requests(ALL_DATES).select(
         F.to_date("log_date_time").alias("report_date"),
-        F.when(books.profile.concluded, F.col("amount")).alias("logged"),
+        F.lit(1).alias("request_count"),
+        F.when(books.profile.concluded, F.col("amount")).alias("net_amount"),
     )
     statement = with_deposit_second(books.table("bank_statement", ALL_DATES)).select(
         F.to_date("deposit_second").alias("report_date"), *DEPOSIT_KEY, *DEPOSIT_ORDER[:2]
     )
+    journal = Journal.like(statement, out_dir, "bank_tracker", DEPOSIT_KEY)
+    layout = spark.createDataFrame([], _TRACKER_COLUMNS)
+    tracker = PartitionedTable.like(layout, out_dir, "bank_tracker", "month")
 
-    def tracker(events: DataFrame) -> DataFrame:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         from_bank = F.isnotnull("deposit_second")
-        deposits = first_per_group(
-            events.where(from_bank), ["report_date", *DEPOSIT_KEY], DEPOSIT_ORDER[:2]
-        )
-        return (
-            stack(events.where(~from_bank), deposits)
-            .groupBy("report_date")
-            .agg(
-                F.count_if(~from_bank).alias("request_count"),
-                total_or_zero("logged").alias("net_amount"),
-                F.count_if(from_bank).alias("bank_count"),
-                total_or_zero("transaction_amount").alias("bank_amount"),
-            )
-            .withColumn("diff_bank", difference("net_amount", "bank_amount"))
+        arrival = journal.take_in(batch.where(from_bank), batch_id)
+        changes = stack(
+            _counted(arrival.events, sign=1),
+            _counted(arrival.events.where(~arrival.is_new), sign=-1),
+            batch.where(~from_bank),
         )
+        tracker.upsert(_with_changes(tracker.read(), changes, batch_id), "report_date")
 
-    return keep_derived(
-        stack(requests, statement),
-        tracker,
-        ["report_date"],
-        name="bank_tracker",
-        out_dir=output_dir(spark, out_dir),
-        pace=pace,
+    pace.run(stack(requests, statement).writeStream.foreachBatch(handle), tracker.path)
+    return tracker.read().drop("batch_id", "month")
+
+
+def _counted(bank_rows: DataFrame, sign: int) -> DataFrame:
+    """The deposits among `bank_rows`, as changes that add them to the tracker or take them out."""
+    deposits = first_per_group(bank_rows, ["report_date", *DEPOSIT_KEY], DEPOSIT_ORDER[:2])
+    amount = sign * F.col("transaction_amount")
+    return deposits.select(
+        "report_date", F.lit(sign).alias("bank_count"), amount.alias("bank_amount")
+    )
+
+
+def _with_changes(stored: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+    """The new rows of the dates that a batch changes, unless an earlier attempt stored them."""
+    is_due = F.bool_or(F.isnull("batch_id")) & (F.count_if(F.col("batch_id") == batch_id) == 0)
+    return (
+        stack(stored, changes)
+        .groupBy("report_date")
+        .agg(
+            tally("request_count").alias("request_count"),
+            total_or_zero("net_amount").alias("net_amount"),
+            tally("bank_count").alias("bank_count"),
+            total_or_zero("bank_amount").alias("bank_amount"),
+            difference(total("net_amount"), total("bank_amount")).alias("diff_bank"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            month_of("report_date").alias("month"),
+            is_due.alias("is_due"),
+        )
+        .where("is_due")
+        .drop("is_due")
     )

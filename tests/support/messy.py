@@ -67,9 +67,23 @@ def messy_tables(seed: int, size: int = 300) -> dict[str, Rows]:
     lines = tables.statement_file("2022/08/07/statement_20220806_nil.txt")
     for path in _FILES:
         lines += tables.statement_file(path, *(draw.line() for _ in range(size // 10)))
+    resent = made["bank_statement"][: size // 10]
+    lines += tables.statement_file(
+        "2022/08/04/statement_20220716_corrected.txt",
+        *("|".join(_fields(row | {"transaction_amount": draw.pick(_AMOUNTS)})) for row in resent),
+        f"Rows in file|{len(resent)}",
+    )
+    made["request_log"] += [
+        row | {"processing_status": "R", "log_date_time": draw.time()}
+        for row in made["request_log"][: size // 20]
+    ]
     return made | {"statement_lines": lines}
 
 
+def _fields(row: dict) -> list[str]:
+    return ["" if value is None else str(value) for value in row.values()]
+
+
 class _Draw(random.Random):
     def pick(self, values: Sequence, hot: float = 1 / 3):
         """Null now and then, the first value with share `hot`, else any."""
@@ -137,7 +151,7 @@ class _Draw(random.Random):
         )
 
     def line(self) -> str:
-        fields = ["" if value is None else str(value) for value in self.bank_row().values()]
+        fields = _fields(self.bank_row())
         luck = self.random()
         if luck < 0.05:
             return self.choice(["", "TOTAL|3", "||||||", "Id|Card|Txn|Amount|Date|Posted|Time"])

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from cashtally.catalog import all_jobs
@@ -25,12 +27,28 @@ def test_options_and_profile_reach_the_job(spark, source, out_dir, tmp_path):
 
 def test_analysis_of_catalog_tables_is_stored_under_its_name(spark, source, out_dir):
     location = source(request_log=[request()])
-    spark.read.parquet(f"{location}/request_log.parquet").createOrReplaceGlobalTempView("request_log")
+    log = spark.read.parquet(f"{location}/request_log.parquet")
+    log.createOrReplaceGlobalTempView("request_log")
     options = ["--amount-limit", "99.99", "--out", out_dir]
     assert main(["card_limit_breaches", "catalog:global_temp", *options]) == 0
     assert rows_of(spark.read.parquet(f"{out_dir}/card_limit_breaches"), "breach") == [("amount",)]
 
 
+def test_report_is_on_yesterday_and_replaces_or_extends_a_catalog_table(spark, source):
+    now = datetime.now(UTC).replace(tzinfo=None)
+    location = source(request_log=[request(time=now - timedelta(days=1)), request(time=now)])
+    command = ["request_log_summary", location, "--table", "latest_requests"]
+    for options, rows in ([], 1), (["--append"], 2), ([], 1):
+        assert main([*command, *options]) == 0
+        assert spark.table("latest_requests").count() == rows
+
+
+def test_date_range_must_be_named(capsys):
+    with pytest.raises(SystemExit):
+        main(["transaction_reconciliation", "anywhere", "--last-date", "yesterday"])
+    assert "required: --first-date" in capsys.readouterr().err
+
+
 def test_missing_statement_is_reported_in_one_line(spark, source, capsys):
     assert main(["daily_run", source(), "--run-date", "2022-08-09"]) == 1
     assert "no statement for 2022-08-08 came on 2022-08-09" in capsys.readouterr().err

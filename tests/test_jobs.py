@@ -81,10 +81,10 @@ def test_failed_run_is_visible_and_resumes_with_what_it_lacks(spark, messy, out_
     assert Run.latest(spark, out_dir).pending() == []
 
     other_date = date(2022, 8, 2)
-    totals = daily_run(
-        spark, messy, run_date=other_date, resume=True, keep_history=True, out_dir=out_dir
-    )
+    options = {"resume": True, "keep_history": True, "database": "default", "out_dir": out_dir}
+    totals = daily_run(spark, messy, run_date=other_date, **options)
     assert_as_defined(totals, "daily_run", messy, run_date=other_date)
+    assert all(spark.table(name).count() == rows for name, rows, _ in rows_of(totals))
     history = spark.read.parquet(f"{out_dir}/daily_tracker_history")
     assert rows_of(history, "run_date") == [(other_date,), (defaults.RUN_DATE,)]
 
@@ -177,7 +177,7 @@ def test_merge_that_dies_while_swapping_is_finished_by_the_next_job(spark, out_d
     table = PartitionedTable.like(rows, out_dir, "states", "bucket")
     table.replace_partitions(rows)
 
-    def die_with_the_partition_emptied(*_):
+    def die_with_the_partition_emptied(*_, **__):
         rows.limit(0).drop("bucket").write.parquet(f"{table.path}/bucket=0", mode="overwrite")
         raise ConnectionError
 
@@ -189,3 +189,13 @@ def test_merge_that_dies_while_swapping_is_finished_by_the_next_job(spark, out_d
     table.upsert(rows.where("id = 2").withColumn("state", F.lit("newer")), "id")
     stored = PartitionedTable.like(rows, out_dir, "states", "bucket").read()
     assert rows_of(stored, "id", "state") == [(0, "old"), (1, "old"), (2, "newer"), (3, "new")]
+
+
+def test_finished_merge_also_empties_the_partitions_that_lost_all_rows(spark, out_dir, monkeypatch):
+    rows = spark.range(2).selectExpr("id", "int(id) AS bucket")
+    table = PartitionedTable.like(rows, out_dir, "states", "bucket")
+    table.replace_partitions(rows)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartitionedTable, "replace_partitions", lambda *_, **__: 1 / 0)
+        table.rewrite(table.read().where("id = 0"), [0, 1])
+    assert rows_of(PartitionedTable.like(rows, out_dir, "states", "bucket").read()) == [(0, 0)]

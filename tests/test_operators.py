@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cashtally.operators.components import with_component
-from cashtally.operators.joins import fan_out_join, spread_join
-from cashtally.operators.neighbours import pairs_within, without_neighbour
+from cashtally.operators import joins
+from cashtally.operators.components import components
+from cashtally.operators.joins import narrow_to, sieve, spread_join
+from cashtally.operators.neighbours import pairs_within, with_counterpart
 from cashtally.operators.quantiles import with_rank
+from cashtally.operators.salting import per_key, salted_join
 from cashtally.operators.timeline import Running, Timeline
 from tests.support.compare import assert_same, rows_of
 from tests.support.tables import at
@@ -56,7 +58,8 @@ def test_running_aggregates_equal_plain_windows(skewed):
         kind + scope: getattr(F, kind)("value").over(ordered.rowsBetween(*frames[scope]))
         for kind, scope in cases
     }
-    assert_same(Timeline.of(skewed, ["key"], ["place"]).add(**sliced).rows, skewed.withColumns(plain))
+    line = Timeline.of(skewed, ["key"], ["place"])
+    assert_same(line.add(**sliced).rows, skewed.withColumns(plain))
 
 
 def test_ties_share_a_rank_across_slices(skewed):
@@ -71,10 +74,44 @@ def test_salted_join_equals_a_plain_join_even_if_lanes_stay_empty(strained, skew
     left = strained.range(8).selectExpr("nullif(id % 4 * 40, 40) AS key", "id")
     copies = strained.range(300).selectExpr("80L AS key", "id % 4 AS place", "1 AS value")
     right = skewed.union(copies)
-    salted = fan_out_join(left, right, "key", how, sample_by=["place"])
+    salted = salted_join(left, right, ["key"], how, right_by=["place"])
     assert_same(salted, left.join(right, "key", how))
 
 
+def test_full_join_is_salted_on_both_sides(strained, skewed):
+    """Key 0 is crowded on both sides, key 1 on the left, and key 999 has no partner at all."""
+    left = strained.range(500).selectExpr("array(0L, 1L, 999L, NULL, id)[id % 5] AS key", "id")
+    salted = salted_join(left, skewed, ["key"], "full", left_by=["id"], right_by=["place"])
+    assert_same(salted, left.join(skewed, "key", "full"))
+
+
+def test_plan_per_key_gives_the_same_with_hot_keys_set_apart(strained, skewed):
+    def plan(join, rows, labels):
+        return join(rows.groupBy("key", "value").count(), labels, "full")
+
+    labels = strained.range(300).selectExpr("nullif(id % 150, 7) AS key", "id")
+    whole = plan(lambda left, right, how: left.join(right, "key", how), skewed, labels)
+    assert_same(per_key(plan, [skewed, labels], "key", census=skewed), whole)
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint and int"):
+        spread_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
+def test_sieve_lets_few_unwanted_rows_through(spark):
+    passed = sieve(spark.range(1_000_000), spark.range(0, 1_000_000, 10), "id")
+    assert passed.where("id % 10 = 0").count() == 100_000
+    assert passed.count() < 100_100
+
+
+def test_overfull_sieve_loses_no_row(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    wanted = skewed.where("key IS NULL OR key % 2 = 0")
+    assert sieve(skewed, wanted, "key").count() > wanted.count()
+    assert_same(narrow_to(skewed, wanted.select("key").distinct()), wanted)
+
+
 def test_spark_splits_a_spread_join_although_one_side_was_just_grouped(strained):
     session = strained.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -87,20 +124,16 @@ def test_spark_splits_a_spread_join_although_one_side_was_just_grouped(strained)
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
-def test_components_of_a_long_chain_a_star_and_loners(strained):
+def test_components_are_a_long_chain_and_a_star_but_no_loner(strained):
     names = [f"n{number:03}" for number in range(150)]
     random.Random(1).shuffle(names)
     chain, star, loners = names[:100], names[100:147], names[147:]
     links = [(name, f"step{place + side}") for place, name in enumerate(chain) for side in (0, 1)]
     links += [(name, "hub") for name in star] + [(loners[0], "own")]
-    labelled = with_component(
-        strained.createDataFrame([(name,) for name in names], "member string"),
-        "member",
-        strained.createDataFrame(links, "member string, link string"),
-    )
-    groups = rows_of(labelled.groupBy("component").agg(F.collect_list("member").alias("all")), "all")
-    expected = [chain, star, *([loner] for loner in loners)]
-    assert sorted(sorted(group) for (group,) in groups) == sorted(map(sorted, expected))
+    labelled = components(strained.createDataFrame(links, "member string, link string"), "member")
+    groups = rows_of(labelled.groupBy("component").agg(F.collect_list("member")))
+    assert all(label in members for label, members in groups)
+    assert sorted(sorted(members) for _, members in groups) == sorted([sorted(chain), sorted(star)])
 
 
 MOMENTS = st.lists(st.tuples(st.integers(0, 5), st.integers(-30, 30)), min_size=20, max_size=60)
@@ -118,5 +151,7 @@ def test_band_join_and_its_complement_equal_plain_joins(strained, probes, events
     near = F.expr("key = other_key") & (F.expr("abs(time - other)") <= reach)
     pairs = pairs_within(probes, events.toDF("key", "other"), "key", ("time", "other"), reach)
     assert_same(pairs, probes.join(others, near).drop("other_key"))
-    alone = without_neighbour(probes, events, "key", "time", reach)
+    sides = probes.selectExpr("*", "true AS probe").union(events.selectExpr("*", "false"))
+    checked = with_counterpart(sides, ["key"], "time", "probe", reach)
+    alone = checked.where("probe AND NOT has_counterpart").select("key", "time")
     assert_same(alone, probes.join(others, near, "anti"))
