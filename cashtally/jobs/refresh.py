@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashtally import defaults
 from cashtally.books import DEPOSIT_KEY, Books, Source, with_deposit_second

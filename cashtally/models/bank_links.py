@@ -1,9 +1,9 @@
 """Linking bank rows to requests without their references, as learnt from those that have one.
 
 A pair is scored by whether card and amount agree and by how far the request is from the usual
-delay after the deposit. The score can only rise with agreement and only fall with distance. Of
-all requests that share the card, the amount or both, the best is therefore the closest in one of
-those three sets, and as-of joins find it without pairing a bank row with the rest.
+delay after the deposit. The score can only rise with agreement and only fall with distance, so of
+all requests that agree in the same columns the closest is the best. As-of joins find it without
+pairing a bank row with the rest. Looser agreement is only tried for the few rows that need it.
 """
 
 from datetime import date, timedelta
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cashtally import defaults
 from cashtally.books import Books, Source
+from cashtally.functions.columns import present
 from cashtally.functions.times import ALL_DATES, SECOND, Period
 from cashtally.models.logistic import Logistic
-from cashtally.operators.joins import spread_join
+from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.operators.neighbours import with_neighbours
 from cashtally.plans.matching.by_reference import MEANINGLESS_FORMS, normal_form
 from cashtally.plans.matching.open_items import BANK_ROW
@@ -23,6 +24,10 @@ from cashtally.session import materialize
 
 _LONGEST_USUAL_DELAY = 3600  # seconds
 
+# The columns in which a request has to agree, tried in turn until one is close enough in time.
+_AGREEMENTS = (("card", "amount"), ("card", "day"), ("amount", "day"))
+_CLOSE_ENOUGH = defaults.MATCH_TOLERANCE
+
 
 def bank_match_model(
     spark: SparkSession,
@@ -41,27 +46,26 @@ def bank_match_model(
     bank_rows = books.table("bank_statement", ALL_DATES).select(*BANK_ROW).distinct()
     is_history = Period.before(link_from).holds("transaction_date")
     delay = _usual_delay(bank_rows.where(is_history), requests)
-    found = materialize(_closest_requests(bank_rows, requests, delay))
-    pairs = found.select("*", F.explode_outer("candidates").alias("request"))
+    found = _closest_requests(bank_rows, requests, delay)
 
+    pairs = found.where(is_history).select("*", F.explode("candidates").alias("request"))
     partners = requests.selectExpr("ref_no AS transaction_id", "log_id", "true AS partners")
     examples = spread_join(
-        pairs.where(is_history & F.isnotnull("request")).select("*", "request.log_id"),
-        partners.distinct(),
-        ["transaction_id", "log_id"],
-        "left",
+        pairs.select("*", "request.log_id"), partners.distinct(), partners.columns[:2], "left"
     )
-    *agreement, closeness = _features()
+    *agreement, closeness = _features(F.col("request"))
     model = Logistic.fit(examples, [*agreement, F.round(closeness, 1)], F.isnotnull("partners"))
 
-    confidence = model.probability(_features())
-    ranking = F.struct(confidence.alias("confidence"), *_features(), "request.log_id")
-    plausible = F.isnotnull("request") & (confidence >= min_confidence)
+    def ranking(request: Column) -> Column:
+        features = _features(request)
+        confidence = model.probability(features).alias("confidence")
+        return F.struct(confidence, *features, request["log_id"].alias("log_id"))
+
+    link = F.when(F.col("best.confidence") >= min_confidence, F.col("best"))
     return (
-        pairs.where(~is_history)
-        .groupBy(*BANK_ROW)
-        .agg(F.max(F.when(plausible, ranking)).alias("best"))
-        .select(*BANK_ROW, "best.log_id", "best.confidence")
+        found.where(~is_history)
+        .withColumn("best", F.array_max(F.transform("candidates", ranking)))
+        .select(*BANK_ROW, link["log_id"].alias("log_id"), link["confidence"].alias("confidence"))
     )
 
 
@@ -82,30 +86,33 @@ def _usual_delay(bank_rows: DataFrame, requests: DataFrame) -> timedelta:
 
 
 def _closest_requests(bank_rows: DataFrame, requests: DataFrame, delay: timedelta) -> DataFrame:
-    """Per bank row and set of agreeing columns, the `candidates` just before and after it."""
-    probes = bank_rows.select(
+    """Each bank row with its `candidates`: the agreeing requests just before and after it."""
+    pending = bank_rows.select(
         *BANK_ROW,
         _card("cdm_card_num").alias("card"),
         F.col("transaction_amount").alias("amount"),
         (F.col("transaction_date") + delay).alias("time"),
+        F.array().alias("candidates"),
     )
     events = requests.select(
         "log_id", _card("card_no").alias("card"), "amount", F.col("log_date_time").alias("time")
-    ).distinct()
-    sets = F.expr(
-        "explode(array_distinct(array("
-        "struct(card, amount), struct(card, NULL AS amount), struct(NULL AS card, amount))))"
-    )
-    known = F.isnotnull("agreeing.card") | F.isnotnull("agreeing.amount")
-    found = with_neighbours(
-        probes.withColumn("agreeing", sets),
-        events.withColumn("agreeing", sets).where(known),
-        ["agreeing"],
-        "time",
-    )
-    return found.select(
-        *probes.columns, F.array_compact(F.array("before", "after")).alias("candidates")
     )
+    events = events.select("*", F.struct("*").alias("request")).drop("log_id")
+    pending, events = (side.withColumn("day", F.to_date("time")) for side in (pending, events))
+
+    nearest = F.array_compact(F.array("before.request", "after.request"))
+    is_settled = F.exists("candidates", lambda request: _distance(request) <= _CLOSE_ENOUGH)
+    settled = []
+    for keys in _AGREEMENTS:
+        offered = events.where(present(*keys))
+        if settled:
+            offered = sieve(offered, pending, keys)
+        found = with_neighbours(pending, offered.distinct(), keys, "time")
+        found = found.withColumn("candidates", F.array_union("candidates", nearest))
+        found = materialize(found.drop("before", "after"))
+        settled.append(found.where(is_settled))
+        pending = found.where(~is_settled)
+    return stack(*settled, pending)
 
 
 def _card(column: str) -> Column:
@@ -114,11 +121,15 @@ def _card(column: str) -> Column:
     return F.when(~form.isin(*MEANINGLESS_FORMS), form)
 
 
-def _features() -> list[Column]:
+def _features(request: Column) -> list[Column]:
     """Whether the card agrees, whether the amount agrees, and the closeness in time."""
     same_card, same_amount = (
-        F.coalesce(F.col(name) == F.col(f"request.{name}"), F.lit(False)).cast("double")
+        F.coalesce(F.col(name) == request[name], F.lit(False)).cast("double")
         for name in ("card", "amount")
     )
-    seconds = F.abs(F.col("request.time") - F.col("time")).cast("decimal(20,6)")
+    seconds = _distance(request).cast("decimal(20,6)").cast("double")
     return [same_card, same_amount, -F.log1p(seconds / 60)]
+
+
+def _distance(request: Column) -> Column:
+    return F.abs(request["time"] - F.col("time"))

@@ -56,12 +56,13 @@ def break_cause_triage(
     else:
         kind, likely, confidence = F.lit(None), first_of(_causes("evening")), F.lit(None)
 
+    evening, shown = F.col("evening"), (F.when(seen, name) for name, seen in symptoms.items())
     return new.select(
         "log_id",
         "request_date",
-        F.expr("evening.deposited - evening.credited").alias("credit_gap"),
-        F.expr("CASE WHEN bank_reported THEN evening.deposited - evening.cash END").alias("bank_gap"),
-        F.concat_ws(",", *(F.when(seen, name) for name, seen in symptoms.items())).alias("symptoms"),
+        (evening.deposited - evening.credited).alias("credit_gap"),
+        F.when(F.col("bank_reported"), evening.deposited - evening.cash).alias("bank_gap"),
+        F.concat_ws(",", *shown).alias("symptoms"),
         kind.cast("int").alias("kind"),
         likely.alias("likely_cause"),
         confidence.cast("double").alias("confidence"),
@@ -76,7 +77,8 @@ def _breaks(books: Books, triage_from: date) -> DataFrame:
     """
     days = _daily_tallies(books)
     tallies = [name for name in days.columns if name not in ("log_id", "day", "logged_at")]
-    (last_statement,) = books.table("bank_statement").agg(F.max(F.to_date("transaction_date"))).first()
+    statement = books.table("bank_statement")
+    (last_statement,) = statement.agg(F.max(F.to_date("transaction_date"))).first()
     day, first_day = F.col("day"), F.to_date("logged_at")
 
     def summed(known: Column) -> Column:

@@ -33,7 +33,7 @@ def pair_closest(
     apart and are taken by ascending gap, the earlier of equal gaps first, while both are free.
     """
     columns = [*keys, "time", "is_left"]
-    sides = stack(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    sides = stack(left.selectExpr("*", "true is_left"), right.selectExpr("*", "false is_left"))
     pending, settled = sides.select(*columns).distinct(), []
     for attempt in itertools.count():
         line = Timeline.of(pending, keys, ["time", "is_left"], seed=attempt)

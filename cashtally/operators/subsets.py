@@ -4,6 +4,11 @@ Time is divided into cells four times as wide as the reach. A whole in the middl
 can only use parts of that cell, so cells are solved independently. A second pass with the cells
 shifted by half serves the other wholes. Parts are only ever used up, so a whole that finds none
 at its turn never will: no further group can be formed at the end.
+
+A crowded cell is dealt into lanes that are solved apart. A whole that finds nothing in its lane is
+dealt again only if the cell's witnesses could serve it. Those are the first and last three parts
+of each size in each quarter of the cell. A whole's reach covers one end of any quarter that it
+touches, so if any parts can serve it, witnesses can.
 """
 
 from bisect import bisect_left, bisect_right, insort
@@ -18,100 +23,155 @@ from pyspark.sql import functions as F
 
 from cashtally.functions.times import MICROSECOND, to_micros
 from cashtally.operators.groups import map_groups, with_column
+from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.skew import crowded_keys
+from cashtally.operators.timeline import SLICE, Running, Timeline
+from cashtally.session import materialize, task_rows
 
 _MOST_PARTS = 3
+_CELL = ("key", "cell")
+_ORDER = ("at", "item")
 
 
-def group_parts(items: DataFrame, key: str, reach: timedelta) -> DataFrame:
+def group_parts(items: DataFrame, reach: timedelta) -> DataFrame:
     """The parts that were assigned to a whole, with that whole's `item` as column `whole`.
 
     `items` has the columns `key`, `time`, a positive whole number `size`, `is_whole`, and a value
     `item` that identifies the row. A group's parts share the whole's key, lie at most `reach`
-    from it and add up to its size. No item is used twice; earlier wholes of a cell choose first.
+    from it and add up to its size. No item is used twice.
     """
-    span = max(reach // MICROSECOND, 1)
-    columns = items.columns
-    items = items.withColumn("whole", F.lit(None).cast(items.schema["item"].dataType))
+    micros, lane_rows = reach // MICROSECOND, task_rows(items.sparkSession)
+    span, given = max(micros, 1), materialize(items)
+    items = given.withColumn("whole", F.lit(None).cast(given.schema["item"].dataType))
     for shift in (0, 2 * span):
-        moment = to_micros("time") + shift
-        offset = F.pmod(moment, 4 * span)
-        placed = items.withColumns(
-            {"_cell": moment - offset, "_at": offset, "_turn": offset.between(span, 3 * span - 1)}
-        )
-        solve = partial(_solve_cells, reach=reach // MICROSECOND)
-        items = map_groups(placed, [key, "_cell"], ["_at", "item"], solve)
-    return items.where(F.isnotnull("whole") & ~F.col("is_whole")).select(*columns, "whole")
-
-
-def _solve_cells(items: pa.Table, starts: np.ndarray, reach: int) -> pa.Table:
-    """Fill in `whole` on the wholes whose turn it is and on the parts that they take."""
-    unused, is_whole = items["whole"].is_null().to_numpy(), items["is_whole"].to_numpy()
-    parts, wholes = unused & ~is_whole, unused & is_whole & items["_turn"].to_numpy()
-    promising = (np.add.reduceat(parts, starts) >= 2) & (np.add.reduceat(wholes, starts) >= 1)
-    ends = np.append(starts[1:], len(items))
-    at, size = items["_at"].to_numpy().tolist(), items["size"].to_numpy().tolist()
+        crowded = crowded_keys(_placed(given, span, shift), _CELL, ["item"], lane_rows)
+        serve = _solved if crowded.isEmpty() else _solved_in_lanes
+        items = serve(_placed(items, span, shift), micros)
+    return items.where(F.isnotnull("whole") & ~F.col("is_whole")).select(*given.columns, "whole")
+
+
+def _placed(items: DataFrame, span: int, shift: int) -> DataFrame:
+    """Put each item in the only lane of its cell, and mark the wholes that are `waiting`."""
+    moment = to_micros("time") + shift
+    at = F.pmod(moment, 4 * span)
+    quarter = F.floor(at / span)
+    return items.withColumns(
+        {
+            "cell": moment - at,
+            "at": at,
+            "quarter": quarter,
+            "waiting": F.col("is_whole") & quarter.isin(1, 2),
+            "lane": F.lit(0),
+            "witness": F.lit(False),
+        }
+    )
+
+
+def _solved(items: DataFrame, reach: int) -> DataFrame:
+    return map_groups(items, [*_CELL, "lane"], _ORDER, partial(_solve_lanes, reach=reach))
+
+
+def _solved_in_lanes(items: DataFrame, reach: int) -> DataFrame:
+    in_play = F.col("waiting") | (~F.col("is_whole") & F.isnull("whole"))
+    items, settled = materialize(items), []
+    while not items.where("waiting").isEmpty():
+        settled.append(items.where(~in_play))
+        items = materialize(_solved(_dealt(items.where(in_play)), reach))
+    return stack(items, *settled)
+
+
+def _dealt(items: DataFrame) -> DataFrame:
+    """Deal crowded cells into lanes that each hold a like share of every size; add the witnesses.
+
+    The first lane owns the witnesses themselves, so every deal serves or dismisses some whole.
+    """
+    one = F.lit(1)
+    alike = Timeline.of(items, [*_CELL, "quarter", "is_whole", "size"], _ORDER)
+    ranked = alike.add(first=Running.sum(one), last=Running.sum(one, "from_here")).rows
+    ranked = materialize(ranked.select(*items.columns, F.least("first", "last").alias("depth")))
+    by_depth = Timeline.of(ranked, _CELL, ["depth", *_ORDER, "is_whole"])
+    if not by_depth.crowded:
+        return items
+
+    outermost = F.col("depth") <= _MOST_PARTS
+    dealt = by_depth.sliced.withColumn("lane", F.when(outermost, 0).otherwise(F.col(SLICE)))
+    lanes = dealt.where("is_whole").select(*_CELL, "lane").distinct()
+    witnesses = ranked.where(outermost & ~F.col("is_whole")).withColumn("witness", F.lit(True))
+    return stack(dealt, spread_join(witnesses.drop("lane"), lanes, _CELL)).select(*items.columns)
+
+
+def _solve_lanes(items: pa.Table, starts: np.ndarray, reach: int) -> pa.Table:
+    """Fill in `whole` on the parts that are taken, and leave `waiting` the wholes worth a retry."""
+    waiting, witness = items["waiting"].to_numpy(), items["witness"].to_numpy()
+    parts = items["whole"].is_null().to_numpy() & ~items["is_whole"].to_numpy()
+    promising = (np.add.reduceat(parts, starts) >= 2) & (np.add.reduceat(waiting, starts) >= 1)
+    ends, kinds = np.append(starts[1:], len(items)), (waiting, parts & ~witness, witness)
+    at, size = items["at"].to_numpy().tolist(), items["size"].to_numpy().tolist()
 
     # An index into the old wholes followed by all items.
-    choice = np.arange(len(items))
+    choice, retry = np.arange(len(items)), np.zeros_like(waiting)
     for start, end in zip(starts[promising], ends[promising]):
-        stock = _Stock((start + np.flatnonzero(parts[start:end])).tolist(), at, size)
-        for whole in (start + np.flatnonzero(wholes[start:end])).tolist():
-            stock.move_to(at[whole] - reach, at[whole] + reach)
-            if taken := stock.take(size[whole]):
-                choice[[whole, *taken]] = len(items) + whole
+        wholes, own, known = ((start + np.flatnonzero(kind[start:end])).tolist() for kind in kinds)
+        stock, witnesses = _Stock(own, at, size, reach), _Stock(known, at, size, reach)
+        for whole in wholes:
+            if sizes := stock.sizes_for(whole):
+                choice[[stock.pop(each) for each in sizes]] = len(items) + whole
+            else:
+                retry[whole] = bool(witnesses.sizes_for(whole))
     options = pa.chunked_array(items["whole"].chunks + items["item"].chunks)
-    return with_column(items, "whole", options.take(choice))
+    items = with_column(items, "whole", options.take(choice))
+    return with_column(items, "waiting", pa.array(retry)).filter(~witness)
 
 
 class _Stock:
-    """The unused parts within a window of time that only moves forward, kept by size.
+    """The unused parts within reach of a time that only moves forward, kept by size.
 
-    A search looks at distinct sizes, so it costs the same however many parts share them, and a
-    search that failed is not repeated until a part arrives that could change the outcome.
+    A search looks at distinct sizes, so it costs the same however many parts share them. One that
+    failed is not repeated until a part arrives that could change the outcome.
     """
 
-    def __init__(self, parts: list[int], at: list[int], size: list[int]) -> None:
-        self._at, self._size = at, size
+    def __init__(self, parts: list[int], at: list[int], size: list[int], reach: int) -> None:
+        self._at, self._size, self._reach = at, size, reach
         self._coming, self._entered = deque(parts), deque()
         self._by_size: dict[int, deque[int]] = {}
         self._sizes: list[int] = []
         self._hopeless: set[int] = set()
 
-    def move_to(self, start: int, end: int) -> None:
-        """Hold the parts from `start` to `end`, both included."""
-        while self._coming and self._at[self._coming[0]] <= end:
-            part = self._coming.popleft()
-            self._entered.append(part)
-            if self._size[part] not in self._by_size:
-                insort(self._sizes, self._size[part])
-            alike = self._by_size.setdefault(self._size[part], deque())
-            alike.append(part)
-            if len(alike) <= _MOST_PARTS:
-                self._hopeless.clear()
-        while self._entered and self._at[self._entered[0]] < start:
-            part = self._entered.popleft()
-            alike = self._by_size.get(self._size[part])
-            if alike and alike[0] == part:
-                self._pop(self._size[part])
-
-    def take(self, wanted: int) -> list[int]:
-        """Remove and return two parts, or else three, whose sizes add up; none if impossible."""
+    def sizes_for(self, whole: int) -> list[int]:
+        """The sizes of two parts, or else three, that make up the whole; none if impossible."""
+        self._move_to(self._at[whole])
+        wanted, sizes, held = self._size[whole], self._sizes, self._by_size
         if wanted in self._hopeless:
             return []
-        sizes, held = self._sizes, self._by_size
         for smallest in [0, *sizes[: bisect_right(sizes, wanted // _MOST_PARTS)]]:
             rest = wanted - smallest
             for middle in sizes[bisect_left(sizes, smallest) : bisect_right(sizes, rest // 2)]:
                 if rest - middle in held:
                     chosen = [size for size in (smallest, middle, rest - middle) if size]
                     if all(chosen.count(size) <= len(held[size]) for size in chosen):
-                        return [self._pop(size) for size in chosen]
+                        return chosen
         self._hopeless.add(wanted)
         return []
 
-    def _pop(self, size: int) -> int:
-        """Remove the oldest part of a size."""
+    def pop(self, size: int) -> int:
+        """Remove and return the oldest part of a size."""
         part = self._by_size[size].popleft()
         if not self._by_size[size]:
             del self._by_size[size], self._sizes[bisect_left(self._sizes, size)]
         return part
+
+    def _move_to(self, now: int) -> None:
+        while self._coming and self._at[self._coming[0]] <= now + self._reach:
+            part = self._coming.popleft()
+            self._entered.append(part)
+            if self._size[part] not in self._by_size:
+                insort(self._sizes, self._size[part])
+            alike = self._by_size.setdefault(self._size[part], deque())
+            alike.append(part)
+            if len(alike) <= _MOST_PARTS:
+                self._hopeless.clear()
+        while self._entered and self._at[self._entered[0]] < now - self._reach:
+            part = self._entered.popleft()
+            alike = self._by_size.get(self._size[part])
+            if alike and alike[0] == part:
+                self.pop(self._size[part])

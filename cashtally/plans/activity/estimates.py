@@ -105,7 +105,10 @@ def approx_reference_overlap(spark: SparkSession, source: Source) -> DataFrame:
     sketches = (
         sides.where(F.isnotnull("log") | F.isnotnull("bank"))
         .groupBy(F.to_date("time").alias("report_date"))
-        .agg(*(F.theta_sketch_agg(_hashed(side), _THETA_BITS).alias(side) for side in ("log", "bank")))
+        .agg(
+            F.theta_sketch_agg(_hashed("log"), _THETA_BITS).alias("log"),
+            F.theta_sketch_agg(_hashed("bank"), _THETA_BITS).alias("bank"),
+        )
     )
     in_log, at_bank = F.theta_sketch_estimate("log"), F.theta_sketch_estimate("bank")
     shared = F.theta_sketch_estimate(F.theta_intersection("log", "bank"))

@@ -3,7 +3,8 @@ WITH requests AS (
     FROM request_log
 ), bad_hours AS (
     SELECT agg_id, hour_start,
-           hour_start - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY agg_id ORDER BY hour_start)
+           hour_start
+               - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY agg_id ORDER BY hour_start)
                AS outage
     FROM requests
     GROUP BY agg_id, hour_start

@@ -83,13 +83,14 @@ def _replay_pass(pending: DataFrame) -> DataFrame:
         .add(turn=Running.min(F.when(turning, place)))
     )
     safe, in_stretch = small & turn.isNull(), place < turn + length
+    step = F.when(in_stretch, F.struct(*_ORDER, "copies"))  # at most `length` per card and day
     days = line.rows.groupBy(*_CARD_DAY, "room").agg(
         F.sum("copies").alias("deposits"),
         total("amount").alias("amount"),
         F.min(F.when(F.col("asked") > room, F.col("time"))).alias("first_refused_at"),
         tally(F.when(safe, F.col("copies"))).alias("safe"),
         tally(F.when(safe, asked)).cast("long").alias("safe_cents"),
-        F.sort_array(F.collect_list(F.when(in_stretch, F.struct(*_ORDER, "copies")))).alias("steps"),
+        F.sort_array(F.collect_list(step)).alias("steps"),
         F.min(F.when(~in_stretch, cents)).alias("smallest_ahead"),
     )
     start = F.struct((room - F.col("safe_cents")).alias("room"), F.col("safe").alias("allowed"))

@@ -7,12 +7,14 @@ WITH dues AS (
     GROUP BY card_no, log_date_time
 ), cash AS (
     SELECT cdm_card_num AS card_no, transaction_date,
-           sum(transaction_amount) OVER (PARTITION BY cdm_card_num ORDER BY transaction_date) AS paid
+           sum(transaction_amount) OVER (PARTITION BY cdm_card_num ORDER BY transaction_date)
+               AS paid
     FROM $counted_deposits
     WHERE transaction_amount > 0
 )
 SELECT card_no, due_time, due_amount,
-       greatest(0, least(due_amount, coalesce(max(paid), 0) - (owed - due_amount))) AS funded_amount,
+       greatest(0, least(due_amount, coalesce(max(paid), 0) - (owed - due_amount)))
+           AS funded_amount,
        min(transaction_date) FILTER (paid >= owed) AS funded_at
 FROM dues LEFT JOIN cash USING (card_no)
 GROUP BY card_no, due_time, due_amount, owed

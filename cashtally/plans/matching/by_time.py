@@ -75,16 +75,16 @@ def split_deposit_match(
         open_items(Books.open(spark, source))
         .where(F.col("amount") > 0)
         .select(
-            "card",
+            F.col("card").alias("key"),
             "time",
             to_cents("amount").alias("size"),
             F.col("is_request").alias("is_whole"),
             F.struct("id", "amount", "time").alias("item"),
         )
     )
-    parts = group_parts(items, "card", tolerance).selectExpr(
+    parts = group_parts(items, tolerance).selectExpr(
         "item.id",
-        "card",
+        "key AS card",
         "item.amount",
         "time",
         "whole.id AS log_id",

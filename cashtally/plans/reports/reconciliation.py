@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtally import defaults
@@ -52,14 +52,8 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     credits = books.limit_credits(period).where(books.profile.service_id)
     accepts = books.accepts(period)
     listings = books.wallet_listings().groupBy("wallet_id", "retailer_id").count()
-    logged = credited_requests(books, period, books.table("request_log"))
-    tables = (
-        requests,
-        spread_join(recharges, listings, "wallet_id"),
-        credits,
-        accepts,
-        logged.groupBy("log_id", "agg_id", "trans_type").count(),
-    )
+    listed = spread_join(recharges, listings, "wallet_id")
+    tables = (requests, listed, credits, accepts, _request_counts(books, period))
     rows = per_key(_match_by_id, tables, "log_id", stack(requests, recharges, credits, accepts))
 
     bank = books.deposits(period).withColumn("ref_no", F.col("transaction_id"))
@@ -88,6 +82,16 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     )
 
 
+def _request_counts(books: Books, period: Period) -> DataFrame:
+    """The credited ids' log rows of any date, counted per aggregator and direction."""
+    reported = (F.col("agg_id") == books.profile.aggregator) & period.holds("log_date_time")
+    return (
+        credited_requests(books, period, books.table("request_log"))
+        .groupBy("log_id", "agg_id", "trans_type")
+        .agg(F.count("*").alias("count"), F.bool_or(reported).alias("reported"))
+    )
+
+
 def _match_by_id(
     join: Join,
     requests: DataFrame,
@@ -109,8 +113,11 @@ def _match_by_id(
         total(multiple("credit_amount", "count")).alias("ledger_amount")
     )
     paid = credits.groupBy("log_id", "credit_time").agg(total("credit_amount").alias("paid"))
-    granted = join(paid, accepts.distinct().select("log_id", "status", "txn_date_time"), "inner")
-    replenishments = join(granted, request_counts, "inner").select(
+    # Credits are only paired with accepts for ids that will show those pairs in the report.
+    reported = F.bool_or("reported").over(Window.partitionBy("log_id"))
+    paid = join(paid, request_counts.withColumn("reported", reported).where("reported"), "inner")
+    granted = accepts.distinct().select("log_id", "status", "txn_date_time")
+    replenishments = join(paid, granted, "inner").select(
         "log_id",
         # Not reported, but it tells the rows of a hot id apart when they are salted.
         F.struct("credit_time", "txn_date_time").alias("replenishment"),

@@ -33,11 +33,11 @@ def daily_tracker(
 
 def tracker_rows(books: Books, period: Period) -> DataFrame:
     """The tracker for each date with activity in any source, even if it has no request."""
-    profile = books.profile
+    profile, requests = books.profile, books.requests(period)
     replenished = weighted_credits(books, period, books.table("request_log"))
     totals = (
         stack(
-            _dated(books.requests(period), "log_date_time", "agg_id", "processing_status", "amount"),
+            _dated(requests, "log_date_time", "agg_id", "processing_status", "amount"),
             _dated(books.recharges(period), "credit_time", "credit_amount"),
             _dated(books.deposits(period), "deposit_second", "transaction_amount"),
             replenished.select("report_date", "tracked_amount"),

@@ -11,8 +11,12 @@ from cashtally.operators.joins import spread_join
 from cashtally.session import materialize
 from cashtally.sources.schemas import SCHEMAS
 from cashtally.sources.statements import TEXT_SUFFIX, file_pattern
+from cashtally.sources.tables import file_stream
 from cashtally.sources.workbooks import WORKBOOK_SUFFIX, workbook_lines
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LINE = r"(?!\z)([^\r\n]*)\r?\n?"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -31,6 +35,17 @@ class Archive:
             return materialize(workbook_lines(workbooks.select(_file_path(), "content")))
         return _numbered(spark.read.text(pattern))
 
+    def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+        """The numbered lines of all files as they arrive. Here a task reads a file in one piece."""
+        pattern = f"{self.folder}/{file_pattern(suffix=self.suffix)}"
+        reader = file_stream(spark, max_files).format("binaryFile").schema(_BINARY_FILE)
+        arriving = reader.load(pattern).select(_file_path(), "content")
+        if self.suffix == WORKBOOK_SUFFIX:
+            return workbook_lines(arriving)
+        lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINE), 1)
+        placed = arriving.select("file_path", F.posexplode(lines).alias("place", "line_text"))
+        return placed.selectExpr("file_path", "place + 1L AS line_no", "line_text")
+
 
 def _file_path() -> Column:
     """The scanned file's path from the year folder on."""

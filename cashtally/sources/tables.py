@@ -11,6 +11,7 @@ Batch jobs then open only the partitions of the dates that they report on.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cashtally.functions.times import Period
@@ -42,10 +43,7 @@ def stream_table(
     spark: SparkSession, location: str, name: str, max_files: int | None = None
 ) -> DataFrame:
     """A source table as a stream of the files added to it, at most `max_files` per batch."""
-    # By default a stream skips files that were written a week before the newest that it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = file_stream(spark, max_files)
     if location.startswith(_CATALOG):
         return reader.table(_catalog_name(location, name)).to(SCHEMAS[name])
     # As a pattern the path may name a single file, which a stream otherwise refuses.
@@ -53,6 +51,13 @@ def stream_table(
     return reader.schema(SCHEMAS[name]).parquet(pattern, recursiveFileLookup=True)
 
 
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that takes every file once, at most `max_files` per batch."""
+    # By default a stream skips files that were written a week before the newest that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stored_schema(spark: SparkSession, location: str, name: str) -> StructType:
     """The columns that a source table really has."""
     if location.startswith(_CATALOG):

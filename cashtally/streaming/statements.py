@@ -24,10 +24,14 @@ def stream_statement_landing(
     Valid lines, rejects and headers are the three partitions of one table, so that a batch
     commits all of them or none.
     """
-    books = pace.streaming(Books.open(spark, source), "statement_lines")
+    books = Books.open(spark, source)
+    if books.archive:
+        arriving = books.archive.stream(spark, pace.max_files)
+    else:
+        arriving = pace.streaming(books, "statement_lines").statement_lines()
     path = f"{output_dir(spark, out_dir)}/statement_intake"
     valid = F.isnull("reason")
-    lines = parse_lines(books.statement_lines()).select(
+    lines = parse_lines(arriving).select(
         *(F.when(valid, F.col(name)).alias(name) for name in STATEMENT_COLUMNS),
         "file_path",
         "line_no",

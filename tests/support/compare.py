@@ -55,7 +55,10 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 
 def _alike(found: tuple, wanted: tuple) -> bool:
-    return found == wanted or all(
-        a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, abs_tol=1e-6))
-        for a, b in zip(found, wanted)
-    )
+    return found == wanted or all(map(_close, found, wanted))
+
+
+def _close(a: object, b: object) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, abs_tol=1e-6)
+    return a == b

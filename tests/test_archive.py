@@ -15,6 +15,7 @@ from cashtally.jobs.landing import (
     statement_rejects,
 )
 from cashtally.sources.archive import Archive
+from cashtally.streaming.statements import stream_statement_landing
 from tests.support.compare import assert_as_defined, rows_of, run_sql
 from tests.support.tables import money
 
@@ -62,6 +63,16 @@ def test_text_files_read_in_many_blocks_give_the_same_as_their_table(spark, mess
     books = archive_of(session, tmp_path, contents, ".txt")
     assert_as_defined(statement_rejects(session, books), "statement_rejects", messy)
     assert_as_defined(statement_landing(session, books), "statement_landing", messy)
+    assert_as_defined(stream_statement_landing(session, books), "stream_statement_landing", messy)
+
+
+def test_arriving_workbooks_are_landed_once_across_a_restart(spark, tmp_path, out_dir):
+    content = workbook('<row><c r="D2"><v>100</v></c><c><v>44775</v></c></row>')
+    later = DUE.replace(".xlsx", "_2.xlsx")
+    for name in (DUE, later):
+        books = archive_of(spark, tmp_path, {name: content}, ".xlsx")
+        landed = stream_statement_landing(spark, books, out_dir=out_dir)
+    assert rows_of(landed, "file_path", "landed_amount") == [(DUE, 100), (later, 100)]
 
 
 def test_empty_archive_is_a_missing_statement(spark, tmp_path):
@@ -96,7 +107,8 @@ def test_archive_of_workbooks_quarantines_damaged_files_and_rows(spark, out_dir)
         settings='<workbookPr date1904="1"/>',
     )
     files = [(DUE, content), (DUE.replace(".xlsx", "_cut.xlsx"), content[:200])]
-    landed = land_workbooks(spark.createDataFrame(files, "file_path string, content binary"), out_dir)
+    workbooks = spark.createDataFrame(files, "file_path string, content binary")
+    landed = land_workbooks(workbooks, out_dir)
     assert rows_of(landed, "transaction_date", "business_date") == [
         (datetime(2022, 8, 2), date(2022, 8, 2))
     ]

@@ -117,6 +117,22 @@ def test_splits_on_a_crowded_card(strained, source, span):
     assert assert_valid_and_maximal_splits(split_deposit_match(strained, location), location) > 30
 
 
+def test_splits_in_a_burst_that_is_dealt_into_many_lanes(strained, source):
+    """The rare parts fit only the request in the middle of its kind, which is in another lane."""
+    draw = random.Random(1)
+    common = [(f"B{n}", draw.choice([10, 20]), at(draw.uniform(0, 500))) for n in range(250)]
+    wanted = [(f"CDM{n}", draw.choice([30, 40, 7]), at(draw.uniform(0, 500))) for n in range(150)]
+    rare = [("early", 1000, at(-200)), ("late", 2000, at(400))]
+    large = [(f"CDM-large{n}", 3000, at(n)) for n in range(60, 141)]
+    location = source(
+        bank_statement=[bank_row(*row) for row in common + rare],
+        request_log=[request(*row) for row in wanted + large],
+    )
+    result = split_deposit_match(strained, location).toArrow()
+    assert assert_valid_and_maximal_splits(result, location) > 80
+    assert ("late", "CDM-large100") in rows_of(result, "transaction_id", "log_id")
+
+
 def test_split_may_use_equal_amounts_at_both_ends_of_the_tolerance(spark, source):
     parts = [bank_row("A", 50, at(-300)), bank_row("B", 50, at(300)), bank_row(None, 50, at(300))]
     location = source(

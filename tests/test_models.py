@@ -119,7 +119,8 @@ def test_forecast_equals_a_general_least_squares_fit(spark, source, weeks):
 
 
 def test_triage_foresees_the_cause_that_later_rows_reveal(spark):
-    routed = rows_of(break_cause_triage(spark, sample_dir("sf0.01")), "likely_cause", "cause_so_far")
+    breaks = break_cause_triage(spark, sample_dir("sf0.01"))
+    routed = rows_of(breaks, "likely_cause", "cause_so_far")
     ((_, commonest),) = Counter(cause for _, cause in routed).most_common(1)
     assert commonest / len(routed) < 0.5
     assert np.mean([likely == cause for likely, cause in routed]) > 0.8
@@ -131,7 +132,8 @@ def test_triage_learns_that_a_missing_credit_near_midnight_is_only_late(spark, s
     location = source(
         request_log=[
             *(request(f"CDM-late{n}", time=at(night, days=-n)) for n in history),
-            *(request(f"CDM-{kind}{n}", time=at(days=-n)) for kind in ("lost", "no") for n in history),
+            *(request(f"CDM-lost{n}", time=at(days=-n)) for n in history),
+            *(request(f"CDM-no{n}", time=at(days=-n)) for n in history),
             request("CDM-a", time=at(night, days=10)),
             request("CDM-b", time=at(days=10)),
             request("CDM-c", time=at(days=10)),

@@ -58,6 +58,26 @@ def test_request_repeats_for_every_combination_of_its_partners(strained, source)
     assert_as_defined(result, "transaction_reconciliation", location)
 
 
+def test_hot_ids_and_missing_ids_on_every_side(strained, source):
+    ids = [log_id for log_id in ("CDM-logged", None) for _ in range(2500)]
+    location = source(
+        request_log=[request(log_id, ref_no=f"R{n % 700}") for n, log_id in enumerate(ids)],
+        wallet_ledger=[
+            ledger_entry("CDM-logged"),
+            *(ledger_entry(hot, time=at(n)) for hot in ("CDM-stray", None) for n in range(200)),
+        ],
+        client_dim=[listing(), listing("C2")],
+        limit_accept_log=[decision("CDM-logged"), *(decision(time=at(n)) for n in range(20_000))],
+        limit_credit_ledger=[
+            limit_credit("CDM-logged"),
+            *(limit_credit(time=at(n)) for n in range(20_000)),
+        ],
+        bank_statement=[bank_row()],
+    )
+    result = transaction_reconciliation(strained, location)
+    assert_as_defined(result, "transaction_reconciliation", location)
+
+
 def test_client_table_filters_and_multiplies_the_reconciliation_but_not_the_tracker(spark, source):
     location = source(
         request_log=[request("CDM1"), request("CDM2")],
@@ -105,7 +125,7 @@ def test_tracker_has_no_row_on_a_day_without_requests(spark, source):
 
 
 def test_limit_detail_gives_ties_to_the_smallest_successful_id(spark, source):
-    rows = [request("CDM0", 5, status="F"), request(None, 5), request("CDM2", 5), request("CDM1", 5)]
+    rows = [request("CDM0", 5, status="F"), *(request(tied, 5) for tied in (None, "CDM2", "CDM1"))]
     location = source(request_log=[*rows, request("CDM3", 90, card_no="K2")])
     assert rows_of(card_limit_detail(spark, location)) == [
         ("CDM", "AGG_A", "CDM1", 5, "CDM3", 90, 4, 90)

@@ -1,4 +1,4 @@
-"""Streams end in the same state whatever the order of arrival, across stops and repeated batches."""
+"""Streams end in the same state whatever the order of arrival, across stops and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -21,7 +21,7 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 
 @pytest.fixture(scope="module")
 def after_restarts(spark, tmp_path_factory):
-    """Each stream gets shuffled rows in two deliveries, and dies once after a write of the second."""
+    """Each stream gets shuffled rows in two deliveries, and dies after a write of the second."""
     tables, doomed = messy_tables(seed=3), set()
     write = PartitionedTable.replace_partitions
 
