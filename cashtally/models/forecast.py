@@ -41,8 +41,9 @@ def deposit_forecast(
             total_or_zero("amount").alias("history_amount"),
         )
     )
-    weekly_slope = F.col("moment").cast("double") * 6 / (_WEEK * weeks * (weeks**2 - 1))
-    fitted = F.col("weekday_total").cast("double") / weeks + weekly_slope * (weeks + 1) / 2
+    # Mean and trend are added over their common denominator, so only the division rounds.
+    scale = _WEEK * (weeks - 1)
+    fitted = (F.col("weekday_total") * scale + F.col("moment") * 3).cast("double") / (scale * weeks)
     return sums.select("*", F.posexplode("weekdays").alias("weekday", "weekday_total")).select(
         "client_id",
         F.date_add(F.lit(first_date), "weekday").alias("forecast_date"),

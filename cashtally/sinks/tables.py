@@ -33,7 +33,7 @@ def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 class PartitionedTable:
     """A table divided by a non-null date or bucket number, and changed a partition at a time.
 
-    Partition values are few, whatever the number of rows, so they are handled as Python sets.
+    Partition values are few, whatever the number of rows, so they are handled as sets of text.
     """
 
     spark: SparkSession
@@ -58,9 +58,9 @@ class PartitionedTable:
         folders = files.find(self.spark, self._folder("*"))
         return [folder.partition("=")[2] for folder in folders]
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into."""
-        return {value for (value,) in rows.select(self.partition).distinct().collect()}
+        return {value for (value,) in rows.select(self._label).distinct().collect()}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows. If `partitions` are named, the files of no others are even listed."""
@@ -75,7 +75,7 @@ class PartitionedTable:
 
     def replace_partitions(
         self, rows: DataFrame, covering: Iterable[Partition] = (), keep: Column | None = None
-    ) -> set[Partition]:
+    ) -> set[str]:
         """Replace the partitions that `rows` fall into, leave all others; return those written.
 
         Only rows that meet `keep` are stored. A partition that is left without rows, or is
@@ -89,8 +89,8 @@ class PartitionedTable:
             rows.hint("rebalance", self.partition)
             .observe(
                 seen,
-                F.collect_set(self.partition).alias("offered"),
-                F.collect_set(F.when(keep, F.col(self.partition))).alias("written"),
+                F.collect_set(self._label).alias("offered"),
+                F.collect_set(F.when(keep, self._label)).alias("written"),
             )
             .where(keep)
             .select(*self.schema.fieldNames())
@@ -99,7 +99,7 @@ class PartitionedTable:
         )
         metrics = seen.get
         written = set(metrics["written"])
-        for value in {*self._stored([*covering, *metrics["offered"]])} - {*map(str, written)}:
+        for value in {*self._stored([*covering, *metrics["offered"]])} - written:
             self._no_rows().drop(*layout).write.parquet(self._folder(value), mode="overwrite")
         return written
 
@@ -132,7 +132,7 @@ class PartitionedTable:
             rows = kept.unionByName(rows)
         self.rewrite(rows, partitions)
 
-    def upsert(self, rows: DataFrame, *keys: str) -> set[Partition]:
+    def upsert(self, rows: DataFrame, *keys: str) -> set[str]:
         """Insert or replace `rows`, whose `keys` never change partition; return those touched."""
         if not self.partitions():
             return self.replace_partitions(rows)
@@ -144,6 +144,10 @@ class PartitionedTable:
             rows.unpersist()
         return touched
 
+    @property
+    def _label(self) -> Column:
+        return F.col(self.partition).cast("string")
+
     def _finish_rewrites(self) -> None:
         for name in files.find(self.spark, f"{self.path}.redo/*"):
             redo = f"{self.path}.redo/{name}"

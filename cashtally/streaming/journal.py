@@ -24,7 +24,7 @@ class Arrival:
 
     batch_id: int
     keys: DataFrame
-    dates: set[date]
+    dates: set[str]
     events: DataFrame
 
     @property
@@ -34,7 +34,8 @@ class Arrival:
 
     def restate(self, table: PartitionedTable, rows: DataFrame) -> None:
         """Swap the results that may have changed for `rows`, which were derived from `events`."""
-        table.replace_keys(self.keys, rows.where(F.col("report_date").isin(self.dates)), self.dates)
+        on_dates = F.col("report_date").cast("string").isin(self.dates)
+        table.replace_keys(self.keys, rows.where(on_dates), self.dates)
 
 
 @dataclass(frozen=True)
@@ -74,10 +75,12 @@ class Journal:
         keys = events.where(F.col("batch_id") == batch_id).select(*self.keys).distinct()
         return Arrival(batch_id, keys, dates, narrow_to(events, keys) if batch_id else events)
 
-    def _around(self, days: Iterable[date]) -> set[date]:
+    def _around(self, days: Iterable[str]) -> set[str]:
+        """Dates stay text, as PySpark cannot pass a placeholder such as 0001-01-01 to the JVM."""
         span = -(-self.reach // DAY)
-        numbers = {day.toordinal() + shift for day in days for shift in range(-span, span + 1)}
-        return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}
+        numbers = (date.fromisoformat(day).toordinal() for day in days)
+        near = {number + shift for number in numbers for shift in range(-span, span + 1)}
+        return {str(date.fromordinal(n)) for n in near if 1 <= n <= date.max.toordinal()}
 
 
 def keep_derived(

@@ -1,6 +1,7 @@
 """Streams end in the same state whatever the order of arrival, across stops and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,13 @@ def test_first_arrival_of_a_deposit_is_never_replaced(spark, source, out_dir):
     assert rows_of(passed, "transaction_id") == [("Z",), ("old but new",)]
 
 
+def test_placeholder_dates_do_not_stop_a_stream(spark, source):
+    times = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    location = source(request_log=[request(time=time) for time in times])
+    alerts = stream_uncredited_alerts(spark, location)
+    assert rows_of(alerts, "request_time") == [(time,) for time in times]
+
+
 def test_late_credit_from_the_next_date_withdraws_an_alert(spark, source, out_dir):
     ten_to_midnight = 12 * 3600 - 600
     location = source(request_log=[request(time=at(ten_to_midnight))])
