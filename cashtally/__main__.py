@@ -1,4 +1,4 @@
-"""Entry point for `python -m cashtally` and for spark-submit."""
+"""Entry point for `python -m cashtally`."""
 
 import sys
 

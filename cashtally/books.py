@@ -25,7 +25,8 @@ from cashtally.sources.statements import file_pattern, path_matches
 from cashtally.sources.tables import check_schemas, read_table, stored_schema
 
 # The bank repeats rows, so only one counts per card and second: the smallest in this order.
-DEPOSIT_KEY = ("cdm_card_num", "deposit_second")
+# The second leads the key because statements come nearly sorted by it.
+DEPOSIT_KEY = ("deposit_second", "cdm_card_num")
 DEPOSIT_ORDER = (
     "transaction_id",
     "transaction_amount",

@@ -17,7 +17,7 @@ from cashtally.books import Books, Source
 from cashtally.functions.columns import tally
 from cashtally.functions.money import TOTAL, difference, from_cents, to_cents, total
 from cashtally.functions.times import ALL_DATES
-from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.joins import narrow_to, spread_join, stack
 from cashtally.operators.timeline import Running, Timeline
 from cashtally.session import materialize, task_rows
 
@@ -34,12 +34,31 @@ def card_limit_replay(
     A refused deposit uses up nothing, so a later, smaller one may still be allowed.
     """
     books = Books.open(spark, source)
-    pending = (
+    deposits = (
         books.requests(ALL_DATES)
         .where(books.profile.succeeded & (F.col("amount") > 0) & F.isnotnull("card_no"))
-        .groupBy("card_no", F.col("log_date_time").alias("time"), to_cents("amount").alias("cents"))
+        .withColumn("report_date", F.to_date("log_date_time"))
+    )
+    days = materialize(
+        deposits.groupBy(*_CARD_DAY).agg(
+            F.count("*").alias("allowed_count"),
+            total("amount").alias("allowed_amount"),
+            F.lit(0).cast("long").alias("refused_count"),
+            F.lit(0).cast(TOTAL).alias("refused_amount"),
+        )
+    )
+    # Nearly all days stay within the limit as a whole, and then the order does not matter.
+    fits = F.col("allowed_amount") <= amount_limit
+    contested = narrow_to(deposits, days.where(~fits).select(*_CARD_DAY))
+    return stack(days.where(fits), _replay(contested, amount_limit))
+
+
+def _replay(deposits: DataFrame, amount_limit: Decimal) -> DataFrame:
+    """The allowed and the refused deposits of each card and day, counted and summed."""
+    order = (F.col("log_date_time").alias("time"), to_cents("amount").alias("cents"))
+    pending = materialize(
+        deposits.groupBy(*_CARD_DAY, *order)
         .agg(F.count("*").alias("copies"), total("amount").alias("amount"))
-        .withColumn("report_date", F.to_date("time"))
         .withColumn("room", F.lit(max(int(amount_limit * 100), 0)).cast("long"))
     )
     passes = [materialize(_replay_pass(pending))]

@@ -1,6 +1,6 @@
 """Limit replenishments: the decisions, the credits and how they multiply in the tracker."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtally.books import Books, Source
@@ -64,23 +64,22 @@ def weighted_credits(books: Books, period: Period, requests: DataFrame) -> DataF
     """
     credits = books.limit_credits(period).withColumn("report_date", F.to_date("credit_time"))
     accepts = books.accepts(period).distinct().withColumn("report_date", F.to_date("txn_date_time"))
-    logged = credited_requests(books, period, requests).selectExpr("log_id", "true AS logged")
     per_day = (
-        stack(credits, accepts, logged)
-        .where(books.profile.service_id)
+        stack(credits.where(books.profile.service_id), accepts)
         .groupBy("log_id", "report_date")
         .agg(
             F.count("route").alias("credit_rows"),
             total("credit_amount").alias("amount"),
             F.count("status").alias("accepts"),
-            F.count("logged").alias("request_rows"),
         )
+        .where(F.col("credit_rows") > 0)
     )
-    # Request rows have no date here. The window sees one row per date, however hot the id.
-    request_rows = F.sum("request_rows").over(Window.partitionBy("log_id"))
+    logged = credited_requests(books, period, requests).groupBy("log_id").count()
+    weight = F.col("accepts").cast("decimal(19,0)") * F.coalesce("count", F.lit(0))
+    # By now even the hottest id has only one row per date.
     return (
-        per_day.withColumn("weight", F.col("accepts").cast("decimal(19,0)") * request_rows)
-        .where(F.col("credit_rows") > 0)
+        per_day.join(logged, "log_id", "left")
+        .withColumn("weight", weight)
         .withColumn("tracked_amount", multiple("amount", "weight"))
     )
 

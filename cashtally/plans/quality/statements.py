@@ -16,7 +16,7 @@ from cashtally.functions.money import difference, total
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.calendar import fill_calendar
 from cashtally.operators.dedupe import first_per_group
-from cashtally.operators.joins import sieve, spread_join
+from cashtally.operators.joins import narrow_to, sieve, spread_join
 from cashtally.session import materialize
 from cashtally.sources.schemas import STATEMENT_COLUMNS
 from cashtally.sources.statements import parse_lines, valid_lines, with_file_dates
@@ -42,8 +42,9 @@ def statement_duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
     Dropped rows `may_be_real` deposits if the second holds several ids and several amounts.
     """
     statement = with_deposit_second(Books.open(spark, source).table("bank_statement", ALL_DATES))
+    repeated = statement.groupBy(*DEPOSIT_KEY).count().where("count > 1").drop("count")
     groups = first_per_group(
-        statement,
+        narrow_to(statement, materialize(repeated)),
         DEPOSIT_KEY,
         DEPOSIT_ORDER[:2],
         row_count=F.count("*"),
@@ -51,8 +52,9 @@ def statement_duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
         distinct_ids=F.count_distinct("transaction_id"),
         distinct_amounts=F.count_distinct("transaction_amount"),
     )
-    return groups.where(F.col("row_count") > 1).select(
-        *DEPOSIT_KEY,
+    return groups.select(
+        "cdm_card_num",
+        "deposit_second",
         "row_count",
         F.col("transaction_id").alias("kept_transaction_id"),
         F.col("transaction_amount").alias("kept_amount"),
@@ -131,7 +133,8 @@ def statement_corrections(spark: SparkSession, source: Source) -> DataFrame:
             | ~F.equal_null("transaction_amount", "staged_amount")
         )
         .select(
-            *DEPOSIT_KEY,
+            "cdm_card_num",
+            "deposit_second",
             "file_path",
             "staged_transaction_id",
             "transaction_id",

@@ -48,15 +48,14 @@ def path_matches(pattern: str) -> Column:
 
 def with_file_dates(lines: DataFrame) -> DataFrame:
     """Rows of statement files whose path names two real dates, with both dates added."""
-    form = (
-        rf"\A({_YEAR})/([0-9]{{2}})/([0-9]{{2}})"
-        rf"/statement_({_YEAR})([0-9]{{2}})([0-9]{{2}})[^/]*\z"
-    )
+    form = rf"\A{_YEAR}/[0-9]{{2}}/[0-9]{{2}}/statement_{_YEAR}[0-9]{{4}}[^/]*\z"
 
-    def named_date(groups: str) -> Column:
-        return F.regexp_replace("file_path", form, groups).try_cast("date")
+    def date_at(year: int, month: int, day: int) -> Column:
+        spans = ((year, 4), (month, 2), (day, 2))
+        digits = (F.substring("file_path", start, length) for start, length in spans)
+        return F.concat_ws("-", *digits).try_cast("date")
 
-    dates = {"business_date": named_date("$4-$5-$6"), "delivery_date": named_date("$1-$2-$3")}
+    dates = {"business_date": date_at(22, 26, 28), "delivery_date": date_at(1, 6, 9)}
     return lines.where(F.col("file_path").rlike(form)).withColumns(dates).where(present(*dates))
 
 

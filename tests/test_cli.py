@@ -1,6 +1,9 @@
 """The command line."""
 
+import subprocess
+import sys
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +19,12 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+@pytest.mark.parametrize("launch", [["-m", "cashtally"], ["submit.py"]], ids=["module", "script"])
+def test_command_starts_in_a_process_of_its_own(launch):
+    command = [sys.executable, *launch, "daily_run", "--help"]
+    assert b"--run-date" in subprocess.check_output(command, cwd=Path(__file__).parents[1])
+
+
 def test_options_and_profile_reach_the_job(spark, source, out_dir, tmp_path):
     profile = tmp_path / "profile.toml"
     profile.write_text('aggregator = "AGG_B"\nplaceholders = ["-"]\n')
