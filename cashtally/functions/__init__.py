@@ -1 +1 @@
-"""Column expressions for money, times and ordering. All run inside the JVM."""
+"""Column expressions for money, times, identifiers and ordering. All run inside the JVM."""

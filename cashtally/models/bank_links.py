@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books, Source
 from cashtally.functions.columns import present
+from cashtally.functions.identifiers import MEANINGLESS_FORMS, normal_form
 from cashtally.functions.times import ALL_DATES, SECOND, Period
 from cashtally.models.logistic import Logistic
 from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.operators.neighbours import with_neighbours
-from cashtally.plans.matching.by_reference import MEANINGLESS_FORMS, normal_form
 from cashtally.plans.matching.open_items import BANK_ROW
-from cashtally.session import materialize
+from cashtally.session import materialize, materialize_all
 
 _LONGEST_USUAL_DELAY = 3600  # seconds
 
@@ -54,7 +54,8 @@ def bank_match_model(
         pairs.select("*", "request.log_id"), partners.distinct(), partners.columns[:2], "left"
     )
     *agreement, closeness = _features(F.col("request"))
-    model = Logistic.fit(examples, [*agreement, F.round(closeness, 1)], F.isnotnull("partners"))
+    coarse = [*agreement, F.rint(closeness * 10) / 10]
+    model = Logistic.fit(examples, coarse, F.isnotnull("partners"))
 
     def ranking(request: Column) -> Column:
         features = _features(request)
@@ -87,38 +88,37 @@ def _usual_delay(bank_rows: DataFrame, requests: DataFrame) -> timedelta:
 
 def _closest_requests(bank_rows: DataFrame, requests: DataFrame, delay: timedelta) -> DataFrame:
     """Each bank row with its `candidates`: the agreeing requests just before and after it."""
-    pending = bank_rows.select(
-        *BANK_ROW,
-        _card("cdm_card_num").alias("card"),
-        F.col("transaction_amount").alias("amount"),
-        (F.col("transaction_date") + delay).alias("time"),
-        F.array().alias("candidates"),
-    )
-    events = requests.select(
-        "log_id", _card("card_no").alias("card"), "amount", F.col("log_date_time").alias("time")
-    )
-    events = events.select("*", F.struct("*").alias("request")).drop("log_id")
-    pending, events = (side.withColumn("day", F.to_date("time")) for side in (pending, events))
+    expected = F.col("transaction_date") + delay
+    probes = bank_rows.select(*BANK_ROW, *_traits("cdm_card_num", "transaction_amount", expected))
+    events = requests.select("log_id", *_traits("card_no", "amount", F.col("log_date_time")))
+    probes, events = materialize_all(probes, events.distinct())
+    pending = probes.withColumn("candidates", F.array())
+    events = events.withColumn("request", F.struct("log_id", "card", "amount", "time"))
 
     nearest = F.array_compact(F.array("before.request", "after.request"))
     is_settled = F.exists("candidates", lambda request: _distance(request) <= _CLOSE_ENOUGH)
     settled = []
     for keys in _AGREEMENTS:
-        offered = events.where(present(*keys))
+        offered = events.where(present(*keys)).select(*keys, "time", "request")
         if settled:
             offered = sieve(offered, pending, keys)
-        found = with_neighbours(pending, offered.distinct(), keys, "time")
+        found = with_neighbours(pending, offered, keys, "time")
         found = found.withColumn("candidates", F.array_union("candidates", nearest))
-        found = materialize(found.drop("before", "after"))
-        settled.append(found.where(is_settled))
-        pending = found.where(~is_settled)
+        found = materialize(found.drop("before", "after").withColumn("settled", is_settled))
+        settled.append(found.where("settled"))
+        pending = found.where("NOT settled")
     return stack(*settled, pending)
 
 
-def _card(column: str) -> Column:
-    """A card number with any spreadsheet damage undone; null if it is only a placeholder."""
-    form = normal_form(column)
-    return F.when(~form.isin(*MEANINGLESS_FORMS), form)
+def _traits(card: str, amount: str, time: Column) -> list[Column]:
+    """What both sides are compared by. A card loses any spreadsheet damage, or is null."""
+    form = normal_form(card)
+    return [
+        F.when(~form.isin(*MEANINGLESS_FORMS), form).alias("card"),
+        F.col(amount).alias("amount"),
+        time.alias("time"),
+        F.to_date(time).alias("day"),
+    ]
 
 
 def _features(request: Column) -> list[Column]:

@@ -57,7 +57,7 @@ def failure_risk_model(
         examples = examples.withColumn(f"{trait}_record", record).drop("records")
 
     features = [F.col(f"{trait}_record") for trait in _TRAITS]
-    coarse = [F.round(feature * 4) / 4 for feature in features]
+    coarse = [F.rint(feature * 4) / 4 for feature in features]
     model = Logistic.fit(examples.where(is_history), coarse, F.col("failed"))
     return examples.where(~is_history).select(
         "log_id",

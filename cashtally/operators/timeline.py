@@ -2,7 +2,7 @@
 
 A window hands a whole group to one task. A `Timeline` first cuts crowded groups into slices of
 similar size, runs the window inside each slice and then adds what the group's other slices
-contribute. If a sample shows no crowded group, all that remains is a plain window.
+contribute. A sample tells which groups are crowded, and all others get a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashtally.functions.columns import ColumnOrName
-from cashtally.operators.joins import spread_join
+from cashtally.operators.joins import spread_join, stack
 from cashtally.operators.skew import cut_points, frozen
 from cashtally.session import materialize, task_rows
 
 SLICE = "_slice"
-_CROWDED = "_crowded"
 
 # The rows of its group that an aggregate sees. Only "before" and "after" leave out the row itself.
 Scope = Literal["before", "so_far", "from_here", "after", "whole"]
@@ -51,12 +50,12 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Groups of rows in a fixed order. If any is `crowded`, column `SLICE` numbers its slices."""
+    """Groups of rows in a fixed order: the `ordinary` ones, and any that are `cut` by `SLICE`."""
 
-    sliced: DataFrame
+    ordinary: DataFrame
+    cut: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    crowded: bool
 
     @classmethod
     def of(
@@ -75,52 +74,69 @@ class Timeline:
         """
         sample_by = sample_by or [*keys, *order]
         cuts = frozen(cut_points(rows, keys, order, sample_by, task_rows(rows.sparkSession), seed))
-        if cuts is not None:
-            (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
-            rows = spread_join(rows, cuts, keys, "left", nulls_match=True)
-            rows = _number_slices(rows, order, most_cuts)
-        return cls(rows, tuple(keys), tuple(order), crowded=cuts is not None)
+        if cuts is None:
+            return cls(rows, None, tuple(keys), tuple(order))
+        # Spark pushes both joins below any grouping by the keys, so no row is grouped twice.
+        ordinary = spread_join(rows, cuts, keys, "anti", nulls_match=True)
+        crowded = spread_join(rows, cuts, keys, "semi", nulls_match=True)
+        return cls(ordinary, _with_slices(crowded, cuts, keys, order), tuple(keys), tuple(order))
+
+    @property
+    def crowded(self) -> bool:
+        """Whether any group has been cut."""
+        return self.cut is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with everything that has been added to them."""
-        return self.sliced.drop(SLICE, _CROWDED)
+        return stack(self.ordinary, self.cut.drop(SLICE)) if self.crowded else self.ordinary
+
+    @property
+    def sliced(self) -> DataFrame:
+        """The rows with their `SLICE`, which is 0 throughout an ordinary group."""
+        whole = self.ordinary.withColumn(SLICE, F.lit(0))
+        return stack(whole, self.cut) if self.crowded else whole
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
         """The columns of `sliced` that divide it into pieces small enough for one task."""
-        return (*self.keys, SLICE) if self.crowded else self.keys
+        return (*self.keys, SLICE)
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add columns that depend on their own row alone."""
-        return replace(self, sliced=self.sliced.withColumns(columns))
+        cut = self.cut.withColumns(columns) if self.crowded else None
+        return replace(self, ordinary=self.ordinary.withColumns(columns), cut=cut)
 
     def reorder(self, *order: str) -> "Timeline":
         """The same groups in another order, which again must tell their rows apart."""
-        if self.crowded:
-            return Timeline.of(materialize(self.rows), self.keys, order)
-        return replace(self, order=order)
+        if not self.crowded:
+            return replace(self, order=order)
+        again = Timeline.of(materialize(self.cut.drop(SLICE)), self.keys, order)
+        return replace(again, ordinary=stack(self.ordinary, again.ordinary))
 
     def add(self, **aggregates: Running) -> "Timeline":
         """Add one column per aggregate, computed across all slices of the row's group."""
-        # As a partition key, the flag lets `other_slices` skip this window for ordinary groups.
-        own_slice = Window.partitionBy(*self.slice_keys, *([_CROWDED] if self.crowded else []))
-        rows = self.sliced.withColumns(
-            {
-                name: each.aggregate(each.value).over(_frame(own_slice, self.order, each.scope))
-                for name, each in aggregates.items()
-            }
-        )
-        if self.crowded:
-            carried = {f"_carried{name}": each for name, each in aggregates.items()}
-            others = F.broadcast(self.other_slices(**carried))
-            combined = {
-                name: each.combine(F.col(name), F.col(f"_carried{name}"))
-                for name, each in aggregates.items()
-            }
-            rows = spread_join(rows, others, self.slice_keys, "left", nulls_match=True)
-            rows = rows.withColumns(combined).drop(*carried)
-        return replace(self, sliced=rows)
+
+        def within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            window = Window.partitionBy(*keys)
+            return rows.withColumns(
+                {
+                    name: each.aggregate(each.value).over(_frame(window, self.order, each.scope))
+                    for name, each in aggregates.items()
+                }
+            )
+
+        line = replace(self, ordinary=within(self.ordinary, self.keys))
+        if not self.crowded:
+            return line
+        carried = {f"_carried{name}": each for name, each in aggregates.items()}
+        combined = {
+            name: each.combine(F.col(name), F.col(f"_carried{name}"))
+            for name, each in aggregates.items()
+        }
+        own, others = within(self.cut, self.slice_keys), F.broadcast(self.other_slices(**carried))
+        cut = spread_join(own, others, self.slice_keys, "left", nulls_match=True)
+        return replace(line, cut=cut.withColumns(combined).drop(*carried))
 
     def other_slices(self, **aggregates: Running) -> DataFrame:
         """For each slice of a crowded group, the aggregates over the group's other slices.
@@ -137,16 +153,18 @@ class Timeline:
             return earlier if each.scope in ("before", "so_far") else later
 
         return (
-            self.sliced.where(_CROWDED)
-            .groupBy(*self.slice_keys)
+            self.cut.groupBy(*self.slice_keys)
             .agg(*(each.aggregate(each.value).alias(name) for name, each in aggregates.items()))
             .withColumns({name: outside(name, each) for name, each in aggregates.items()})
         )
 
 
-def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+def _with_slices(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Count the `_cuts` at or before each row, by a binary search unrolled into projections."""
-    rows = rows.withColumns({SLICE: F.lit(0), _CROWDED: F.isnotnull("_cuts")})
+    (most_cuts,) = cuts.agg(F.max(F.size("_cuts"))).first()
+    rows = spread_join(rows, cuts, keys, "left", nulls_match=True).withColumn(SLICE, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         passed = F.get("_cuts", F.col(SLICE) + 2**power - 1) <= F.struct(*order)
         rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))

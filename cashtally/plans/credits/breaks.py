@@ -2,15 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtally import defaults
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of
-from cashtally.functions.money import difference, or_zero, shortfall_status, total, total_or_zero
+from cashtally.functions.money import difference, shortfall_status, total, total_or_zero
 from cashtally.functions.times import ALL_DATES, Period, month_of
-from cashtally.operators.calendar import fill_calendar, to_date_total
 from cashtally.operators.joins import spread_join, stack
 from cashtally.operators.quantiles import with_rank
 from cashtally.profile import Profile
@@ -90,58 +89,6 @@ def client_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return with_rank(materialize(clients), ["report_month"], "client_id", -F.abs("gap"), "gap_rank")
 
 
-def break_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
-    """Roll the open credit breaks forward by day: brought forward, opened, cleared, carried on.
-
-    A request is only looked at on the days when its gap moves. The number of open breaks follows
-    from the running total of those changes.
-    """
-    books = Books.open(spark, source)
-    profile = books.profile
-    movements = (
-        with_credits(books.requests(ALL_DATES), books.credits(ALL_DATES))
-        .withColumn("report_date", F.to_date(F.coalesce("log_date_time", "credit_time")))
-        .groupBy("log_id", "report_date")
-        .agg(
-            _gap(profile).alias("change"),
-            F.count("log_date_time").alias("request_rows"),
-            F.count_if(profile.succeeded | F.isnotnull("route")).alias("summed_rows"),
-        )
-    )
-    # These windows see one row per date, however hot the id.
-    request = Window.partitionBy("log_id")
-    is_open, was_open = F.col("gap") != 0, F.col("gap") != F.col("change")
-    days = (
-        movements.withColumns(
-            {
-                "gap": F.sum("change").over(request.orderBy("report_date")),
-                "request_rows": F.sum("request_rows").over(request),
-            }
-        )
-        .where((F.col("request_rows") > 0) & (F.col("summed_rows") > 0))
-        .groupBy("report_date")
-        .agg(
-            F.count_if(is_open & ~was_open).alias("opened"),
-            F.count_if(was_open & ~is_open).alias("cleared"),
-            total("change").alias("change"),
-        )
-    )
-    net = F.col("opened") - F.col("cleared")
-    closing = to_date_total(net, "report_date")
-    return (
-        fill_calendar(days, "report_date")
-        .fillna(0, ["opened", "cleared"])
-        .select(
-            "report_date",
-            (closing - net).alias("opening"),
-            "opened",
-            "cleared",
-            closing.alias("closing"),
-            to_date_total(or_zero("change"), "report_date").alias("closing_gap"),
-        )
-    )
-
-
 def request_gaps(requests: DataFrame, credits: DataFrame, profile: Profile) -> DataFrame:
     """Per id of the dated `requests`: its first time, its agent, and deposits less credits."""
     return (
@@ -152,7 +99,7 @@ def request_gaps(requests: DataFrame, credits: DataFrame, profile: Profile) -> D
             F.min("client_id").alias("client_id"),
             total_or_zero("amount", profile.succeeded).alias("success_amount"),
             total_or_zero("credit_amount").alias("credited_amount"),
-            _gap(profile).alias("gap"),
+            credit_gap(profile).alias("gap"),
         )
         .where(F.isnotnull("request_time"))
     )
@@ -163,5 +110,6 @@ def with_credits(requests: DataFrame, credits: DataFrame) -> DataFrame:
     return stack(requests, credits).where(F.isnotnull("log_id"))
 
 
-def _gap(profile: Profile) -> Column:
+def credit_gap(profile: Profile) -> Column:
+    """Aggregate over rows `with_credits`: what was successfully deposited and not credited."""
     return difference(total("amount", profile.succeeded), total("credit_amount"))

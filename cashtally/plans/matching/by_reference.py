@@ -1,20 +1,16 @@
 """Matching by the bank's reference, which the operator logs with each request."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, tally
+from cashtally.functions.identifiers import MEANINGLESS_FORMS, normal_form
 from cashtally.functions.money import difference, total, total_or_zero
 from cashtally.operators.components import components
 from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.session import materialize
 
-# Normal forms of the texts that people and spreadsheets put in place of a missing reference.
-MEANINGLESS_FORMS = ("", "NA", "NAN")
-
 
 def request_bank_match(spark: SparkSession, source: Source) -> DataFrame:
     """Match requests and bank rows by reference both ways, so unlogged cash shows up too."""
@@ -79,12 +75,6 @@ def reference_repair_match(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def normal_form(reference: str) -> Column:
-    """A reference without padding, lower case, a final `.0` and leading zeros."""
-    upper = F.translate(F.trim(reference), ascii_lowercase, ascii_uppercase)
-    return F.ltrim(F.regexp_replace(upper, r"\.0\z", ""), F.lit("0"))
-
-
 def match_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Net tangles of request ids and references as whole groups against the bank's cash.
 

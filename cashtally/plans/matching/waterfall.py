@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of
+from cashtally.functions.identifiers import MEANINGLESS_FORMS, normal_form
 from cashtally.functions.money import total_or_zero
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.operators.neighbours import with_counterpart
-from cashtally.plans.matching.by_reference import MEANINGLESS_FORMS, normal_form
 from cashtally.plans.matching.open_items import BANK_ROW
 from cashtally.session import materialize
 

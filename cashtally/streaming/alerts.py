@@ -153,8 +153,8 @@ def _events(rows: DataFrame, key: str) -> DataFrame:
 
 def _matched(events: DataFrame, tolerance: timedelta) -> DataFrame:
     """The pairs of a request and a bank row, each with the batch that completed it."""
-    requests = events.where("is_request").selectExpr(
-        "reference", "log_id", "time AS request_time", "amount AS request_amount", "batch_id"
+    requests = events.where("is_request").withColumnsRenamed(
+        {"time": "request_time", "amount": "request_amount"}
     )
     bank_rows = events.where("NOT is_request").selectExpr(
         "reference", "time AS bank_time", "amount AS bank_amount", "batch_id AS bank_batch"

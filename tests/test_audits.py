@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 
+from cashtally.jobs.accruals import break_accrual_journal
 from cashtally.plans.activity.cards import limit_splitting_alerts
+from cashtally.plans.credits.clearance import break_clearance_curve
 from cashtally.plans.credits.exceptions import reversal_clawbacks
 from cashtally.plans.credits.timing import limit_decision_backlog
 from cashtally.plans.matching.waterfall import match_waterfall
@@ -86,6 +88,38 @@ def test_backlog_is_carried_over_a_day_without_decisions(spark, source):
     ]
 
 
+def test_young_break_counts_on_the_curve_only_for_the_days_it_has_had(spark, source):
+    ages = {"quick": 5, "slow": 5, "stuck": 5, "young": 1}
+    location = source(
+        request_log=[request(log_id, time=at(days=-age)) for log_id, age in ages.items()],
+        wallet_ledger=[ledger_entry("quick", time=at(days=-4))],
+        limit_credit_ledger=[limit_credit("slow", time=at(days=-2))],
+    )
+    assert rows_of(break_clearance_curve(spark, location, as_of=DAY)) == [
+        ("under_credited", 1, 4, 1, 0.75),
+        ("under_credited", 3, 2, 1, 0.375),
+        ("under_credited", 5, 1, 0, 0.375),
+    ]
+
+
+def test_accruals_balance_and_never_write_off_what_an_agent_is_owed(spark, source, out_dir):
+    credited = {"owed": 99, "small": 110, "large": 111, "fine": 100}
+    location = source(
+        request_log=[request(log_id) for log_id in credited],
+        wallet_ledger=[ledger_entry(*each) for each in credited.items()],
+    )
+    break_accrual_journal(spark, location, out_dir=out_dir)
+    journal = break_accrual_journal(spark, location, out_dir=out_dir)
+    assert rows_of(journal, "log_id", "account", "debit", "credit") == [
+        ("large", "agent_receivable", 11, 0),
+        ("large", "deposit_clearing", 0, 11),
+        ("owed", "agent_payable", 0, 1),
+        ("owed", "deposit_clearing", 1, 0),
+        ("small", "deposit_clearing", 0, 10),
+        ("small", "write_off", 10, 0),
+    ]
+
+
 def test_splitting_is_staying_within_the_limit_on_every_channel(spark, source):
     rows = [
         request(amount=200_000),
