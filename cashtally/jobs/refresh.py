@@ -10,10 +10,19 @@ from cashtally.functions.times import Period
 from cashtally.operators.joins import narrow_to, stack
 from cashtally.plans.credits.replenishments import credited_requests
 from cashtally.plans.reports.reconciliation import BOOKKEEPING, reconcile
-from cashtally.session import materialize, materialize_all, output_dir
+from cashtally.session import materialize, materialize_all, output_dir, scratch_space
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import ID_COLUMNS, TIME_COLUMNS
 
+_STORED_COLUMNS = """
+    log_id string, bank_transaction_id string, txn_date date, client_id string,
+    replenishment_trans_type string, agg_id string, processing_status string,
+    processing_desc string, replenishment_status string, replenishment_reason string,
+    bank_card_num string, request_amount decimal(38,2), ledger_amount decimal(38,2),
+    replenishment_amount decimal(38,2), bank_amount decimal(38,2), diff_ledger decimal(38,2),
+    diff_replenishment decimal(38,2), diff_bank decimal(38,2), match_id string, activity_date date
+"""
+
 
 def reconciliation_refresh(
     spark: SparkSession,
@@ -32,15 +41,16 @@ def reconciliation_refresh(
     period, known = Period(first_date, last_date), Period.before(arrived_from)
     earlier = {name: books.table(name, known) for name in TIME_COLUMNS}
     later = {name: books.table(name).where(~known.holds(at)) for name, at in TIME_COLUMNS.items()}
+    later["client_dim"] = books.table("client_dim").limit(0)
     store_reconciliation(books.with_tables(**earlier), period, out_dir)
     return refresh_reconciliation(books, books.with_tables(**later), period, out_dir)
 
 
 def store_reconciliation(books: Books, period: Period, out_dir: str) -> None:
     """Replace the stored reconciliation, in the layout that `refresh_reconciliation` works on."""
-    rows = reconcile(books, period)
-    table = _table(rows, out_dir)
-    table.replace_partitions(rows, table.partitions())
+    table = _table(books.spark, out_dir)
+    with scratch_space(books.spark):
+        table.replace_partitions(reconcile(books, period), table.partitions())
 
 
 def refresh_reconciliation(
@@ -50,40 +60,54 @@ def refresh_reconciliation(
 
     `books` holds all rows, the new ones included, and `arrivals` only the new ones.
     """
-    statement = books.table("bank_statement", period)
-    ids = materialize(_affected_ids(books, arrivals, period))
-
-    def affected(name: str, column: str) -> DataFrame:
-        """Request rows of any date multiply a replenishment, so only they are not cut by date."""
-        rows = books.table(name, None if name == "request_log" else period)
-        return narrow_to(rows, ids.toDF(column))
+    table = _table(books.spark, out_dir)
+    with scratch_space(books.spark):
+        ids = materialize(_affected_ids(books, arrivals, period))
+        rows = materialize(reconcile(_books_of(ids, books, period), period))
+        outdated = narrow_to(table.read(), ids)
+        table.replace_keys(ids, rows, table.partitions_of(stack(outdated, rows)))
+    return stored_reconciliation(books.spark, out_dir)
 
-    tables = materialize_all(*(affected(name, column) for name, column in ID_COLUMNS.items()))
-    narrowed = books.with_tables(bank_statement=statement, **dict(zip(ID_COLUMNS, tables)))
-    rows = materialize(reconcile(narrowed.around(narrowed.requests(period)), period))
 
-    table, keys = _table(rows, out_dir), ids.toDF("match_id")
-    outdated = narrow_to(table.read(), keys)
-    table.replace_keys(keys, rows, table.partitions_of(stack(outdated, rows)))
-    return table.read().drop(*BOOKKEEPING)
+def stored_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reconciliation as last stored or refreshed."""
+    return _table(spark, out_dir).read().drop(*BOOKKEEPING)
 
 
 def _affected_ids(books: Books, arrivals: Books, period: Period) -> DataFrame:
-    """The ids of the new rows, and of all requests whose bank rows they add to or displace."""
+    """The `match_id` of the new rows, and of all whose bank rows or wallet listings they change."""
     statement, new_rows = (
         with_deposit_second(side.table("bank_statement", period)) for side in (books, arrivals)
     )
+    # A new bank row may displace another in its second, whose request then loses its cash.
     rivals = narrow_to(statement, new_rows.select(*DEPOSIT_KEY).distinct())
     references = rivals.selectExpr("transaction_id AS ref_no").dropna().distinct()
+    wallets = arrivals.wallet_listings().select("wallet_id").distinct()
     touched = stack(
         narrow_to(books.requests(period), references),
         arrivals.requests(period),
         credited_requests(books, period, arrivals.table("request_log")),
         arrivals.credits(period),
         arrivals.accepts(period),
+        narrow_to(books.recharges(period), wallets),
     )
-    return touched.select("log_id").distinct()
+    return touched.selectExpr("log_id AS match_id").distinct()
+
+
+def _books_of(ids: DataFrame, books: Books, period: Period) -> Books:
+    """The books cut down to what the reconciliation of `ids` reads."""
+
+    def rows_of(name: str, column: str) -> DataFrame:
+        """Request rows of any date multiply a replenishment, so only they are not cut by date."""
+        rows = books.table(name, None if name == "request_log" else period)
+        return narrow_to(rows, ids.toDF(column))
+
+    tables = materialize_all(*(rows_of(name, column) for name, column in ID_COLUMNS.items()))
+    statement = books.table("bank_statement", period)
+    narrowed = books.with_tables(bank_statement=statement, **dict(zip(ID_COLUMNS, tables)))
+    return narrowed.around(narrowed.requests(period))
 
 
-def _table(rows: DataFrame, out_dir: str) -> PartitionedTable:
-    return PartitionedTable.like(rows, out_dir, "running_reconciliation", "activity_date")
+def _table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    layout = spark.createDataFrame([], _STORED_COLUMNS)
+    return PartitionedTable.like(layout, out_dir, "running_reconciliation", "activity_date")

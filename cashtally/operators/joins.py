@@ -16,10 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Keys = str | Sequence[str]
+from cashtally.session import sieve_words
 
-# A sieve broadcasts at most this many pairs of integers, however many keys it is given.
-SIEVE_WORDS = 2**20
+Keys = str | Sequence[str]
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -50,12 +49,12 @@ def spread_join(
 def sieve(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """All rows whose key occurs in `wanted`, nulls alike, and as few others as cheaply possible.
 
-    The wanted keys are folded into a Bloom filter, three bits in one word for each, so `rows` are
-    not shuffled. Up to five million keys, about one unwanted row in fifty slips through. With
-    more keys more slip through, but a wanted row is never lost.
+    The wanted keys are folded into a Bloom filter of bounded size, three bits in one word for
+    each, and only that is broadcast. At five keys per word, about one unwanted row in a hundred
+    slips through. With more keys more slip through, but a wanted row is never lost.
     """
     code = F.xxhash64(*_key_names(on, rows, wanted))
-    word = code.bitwiseAND(SIEVE_WORDS - 1)
+    word = F.pmod(code, sieve_words(rows.sparkSession))
     places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     mask = reduce(Column.bitwiseOR, bits)

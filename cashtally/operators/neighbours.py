@@ -1,4 +1,4 @@
-"""Lookups by closeness in time. Only `pairs_within` forms pairs, and only those it returns."""
+"""Lookups by closeness in time. Only `pairs_within` forms pairs, and only of nearby rows."""
 
 from collections.abc import Sequence
 from datetime import timedelta

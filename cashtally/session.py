@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -16,6 +18,7 @@ from cashtally import files
 Result = TypeVar("Result")
 
 TASK_ROWS = "spark.cashtally.taskRows"
+SIEVE_WORDS = "spark.cashtally.sieveWords"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +34,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,6 +50,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "250000"))
 
 
+def sieve_words(spark: SparkSession) -> int:
+    """The most 64-bit words that a Bloom filter broadcasts, however many keys it is given."""
+    return int(spark.conf.get(SIEVE_WORDS, "1000000"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -65,14 +75,26 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_dir(spark)}/cashtally-output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in the block once it has succeeded; store its results first."""
+    with files.working_folder(spark, _scratch_prefix(spark)) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table can be read by column and tells the planner its true size.
-    It lasts as long as the application.
+    It lasts to the end of the enclosing `scratch_space`, or else of the application.
     """
     spark = rows.sparkSession
-    path = files.session_folder(spark, f"{shared_dir(spark)}/cashtally-scratch-") + "/rows"
+    folder = _scratch_folder.get() or files.session_folder(spark, _scratch_prefix(spark))
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -91,5 +113,10 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side; raise the first error once all have ended."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]
+
+
+def _scratch_prefix(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/cashtally-scratch-"

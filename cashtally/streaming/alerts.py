@@ -1,4 +1,4 @@
-"""Matches and alerts that go by the rows' own times. A late row corrects or withdraws them."""
+"""Alerts that go by the rows' own times. A late row corrects or withdraws them."""
 
 from datetime import timedelta
 from decimal import Decimal
@@ -8,62 +8,16 @@ from pyspark.sql import functions as F
 
 from cashtally import defaults
 from cashtally.books import Books, Source
-from cashtally.functions.columns import first_of
-from cashtally.functions.money import difference, total
-from cashtally.functions.times import ALL_DATES, HOUR
+from cashtally.functions.money import total
+from cashtally.functions.times import ALL_DATES
 from cashtally.operators.joins import stack
-from cashtally.operators.neighbours import pairs_within, with_counterpart
+from cashtally.operators.neighbours import with_counterpart
 from cashtally.operators.timeline import Running, Timeline
-from cashtally.session import output_dir, run_together
-from cashtally.sinks.tables import PartitionedTable
-from cashtally.streaming.journal import Journal, keep_derived
+from cashtally.session import output_dir
+from cashtally.streaming.journal import as_events, keep_derived
 from cashtally.streaming.runner import CATCH_UP, Pace
 
 
-def stream_request_bank_match(
-    spark: SparkSession,
-    source: Source,
-    *,
-    tolerance: timedelta = HOUR,
-    pace: Pace = CATCH_UP,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Match requests and bank rows by reference, and report those without a partner in time.
-
-    A match never ends, so matches are only appended. The far fewer rows that still wait for a
-    partner are a second table, from which a late partner removes them. Returns both together.
-    """
-    books = pace.streaming(Books.open(spark, source), "request_log", "bank_statement")
-    requests = books.requests(ALL_DATES).selectExpr(
-        "ref_no AS reference", "log_date_time AS time", "amount", "log_id", "true AS is_request"
-    )
-    statement = books.table("bank_statement", ALL_DATES).selectExpr(
-        "transaction_id AS reference",
-        "transaction_date AS time",
-        "transaction_amount AS amount",
-        "false AS is_request",
-    )
-    events, out_dir = _events(stack(requests, statement), "reference"), output_dir(spark, out_dir)
-    journal = Journal.like(events, out_dir, "live_matches", ["reference"], tolerance)
-    layout = _matched(journal.no_events(), tolerance)
-    matches = PartitionedTable.like(layout, out_dir, "live_matches", "report_date", "batch_id")
-    waiting = PartitionedTable.like(layout, out_dir, "live_unmatched", "report_date")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        arrival = journal.take_in(batch, batch_id)
-
-        def append_matches() -> None:
-            matches.replace_partitions(_matched(arrival.events, tolerance).where(arrival.is_new))
-
-        def restate_waiting() -> None:
-            arrival.restate(waiting, _unmatched(arrival.events, tolerance))
-
-        run_together(spark, [append_matches, restate_waiting])
-
-    pace.run(events.writeStream.foreachBatch(handle), matches.path)
-    return stack(matches.read(), waiting.read()).drop("report_date", "batch_id")
-
-
 def stream_uncredited_alerts(
     spark: SparkSession,
     source: Source,
@@ -96,7 +50,7 @@ def stream_uncredited_alerts(
         return unpaid.select("log_id", *times, "report_date").distinct()
 
     return keep_derived(
-        _events(stack(deposits, credits), "log_id"),
+        as_events(stack(deposits, credits), "log_id"),
         alerts,
         ["log_id"],
         name="uncredited_alerts",
@@ -138,54 +92,10 @@ def stream_card_limit_alerts(
         )
 
     return keep_derived(
-        _events(deposits, "card_no"),
+        as_events(deposits, "card_no"),
         alerts,
         card_day,
         name="card_limit_alerts",
         out_dir=output_dir(spark, out_dir),
         pace=pace,
     )
-
-
-def _events(rows: DataFrame, key: str) -> DataFrame:
-    return rows.where(F.isnotnull(key)).withColumn("report_date", F.to_date("time"))
-
-
-def _matched(events: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The pairs of a request and a bank row, each with the batch that completed it."""
-    requests = events.where("is_request").withColumnsRenamed(
-        {"time": "request_time", "amount": "request_amount"}
-    )
-    bank_rows = events.where("NOT is_request").selectExpr(
-        "reference", "time AS bank_time", "amount AS bank_amount", "batch_id AS bank_batch"
-    )
-    pairs = pairs_within(bank_rows, requests, "reference", ("bank_time", "request_time"), tolerance)
-    return _outcomes(pairs.withColumn("batch_id", F.greatest("batch_id", "bank_batch")))
-
-
-def _unmatched(events: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The requests and bank rows that have no partner so far."""
-    checked = with_counterpart(events, ["reference"], "time", "is_request", tolerance, "serial")
-    sides = {"request": F.col("is_request"), "bank": ~F.col("is_request")}
-    values = {
-        f"{side}_{value}": F.when(applies, F.col(value))
-        for side, applies in sides.items()
-        for value in ("time", "amount")
-    }
-    return _outcomes(checked.where("NOT has_counterpart").withColumns(values))
-
-
-def _outcomes(rows: DataFrame) -> DataFrame:
-    one_sided = {"request_only": F.isnull("bank_time"), "bank_only": F.isnull("request_time")}
-    return rows.select(
-        "reference",
-        "log_id",
-        "request_time",
-        "request_amount",
-        "bank_time",
-        "bank_amount",
-        difference("request_amount", "bank_amount").alias("difference"),
-        first_of(one_sided, "matched").alias("outcome"),
-        F.to_date(F.coalesce("request_time", "bank_time")).alias("report_date"),
-        "batch_id",
-    )

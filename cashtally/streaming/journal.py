@@ -63,10 +63,6 @@ class Journal:
         table = PartitionedTable.like(layout, out_dir, f"{name}_journal", "report_date", "batch_id")
         return cls(table, keys, reach)
 
-    def no_events(self) -> DataFrame:
-        """An empty frame with the journal's columns, from which those of a result follow."""
-        return self.table.read([])
-
     def take_in(self, batch: DataFrame, batch_id: int) -> Arrival:
         """Store a batch, in place of any earlier attempt at it, and find what it bears on."""
         arrived = self.table.replace_partitions(_stamped(batch, batch_id))
@@ -83,6 +79,11 @@ class Journal:
         return {str(date.fromordinal(n)) for n in near if 1 <= n <= date.max.toordinal()}
 
 
+def as_events(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a `key`, filed under the date of their `time`."""
+    return rows.where(F.isnotnull(key)).withColumn("report_date", F.to_date("time"))
+
+
 def keep_derived(
     events: DataFrame,
     derive: Callable[[DataFrame], DataFrame],
@@ -99,7 +100,7 @@ def keep_derived(
     batch only its keys, on the dates within its `reach`, are derived again.
     """
     journal = Journal.like(events, out_dir, name, keys, reach)
-    table = PartitionedTable.like(derive(journal.no_events()), out_dir, name, "report_date")
+    table = PartitionedTable.like(derive(journal.table.read([])), out_dir, name, "report_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrival = journal.take_in(batch, batch_id)

@@ -75,32 +75,21 @@ def stream_client_recharges(
             F.max("credit_time").alias("last_recharge"),
         )
     )
-
-    def per_owner(wallets: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.hash("retailer_id"), _AGENT_BUCKETS)
-        return with_owners(wallets, books).withColumn("bucket", bucket)
-
-    def per_agent(shares: DataFrame) -> DataFrame:
-        return shares.groupBy("bucket", "retailer_id").agg(
-            tally("recharge_rows").alias("recharge_rows"),
-            total("recharge_amount").alias("recharge_amount"),
-            F.max("last_recharge").alias("last_recharge"),
-        )
-
-    layout = per_owner(wallets)
+    layout = _per_owner(wallets, books)
     shares = PartitionedTable.like(layout, out_dir, "wallet_recharges", "bucket")
-    agents = PartitionedTable.like(per_agent(layout), out_dir, "client_recharges", "bucket")
+    agents = PartitionedTable.like(_per_agent(layout), out_dir, "client_recharges", "bucket")
 
     @cache
     def reassign_once() -> None:
         if buckets := shares.partitions():
-            shares.rewrite(per_owner(shares.read().select(*wallets.columns).distinct()), buckets)
-            agents.replace_partitions(per_agent(shares.read()), buckets)
+            so_far = shares.read().select(*wallets.columns).distinct()
+            shares.rewrite(_per_owner(so_far, books), buckets)
+            agents.replace_partitions(_per_agent(shares.read()), buckets)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         reassign_once()
-        touched = shares.upsert(per_owner(changed), "retailer_id", "wallet_id")
-        agents.replace_partitions(per_agent(shares.read(touched)))
+        touched = shares.upsert(_per_owner(changed, books), "retailer_id", "wallet_id")
+        agents.replace_partitions(_per_agent(shares.read(touched)))
 
     pace.run(wallets.writeStream.outputMode("update").foreachBatch(upsert), agents.path)
     return agents.read().drop("bucket")
@@ -142,6 +131,19 @@ def stream_bank_tracker(
     return tracker.read().drop("batch_id", "month")
 
 
+def _per_owner(wallets: DataFrame, books: Books) -> DataFrame:
+    bucket = F.pmod(F.hash("retailer_id"), _AGENT_BUCKETS)
+    return with_owners(wallets, books).withColumn("bucket", bucket)
+
+
+def _per_agent(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("bucket", "retailer_id").agg(
+        tally("recharge_rows").alias("recharge_rows"),
+        total("recharge_amount").alias("recharge_amount"),
+        F.max("last_recharge").alias("last_recharge"),
+    )
+
+
 def _counted(bank_rows: DataFrame, sign: int) -> DataFrame:
     """The deposits among `bank_rows`, as changes that add them to the tracker or take them out."""
     deposits = first_per_group(bank_rows, ["report_date", *DEPOSIT_KEY], DEPOSIT_ORDER[:2])

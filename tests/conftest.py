@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from hypothesis import settings
 
-from cashtally.session import TASK_ROWS, build_session
+from cashtally.session import SIEVE_WORDS, TASK_ROWS, build_session
 from tests.support.messy import messy_tables
 from tests.support.tables import deliver
 
@@ -33,11 +33,12 @@ def spark(tmp_path_factory):
 def strained(spark):
     """A session that treats small tables as it would huge ones, far from UTC.
 
-    Groups of a few dozen rows count as crowded, nothing is broadcast unasked and Python receives
-    its rows in tiny batches.
+    Groups of a few dozen rows count as crowded, sieves overflow, nothing is broadcast unasked and
+    Python receives its rows in tiny batches.
     """
     session = spark.newSession()
     session.conf.set(TASK_ROWS, "16")
+    session.conf.set(SIEVE_WORDS, "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

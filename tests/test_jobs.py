@@ -151,7 +151,7 @@ def test_refresh_swaps_affected_ids_and_leaves_other_dates_alone(spark, source,
             *(request(f"CDM{n}", ref_no=f"R{n}") for n in (1, 3, 4)),
             request("CDM5", time=at(days=-5), ref_no="R5"),
         ],
-        wallet_ledger=[ledger_entry("CDM2", time=at(days=-1))],
+        wallet_ledger=[ledger_entry("CDM2", time=at(days=-1)), ledger_entry("CDM6", wallet="W2")],
         client_dim=[listing()],
         limit_accept_log=[decision("CDM3")],
         limit_credit_ledger=[limit_credit("CDM3")],
@@ -161,6 +161,7 @@ def test_refresh_swaps_affected_ids_and_leaves_other_dates_alone(spark, source,
     untouched = data_files(f"{out_dir}/running_reconciliation/activity_date=2022-07-10")
 
     late = {
+        "client_dim": [listing(wallet="W2")],
         "wallet_ledger": [ledger_entry("CDM1", time=at(days=3))],
         "request_log": [request("CDM2", ref_no="R2"), request("CDM3", time=None, agg_id="AGG_B")],
         "bank_statement": [bank_row("A smaller id in the second of R4", time=at(0.5))],

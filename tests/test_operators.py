@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cashtally.operators import joins
 from cashtally.operators.components import components
 from cashtally.operators.joins import narrow_to, sieve, spread_join
 from cashtally.operators.neighbours import pairs_within, with_counterpart
@@ -105,8 +104,7 @@ def test_sieve_lets_few_unwanted_rows_through(spark):
     assert passed.count() < 100_100
 
 
-def test_overfull_sieve_loses_no_row(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+def test_overfull_sieve_loses_no_row(skewed):
     wanted = skewed.where("key IS NULL OR key % 2 = 0")
     assert sieve(skewed, wanted, "key").count() > wanted.count()
     assert_same(narrow_to(skewed, wanted.select("key").distinct()), wanted)

@@ -1,8 +1,9 @@
 """Streams end in the same state whatever the order of arrival, across stops and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from cashtally.sinks.tables import PartitionedTable
 from cashtally.streaming.alerts import stream_uncredited_alerts
 from cashtally.streaming.runner import Pace
 from cashtally.streaming.statements import stream_statement_dedupe
+from cashtally.streaming.totals import stream_request_summary
 from tests.support.compare import assert_as_defined, rows_of, run_sql
 from tests.support.messy import messy_tables
 from tests.support.tables import at, bank_row, deliver, ledger_entry, request
@@ -72,6 +74,27 @@ def test_first_arrival_of_a_deposit_is_never_replaced(spark, source, out_dir):
     assert rows_of(passed, "transaction_id") == [("Z",), ("old but new",)]
 
 
+def test_stream_with_an_interval_takes_in_files_until_it_is_stopped(spark, source, out_dir):
+    session, location = spark.newSession(), source(request_log=[request()])
+    pace, deadline = Pace(every=timedelta(seconds=0.5)), monotonic() + 120
+
+    def wait_for(batch_id):
+        while not Path(out_dir, f"hourly_requests.checkpoint/commits/{batch_id}").exists():
+            assert not running.done() and monotonic() < deadline
+            sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_request_summary, session, location, pace=pace, out_dir=out_dir)
+        try:
+            wait_for(0)
+            source(request_log=[request(amount=5)])
+            wait_for(1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "request_count", "amount") == [(2, 105)]
+
+
 def test_placeholder_dates_do_not_stop_a_stream(spark, source):
     times = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31)]
     location = source(request_log=[request(time=time) for time in times])
