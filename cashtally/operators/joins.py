@@ -37,6 +37,8 @@ def spread_join(
     downstream relies on the join's partitioning. An input that was just grouped by the key, or a
     later grouping by it, silently turns that off. Joining on the key's hash as well rules both
     out. Inner joins split on either side; left, semi and anti joins on the left.
+
+    Merge exact copies first where possible. Spark judges skew by compressed size, and misses them.
     """
     keys = _key_names(on, left, right)
     if nulls_match:

@@ -23,19 +23,16 @@ def exact_percentiles(
     )
 
 
-def median_and_deviation(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, its `count`, its `median` and as `deviation` the median distance from that."""
-    by_distance = (
+def with_median_and_deviation(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the group's `size`, its `median` and as `deviation` the median distance from that."""
+    return (
         _with_positions(Timeline.of(histogram, keys, [value]))
         .add(median=Running.min(_from_percentile(value, 50), "whole"))
         .with_columns(_distance=F.abs(F.col(value) - F.col("median")))
         .reorder("_distance", value)
         .add(_position=Running.sum("count"))
-    )
-    return by_distance.rows.groupBy(*keys).agg(
-        F.max("_size").alias("count"),
-        F.max("median").alias("median"),
-        F.min(_from_percentile("_distance", 50)).alias("deviation"),
+        .add(deviation=Running.min(_from_percentile("_distance", 50), "whole"))
+        .rows.select(*histogram.columns, F.col("_size").alias("size"), "median", "deviation")
     )
 
 

@@ -11,9 +11,10 @@ from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, present
 from cashtally.functions.money import TOTAL, total, total_or_zero
 from cashtally.functions.times import ALL_DATES, DAY
-from cashtally.operators.joins import spread_join
-from cashtally.operators.quantiles import median_and_deviation
+from cashtally.operators.joins import sieve, spread_join
+from cashtally.operators.quantiles import with_median_and_deviation
 from cashtally.operators.timeline import Running, Timeline
+from cashtally.session import materialize
 
 
 def card_limit_breaches(
@@ -109,14 +110,14 @@ def deposit_outliers(
     which the outliers themselves can pull along.
     """
     requests = Books.open(spark, source).table("request_log").where(present("card_no", "amount"))
-    histogram = requests.groupBy("card_no", "amount").count()
-    habits = median_and_deviation(histogram, ["card_no"], "amount").where(
-        (F.col("count") >= min_history) & (F.col("deviation") > 0)
+    deposit, distance = ("card_no", "amount"), F.col("amount") - F.col("median")
+    unusual = materialize(
+        with_median_and_deviation(requests.groupBy(*deposit).count(), ["card_no"], "amount")
+        .where((F.col("size") >= min_history) & (F.col("deviation") > 0))
+        .where(F.abs(distance) > F.col("deviation") * threshold)
     )
-    distance = F.col("amount") - F.col("median")
     return (
-        spread_join(requests, habits, "card_no")
-        .where(F.abs(distance) > F.col("deviation") * threshold)
+        spread_join(sieve(requests, unusual, deposit), unusual, deposit)
         .select(
             "log_id",
             "card_no",

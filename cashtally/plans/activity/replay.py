@@ -49,18 +49,18 @@ def card_limit_replay(
     )
     # Nearly all days stay within the limit as a whole, and then the order does not matter.
     fits = F.col("allowed_amount") <= amount_limit
-    contested = narrow_to(deposits, days.where(~fits).select(*_CARD_DAY))
+    order = (F.col("log_date_time").alias("time"), to_cents("amount").alias("cents"))
+    distinct = deposits.groupBy(*_CARD_DAY, *order).agg(
+        F.count("*").alias("copies"), total("amount").alias("amount")
+    )
+    contested = narrow_to(distinct, days.where(~fits).select(*_CARD_DAY))
     return stack(days.where(fits), _replay(contested, amount_limit))
 
 
 def _replay(deposits: DataFrame, amount_limit: Decimal) -> DataFrame:
     """The allowed and the refused deposits of each card and day, counted and summed."""
-    order = (F.col("log_date_time").alias("time"), to_cents("amount").alias("cents"))
-    pending = materialize(
-        deposits.groupBy(*_CARD_DAY, *order)
-        .agg(F.count("*").alias("copies"), total("amount").alias("amount"))
-        .withColumn("room", F.lit(max(int(amount_limit * 100), 0)).cast("long"))
-    )
+    room = F.lit(max(int(amount_limit * 100), 0)).cast("long")
+    pending = materialize(deposits.withColumn("room", room))
     passes = [materialize(_replay_pass(pending))]
     while not (unfinished := passes[-1].where("smallest_ahead <= room")).isEmpty():
         state = unfinished.select(*_CARD_DAY, "room", "reached")

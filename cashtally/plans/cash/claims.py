@@ -9,14 +9,16 @@ from cashtally.functions.money import difference, total, total_or_zero
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.joins import sieve, spread_join, stack
 from cashtally.operators.neighbours import with_neighbours
-from cashtally.plans.matching.open_items import BANK_ROW, not_in_log
+from cashtally.plans.matching.open_items import BANK_ROW
 from cashtally.session import materialize
 
 
 def unclaimed_cash_owners(spark: SparkSession, source: Source) -> DataFrame:
     """Name the likely owner of cash that no request explains: whoever last used the card."""
     books = Books.open(spark, source)
-    unclaimed = not_in_log(books.deposits(ALL_DATES, "transaction_date"), books).select(*BANK_ROW)
+    deposits = books.deposits(ALL_DATES, "transaction_date").select(*BANK_ROW)
+    logged = books.table("request_log").selectExpr("ref_no AS transaction_id").distinct()
+    unclaimed = spread_join(deposits, logged, "transaction_id", "anti")
     uses = (
         books.table("request_log", ALL_DATES)
         .where(present("card_no", "client_id"))

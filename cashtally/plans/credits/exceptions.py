@@ -15,17 +15,14 @@ def orphan_credits(spark: SparkSession, source: Source) -> DataFrame:
     """List deposit credits that no logged request explains, with their ids and wallets."""
     books = Books.open(spark, source)
     credits = stack(books.recharges(), books.limit_credits().where(books.profile.service_id))
-    logged = books.table("request_log").select("log_id").distinct()
-    return (
-        spread_join(credits, logged, "log_id", "anti")
-        .groupBy("route", F.col("log_id").alias("txn_id"), "wallet_id")
-        .agg(
-            F.count("*").alias("credit_rows"),
-            total_or_zero("credit_amount").alias("amount"),
-            F.min("credit_time").alias("first_credit"),
-            F.max("credit_time").alias("last_credit"),
-        )
+    totals = credits.groupBy("route", F.col("log_id").alias("txn_id"), "wallet_id").agg(
+        F.count("*").alias("credit_rows"),
+        total_or_zero("credit_amount").alias("amount"),
+        F.min("credit_time").alias("first_credit"),
+        F.max("credit_time").alias("last_credit"),
     )
+    logged = books.table("request_log").selectExpr("log_id AS txn_id").distinct()
+    return spread_join(totals, logged, "txn_id", "anti").select(*totals.columns)
 
 
 def excess_credits(spark: SparkSession, source: Source) -> DataFrame:

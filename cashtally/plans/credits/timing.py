@@ -28,7 +28,9 @@ def cross_day_matches(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("transaction_id").alias("ref_no"))
         .agg(F.min("transaction_date").alias("bank_time"))
     )
-    requests = spread_join(books.requests(ALL_DATES), at_bank, "ref_no", "left")
+    first_logged = F.min("log_date_time").alias("log_date_time")
+    references = books.requests(ALL_DATES).groupBy("log_id", "ref_no").agg(first_logged)
+    requests = spread_join(references, at_bank, "ref_no", "left")
     gap = F.abs(F.col("counterpart_time") - F.col("request_time"))
     return (
         _first_times(requests, books.credits(), F.min("bank_time").alias("bank"))

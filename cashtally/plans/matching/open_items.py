@@ -1,10 +1,12 @@
 """The bank rows and requests that no reference ties together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cashtally.books import Books
 from cashtally.functions.columns import present
-from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.joins import narrow_to, stack
+from cashtally.session import materialize
 
 BANK_ROW = ("transaction_id", "cdm_card_num", "transaction_amount", "transaction_date")
 REQUEST_ROW = ("log_id", "card_no", "amount", "log_date_time")
@@ -16,22 +18,32 @@ def open_items(books: Books) -> DataFrame:
 
     Only a bank row's id may be null.
     """
-    statement = books.table("bank_statement")
-    bank_rows = not_in_log(statement.where(present(*BANK_ROW[1:])), books)
-    at_bank = statement.selectExpr("transaction_id AS ref_no").distinct()
-    requests = spread_join(books.requests().where(present(*REQUEST_ROW)), at_bank, "ref_no", "anti")
-    return stack(
-        bank_rows.selectExpr(*BANK_ROW, "false").toDF(*ITEM, "is_request"),
-        requests.selectExpr(*REQUEST_ROW, "true").toDF(*ITEM, "is_request"),
-    ).distinct()
-
-
-def not_in_log(bank_rows: DataFrame, books: Books) -> DataFrame:
-    """The bank rows whose reference is missing or is that of no request of any aggregator."""
-    logged = books.table("request_log").selectExpr("ref_no AS transaction_id").distinct()
-    return spread_join(bank_rows, logged, "transaction_id", "anti")
+    columns = (*ITEM, "is_request", "ref_no")
+    bank_rows = books.table("bank_statement").where(present(*BANK_ROW[1:]))
+    requests = books.requests().where(present(*REQUEST_ROW))
+    items = stack(
+        bank_rows.selectExpr(*BANK_ROW, "false", "transaction_id").toDF(*columns),
+        requests.selectExpr(*REQUEST_ROW, "true", "ref_no").toDF(*columns),
+    )
+    unmatched = narrow_to(items.distinct(), materialize(_one_sided_references(books)))
+    return unmatched.drop("ref_no").distinct()
 
 
 def as_bank_rows(items: DataFrame) -> DataFrame:
     """Give the `ITEM` columns their names in the statement."""
     return items.withColumnsRenamed(dict(zip(ITEM, BANK_ROW)))
+
+
+def _one_sided_references(books: Books) -> DataFrame:
+    """The aggregator's references that the bank lacks, the bank's that no log row has, and null."""
+    is_own = F.col("agg_id").eqNullSafe(books.profile.aggregator).alias("is_own")
+    sides = stack(
+        books.table("request_log").select("ref_no", is_own),
+        books.table("bank_statement").selectExpr("transaction_id AS ref_no", "true AS at_bank"),
+    )
+    return (
+        sides.groupBy("ref_no")
+        .agg(F.bool_or("is_own").alias("is_own"), F.bool_or("at_bank").alias("at_bank"))
+        .where("(is_own AND at_bank IS NULL) OR is_own IS NULL OR ref_no IS NULL")
+        .select("ref_no")
+    )

@@ -12,7 +12,7 @@ from cashtally.books import (
     with_deposit_second,
 )
 from cashtally.functions.columns import first_of, tally
-from cashtally.functions.money import difference, total
+from cashtally.functions.money import difference, multiple, total
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.calendar import fill_calendar
 from cashtally.operators.dedupe import first_per_group
@@ -43,12 +43,13 @@ def statement_duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     statement = with_deposit_second(Books.open(spark, source).table("bank_statement", ALL_DATES))
     repeated = statement.groupBy(*DEPOSIT_KEY).count().where("count > 1").drop("count")
+    versions = statement.groupBy(*DEPOSIT_KEY, *DEPOSIT_ORDER[:2]).count()
     groups = first_per_group(
-        narrow_to(statement, materialize(repeated)),
+        narrow_to(versions, materialize(repeated)),
         DEPOSIT_KEY,
         DEPOSIT_ORDER[:2],
-        row_count=F.count("*"),
-        amount=total("transaction_amount"),
+        row_count=F.sum("count"),
+        amount=total(multiple("transaction_amount", "count")),
         distinct_ids=F.count_distinct("transaction_id"),
         distinct_amounts=F.count_distinct("transaction_amount"),
     )

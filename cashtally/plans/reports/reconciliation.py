@@ -51,9 +51,8 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     requests, recharges = books.requests(period), books.recharges(period)
     credits = books.limit_credits(period).where(books.profile.service_id)
     accepts = books.accepts(period)
-    listings = books.wallet_listings().groupBy("wallet_id", "retailer_id").count()
-    listed = spread_join(recharges, listings, "wallet_id")
-    tables = (requests, listed, credits, accepts, _request_counts(books, period))
+    listed, counts = _listed_recharges(books, period), _request_counts(books, period)
+    tables = (requests, listed, credits, accepts, counts)
     rows = per_key(_match_by_id, tables, "log_id", stack(requests, recharges, credits, accepts))
 
     bank = books.deposits(period).withColumn("ref_no", F.col("transaction_id"))
@@ -82,6 +81,17 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     )
 
 
+def _listed_recharges(books: Books, period: Period) -> DataFrame:
+    """The recharges per agent who is listed for their wallet, with the `count` of listings."""
+    recharges = (
+        books.recharges(period)
+        .groupBy("log_id", "wallet_id", "credit_time", "direction")
+        .agg(total("credit_amount").alias("credit_amount"))
+    )
+    listings = books.wallet_listings().groupBy("wallet_id", "retailer_id").count()
+    return spread_join(recharges, listings, "wallet_id")
+
+
 def _request_counts(books: Books, period: Period) -> DataFrame:
     """The credited ids' log rows of any date, counted per aggregator and direction."""
     reported = (F.col("agg_id") == books.profile.aggregator) & period.holds("log_date_time")

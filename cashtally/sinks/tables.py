@@ -7,6 +7,7 @@ done. A table has one writing job at a time.
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from cashtally.session import output_dir
 Partition = date | int | str
 
 _REAL = "_real"
+_MOST_BATCH_FOLDERS = 64
 
 
 def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -40,16 +42,14 @@ class PartitionedTable:
     path: str
     schema: StructType
     partition: str
-    subpartitions: tuple[str, ...] = ()
+    subpartitions: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
-    def like(
-        cls, rows: DataFrame, out_dir: str | None, name: str, partition: str, *subpartitions: str
-    ) -> "PartitionedTable":
+    def like(cls, rows: DataFrame, out_dir: str | None, name: str, partition: str) -> Self:
         """Open table `name`, which may not exist yet, with the columns of `rows`."""
         spark = rows.sparkSession
         path = f"{output_dir(spark, out_dir)}/{name}"
-        table = cls(spark, path, rows.schema.toNullable(), partition, subpartitions)
+        table = cls(spark, path, rows.schema.toNullable(), partition)
         table._finish_rewrites()
         return table
 
@@ -121,7 +121,7 @@ class PartitionedTable:
         with files.working_folder(self.spark, f"{self.path}.redo/") as redo:
             saved.write.parquet(f"{redo}/rows")
             with files.working_folder(self.spark, f"{redo}/swapping-"):
-                self._swap_in(redo)
+                self._swap_in(self._saved_rows(redo))
 
     def replace_keys(
         self, keys: DataFrame, rows: DataFrame, partitions: Collection[Partition]
@@ -153,12 +153,14 @@ class PartitionedTable:
             redo = f"{self.path}.redo/{name}"
             begun = files.find(self.spark, f"{redo}/swapping-*")
             if begun and not files.exists(self.spark, f"{redo}/finished"):
-                self._swap_in(redo)
+                self._swap_in(self._saved_rows(redo))
                 files.touch(self.spark, f"{redo}/finished")
 
-    def _swap_in(self, redo: str) -> None:
+    def _saved_rows(self, redo: str) -> DataFrame:
         schema = StructType([*self.schema, StructField(_REAL, BooleanType())])
-        saved = self.spark.read.schema(schema).parquet(f"{redo}/rows")
+        return self.spark.read.schema(schema).parquet(f"{redo}/rows")
+
+    def _swap_in(self, saved: DataFrame) -> None:
         self.replace_partitions(saved, keep=F.col(_REAL))
 
     def _stored(self, partitions: Iterable[Partition]) -> list[str]:
@@ -171,3 +173,31 @@ class PartitionedTable:
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
+
+
+class BatchTable(PartitionedTable):
+    """A table to which a stream appends. Each partition has a folder per `batch_id`."""
+
+    subpartitions = ("batch_id",)
+
+    def append(self, rows: DataFrame, batch_id: int) -> set[str]:
+        """Add a batch, in place of any earlier attempt at it; return the partitions that it hit.
+
+        Earlier batches will not be run again. A partition that has gathered many of them is
+        rewritten with all of them under the previous batch's id, so its files stay few.
+        """
+        hit = self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        if batch_id >= _MOST_BATCH_FOLDERS:
+            cluttered = [value for value in hit if self._batches(value) > _MOST_BATCH_FOLDERS]
+            merged_id = F.greatest("batch_id", F.lit(batch_id - 1))
+            self.rewrite(self.read(cluttered).withColumn("batch_id", merged_id), cluttered)
+        return hit
+
+    def _batches(self, value: str) -> int:
+        return len(files.find(self.spark, f"{self._folder(value)}/batch_id=*"))
+
+    def _swap_in(self, saved: DataFrame) -> None:
+        """A dynamic overwrite would keep the merged batches' folders, so partitions go whole."""
+        for value in self.partitions_of(saved):
+            rows = saved.where(F.col(_REAL) & (self._label == value)).drop(self.partition, _REAL)
+            rows.write.parquet(self._folder(value), mode="overwrite", partitionBy="batch_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cashtally.functions.times import DAY
 from cashtally.operators.joins import narrow_to
-from cashtally.sinks.tables import PartitionedTable
+from cashtally.sinks.tables import BatchTable, PartitionedTable
 from cashtally.streaming.runner import Pace
 
 
@@ -45,7 +45,7 @@ class Journal:
     A result may only depend on events that share its `keys` and lie within `reach` of its date.
     """
 
-    table: PartitionedTable
+    table: BatchTable
     keys: Sequence[str]
     reach: timedelta
 
@@ -59,14 +59,13 @@ class Journal:
         reach: timedelta = timedelta(0),
     ) -> "Journal":
         """Open the journal behind table `name`, which may not exist yet."""
-        layout = _stamped(events, batch_id=0)
-        table = PartitionedTable.like(layout, out_dir, f"{name}_journal", "report_date", "batch_id")
-        return cls(table, keys, reach)
+        layout = events.selectExpr("*", "0L AS serial", "0L AS batch_id")
+        return cls(BatchTable.like(layout, out_dir, f"{name}_journal", "report_date"), keys, reach)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> Arrival:
         """Store a batch, in place of any earlier attempt at it, and find what it bears on."""
-        arrived = self.table.replace_partitions(_stamped(batch, batch_id))
-        dates = self._around(arrived)
+        numbered = batch.withColumn("serial", F.monotonically_increasing_id())
+        dates = self._around(self.table.append(numbered, batch_id))
         events = self.table.read(self._around(dates))
         keys = events.where(F.col("batch_id") == batch_id).select(*self.keys).distinct()
         return Arrival(batch_id, keys, dates, narrow_to(events, keys) if batch_id else events)
@@ -108,9 +107,3 @@ def keep_derived(
 
     pace.run(events.writeStream.foreachBatch(handle), table.path)
     return table.read()
-
-
-def _stamped(events: DataFrame, batch_id: int) -> DataFrame:
-    serial = F.lit(0) if events.isStreaming else F.monotonically_increasing_id()
-    stamps = {"serial": serial, "batch_id": F.lit(batch_id)}
-    return events.withColumns({name: value.cast("long") for name, value in stamps.items()})

@@ -18,7 +18,7 @@ from cashtally.jobs.refresh import (
 from cashtally.operators.joins import stack
 from cashtally.operators.neighbours import pairs_within, with_counterpart
 from cashtally.session import materialize, output_dir, run_together, scratch_space
-from cashtally.sinks.tables import PartitionedTable
+from cashtally.sinks.tables import BatchTable, PartitionedTable
 from cashtally.sources.schemas import TABLES
 from cashtally.streaming.journal import Arrival, Journal, as_events
 from cashtally.streaming.runner import CATCH_UP, Pace
@@ -26,7 +26,7 @@ from cashtally.streaming.runner import CATCH_UP, Pace
 _OUTCOME_COLUMNS = """
     reference string, log_id string, request_time timestamp_ntz, request_amount decimal(18,2),
     bank_time timestamp_ntz, bank_amount decimal(18,2), difference decimal(38,2), outcome string,
-    report_date date, batch_id bigint
+    report_date date
 """
 
 
@@ -87,13 +87,14 @@ def stream_request_bank_match(
     events, out_dir = as_events(stack(requests, statement), "reference"), output_dir(spark, out_dir)
     journal = Journal.like(events, out_dir, "live_matches", ["reference"], tolerance)
     layout = spark.createDataFrame([], _OUTCOME_COLUMNS)
-    matches = PartitionedTable.like(layout, out_dir, "live_matches", "report_date", "batch_id")
+    batched = layout.selectExpr("*", "0L AS batch_id")
+    matches = BatchTable.like(batched, out_dir, "live_matches", "report_date")
     waiting = PartitionedTable.like(layout, out_dir, "live_unmatched", "report_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrival = journal.take_in(batch, batch_id)
         writes = [
-            lambda: matches.replace_partitions(_new_matches(arrival, tolerance)),
+            lambda: matches.append(_new_matches(arrival, tolerance), batch_id),
             lambda: arrival.restate(waiting, _unmatched(arrival.events, tolerance)),
         ]
         run_together(spark, writes)
@@ -115,7 +116,7 @@ def _new_matches(arrival: Arrival, tolerance: timedelta) -> DataFrame:
     found = pairs(logged.where(arrival.is_new), banked)
     if arrival.batch_id > 0:
         found = stack(found, pairs(logged.where(~arrival.is_new), banked.where(arrival.is_new)))
-    return _outcomes(found.withColumn("batch_id", F.lit(arrival.batch_id)))
+    return _outcomes(found)
 
 
 def _unmatched(events: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -142,5 +143,4 @@ def _outcomes(rows: DataFrame) -> DataFrame:
         difference("request_amount", "bank_amount").alias("difference"),
         first_of(one_sided, "matched").alias("outcome"),
         F.to_date(F.coalesce("request_time", "bank_time")).alias("report_date"),
-        "batch_id",
     )

@@ -10,7 +10,7 @@ from cashtally.functions.times import ALL_DATES
 from cashtally.operators.dedupe import first_per_group
 from cashtally.operators.joins import sieve, spread_join
 from cashtally.session import output_dir
-from cashtally.sinks.tables import PartitionedTable
+from cashtally.sinks.tables import BatchTable
 from cashtally.sources.schemas import STATEMENT_COLUMNS
 from cashtally.sources.statements import HEADER, parse_lines
 from cashtally.streaming.runner import CATCH_UP, Pace
@@ -62,7 +62,7 @@ def stream_statement_dedupe(
     rows = with_deposit_second(books.table("bank_statement", ALL_DATES)).withColumns(
         {"deposit_date": F.to_date("deposit_second"), "batch_id": F.lit(0).cast("long")}
     )
-    table = PartitionedTable.like(rows, out_dir, "bank_deposits", "deposit_date", "batch_id")
+    table = BatchTable.like(rows, out_dir, "bank_deposits", "deposit_date")
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         fresh = first_per_group(batch, [*DEPOSIT_KEY, "deposit_date"], DEPOSIT_ORDER)
@@ -70,7 +70,7 @@ def stream_statement_dedupe(
             seen = table.read(table.partitions_of(batch)).where(F.col("batch_id") < batch_id)
             seen = sieve(seen, batch, DEPOSIT_KEY)
             fresh = spread_join(fresh, seen, DEPOSIT_KEY, "anti", nulls_match=True)
-        table.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id)))
+        table.append(fresh, batch_id)
 
     pace.run(rows.writeStream.foreachBatch(pass_on), table.path)
     return table.read().select(*STATEMENT_COLUMNS, "deposit_second")

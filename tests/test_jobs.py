@@ -10,13 +10,13 @@ from cashtally import defaults
 from cashtally.books import Books
 from cashtally.functions.times import Period
 from cashtally.jobs.backfill import card_limit_backfill, summary_backfill, tracker_backfill
-from cashtally.jobs.daily import Run, daily_run
+from cashtally.jobs.daily import Run, build_tables, daily_run
 from cashtally.jobs.landing import MissingStatementError, statement_backfill, statement_landing
 from cashtally.jobs.refresh import refresh_reconciliation, store_reconciliation
 from cashtally.jobs.register import update_break_register
 from cashtally.jobs.upserts import statement_history_upsert, upsert_request_states
 from cashtally.plans.reports import tracker
-from cashtally.sinks.tables import PartitionedTable
+from cashtally.sinks.tables import BatchTable, PartitionedTable
 from cashtally.sources.tables import SchemaError
 from tests.support.compare import assert_as_defined, rows_of
 from tests.support.tables import (
@@ -89,6 +89,14 @@ def test_failed_run_is_visible_and_resumes_with_what_it_lacks(spark, messy, out_
     assert rows_of(history, "run_date") == [(other_date,), (defaults.RUN_DATE,)]
 
 
+def test_run_that_stopped_right_after_staging_replaces_half_written_tables(spark, messy, out_dir):
+    build_tables(Books(spark, messy), defaults.RUN_DATE, out_dir, stop_after=0)
+    # Corrupted on purpose, as if the job had died while writing this report.
+    Path(out_dir, "ledger_summary").mkdir()
+    Path(out_dir, "ledger_summary", "part-00000.parquet").write_text("cut off")
+    assert_as_defined(daily_run(spark, messy, resume=True, out_dir=out_dir), "daily_run", messy)
+
+
 @pytest.mark.parametrize("job", [tracker_backfill, card_limit_backfill, summary_backfill])
 def test_backfill_of_one_date_leaves_the_others_alone(spark, source, out_dir, job):
     job(spark, source(request_log=[request(), request(time=at(days=1))]), out_dir=out_dir)
@@ -200,3 +208,21 @@ def test_finished_merge_also_empties_the_partitions_that_lost_all_rows(spark, ou
         patch.setattr(PartitionedTable, "replace_partitions", lambda *_, **__: 1 / 0)
         table.rewrite(table.read().where("id = 0"), [0, 1])
     assert rows_of(PartitionedTable.like(rows, out_dir, "states", "bucket").read()) == [(0, 0)]
+
+
+def test_batches_are_merged_without_loss_although_one_dies_and_repeats(spark, out_dir, monkeypatch):
+    def batch(number):
+        return spark.range(number, number + 1).selectExpr("id", "0 AS bucket", "id AS batch_id")
+
+    def reopened():
+        return BatchTable.like(batch(0), out_dir, "events", "bucket")
+
+    monkeypatch.setattr("cashtally.sinks.tables._MOST_BATCH_FOLDERS", 3)
+    for number in range(3):
+        reopened().append(batch(number), number)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(BatchTable, "_swap_in", lambda *_: 1 / 0)
+        reopened().append(batch(3), 3)
+    for number in (3, 4):
+        reopened().append(batch(number), number)
+    assert rows_of(reopened().read(), "id", "batch_id") == [(0, 2), (1, 2), (2, 2), (3, 3), (4, 4)]
