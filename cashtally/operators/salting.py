@@ -45,7 +45,8 @@ def salted_join(
         left, right = _in_lanes(left, right, crowded_left, keys, "_left")
         lanes.append("_left")
 
-    rows = spread_join(left, right, [*keys, *lanes], how)
+    # Spark underestimates grouped tables, and a broadcast would put all lanes in one task again.
+    rows = spread_join(left, right.hint("merge"), [*keys, *lanes], how)
     for lane in lanes:
         # A crowded key has rows for certain, so a lane that happens to be empty is no miss.
         rows = rows.where(F.col(f"{lane}_found") | F.isnull(f"{lane}_count"))

@@ -52,6 +52,11 @@ def test_reconciliation_shuffles_each_table_by_id_once_and_broadcasts_only_a_sie
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_reconciliation_never_broadcasts_the_statement_on_an_estimate(spark, plan_of):
+    plan = plan_of(reconcile(Books(spark, sample_dir("sf0.01")), MONTH))
+    assert re.findall(r"(\w+Join)\nLeft keys .*ref_no", plan) == ["SortMergeJoin"]
+
+
 def test_report_on_one_day_leaves_most_of_the_request_log_behind(books):
     log = books.table("request_log")
     assert 0 < credited_requests(books, Period.day(DAY), log).count() < log.count() / 20
