@@ -7,7 +7,7 @@ takes a logarithmic number of passes, and no step gathers a node's neighbours. O
 counted to be few enough for one task, that task finishes the work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,18 +23,27 @@ def components(memberships: DataFrame, member: str) -> DataFrame:
     `memberships` has the non-null text column `member` and a non-null `link`. Members who share
     a link are connected, directly or through others. The label is one of the component's members.
     """
-    edges, remaining = materialize_counted(_edges(memberships, member))
+    labels = connected(_edges(memberships, member))
+    return labels.select(F.col("node").alias(member), F.col("label").alias("component"))
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """Each `node` that is linked to another, and one node of its component as their `label`.
+
+    `links` has the non-null ends `a` and `b`, of one type. Repeated links and loops are ignored.
+    """
+    edges, remaining = materialize_counted(_distinct_edges(links))
     passes = []
-    while remaining > task_rows(memberships.sparkSession):
+    while remaining > task_rows(links.sparkSession):
         merges = materialize(_merges(edges, seed=len(passes)))
         passes.append(merges)
         edges, remaining = materialize_counted(_contract(edges, merges))
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node string, label string")
+    labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "label").schema)
     # Composing from the last pass backwards keeps every join as small as its own pass.
     for merges in reversed(passes):
         labels = _relabel(merges, "label", labels)
-    return labels.select(F.col("node").alias(member), F.col("label").alias("component"))
+    return labels
 
 
 def _edges(memberships: DataFrame, member: str) -> DataFrame:
@@ -45,8 +54,7 @@ def _edges(memberships: DataFrame, member: str) -> DataFrame:
         .where(F.col("a") != F.col("last"))
         .drop("last")
     )
-    spokes = spread_join(memberships.select("link", F.col(member).alias("b")), hubs, "link")
-    return _distinct_edges(spokes)
+    return spread_join(memberships.select("link", F.col(member).alias("b")), hubs, "link")
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -81,9 +89,9 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _union_find(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node with the smallest of its component, whatever the order of the edges."""
-    parent: dict[str, str] = {}
+    parent: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while (above := parent.setdefault(node, node)) != node:
             parent[node] = parent[above]
             node = above

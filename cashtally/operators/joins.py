@@ -55,14 +55,18 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     each, and only that is broadcast. At five keys per word, about one unwanted row in a hundred
     slips through. With more keys more slip through, but a wanted row is never lost.
     """
-    code = F.xxhash64(*_key_names(on, rows, wanted))
-    word = F.pmod(code, sieve_words(rows.sparkSession))
-    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(Column.bitwiseOR, bits)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "semi")
+    return rows.join(*_bloom_filter(rows, wanted, on), "semi")
+
+
+def sparse_join(rows: DataFrame, few: DataFrame, on: Keys, how: str) -> DataFrame:
+    """A left or anti join of wide rows, most of which have no partner.
+
+    Rows that a sieve shows to have none pass by the shuffle. Both inputs are read twice, so they
+    should be stored tables.
+    """
+    words, passes = _bloom_filter(rows, few, on)
+    joined = spread_join(rows.join(words, passes, "semi"), few, on, how)
+    return stack(rows.join(words, passes, "anti"), joined)
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -71,6 +75,17 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return spread_join(sieve(rows, keys, on), keys, on, "semi", nulls_match=True)
 
 
+def _bloom_filter(rows: DataFrame, wanted: DataFrame, on: Keys) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition on which a row that passes joins one of them."""
+    code = F.xxhash64(*_key_names(on, rows, wanted))
+    word = F.pmod(code, sieve_words(rows.sparkSession))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(Column.bitwiseOR, bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+
 def _key_names(on: Keys, left: DataFrame, right: DataFrame) -> list[str]:
     """The keys as a list. Equal values of different types hash differently and would not meet."""
     keys = [on] if isinstance(on, str) else list(on)
