@@ -28,6 +28,7 @@ _MIN_TEXTS_PER_WORD = 2
 _PRIOR_TEXTS = 20
 _STEPS, _BATCH_TEXTS = 400, 32
 _RATE, _EMBEDDING_RATE = 0.2, 0.05
+_SPREAD = 0.2
 
 
 def hashed_words(texts: pa.Array) -> pa.ListArray:
@@ -57,14 +58,17 @@ class ConvNet:
     def fit(cls, texts: pa.ListArray, labels: np.ndarray, seed: int = 0) -> "ConvNet":
         """Minimise log loss with AdaGrad, on batches that hold both classes equally."""
         random = np.random.default_rng(seed)
-        buckets, evidence = _word_evidence(texts, labels)
+        buckets, seen_in, evidence = _word_evidence(texts, labels)
         widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
         reach = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * widths[:, None]
 
         # Pooling passes gradients only to the strongest window. From a random start that is seldom
         # the one rare insult, so one dimension starts as each word's evidence (Li et al., 2017).
-        embeddings = random.normal(0, 0.02, (len(buckets) + 1, DIMENSIONS)).astype(np.float32)
-        embeddings[:-1, 0], embeddings[-1] = evidence, 0
+        # The others tell words apart, and more clearly the frequent ones that phrases are made of.
+        spread = _SPREAD * np.sqrt(seen_in / max(len(texts), 1))
+        embeddings = np.zeros((len(buckets) + 1, DIMENSIONS), np.float32)
+        embeddings[:-1] = random.normal(size=(len(buckets), DIMENSIONS)) * spread[:, None]
+        embeddings[:-1, 0] = evidence
         filters = random.normal(0, 0.1, reach.shape)
         filters[:, ::DIMENSIONS] += 1 / np.sqrt(widths[:, None])
         model = cls(
@@ -133,8 +137,8 @@ class ConvNet:
         )
 
 
-def _word_evidence(texts: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that several texts have, and a cautious log ratio of their rates by class."""
+def _word_evidence(texts: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hashes that several texts have, how many do, and a cautious log ratio by class."""
     distinct = [np.unique(text.values.to_numpy()) for text in texts]
     hashes = np.concatenate([np.empty(0, np.int32), *distinct])
     positive = np.repeat(labels == 1, list(map(len, distinct)))
@@ -144,4 +148,4 @@ def _word_evidence(texts: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray,
     odds = (ones + _PRIOR_TEXTS * share) / (totals - ones + _PRIOR_TEXTS * (1 - share))
     evidence = np.maximum(np.log(odds * (1 - share) / share), 0)
     common = totals >= _MIN_TEXTS_PER_WORD
-    return buckets[common], evidence[common] / evidence[common].max(initial=1e-9)
+    return buckets[common], totals[common], evidence[common] / evidence[common].max(initial=1)
