@@ -10,7 +10,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh32_intdigest
 

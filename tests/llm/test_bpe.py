@@ -55,7 +55,8 @@ def test_ranks_in_any_order_and_unreachable_tokens_are_reproduced(tokens, texts)
 
 
 def test_only_whole_known_ids_are_decoded(spark, codec):
-    tokens = [codec.encode("héllo"), b"", None, b"\1\0\0", packed([1, 2**32 - 1]), codec.encode("x")]
+    cut_off, unknown = b"\1\0\0", packed([1, 2**32 - 1])
+    tokens = [codec.encode("héllo"), b"", None, cut_off, unknown, codec.encode("x")]
     rows = spark.createDataFrame(enumerate(tokens), "doc_id long, tokens binary").coalesce(1)
     decoded = [text for _, text in rows_of(decode(rows, codec))]
     assert decoded == ["héllo".encode(), b"", None, None, None, b"x"]

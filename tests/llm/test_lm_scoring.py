@@ -82,7 +82,8 @@ def test_counts_cover_the_training_rows_and_noise_scores_lower(spark, tmp_path):
     held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in range(1000)}
     natural, reverse = [i for i in range(500, 1000) if held_out[i]][:2]
     unseen = max((text for i, text in sample if held_out[i]), key=len)
-    rows = [*numbered(["x" * 3000, *ODD_TEXTS]), *sample, (natural, unseen), (reverse, unseen[::-1])]
+    rows = [*numbered(["x" * 3000, *ODD_TEXTS]), *sample]
+    rows += [(natural, unseen), (reverse, unseen[::-1])]
     tokens = [(i, [*words_of(lower_ascii(text)), None]) for i, text in rows]
     counts = Counter(token for i, own in tokens if held_out.get(i) is False for token in own)
     total = counts.total()

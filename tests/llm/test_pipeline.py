@@ -39,7 +39,8 @@ def corpora(tmp_path_factory):
     """The folders of an empty corpus, an odd one, and the odd one with further columns."""
     root = tmp_path_factory.mktemp("corpora")
     labels = [(3, 1), (3, 0), (4, 0), (5, 1), (6, 0), (8, None), (None, 1), (77, 1)]
-    tables = {"documents": ODD_ROWS, "labels": labels, "benchmark": [(1, "two words"), (None, None)]}
+    items = [(1, "two words"), (None, None)]
+    tables = {"documents": ODD_ROWS, "labels": labels, "benchmark": items}
     folders = [write_corpus(root / "empty")]
     folders += [write_corpus(root / name, **tables) for name in ("odd", "wide")]
     wide = table_of(ODD_ROWS)
@@ -76,7 +77,8 @@ def test_stage_copes_with_empty_odd_and_wide_tables(spark, corpora, name, stage)
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     clean, quoted, other = prose(0, 80), prose(1, 20), prose(2, 80)
     # The password is made up for the test.
-    texts = [clean, "too short", clean.upper(), f"{prose(3, 80)} {quoted}", f"{other} token=madeup99"]
+    leaky = f"{other} token=madeup99"
+    texts = [clean, "too short", clean.upper(), f"{prose(3, 80)} {quoted}", leaky]
     folder = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(1, quoted)])
     assert rows_of(run(spark, folder), "doc_id", "decoded_sha256") == [
         (0, sha256(clean)),

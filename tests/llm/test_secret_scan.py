@@ -21,7 +21,11 @@ from tests.llm.samples import (
 from tests.support.compare import rows_of
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-BASE_KINDS = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+BASE_KINDS = [
+    ("assign", ASSIGN, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 MADE_UP = [
     "🙂é PassWord: 'madeup99' and API_KEY=madeup/key apikey = short",
