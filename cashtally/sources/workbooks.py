@@ -6,6 +6,7 @@ so that Spark checks and types both kinds of file with the same expressions.
 
 import io
 import itertools
+import math
 import posixpath
 import re
 import zipfile
@@ -31,6 +32,9 @@ _CLOCK_COLUMN = STATEMENT_COLUMNS.index("time_of_deposit")
 # Spreadsheets store a time as the number of days since one of these two dates.
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 _LAST_DAY = 2_950_000
+_MICROS_PER_DAY = 86_400_000_000
+# A number with a larger exponent is not written out.
+_MOST_DIGITS = 64
 
 _SHARED_TEXTS = "xl/sharedStrings.xml"
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
@@ -41,6 +45,7 @@ _DAMAGE = (
     EOFError,
     LookupError,
     ValueError,
+    ArithmeticError,
     RuntimeError,  # encrypted, or compressed by an unknown method
 )
 _LINES = pa.schema(
@@ -51,12 +56,12 @@ _LINES = pa.schema(
 def workbook_lines(workbooks: DataFrame) -> DataFrame:
     """Turn rows of `file_path` and binary `content` into statement lines with their `cells`.
 
-    Blank rows are skipped. A damaged workbook gives a single line, number 0, without cells.
+    Blank rows are skipped. A damaged workbook gives a single line, number 0, without text.
     """
     decoded = workbooks.select("file_path", "content").mapInArrow(
         _decode, "file_path string, line_no long, cells array<string>"
     )
-    return decoded.withColumn("line_text", F.concat_ws(SEPARATOR, "cells"))
+    return decoded.withColumn("line_text", F.array_join("cells", SEPARATOR))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,18 +140,33 @@ class _Workbook:
         if kind == "s":
             return self._shared[int(value)]
         if kind == "n":
-            return self._number_text(float(value), column)
+            return self._number_text(value, column)
         if kind == "d" and column in _DATE_COLUMNS:
             return str(datetime.fromisoformat(value.rstrip("Z")))
         return _unescaped(value)
 
-    def _number_text(self, number: float, column: int) -> str:
+    def _number_text(self, stored: str, column: int) -> str:
+        """The stored digits, all of them, except for the noise of a binary fraction."""
+        number = Decimal(stored)
+        if not number.is_finite() or abs(number.adjusted()) > _MOST_DIGITS:
+            return stored
         is_clock = column == _CLOCK_COLUMN and 0 <= number < 1
         if is_clock or (column in _DATE_COLUMNS and 0 <= number < _LAST_DAY):
-            moment = self._day_zero + timedelta(milliseconds=round(number * 86_400_000))
+            moment = self._day_zero + _duration(number)
             return f"{moment:%H:%M:%S}" if is_clock else str(moment)
-        # A spreadsheet shows 15 digits; anything beyond is binary noise.
-        return f"{Decimal(f'{number:.15g}'):f}"
+        if number == int(number):
+            return str(int(number))
+        cents = f"{number:.2f}"
+        return cents if abs(number - Decimal(cents)) <= 4 * math.ulp(number) else f"{number:f}"
+
+
+def _duration(days: Decimal) -> timedelta:
+    """Whole milliseconds if the stored digits cannot tell the difference, and else microseconds."""
+    micros = Decimal(float(days)) * _MICROS_PER_DAY
+    last_digit = 10.0 ** min(days.as_tuple().exponent, days.adjusted() - 14)
+    noise = max(math.ulp(days), last_digit / 2) * _MICROS_PER_DAY
+    plain = round(micros / 1000) * 1000
+    return timedelta(microseconds=plain if abs(micros - plain) <= noise else round(micros))
 
 
 def _column_index(address: str) -> int:
