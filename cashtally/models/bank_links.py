@@ -22,8 +22,6 @@ from cashtally.operators.neighbours import with_neighbours
 from cashtally.plans.matching.open_items import BANK_ROW
 from cashtally.session import materialize, materialize_all
 
-_LONGEST_USUAL_DELAY = 3600  # seconds
-
 # The columns in which a request has to agree, tried in turn until one is close enough in time.
 _AGREEMENTS = (("card", "amount"), ("card", "day"), ("amount", "day"))
 _CLOSE_ENOUGH = defaults.MATCH_TOLERANCE
@@ -76,13 +74,8 @@ def _usual_delay(bank_rows: DataFrame, requests: DataFrame) -> timedelta:
         F.min("log_date_time").alias("logged_at")
     )
     seconds = F.call_function("div", F.col("logged_at") - F.col("transaction_date"), F.lit(SECOND))
-    # The exact median keeps a count per distinct value, of which there are few.
-    (median,) = (
-        spread_join(bank_rows, logged, "transaction_id")
-        .where(F.abs(seconds) <= _LONGEST_USUAL_DELAY)
-        .agg(F.median(seconds))
-        .first()
-    )
+    pairs = spread_join(bank_rows, logged, "transaction_id")
+    (median,) = pairs.agg(F.percentile_approx(seconds, 0.5)).first()
     return int(median or 0) * SECOND
 
 

@@ -1,7 +1,7 @@
 """The models are accurate on held-out rows, learn nothing from them and cope with odd input."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -50,13 +50,16 @@ def test_failure_scores_fall_back_to_the_base_rate_if_nothing_has_failed(spark,
     assert scored.failure_probability == pytest.approx(0.1)
 
 
-def test_links_find_the_true_partner_of_later_bank_rows(spark):
+@pytest.mark.parametrize("hours_ahead", [0, 5.5])
+def test_links_find_the_true_partner_whatever_the_clock_of_the_bank(spark, hours_ahead):
     location = sample_dir("sf0.01")
+    shifted = F.col("transaction_date") + timedelta(hours=hours_ahead)
+    books = altered(spark, location, "bank_statement", F.lit(True), transaction_date=shifted)
     truth = "SELECT ref_no, log_id FROM request_log WHERE agg_id = 'AGG_A'"
     partners = {pair for pair in rows_of(run_sql(location, truth)) if None not in pair}
     known = {reference for reference, _ in partners}
-    links = rows_of(bank_match_model(spark, location), "transaction_id", "log_id")
-    assert np.mean([link in partners for link in links if link[0] in known]) > 0.9
+    links = rows_of(bank_match_model(spark, books), "transaction_id", "log_id")
+    assert np.mean([link in partners for link in links if link[0] in known]) > 0.96
 
 
 def test_links_ignore_the_references_of_later_rows(spark, messy):
