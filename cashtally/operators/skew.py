@@ -5,15 +5,19 @@ the `sample_by` columns, which Spark pushes below any grouping by them, down to
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashtally.operators.joins import spread_join
+from cashtally.session import materialize_counted
+
 SAMPLES_PER_PIECE = 16
 
 # Bounds every table in this module, and with it their broadcast. If the data would call for more
 # pieces, the pieces get larger; no row is ever left out.
-MAX_PIECES = 32_768
+MAX_PIECES = 1 << 20
 
 
 def crowded_keys(
@@ -24,14 +28,8 @@ def crowded_keys(
     Without `sample_by` the sample is random, so that exact copies of a row count too.
     """
     pieces = F.least(F.floor(F.count("*") / SAMPLES_PER_PIECE), F.lit(MAX_PIECES))
-    return (
-        _sample(rows, sample_by, piece_rows, seed=0)
-        .groupBy(*keys)
-        .agg(pieces.alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(MAX_PIECES)
-    )
+    sizes = _sample(rows, sample_by, piece_rows, seed=0).groupBy(*keys).agg(pieces.alias("_pieces"))
+    return _largest(sizes.where(F.col("_pieces") > 1), "_pieces")
 
 
 def cut_points(
@@ -41,15 +39,28 @@ def cut_points(
     sample_by: Sequence[str],
     piece_rows: int,
     seed: int,
-) -> DataFrame:
-    """For each crowded group, the ascending values of `order` at which to cut it, as `_cuts`."""
-    return (
-        _sample(rows, sample_by, piece_rows, seed)
-        .select(*keys, F.struct(*order).alias("_cut"))
-        .orderBy(F.hash(*keys, "_cut"))
-        .limit(MAX_PIECES * SAMPLES_PER_PIECE)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_place") % SAMPLES_PER_PIECE == 0)
+) -> DataFrame | None:
+    """For each crowded group, the ascending values of `order` at which to cut it, as `_cuts`.
+
+    The table is `frozen`. The sample is first counted by key. That of the crowded groups is then
+    divided into ranges, each of which a task of its own sorts and thins out.
+    """
+    sample = _sample(rows, sample_by, piece_rows, seed)
+    sample = sample.select(*keys, F.struct(*order).alias("_cut"))
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_samples"))
+    crowded = frozen(_largest(sizes.where(F.col("_samples") >= SAMPLES_PER_PIECE), "_samples"))
+    if crowded is None:
+        return None
+    sample = spread_join(sample, crowded, keys, "semi", nulls_match=True)
+    sample, count = materialize_counted(sample)
+    stride = max(SAMPLES_PER_PIECE, ceil(count / MAX_PIECES))
+    ranges = ceil(count / max(piece_rows, stride * SAMPLES_PER_PIECE))
+    place = F.row_number().over(Window.partitionBy("_range", *keys).orderBy("_cut"))
+    return frozen(
+        sample.repartitionByRange(ranges, *keys, "_cut")
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_place", place)
+        .where(F.col("_place") % stride == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
@@ -66,6 +77,10 @@ def frozen(groups: DataFrame) -> DataFrame | None:
     return F.broadcast(groups.sparkSession.createDataFrame(found, groups.schema))
 
 
+def _largest(groups: DataFrame, size: str) -> DataFrame:
+    return groups.orderBy(F.desc(size), *groups.columns).limit(MAX_PIECES)
+
+
 def _sample(rows: DataFrame, by: Sequence[str], piece_rows: int, seed: int) -> DataFrame:
     one_in = max(piece_rows // SAMPLES_PER_PIECE, 2)
     if not by:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cashtally.functions.columns import ColumnOrName
 from cashtally.operators.joins import spread_join, stack
-from cashtally.operators.skew import cut_points, frozen
+from cashtally.operators.skew import cut_points
 from cashtally.session import materialize, task_rows
 
 SLICE = "_slice"
@@ -73,7 +73,7 @@ class Timeline:
         beforehand if that sample cannot be pushed below their costly steps.
         """
         sample_by = sample_by or [*keys, *order]
-        cuts = frozen(cut_points(rows, keys, order, sample_by, task_rows(rows.sparkSession), seed))
+        cuts = cut_points(rows, keys, order, sample_by, task_rows(rows.sparkSession), seed)
         if cuts is None:
             return cls(rows, None, tuple(keys), tuple(order))
         # Spark pushes both joins below any grouping by the keys, so no row is grouped twice.

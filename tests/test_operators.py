@@ -10,11 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cashtally.operators.components import components
-from cashtally.operators.joins import narrow_to, sieve, spread_join
+from cashtally.operators.joins import narrow_to, sieve, sparse_join, spread_join
 from cashtally.operators.neighbours import pairs_within, with_counterpart
 from cashtally.operators.quantiles import with_rank
 from cashtally.operators.salting import per_key, salted_join
-from cashtally.operators.timeline import Running, Timeline
+from cashtally.operators.timeline import SLICE, Running, Timeline
+from cashtally.session import TASK_ROWS
 from tests.support.compare import assert_same, rows_of
 from tests.support.tables import at
 
@@ -36,6 +37,17 @@ def test_only_crowded_groups_are_cut_and_their_slices_are_small(skewed):
     assert max(size for *_, size in slices) < 70
 
 
+@pytest.mark.parametrize("size", [20_000, 400_000])
+def test_slices_keep_their_size_as_the_data_grows(spark, size):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "320")
+    rows = session.range(size).selectExpr("if(id % 10 = 0, 0, id) AS wallet", "id")
+    sizes = Timeline.of(rows, ["wallet"], ["id"]).cut.groupBy(SLICE).count()
+    mean, largest = sizes.agg(F.avg("count"), F.max("count")).first()
+    assert mean == pytest.approx(320, rel=0.3)
+    assert largest < 3 * 320
+
+
 def test_groups_that_fit_a_task_are_left_whole(spark):
     rows = spark.range(1000).selectExpr("id % 2 AS key", "id")
     assert not Timeline.of(rows, ["key"], ["id"]).crowded
@@ -110,6 +122,12 @@ def test_overfull_sieve_loses_no_row(skewed):
     assert_same(narrow_to(skewed, wanted.select("key").distinct()), wanted)
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_sparse_join_equals_a_plain_join(strained, skewed, how):
+    few = strained.range(6).selectExpr("nullif(id % 5 * 5, 20) AS key", "id")
+    assert_same(sparse_join(skewed, few, "key", how), skewed.join(few, "key", how))
+
+
 def test_spark_splits_a_spread_join_although_one_side_was_just_grouped(strained):
     session = strained.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
