@@ -5,12 +5,16 @@ can only use parts of that cell, so cells are solved independently. A second pas
 shifted by half serves the other wholes. Parts are only ever used up, so a whole that finds none
 at its turn never will: no further group can be formed at the end.
 
-A crowded cell is dealt into lanes that are solved apart. A whole that finds nothing in its lane is
-dealt again only if the cell's witnesses could serve it. Those are the first and last three parts
-of each size in each quarter of the cell. A whole's reach covers one end of any quarter that it
-touches, so if any parts can serve it, witnesses can.
+A cell of more than `LANE_ITEMS` is dealt by hash into lanes that are solved apart. A whole that
+finds nothing in its lane is dealt again only if the cell's witnesses could serve it. Those are the
+first and last three parts of each size in each quarter of the cell. A whole's reach covers one end
+of any quarter that it touches, so if any parts can serve it, witnesses can.
+
+Which of competing groups is chosen thus depends on the items of the key alone, and on no sample,
+setting or partitioning.
 """
 
+import itertools
 from bisect import bisect_left, bisect_right, insort
 from collections import deque
 from datetime import timedelta
@@ -24,9 +28,13 @@ from pyspark.sql import functions as F
 from cashtally.functions.times import MICROSECOND, to_micros
 from cashtally.operators.groups import map_groups, with_column
 from cashtally.operators.joins import spread_join, stack
-from cashtally.operators.skew import crowded_keys
-from cashtally.operators.timeline import SLICE, Running, Timeline
-from cashtally.session import materialize, task_rows
+from cashtally.operators.timeline import Running, Timeline
+from cashtally.session import materialize
+
+# These two are part of the rule of choice, and so are not settings. The first deals go without
+# witnesses, which in a burst of distinct sizes would be nearly all of its parts.
+LANE_ITEMS = 20_000
+_BLIND_DEALS = 2
 
 _MOST_PARTS = 3
 _CELL = ("key", "cell")
@@ -40,13 +48,13 @@ def group_parts(items: DataFrame, reach: timedelta) -> DataFrame:
     `item` that identifies the row. A group's parts share the whole's key, lie at most `reach`
     from it and add up to its size. No item is used twice.
     """
-    micros, lane_rows = reach // MICROSECOND, task_rows(items.sparkSession)
+    micros = reach // MICROSECOND
     span, given = max(micros, 1), materialize(items)
     items = given.withColumn("whole", F.lit(None).cast(given.schema["item"].dataType))
     for shift in (0, 2 * span):
-        crowded = crowded_keys(_placed(given, span, shift), _CELL, ["item"], lane_rows)
-        serve = _solved if crowded.isEmpty() else _solved_in_lanes
-        items = serve(_placed(items, span, shift), micros)
+        # Dealing leaves a cell that fits one lane as it is, so it can be skipped if all do.
+        all_fit = _lanes_per_cell(_placed(given, span, shift)).where("lanes > 1").isEmpty()
+        items = (_solved if all_fit else _solved_in_lanes)(_placed(items, span, shift), micros)
     return items.where(F.isnotnull("whole") & ~F.col("is_whole")).select(*given.columns, "whole")
 
 
@@ -63,6 +71,7 @@ def _placed(items: DataFrame, span: int, shift: int) -> DataFrame:
             "waiting": F.col("is_whole") & quarter.isin(1, 2),
             "lane": F.lit(0),
             "witness": F.lit(False),
+            "retry": F.lit(False),
         }
     )
 
@@ -71,33 +80,45 @@ def _solved(items: DataFrame, reach: int) -> DataFrame:
     return map_groups(items, [*_CELL, "lane"], _ORDER, partial(_solve_lanes, reach=reach))
 
 
+def _lanes_per_cell(items: DataFrame) -> DataFrame:
+    lanes = F.ceil(F.count("*") / LANE_ITEMS).alias("lanes")
+    return items.groupBy(*_CELL).agg(lanes, F.bool_or("waiting").alias("active"))
+
+
 def _solved_in_lanes(items: DataFrame, reach: int) -> DataFrame:
     in_play = F.col("waiting") | (~F.col("is_whole") & F.isnull("whole"))
     items, settled = materialize(items), []
-    while not items.where("waiting").isEmpty():
-        settled.append(items.where(~in_play))
-        items = materialize(_solved(_dealt(items.where(in_play)), reach))
-    return stack(items, *settled)
-
-
-def _dealt(items: DataFrame) -> DataFrame:
-    """Deal crowded cells into lanes that each hold a like share of every size; add the witnesses.
-
-    The first lane owns the witnesses themselves, so every deal serves or dismisses some whole.
+    for deal in itertools.count():
+        if items.where("waiting").isEmpty():
+            return stack(items, *settled).select(*items.columns)
+        playing = items.where(in_play)
+        playing = materialize(spread_join(playing, _lanes_per_cell(playing), _CELL))
+        settled += [items.where(~in_play), playing.where("NOT active")]
+        luck = F.pmod(F.xxhash64(F.lit(deal), "item"), F.col("lanes")).cast("int")
+        dealt = playing.where("active").withColumn("lane", luck)
+        if deal < _BLIND_DEALS:
+            dealt = dealt.withColumn("retry", F.col("lanes") > 1)
+        else:
+            dealt = _with_witnesses(dealt, gather=(deal - _BLIND_DEALS) % 2 == 1)
+        items = materialize(_solved(dealt.select(*items.columns), reach))
+
+
+def _with_witnesses(items: DataFrame, gather: bool) -> DataFrame:
+    """Show the witnesses of a cell that has several lanes to each of them that has a whole.
+
+    With `gather`, the first lane gets the witnesses themselves and the outermost wholes, so that
+    some whole is sure to be served or dismissed.
     """
     one = F.lit(1)
     alike = Timeline.of(items, [*_CELL, "quarter", "is_whole", "size"], _ORDER)
     ranked = alike.add(first=Running.sum(one), last=Running.sum(one, "from_here")).rows
-    ranked = materialize(ranked.select(*items.columns, F.least("first", "last").alias("depth")))
-    by_depth = Timeline.of(ranked, _CELL, ["depth", *_ORDER, "is_whole"])
-    if not by_depth.crowded:
-        return items
+    outermost = F.least("first", "last") <= _MOST_PARTS
+    lane = F.when(outermost & gather, 0).otherwise(F.col("lane"))
+    dealt = materialize(ranked.withColumns({"lane": lane, "retry": F.lit(False)}))
 
-    outermost = F.col("depth") <= _MOST_PARTS
-    dealt = by_depth.sliced.withColumn("lane", F.when(outermost, 0).otherwise(F.col(SLICE)))
-    lanes = dealt.where("is_whole").select(*_CELL, "lane").distinct()
-    witnesses = ranked.where(outermost & ~F.col("is_whole")).withColumn("witness", F.lit(True))
-    return stack(dealt, spread_join(witnesses.drop("lane"), lanes, _CELL)).select(*items.columns)
+    lanes = dealt.where("is_whole AND lanes > 1").select(*_CELL, "lane").distinct()
+    witnesses = dealt.where(outermost & ~F.col("is_whole")).withColumn("witness", F.lit(True))
+    return stack(dealt, spread_join(witnesses.drop("lane"), lanes, _CELL))
 
 
 def _solve_lanes(items: pa.Table, starts: np.ndarray, reach: int) -> pa.Table:
@@ -109,15 +130,16 @@ def _solve_lanes(items: pa.Table, starts: np.ndarray, reach: int) -> pa.Table:
     at, size = items["at"].to_numpy().tolist(), items["size"].to_numpy().tolist()
 
     # An index into the old wholes followed by all items.
-    choice, retry = np.arange(len(items)), np.zeros_like(waiting)
+    choice, retry = np.arange(len(items)), waiting & items["retry"].to_numpy()
     for start, end in zip(starts[promising], ends[promising]):
         wholes, own, known = ((start + np.flatnonzero(kind[start:end])).tolist() for kind in kinds)
         stock, witnesses = _Stock(own, at, size, reach), _Stock(known, at, size, reach)
         for whole in wholes:
             if sizes := stock.sizes_for(whole):
                 choice[[stock.pop(each) for each in sizes]] = len(items) + whole
-            else:
-                retry[whole] = bool(witnesses.sizes_for(whole))
+                retry[whole] = False
+            elif witnesses.sizes_for(whole):
+                retry[whole] = True
     options = pa.chunked_array(items["whole"].chunks + items["item"].chunks)
     items = with_column(items, "whole", options.take(choice))
     return with_column(items, "waiting", pa.array(retry)).filter(~witness)
@@ -141,11 +163,12 @@ class _Stock:
         """The sizes of two parts, or else three, that make up the whole; none if impossible."""
         self._move_to(self._at[whole])
         wanted, sizes, held = self._size[whole], self._sizes, self._by_size
-        if wanted in self._hopeless:
+        if not sizes or wanted in self._hopeless:
             return []
         for smallest in [0, *sizes[: bisect_right(sizes, wanted // _MOST_PARTS)]]:
             rest = wanted - smallest
-            for middle in sizes[bisect_left(sizes, smallest) : bisect_right(sizes, rest // 2)]:
+            least = max(smallest, rest - sizes[-1])
+            for middle in sizes[bisect_left(sizes, least) : bisect_right(sizes, rest // 2)]:
                 if rest - middle in held:
                     chosen = [size for size in (smallest, middle, rest - middle) if size]
                     if all(chosen.count(size) <= len(held[size]) for size in chosen):

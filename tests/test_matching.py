@@ -19,6 +19,11 @@ from tests.support.tables import at, bank_row, request, sample_dir
 TOLERANCE = timedelta(seconds=300)
 
 
+@pytest.fixture
+def small_lanes(monkeypatch):
+    monkeypatch.setattr("cashtally.operators.subsets.LANE_ITEMS", 40)
+
+
 def brute_force_pairs(location):
     def items(query):
         return [row for row in rows_of(run_sql(location, query)) if None not in row]
@@ -104,7 +109,7 @@ def test_splits_on_messy_data_are_the_same_on_every_run(strained, messy):
 
 
 @pytest.mark.parametrize("span", [1, 20, 400], ids=["one moment", "burst", "spread"])
-def test_splits_on_a_crowded_card(strained, source, span):
+def test_splits_on_a_crowded_card(strained, source, small_lanes, span):
     draw = random.Random(span)
 
     def moment():
@@ -117,7 +122,7 @@ def test_splits_on_a_crowded_card(strained, source, span):
     assert assert_valid_and_maximal_splits(split_deposit_match(strained, location), location) > 30
 
 
-def test_splits_in_a_burst_that_is_dealt_into_many_lanes(strained, source):
+def test_splits_in_a_burst_that_is_dealt_into_many_lanes(strained, source, small_lanes):
     """The rare parts fit only the request in the middle of its kind, which is in another lane."""
     draw = random.Random(1)
     common = [(f"B{n}", draw.choice([10, 20]), at(draw.uniform(0, 500))) for n in range(250)]
@@ -133,6 +138,16 @@ def test_splits_in_a_burst_that_is_dealt_into_many_lanes(strained, source):
     assert ("late", "CDM-large100") in rows_of(result, "transaction_id", "log_id")
 
 
+def test_splits_of_distinct_amounts_do_not_depend_on_settings(spark, strained, source, small_lanes):
+    location = source(
+        bank_statement=[bank_row(f"B{n}", 1 + n, at(n / 10)) for n in range(120)],
+        request_log=[request(f"CDM{n}", 50 + 3 * n, at(n / 10)) for n in range(60)],
+    )
+    result = split_deposit_match(spark, location).toArrow()
+    assert assert_valid_and_maximal_splits(result, location) > 30
+    assert_same(split_deposit_match(strained, location), result)
+
+
 def test_split_may_use_equal_amounts_at_both_ends_of_the_tolerance(spark, source):
     parts = [bank_row("A", 50, at(-300)), bank_row("B", 50, at(300)), bank_row(None, 50, at(300))]
     location = source(
