@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of
-from cashtally.functions.money import or_zero
+from cashtally.functions.money import multiple, or_zero, total_or_zero
 from cashtally.functions.times import Period
-from cashtally.plans.credits.breaks import request_gaps
+from cashtally.plans.credits.breaks import credit_gap, with_credits
 from cashtally.sinks.tables import PartitionedTable
 
 
@@ -23,22 +23,37 @@ def break_accrual_journal(
     write_off_limit: Decimal = Decimal("10.00"),
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store a balanced pair of postings for every credit break that is open at a close.
+    """Store balanced postings for every credit break that is open at a close.
 
-    Each pair moves a gap out of the clearing account. Money that an agent is owed is always
-    payable; an excess credit is receivable, or written off up to `write_off_limit`. A close's
-    journal covers all open breaks, so book it in place of the previous one and not on top.
+    They move a gap out of the clearing account. What exact copies of a log row add to it goes to
+    a suspense account. Of the rest, money that an agent is owed is always payable; an excess
+    credit is receivable, or written off up to `write_off_limit`. A close's journal covers all open
+    breaks, so book it in place of the previous one and not on top.
     """
     books, so_far = Books.open(spark, source), Period(last=as_of)
-    gap = F.col("gap")
+    logged, succeeded = books.requests(so_far), books.profile.succeeded
+    distinct = logged.groupBy(*logged.columns).agg((F.count("*") - 1).alias("copies"))
+    gap, copied = F.col("gap"), F.col("copied")
     counterpart = first_of(
         {"agent_payable": gap > 0, "write_off": -gap <= write_off_limit}, "agent_receivable"
     )
-    pair = F.array(_posting(F.lit("deposit_clearing"), gap), _posting(counterpart, -gap))
+    lines = F.array(
+        _posting(F.lit("deposit_clearing"), gap + copied),
+        _posting(F.lit("log_suspense"), -copied),
+        _posting(counterpart, -gap),
+    )
     postings = (
-        request_gaps(books.requests(so_far), books.credits(so_far), books.profile)
-        .where(gap != 0)
-        .select(F.lit(as_of).alias("posting_date"), "log_id", "client_id", F.inline(pair))
+        with_credits(distinct, books.credits(so_far))
+        .groupBy("log_id")
+        .agg(
+            F.min("client_id").alias("client_id"),
+            F.count("copies").alias("request_rows"),
+            credit_gap(books.profile).alias("gap"),
+            total_or_zero(multiple("amount", "copies"), succeeded).alias("copied"),
+        )
+        .where(F.col("request_rows") > 0)
+        .select(F.lit(as_of).alias("posting_date"), "log_id", "client_id", F.inline(lines))
+        .where(F.col("debit") != F.col("credit"))
     )
     journal = PartitionedTable.like(postings, out_dir, "accrual_journal", "posting_date")
     journal.replace_partitions(postings, [as_of])

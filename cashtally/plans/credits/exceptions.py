@@ -64,13 +64,15 @@ def reversal_clawbacks(spark: SparkSession, source: Source) -> DataFrame:
 
     A reversal is logged beside the success and does not replace it, so the reconciliation goes
     on showing such a request as matched. The agent may keep the part that was not reversed.
+    Exact copies of a log row count once.
     """
     books = Books.open(spark, source)
     is_reversal = F.col("processing_status") == books.profile.reversed
-    rows = with_credits(books.requests(), books.credits())
+    reversals = books.requests().where(is_reversal)
+    requests = sieve(books.requests(), reversals, "log_id").distinct()
     may_keep = F.greatest(F.col("success_amount") - F.col("reversed_amount"), F.lit(0))
     return (
-        sieve(rows, books.requests().where(is_reversal), "log_id")
+        with_credits(requests, sieve(books.credits(), reversals, "log_id"))
         .groupBy("log_id")
         .agg(
             F.min("client_id").alias("client_id"),

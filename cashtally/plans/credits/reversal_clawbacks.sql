@@ -3,7 +3,7 @@ WITH requests AS (
            count(*) FILTER (processing_status = 'R') AS reversal_rows,
            coalesce(sum(amount) FILTER (processing_status = 'S'), 0) AS success_amount,
            coalesce(sum(abs(amount)) FILTER (processing_status = 'R'), 0) AS reversed_amount
-    FROM request_log
+    FROM (SELECT DISTINCT * FROM request_log)
     WHERE agg_id = 'AGG_A' AND log_id IS NOT NULL
     GROUP BY ALL
 ), credits AS (

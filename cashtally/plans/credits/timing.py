@@ -73,12 +73,14 @@ def limit_decision_backlog(
     """Count by day the limit replenishments asked for, decided, decided late and left waiting.
 
     A replenishment waits from its first log row until its first timed accept or reject, and its
-    agent cannot use the deposit meanwhile. A decision is late if it took longer than `target`.
+    agent cannot use the deposit meanwhile. A decision is late if it took longer than `target`. If
+    no decision has a time, the first one counts as `decided_untimed` on the day of its log row.
     """
     books = Books.open(spark, source)
     is_final = F.col("status").isin(books.profile.accepted, books.profile.rejected)
     asked, decided = F.min("txn_date_time"), F.min(F.when(is_final, F.col("accept_date_time")))
-    is_decision = F.col("step") == "decided"
+    untimed = F.when(decided.isNull(), F.min(F.when(is_final, F.col("txn_date_time"))))
+    step = F.col("step")
     days = (
         books.decisions(ALL_DATES)
         .groupBy("log_id")
@@ -86,18 +88,20 @@ def limit_decision_backlog(
             asked.alias("asked"),
             # The two times come from different clocks, and no wait is shorter than none.
             F.when(decided.isNotNull(), F.greatest(asked, decided)).alias("decided"),
+            untimed.alias("untimed"),
             (decided - asked > target).alias("late"),
         )
-        .unpivot("late", ["asked", "decided"], "step", "time")
+        .unpivot("late", ["asked", "decided", "untimed"], "step", "time")
         .where(F.isnotnull("time"))
         .groupBy(F.to_date("time").alias("report_date"))
         .agg(
-            F.count_if(~is_decision).alias("asked"),
-            F.count_if(is_decision).alias("decided"),
-            F.count_if(is_decision & F.col("late")).alias("decided_late"),
+            F.count_if(step == "asked").alias("asked"),
+            F.count_if(step == "decided").alias("decided"),
+            F.count_if((step == "decided") & F.col("late")).alias("decided_late"),
+            F.count_if(step == "untimed").alias("decided_untimed"),
         )
     )
-    waiting = to_date_total(F.col("asked") - F.col("decided"), "report_date")
+    waiting = to_date_total(F.expr("asked - decided - decided_untimed"), "report_date")
     return fill_calendar(days, "report_date").fillna(0).withColumn("waiting", waiting)
 
 

@@ -12,11 +12,13 @@ from cashtally.functions.identifiers import MEANINGLESS_FORMS, normal_form
 from cashtally.functions.money import total_or_zero
 from cashtally.functions.times import ALL_DATES
 from cashtally.operators.joins import sieve, spread_join, stack
-from cashtally.operators.neighbours import with_counterpart
+from cashtally.operators.pairing import pair_closest
+from cashtally.operators.timeline import Running, Timeline
 from cashtally.plans.matching.open_items import BANK_ROW
 from cashtally.session import materialize
 
 _LOOKALIKE = ("card_no", "amount")
+_MOMENT = (*_LOOKALIKE, "time")
 
 
 def match_waterfall(
@@ -24,36 +26,32 @@ def match_waterfall(
 ) -> DataFrame:
     """Show what share of each day's bank deposits each matching rule explains.
 
-    A deposit counts for the first rule that finds any request of the aggregator: its `reference`,
-    its `repaired_reference`, or the same card and amount close in time. What is `unmatched` is
-    the day's manual work, and a shift between the rules shows that a feed has changed.
+    A deposit is explained by its `reference` if any request of the aggregator has that. Each later
+    rule sees only the deposits and requests that are still open, and pairs them one to one: by
+    `repaired_reference` in order of time, then by card and amount, the closest in time first. What
+    is `unmatched` is the day's manual work, and a shift between the rules shows a changed feed.
     """
     books = Books.open(spark, source)
-    requests = books.requests()
     deposits = books.deposits(ALL_DATES, "transaction_date").select(*BANK_ROW)
-    deposits = deposits.toDF("ref_no", *_LOOKALIKE, "time")
-    references = requests.where(books.profile.has_reference).select("ref_no")
-    deposits = materialize(_known(deposits, references, "exact"))
+    deposits = deposits.toDF("ref_no", *_MOMENT)
+    references = books.requests().where(books.profile.has_reference).select("ref_no")
+    deposits = materialize(_with_exact(deposits, references))
+    exact, rest = deposits.where("exact"), deposits.where(F.isnull("exact"))
 
-    # The later rules only look at the few deposits that are left, and at requests like them.
-    form = normal_form("ref_no").alias("form")
-    rest = deposits.where(F.isnull("exact")).select("*", form, F.lit(True).alias("at_bank"))
-    forms = references.select(form).where(~F.col("form").isin(*MEANINGLESS_FORMS))
-    moments = requests.selectExpr(*_LOOKALIKE, "log_date_time AS time", "false AS at_bank").dropna()
-    sides = stack(
-        _known(rest, sieve(forms, rest, "form"), "repaired"),
-        sieve(moments, rest, _LOOKALIKE).distinct(),
-    )
-    checked = with_counterpart(materialize(sides), _LOOKALIKE, "time", "at_bank", tolerance)
+    items = stack(rest.withColumn("at_bank", F.lit(True)), _open_requests(books, exact))
+    items = materialize(_with_repaired(materialize(items)))
+    left = items.where(~F.col("repaired")).dropna(subset=_MOMENT)
+    cash, requests = (left.where(side).select(*_MOMENT) for side in ("at_bank", "NOT at_bank"))
+    pairs = pair_closest(cash, sieve(requests, cash, _LOOKALIKE), _LOOKALIKE, tolerance)
 
     rules = {
         "reference": F.col("exact"),
         "repaired_reference": F.col("repaired"),
-        "card_amount_time": F.col("has_counterpart"),
+        "card_amount_time": F.isnotnull("partner"),
     }
     of_day = F.sum("deposits").over(Window.partitionBy("deposit_date"))
     return (
-        stack(deposits.where("exact"), checked.where("at_bank"))
+        stack(exact, spread_join(items.where("at_bank"), pairs, _MOMENT, "left"))
         .withColumns({"deposit_date": F.to_date("time"), "rule": first_of(rules, "unmatched")})
         .groupBy("deposit_date", "rule")
         .agg(F.count("*").alias("deposits"), total_or_zero("amount").alias("amount"))
@@ -61,7 +59,41 @@ def match_waterfall(
     )
 
 
-def _known(rows: DataFrame, values: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`, true on the rows that have one of the `values` and else null."""
-    flagged = values.distinct().withColumn(flag, F.lit(True))
-    return spread_join(rows, flagged, values.columns, "left")
+def _with_exact(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Add `exact`, true on the rows whose `ref_no` one of the `others` has and else null."""
+    known = others.select("ref_no").distinct().withColumn("exact", F.lit(True))
+    return spread_join(rows, known, "ref_no", "left")
+
+
+def _open_requests(books: Books, explained: DataFrame) -> DataFrame:
+    """The first row of each request none of whose references has explained a deposit."""
+    rows = books.requests(ALL_DATES).where(F.isnotnull("log_id"))
+    rows = rows.selectExpr("log_id", "log_date_time AS time", "ref_no", *_LOOKALIKE).distinct()
+    return (
+        _with_exact(rows, explained)
+        .groupBy("log_id")
+        .agg(
+            F.min(F.struct("time", "ref_no", *_LOOKALIKE)).alias("first"),
+            F.count("exact").alias("used"),
+        )
+        .where(F.col("used") == 0)
+        .select("log_id", "first.*", F.lit(False).alias("at_bank"))
+    )
+
+
+def _with_repaired(items: DataFrame) -> DataFrame:
+    """Add `repaired`: the item is among the first of its form for which the other side has one."""
+    items = items.withColumn("form", normal_form("ref_no"))
+    meaningful = F.coalesce(~F.col("form").isin(*MEANINGLESS_FORMS), F.lit(False))
+    deposit = F.col("at_bank").cast("int")
+    line = Timeline.of(items.where(meaningful), ["form"], ["time", "log_id", "card_no"]).add(
+        deposits_so_far=Running.sum(deposit),
+        requests_so_far=Running.sum(1 - deposit),
+        deposits=Running.sum(deposit, "whole"),
+        requests=Running.sum(1 - deposit, "whole"),
+    )
+    repaired = F.expr("if(at_bank, deposits_so_far <= requests, requests_so_far <= deposits)")
+    return stack(
+        line.rows.select(*items.columns, repaired.alias("repaired")),
+        items.where(~meaningful).withColumn("repaired", F.lit(False)),
+    )

@@ -51,23 +51,33 @@ def charge_tariff_audit(
     """List the deposit charges that differ from the tariff, with the amount to give back.
 
     The tariff is `rate` of the successful amount, but at least `minimum`. A request that kept no
-    charge after reversals had its fee waived and is left out. Copies of a log row count once.
+    charge after reversals had its fee waived and is left out. If reversals took a sufficient charge
+    below the tariff it is `partly_waived`, with nothing to collect. If they exceed the charge it is
+    `over_reversed`, and only the excess is to be collected. Copies of a log row count once.
     """
     books = Books.open(spark, source)
     successes = books.requests().where(books.profile.succeeded)
     deposits = successes.select("log_id", "log_date_time", "amount").distinct()
     charge = F.col("comments") == books.profile.charge
-    kept = difference(total("amount_transferred", charge), total("amount_transferred", ~charge))
+    charged = total_or_zero("amount_transferred", charge)
+    kept = difference(charged, total("amount_transferred", ~charge))
     deposited = total_or_zero("amount")
     due = or_zero(F.when(deposited > 0, F.greatest(F.round(deposited * rate, 2), F.lit(minimum))))
     finding = first_of(
         {
+            "over_reversed": kept < F.least(charged, F.lit(0)),
             "no_deposit": deposited <= 0,
-            "undercharged": kept < due,
+            "undercharged": F.greatest(charged, kept) < due,
+            "partly_waived": kept < due,
             "charged_repeatedly": F.count_if(charge) > 1,
         },
         "overcharged",
     )
+    overcharge = (
+        F.when(finding == "over_reversed", kept)
+        .when(kept < due, F.least(charged - due, F.lit(0)))
+        .otherwise(kept - due)
+    )
     return (
         stack(_fee_entries(books), deposits)
         .groupBy("log_id")
@@ -75,10 +85,10 @@ def charge_tariff_audit(
             deposited.alias("success_amount"),
             due.alias("tariff"),
             kept.alias("net_charge"),
-            (kept - due).alias("overcharge"),
+            or_zero(overcharge).alias("overcharge"),
             finding.alias("finding"),
         )
-        .where((F.col("net_charge") != 0) & (F.col("overcharge") != 0))
+        .where((F.col("net_charge") != 0) & (F.col("net_charge") != F.col("tariff")))
     )
 
 

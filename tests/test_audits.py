@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from cashtally.jobs.accruals import break_accrual_journal
 from cashtally.plans.activity.cards import limit_splitting_alerts
 from cashtally.plans.credits.clearance import break_clearance_curve
@@ -42,6 +44,24 @@ def test_charges_are_held_to_rate_and_minimum_unless_waived(spark, source):
     ]
 
 
+def test_refunded_part_of_a_charge_is_not_to_be_collected(spark, source):
+    fees = {"part": (5, 2), "excess": (5, 7), "low": (4, 1), "high": (9, 1)}
+    location = source(
+        request_log=[request(log_id) for log_id in fees],
+        wallet_ledger=[
+            ledger_entry(log_id, amount, comments=comment)
+            for log_id, amounts in fees.items()
+            for amount, comment in zip(amounts, ["charge", "charge-reversed"])
+        ],
+    )
+    assert rows_of(charge_tariff_audit(spark, location), "log_id", "overcharge", "finding") == [
+        ("excess", -2, "over_reversed"),
+        ("high", 3, "overcharged"),
+        ("low", -1, "undercharged"),
+        ("part", 0, "partly_waived"),
+    ]
+
+
 def test_only_impossible_or_unfinished_courses_of_a_request_are_listed(spark, source):
     courses = ["PS", "PF", "PSR", "P", "SP", "SF", "FR", "RS", "Ps"]
     rows = [
@@ -74,17 +94,25 @@ def test_clawback_is_the_credit_beyond_what_was_not_reversed(spark, source):
     assert clawbacks == [("part", 30), ("taken back", 0), ("whole", 100)]
 
 
+def test_copy_of_a_log_row_hides_no_clawback(spark, source):
+    logged = [request(), request(), request(status="R")]
+    location = source(request_log=logged, wallet_ledger=[ledger_entry()])
+    assert rows_of(reversal_clawbacks(spark, location), "clawback") == [(100,)]
+
+
 def test_backlog_is_carried_over_a_day_without_decisions(spark, source):
     decisions = [
         decision("CDM1", accept_date_time=at(1800)),
         decision("CDM2", status="Reject", accept_date_time=at(days=2)),
         decision("CDM3", status="Pending", accept_date_time=None),
         decision("CDM4", accept_date_time=at(days=-1)),
+        decision("CDM5", status="Pending", accept_date_time=None),
+        decision("CDM5", at(days=2), accept_date_time=None),
     ]
     assert rows_of(limit_decision_backlog(spark, source(limit_accept_log=decisions))) == [
-        (DAY, 4, 2, 0, 2),
-        (DAY + timedelta(1), 0, 0, 0, 2),
-        (DAY + timedelta(2), 0, 1, 1, 1),
+        (DAY, 5, 2, 0, 0, 3),
+        (DAY + timedelta(1), 0, 0, 0, 0, 3),
+        (DAY + timedelta(2), 0, 1, 1, 1, 1),
     ]
 
 
@@ -120,6 +148,24 @@ def test_accruals_balance_and_never_write_off_what_an_agent_is_owed(spark, sourc
     ]
 
 
+def test_copies_of_a_log_row_go_to_suspense_and_are_no_debt(spark, source):
+    credited = {"paid": 100, "part": 60, "twice": 200}
+    location = source(
+        request_log=[request(log_id) for log_id in credited] * 2,
+        wallet_ledger=[ledger_entry(*each) for each in credited.items()],
+    )
+    journal = break_accrual_journal(spark, location)
+    assert rows_of(journal, "log_id", "account", "debit", "credit") == [
+        ("paid", "deposit_clearing", 100, 0),
+        ("paid", "log_suspense", 0, 100),
+        ("part", "agent_payable", 0, 40),
+        ("part", "deposit_clearing", 140, 0),
+        ("part", "log_suspense", 0, 100),
+        ("twice", "agent_receivable", 100, 0),
+        ("twice", "log_suspense", 0, 100),
+    ]
+
+
 def test_splitting_is_staying_within_the_limit_on_every_channel(spark, source):
     rows = [
         request(amount=200_000),
@@ -167,8 +213,23 @@ def test_only_the_last_file_counts_as_a_correction(spark, source):
 def test_each_deposit_counts_for_the_surest_rule_that_explains_it(spark, source):
     seconds = {"007": 0, "7.0": 1, "other": 300, "nan": 301}
     location = source(
-        request_log=[request(ref_no="007"), request(ref_no="NAN")],
+        request_log=[request(f"CDM{ref_no}", ref_no=ref_no) for ref_no in ("007", "07", "NAN")],
         bank_statement=[bank_row(ref_no, time=at(offset)) for ref_no, offset in seconds.items()],
     )
     rules = ["card_amount_time", "reference", "repaired_reference", "unmatched"]
     assert rows_of(match_waterfall(spark, location)) == [(DAY, r, 1, 100, 0.25) for r in rules]
+
+
+@pytest.mark.parametrize(
+    ("references", "rule"),
+    [
+        (["07", "7", "other"], "reference"),
+        (["7", "7.0", "other"], "repaired_reference"),
+        (["one", "two", "three"], "card_amount_time"),
+    ],
+)
+def test_one_request_explains_one_of_three_like_deposits(spark, source, references, rule):
+    cash = [bank_row(ref_no, time=at(second)) for second, ref_no in enumerate(references)]
+    location = source(request_log=[request(ref_no="07")] * 2, bank_statement=cash)
+    counts = rows_of(match_waterfall(spark, location), "rule", "deposits")
+    assert counts == [(rule, 1), ("unmatched", 2)]
