@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,11 +18,11 @@ from cashtally.functions.times import ALL_DATES, SECOND, Period, floor_time
 from cashtally.operators.dedupe import first_per_group
 from cashtally.operators.joins import sieve, stack
 from cashtally.profile import DEFAULT_PROFILE, Profile
-from cashtally.session import run_together
+from cashtally.session import materialize, run_together
 from cashtally.sources.archive import Archive
 from cashtally.sources.schemas import TIME_COLUMNS
-from cashtally.sources.statements import file_pattern, path_matches
-from cashtally.sources.tables import check_schemas, read_table, stored_schema
+from cashtally.sources.statements import Layout, path_matches
+from cashtally.sources.tables import check_schemas, read_table, refresh_table, stored_schema
 
 # The bank repeats rows, so only one counts per card and second: the smallest in this order.
 # The second leads the key because statements come nearly sorted by it.
@@ -59,7 +59,8 @@ class Books:
     """Source tables at `location`, read in the terms of `profile`.
 
     A DataFrame in `tables` stands in for the stored table of the same name. Statement files are
-    read from `archive` if there is one, and else from the table `statement_lines`.
+    read from `archive` if there is one, and else from the table `statement_lines`; either way
+    `layout` says how they are named. `counted` holds `request_counts` that are already known.
     """
 
     spark: SparkSession
@@ -67,6 +68,8 @@ class Books:
     profile: Profile = DEFAULT_PROFILE
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     archive: Archive | None = None
+    layout: Layout = Layout()
+    counted: Mapping[Period, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Books":
@@ -77,6 +80,15 @@ class Books:
         """The same books with some tables exchanged."""
         return replace(self, tables={**self.tables, **tables})
 
+    def with_request_counts(self, period: Period) -> "Books":
+        """The same books with `request_counts` computed now, for several reports to share."""
+        return replace(self, counted={period: materialize(self.request_counts(period))})
+
+    def refresh(self, names: Collection[str]) -> None:
+        """Let later reads see the files that have been added to the tables."""
+        for name in set(names) - set(self.tables):
+            refresh_table(self.spark, self.location, name)
+
     def around(self, references: DataFrame) -> "Books":
         """The same books with a statement that is only complete for some values of `ref_no`.
 
@@ -106,16 +118,48 @@ class Books:
             rows = read_table(self.spark, self.location, name, period)
         return rows.where(period.holds(TIME_COLUMNS[name])) if period else rows
 
-    def statement_lines(self, run_date: date | None = None) -> DataFrame:
-        """The lines of the statement files that a run on `run_date` looks for, or else of all."""
+    def statement_lines(
+        self, run_date: date | None = None, wanted: Column | None = None
+    ) -> DataFrame:
+        """The lines of the statement files that a run on `run_date` looks for, or else of all.
+
+        `wanted` is a further condition on `file_path`.
+        """
+        wanted = F.lit(True) if wanted is None else wanted
         if self.archive:
-            return self.archive.lines(self.spark, run_date)
-        return self.table("statement_lines").where(path_matches(file_pattern(run_date)))
+            return self.archive.lines(self.spark, self.layout, run_date, wanted)
+        fits = path_matches(self.layout.pattern(run_date))
+        return self.table("statement_lines").where(fits & wanted)
 
     def requests(self, period: Period | None = None) -> DataFrame:
         """The request rows of the aggregator that is reconciled."""
         return self.table("request_log", period).where(F.col("agg_id") == self.profile.aggregator)
 
+    def credited_requests(self, period: Period, requests: DataFrame) -> DataFrame:
+        """At least those `requests` whose id received a deposit limit credit in the period.
+
+        A credit's request may be of any date. Without this step a report on one day would shuffle
+        the request log of all time.
+        """
+        requests = requests.where(self.profile.service_id)
+        if not period.closed:
+            return requests
+        return sieve(requests, self.limit_credits(period).where(self.profile.service_id), "log_id")
+
+    def request_counts(self, period: Period) -> DataFrame:
+        """The `count` of the `credited_requests` of all time per id, aggregator and direction.
+
+        `reported` tells whether any of those rows is one of the period's `requests`.
+        """
+        if period in self.counted:
+            return self.counted[period]
+        reported = (F.col("agg_id") == self.profile.aggregator) & period.holds("log_date_time")
+        return (
+            self.credited_requests(period, self.table("request_log"))
+            .groupBy("log_id", "agg_id", "trans_type")
+            .agg(F.count("*").alias("count"), F.bool_or(reported).alias("reported"))
+        )
+
     def recharges(self, period: Period | None = None) -> DataFrame:
         """Ledger rows that credit a deposit to a wallet."""
         ledger = self.table("wallet_ledger", period)

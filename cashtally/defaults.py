@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 RUN_DATE = date(2022, 8, 3)  # a daily run reports on the day before
+MID_MONTH_RUN_DATE = date(2022, 8, 10)
 REPORT_DATE = date(2022, 7, 15)
 MONTH_START = date(2022, 7, 1)  # of the month being closed
 MONTH_END = date(2022, 7, 31)

@@ -13,6 +13,7 @@ from cashtally import defaults
 
 _DATES = {
     "run_date": defaults.RUN_DATE,
+    "mid_month_run_date": defaults.MID_MONTH_RUN_DATE,
     "report_date": defaults.REPORT_DATE,
     "first_date": defaults.MONTH_START,
     "last_date": defaults.MONTH_END,

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,37 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
+def find_empty(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files without any content that fit a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    found = system.globStatus(location) or []
+    return [each.getPath().toString() for each in found if not each.getLen() and each.isFile()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears with all of its content or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     system, location = _resolve(spark, path)

@@ -46,6 +46,11 @@ class Period:
         """Whether both ends are given, which makes the period a small part of a long history."""
         return bool(self.first and self.last)
 
+    def lies_in(self, other: "Period") -> bool:
+        """Whether the other period has all dates of this one."""
+        starts_within = (other.first or date.min) <= (self.first or date.min)
+        return starts_within and (self.last or date.max) <= (other.last or date.max)
+
     def holds(self, time: ColumnOrName) -> Column:
         """The time lies in the period. Parquet scans receive this as a plain range."""
         within = as_column(time).isNotNull()

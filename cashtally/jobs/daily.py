@@ -4,6 +4,7 @@ A run notes each table that it has stored under `_runs` in the output folder. Th
 whether the tables belong together, and lets an interrupted run go on where it stopped.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from cashtally import defaults, files
 from cashtally.books import Books, Source
 from cashtally.functions.money import TOTAL, total_or_zero
-from cashtally.functions.times import DAY
-from cashtally.jobs.landing import delivered_lines, stage
+from cashtally.functions.times import DAY, Period
+from cashtally.jobs.history import StatementHistory
+from cashtally.jobs.landing import count_readable, delivered_lines, stage
 from cashtally.operators.joins import stack
 from cashtally.plans.reports import limits, reconciliation, summaries, tracker
-from cashtally.session import output_dir, run_together
+from cashtally.session import output_dir, run_together, scratch_space
 from cashtally.sinks.catalog import publish
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import TABLES
@@ -82,6 +84,9 @@ def daily_run(
 ) -> DataFrame:
     """Land yesterday's statement and replace the seven reports; return their control totals.
 
+    Nothing is written if the statement is missing or cannot be decoded, and a table whose write
+    fails stays as it was.
+
     With `resume`, an unfinished run of the same date only makes the tables that it still lacks.
     With `keep_history`, each table is also kept in `<table>_history` under its run date.
     With `database`, each table is also published there under its own name.
@@ -111,22 +116,54 @@ def daily_run_restart(
     return daily_run(spark, books, run_date=run_date, resume=True, out_dir=out_dir)
 
 
+def month_to_date_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = defaults.MID_MONTH_RUN_DATE,
+    resume: bool = False,
+    keep_history: bool = False,
+    database: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Merge all statements delivered so far, and reconcile the month to date against them.
+
+    This is the daily run with the statement history in the place of yesterday's statement, so that
+    late and corrected files count and a missed run is made up for. The other six reports still
+    cover the day before the run date. Returns the reconciliation.
+    """
+    books, out_dir = Books.open(spark, source), output_dir(spark, out_dir)
+    options = {"resume": resume, "keep_history": keep_history, "database": database}
+    build_tables(books, run_date, out_dir, month_to_date=True, **options)
+    return spark.read.parquet(f"{out_dir}/transaction_reconciliation")
+
+
 def build_tables(
     books: Books,
     run_date: date,
     out_dir: str,
     *,
+    month_to_date: bool = False,
     resume: bool = False,
     keep_history: bool = False,
     database: str | None = None,
     stop_after: int | None = None,
 ) -> None:
     """Stage the statement and make the reports side by side, or only `stop_after` of them."""
-    spark = books.spark
-    lines = delivered_lines(books, run_date)
+    spark, day = books.spark, run_date - DAY
+    period = Period(day.replace(day=1) if month_to_date else day, day)
+    sources = [name for name in TABLES if month_to_date or name != "bank_statement"]
+    lines, _ = run_together(
+        spark, [partial(delivered_lines, books, run_date), partial(books.check_schemas, sources)]
+    )
+    if month_to_date:
+        statement = _history_up_to(run_date, books, period, out_dir)
+    else:
+        statement = partial(_staged_statement, spark, out_dir)
+
+    # Every check is passed by here, and nothing has been written yet.
     run = Run.latest(spark, out_dir)
     if not (resume and run and run.run_date == run_date and run.pending()):
-        books.check_schemas([name for name in TABLES if name != "bank_statement"])
         run = Run(spark, out_dir, run.number + 1 if run else 1, run_date)
         run.note("started")
 
@@ -139,16 +176,20 @@ def build_tables(
             publish(stored, f"{database}.{name}")
         run.note(name)
 
-    if STAGING in run.pending():
-        finish(STAGING, stage(lines, out_dir))
-    staged = spark.read.schema(TABLES["bank_statement"]).parquet(f"{out_dir}/{STAGING}")
-    books = books.with_tables(bank_statement=staged)
-    reports = _reports(run_date - DAY)
+    def land() -> DataFrame:
+        if STAGING in run.pending():
+            finish(STAGING, stage(lines, out_dir))
+        return statement()
+
+    with scratch_space(spark):
+        # Three reports count request rows of all time. That scan is made once, for all of them.
+        landed, books = run_together(spark, [land, partial(books.with_request_counts, period)])
+        books, reports = books.with_tables(bank_statement=landed), _reports(period)
 
-    def make(name: str) -> None:
-        finish(name, reports[name](spark, books, out_dir=out_dir))
+        def make(name: str) -> None:
+            finish(name, reports[name](spark, books, out_dir=out_dir))
 
-    run_together(spark, [partial(make, name) for name in run.pending()[:stop_after]])
+        run_together(spark, [partial(make, name) for name in run.pending()[:stop_after]])
 
 
 def control_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -168,10 +209,34 @@ def control_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _reports(day: date) -> dict[str, partial[DataFrame]]:
-    """The reports for a day, by the name of the table that each stores."""
+def _staged_statement(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(TABLES["bank_statement"]).parquet(f"{out_dir}/{STAGING}")
+
+
+def _history_up_to(
+    run_date: date, books: Books, period: Period, out_dir: str
+) -> Callable[[], DataFrame]:
+    """Check the outstanding files now; the returned step merges them and reads the period."""
+    history = StatementHistory.open(books, out_dir)
+    if any(merged.last > run_date for merged in history.merged()):
+        # Later files cannot be taken out again, so a run on a past date gets a history of its own.
+        history = StatementHistory.open(books, output_dir(books.spark, None))
+    deliveries = history.outstanding(run_date)
+    lines = history.lines(deliveries)
+    count_readable(lines)
+
+    def merge_and_read() -> DataFrame:
+        history.merge(lines, deliveries)
+        return history.table.read(period.days()).to(TABLES["bank_statement"])
+
+    return merge_and_read
+
+
+def _reports(period: Period) -> dict[str, partial[DataFrame]]:
+    """The period's reconciliation and the reports on its last day, by the table each stores."""
+    day = period.last
     reports = [
-        partial(reconciliation.transaction_reconciliation, first_date=day, last_date=day),
+        partial(reconciliation.transaction_reconciliation, first_date=period.first, last_date=day),
         partial(limits.card_limit_detail, report_date=day),
         partial(summaries.ledger_summary, report_date=day),
         partial(summaries.replenishment_summary, report_date=day),

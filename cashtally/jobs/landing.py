@@ -10,13 +10,7 @@ from cashtally.books import Books, Source
 from cashtally.functions.times import DAY, Period
 from cashtally.session import materialize, output_dir, run_together
 from cashtally.sinks.tables import PartitionedTable, store
-from cashtally.sources.statements import (
-    HEADER,
-    parse_lines,
-    rejected_lines,
-    valid_lines,
-    with_file_dates,
-)
+from cashtally.sources.statements import HEADER, Layout, parse_lines, rejected_lines, valid_lines
 from cashtally.sources.workbooks import workbook_lines
 
 
@@ -24,6 +18,10 @@ class MissingStatementError(FileNotFoundError):
     """The bank's statement is not where the daily run looks for it."""
 
 
+class UnreadableStatementError(ValueError):
+    """A statement file has come but cannot be decoded, so its cash would pass for missing."""
+
+
 def statement_landing(
     spark: SparkSession,
     source: Source,
@@ -33,7 +31,8 @@ def statement_landing(
 ) -> DataFrame:
     """Replace the staging table with the statement delivered on the run date for the day before.
 
-    All matching files are read. If there is none, nothing is written and the job fails.
+    All matching files are read. If there is none, or one cannot be decoded, nothing is written
+    and the job fails.
     """
     return stage(delivered_lines(Books.open(spark, source), run_date), output_dir(spark, out_dir))
 
@@ -58,25 +57,37 @@ def statement_backfill(
 
     Only the business dates that are loaded are replaced. Returns the whole stored table.
     """
-    lines = with_file_dates(Books.open(spark, source).statement_lines())
-    wanted = lines.where(Period(first_date, last_date).holds("business_date"))
-    return _land_by_date(wanted, output_dir(spark, out_dir))
+    books = Books.open(spark, source)
+    wanted = Period(first_date, last_date).holds(books.layout.business_date)
+    lines = books.layout.with_file_dates(books.statement_lines(wanted=wanted))
+    return _land_by_date(lines, output_dir(spark, out_dir))
 
 
-def land_workbooks(workbooks: DataFrame, out_dir: str | None = None) -> DataFrame:
+def land_workbooks(
+    workbooks: DataFrame, out_dir: str | None = None, layout: Layout = Layout()
+) -> DataFrame:
     """Like `statement_backfill`, for spreadsheets given as `file_path` and binary `content`."""
-    lines = with_file_dates(materialize(workbook_lines(workbooks)))
+    lines = layout.with_file_dates(materialize(workbook_lines(workbooks)))
     return _land_by_date(lines, output_dir(workbooks.sparkSession, out_dir))
 
 
 def delivered_lines(books: Books, run_date: date) -> DataFrame:
-    """The lines of the statement that is due on `run_date`, which must have come."""
+    """The lines of the statement that is due on `run_date`, which must have come and be whole."""
     lines = books.statement_lines(run_date)
-    if lines.isEmpty():
+    if not count_readable(lines):
         raise MissingStatementError(f"no statement for {run_date - DAY} came on {run_date}")
     return lines
 
 
+def count_readable(lines: DataFrame) -> int:
+    """The number of lines. Raises `UnreadableStatementError` if a file could not be decoded."""
+    damaged = F.min(F.when(F.isnull("line_text"), F.col("file_path")))
+    ((count, path),) = lines.agg(F.count("*"), damaged).collect()
+    if path:
+        raise UnreadableStatementError(f"{path} cannot be decoded")
+    return count
+
+
 def stage(lines: DataFrame, out_dir: str) -> DataFrame:
     """Replace the staging table and its rejects with `lines`; return the staged rows."""
     parsed = parse_lines(lines)

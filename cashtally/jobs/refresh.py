@@ -8,7 +8,6 @@ from cashtally import defaults
 from cashtally.books import DEPOSIT_KEY, Books, Source, with_deposit_second
 from cashtally.functions.times import Period
 from cashtally.operators.joins import narrow_to, stack
-from cashtally.plans.credits.replenishments import credited_requests
 from cashtally.plans.reports.reconciliation import BOOKKEEPING, reconcile
 from cashtally.session import materialize, materialize_all, output_dir, scratch_space
 from cashtally.sinks.tables import PartitionedTable
@@ -86,7 +85,7 @@ def _affected_ids(books: Books, arrivals: Books, period: Period) -> DataFrame:
     touched = stack(
         narrow_to(books.requests(period), references),
         arrivals.requests(period),
-        credited_requests(books, period, arrivals.table("request_log")),
+        books.credited_requests(period, arrivals.table("request_log")),
         arrivals.credits(period),
         arrivals.accepts(period),
         narrow_to(books.recharges(period), wallets),

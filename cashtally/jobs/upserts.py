@@ -2,62 +2,43 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtally import defaults, files
-from cashtally.books import (
-    DEPOSIT_KEY,
-    DEPOSIT_ORDER,
-    Books,
-    Source,
-    latest_versions,
-    with_deposit_second,
-)
+from cashtally import defaults
+from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, present
-from cashtally.functions.times import ALL_DATES, DAY, Period
-from cashtally.operators.joins import sieve, stack
-from cashtally.session import materialize, output_dir
-from cashtally.sinks.tables import PartitionedTable, store
+from cashtally.functions.times import DAY, Period
+from cashtally.jobs.history import StatementHistory
+from cashtally.operators.joins import sieve
+from cashtally.session import output_dir
+from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import STATEMENT_COLUMNS
-from cashtally.sources.statements import parse_lines, rejected_lines, valid_lines
 
 # Of a request's rows, the greatest by time and then by these columns is its current state.
 _STATE = ("processing_status", "amount", "ref_no", "agg_id")
 
 
 def statement_history_upsert(
-    spark: SparkSession, source: Source, *, out_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    delivered_from: date | None = None,
+    delivered_until: date | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Merge delivered statement lines into the history, one deposit per card and second.
 
     A new history starts from the staged statement. A delivered line beats a staged row, and a
     later file beats an earlier one. `merge_action` compares each deposit with the staged rows.
+    Files outside the given delivery dates are not opened.
     """
-    books, out_dir = Books.open(spark, source), output_dir(spark, out_dir)
-    deposit_date = F.to_date("deposit_second")
-    staged = (
-        books.deposits(ALL_DATES, *DEPOSIT_ORDER[2:])
-        .withColumns({"file_path": F.lit(None).cast("string"), "staged": F.lit(True)})
-        .withColumn("deposit_date", deposit_date)
-    )
-    history = PartitionedTable.like(staged, out_dir, "statement_history", "deposit_date")
-    if not files.exists(spark, f"{history.path}/_SEEDED"):
-        history.replace_partitions(staged)
-        files.touch(spark, f"{history.path}/_SEEDED")
-
-    parsed = parse_lines(books.statement_lines())
-    store(rejected_lines(parsed), out_dir, "statement_history_rejects")
-    delivered = with_deposit_second(valid_lines(parsed).where(F.isnotnull("transaction_date")))
-    delivered = materialize(latest_versions(delivered).withColumn("deposit_date", deposit_date))
-    touched = history.partitions_of(delivered)
-    # Both sides hold one row per deposit by now, so this window sees two at most.
-    ever_staged = F.max("staged").over(Window.partitionBy(*DEPOSIT_KEY))
-    rivals = stack(history.read(touched), delivered).withColumn("staged", ever_staged)
-    history.rewrite(latest_versions(rivals), touched)
-
+    history = StatementHistory.open(Books.open(spark, source), output_dir(spark, out_dir))
+    deliveries = Period(delivered_from, delivered_until)
+    history.merge(history.lines(deliveries), deliveries)
     action = first_of({"kept": F.isnull("file_path"), "updated": F.col("staged")}, "inserted")
-    return history.read().select(*STATEMENT_COLUMNS, "deposit_second", action.alias("merge_action"))
+    deposits = history.table.read()
+    return deposits.select(*STATEMENT_COLUMNS, "deposit_second", action.alias("merge_action"))
 
 
 def request_state_upsert(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.functions.columns import present
-from cashtally.operators.joins import spread_join, stack
+from cashtally.operators.joins import Keys, spread_join, stack
 from cashtally.operators.skew import crowded_keys, frozen
 from cashtally.session import materialize_all, task_rows
 
@@ -55,31 +55,31 @@ def salted_join(
 
 
 def per_key(
-    plan: Callable[..., DataFrame], tables: Sequence[DataFrame], key: str, census: DataFrame
+    plan: Callable[..., DataFrame], tables: Sequence[DataFrame], key: Keys, census: DataFrame
 ) -> DataFrame:
     """The result of `plan(join, *tables)`, all of whose groupings and joins include `key`.
 
     The rows of ordinary keys are shuffled once, and the whole plan runs on those partitions.
-    Keys that are hot in `census` go through the plan apart, with salted joins.
+    Keys that are hot in `census` go through the plan apart, with salted joins. A key with a null
+    in it multiplies nothing and never counts as hot; a further key column can spread such rows.
     """
+    keys = [key] if isinstance(key, str) else list(key)
 
     def plain(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        return left.join(right.hint("merge"), key, how)
+        return left.join(right.hint("merge"), keys, how)
 
     def salted(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        return salted_join(*materialize_all(left, right), [key], how, left_by=(), right_by=())
+        return salted_join(*materialize_all(left, right), keys, how, left_by=(), right_by=())
 
-    # A null key multiplies nothing, so it is only hot if it overfills a task.
-    matters = F.isnotnull(key) | (F.col("_pieces") >= _LANES_PER_TASK)
-    hot = frozen(_crowded(census, [key], ()).where(matters))
+    hot = frozen(_crowded(census.where(present(*keys)), keys, ()))
     if hot is None:
-        return plan(plain, *(rows.repartition(key) for rows in tables))
+        return plan(plain, *(rows.repartition(*keys) for rows in tables))
 
     def part(rows: DataFrame, how: str) -> DataFrame:
-        return spread_join(rows, hot, key, how, nulls_match=True)
+        return rows.join(hot, keys, how)
 
     return stack(
-        plan(plain, *(part(rows, "anti").repartition(key) for rows in tables)),
+        plan(plain, *(part(rows, "anti").repartition(*keys) for rows in tables)),
         plan(salted, *(part(rows, "semi") for rows in tables)),
     )
 

@@ -7,7 +7,7 @@ from cashtally.books import Books, Source
 from cashtally.functions.columns import first_of, tally
 from cashtally.functions.money import multiple, total, total_or_zero
 from cashtally.functions.times import ALL_DATES, Period
-from cashtally.operators.joins import sieve, stack
+from cashtally.operators.joins import stack
 
 
 def accept_credit_match(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,7 +43,7 @@ def replenishment_fanout_audit(spark: SparkSession, source: Source) -> DataFrame
     books = Books.open(spark, source)
     weight = F.col("weight")
     return (
-        weighted_credits(books, ALL_DATES, books.table("request_log"))
+        weighted_credits(books, ALL_DATES)
         .groupBy("report_date")
         .agg(
             tally("credit_rows").alias("credit_rows"),
@@ -56,11 +56,11 @@ def replenishment_fanout_audit(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def weighted_credits(books: Books, period: Period, requests: DataFrame) -> DataFrame:
+def weighted_credits(books: Books, period: Period, aggregator: str | None = None) -> DataFrame:
     """Deposit limit credits per id and `report_date`, and as `tracked_amount` what reports show.
 
-    Reports count a credit once for each of its day's accepts and each of its rows in `requests`.
-    That `weight` is found by multiplying counts, so the combinations are never formed.
+    Reports count a credit once for each of its day's accepts and each of its request rows, of
+    one `aggregator` or of all. That `weight` is a product of counts; no combination is formed.
     """
     credits = books.limit_credits(period).withColumn("report_date", F.to_date("credit_time"))
     accepts = books.accepts(period).distinct().withColumn("report_date", F.to_date("txn_date_time"))
@@ -74,7 +74,11 @@ def weighted_credits(books: Books, period: Period, requests: DataFrame) -> DataF
         )
         .where(F.col("credit_rows") > 0)
     )
-    logged = credited_requests(books, period, requests).groupBy("log_id").count()
+    # The counts for a longer period hold those for this one.
+    logged = books.request_counts(next(filter(period.lies_in, books.counted), period))
+    if aggregator is not None:
+        logged = logged.where(F.col("agg_id") == aggregator)
+    logged = logged.groupBy("log_id").agg(F.sum("count").alias("count"))
     weight = F.col("accepts").cast("decimal(19,0)") * F.coalesce("count", F.lit(0))
     # By now even the hottest id has only one row per date.
     return (
@@ -82,15 +86,3 @@ def weighted_credits(books: Books, period: Period, requests: DataFrame) -> DataF
         .withColumn("weight", weight)
         .withColumn("tracked_amount", multiple("amount", "weight"))
     )
-
-
-def credited_requests(books: Books, period: Period, requests: DataFrame) -> DataFrame:
-    """At least those `requests` whose id received a deposit limit credit in the period.
-
-    A credit's request may be of any date. Without this step a report on one day would shuffle
-    the request log of all time.
-    """
-    requests = requests.where(books.profile.service_id)
-    if not period.closed:
-        return requests
-    return sieve(requests, books.limit_credits(period).where(books.profile.service_id), "log_id")

@@ -19,7 +19,7 @@ from cashtally.operators.dedupe import first_per_group
 from cashtally.operators.joins import narrow_to, sieve, spread_join
 from cashtally.session import materialize
 from cashtally.sources.schemas import STATEMENT_COLUMNS
-from cashtally.sources.statements import parse_lines, valid_lines, with_file_dates
+from cashtally.sources.statements import parse_lines, valid_lines
 
 # The line with which the bank ends some files.
 _TRAILER = r"\ARows in file\|([0-9]{1,18})\z"
@@ -71,11 +71,12 @@ def statement_delivery_check(spark: SparkSession, source: Source) -> DataFrame:
 
     On time means on the following day, which is the only folder the daily run looks in.
     """
-    lines = Books.open(spark, source).statement_lines()
+    books = Books.open(spark, source)
+    lines = books.statement_lines()
     files = lines.groupBy("file_path").agg(F.count_if(F.col("line_no") > 1).alias("lines"))
     on_time = F.datediff("delivery_date", "business_date") == 1
     days = (
-        with_file_dates(files)
+        books.layout.with_file_dates(files)
         .groupBy("business_date")
         .agg(
             F.count_if(on_time).alias("on_time_files"),

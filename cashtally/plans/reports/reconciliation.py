@@ -11,14 +11,14 @@ from cashtally.functions.money import difference, multiple, or_zero, total
 from cashtally.functions.times import Period
 from cashtally.operators.joins import spread_join, stack
 from cashtally.operators.salting import Join, per_key, salted_join
-from cashtally.plans.credits.replenishments import credited_requests
 from cashtally.sinks.tables import store
 
 # Not part of the report: the id that a row was matched by, and the day that it belongs to.
 BOOKKEEPING = ("match_id", "activity_date")
 
+_KEY = ("log_id", "stray")
+_LEDGER_ENTRY = ("retailer_id", "credit_time", "direction")
 _REQUEST_STATE = (
-    "log_id",
     "ref_no",
     "txn_date",
     "client_id",
@@ -51,9 +51,13 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     requests, recharges = books.requests(period), books.recharges(period)
     credits = books.limit_credits(period).where(books.profile.service_id)
     accepts = books.accepts(period)
-    listed, counts = _listed_recharges(books, period), _request_counts(books, period)
-    tables = (requests, listed, credits, accepts, counts)
-    rows = per_key(_match_by_id, tables, "log_id", stack(requests, recharges, credits, accepts))
+    tables = (
+        _keyed(requests, *_REQUEST_STATE),
+        _keyed(_listed_recharges(books, period), *_LEDGER_ENTRY),
+        *map(_keyed, (credits, accepts, books.request_counts(period))),
+    )
+    census = _keyed(stack(requests, recharges, credits, accepts))
+    rows = per_key(_match_by_id, tables, _KEY, census)
 
     bank = books.deposits(period).withColumn("ref_no", F.col("transaction_id"))
     rows = salted_join(rows, bank, ["ref_no"], "left", right_by=DEPOSIT_KEY)
@@ -92,14 +96,10 @@ def _listed_recharges(books: Books, period: Period) -> DataFrame:
     return spread_join(recharges, listings, "wallet_id")
 
 
-def _request_counts(books: Books, period: Period) -> DataFrame:
-    """The credited ids' log rows of any date, counted per aggregator and direction."""
-    reported = (F.col("agg_id") == books.profile.aggregator) & period.holds("log_date_time")
-    return (
-        credited_requests(books, period, books.table("request_log"))
-        .groupBy("log_id", "agg_id", "trans_type")
-        .agg(F.count("*").alias("count"), F.bool_or(reported).alias("reported"))
-    )
+def _keyed(rows: DataFrame, *group: str) -> DataFrame:
+    """Complete the `_KEY`. Rows without an id match nothing, and are spread by their `group`."""
+    stray = F.when(F.isnull("log_id"), F.hash("log_id", *group)).otherwise(0)
+    return rows.withColumn("stray", stray)
 
 
 def _match_by_id(
@@ -115,20 +115,20 @@ def _match_by_id(
     A recharge counts once per listing of its wallet, and a limit credit once per request row of
     its id. Both are multiplied by a `count` instead of being repeated.
     """
-    states = requests.groupBy(*_REQUEST_STATE).agg(
+    states = requests.groupBy(*_KEY, *_REQUEST_STATE).agg(
         total("amount").alias("request_amount"),
         F.to_date(F.min("log_date_time")).alias("request_date"),
     )
-    ledger = listed_recharges.groupBy("log_id", "retailer_id", "credit_time", "direction").agg(
+    ledger = listed_recharges.groupBy(*_KEY, *_LEDGER_ENTRY).agg(
         total(multiple("credit_amount", "count")).alias("ledger_amount")
     )
-    paid = credits.groupBy("log_id", "credit_time").agg(total("credit_amount").alias("paid"))
+    paid = credits.groupBy(*_KEY, "credit_time").agg(total("credit_amount").alias("paid"))
     # Credits are only paired with accepts for ids that will show those pairs in the report.
-    reported = F.bool_or("reported").over(Window.partitionBy("log_id"))
+    reported = F.bool_or("reported").over(Window.partitionBy(*_KEY))
     paid = join(paid, request_counts.withColumn("reported", reported).where("reported"), "inner")
-    granted = accepts.distinct().select("log_id", "status", "txn_date_time")
+    granted = accepts.distinct().select(*_KEY, "status", "txn_date_time")
     replenishments = join(paid, granted, "inner").select(
-        "log_id",
+        *_KEY,
         # Not reported, but it tells the rows of a hot id apart when they are salted.
         F.struct("credit_time", "txn_date_time").alias("replenishment"),
         F.col("status").alias("replenishment_status"),

@@ -65,7 +65,7 @@ def replenishment_summary(
     """
     books = Books.open(spark, source)
     summary = (
-        weighted_credits(books, Period.day(report_date), books.requests())
+        weighted_credits(books, Period.day(report_date), books.profile.aggregator)
         .where(F.col("weight") > 0)
         .agg(total("tracked_amount").alias("amount"), F.count("*").alias("ids"))
         .where(F.col("ids") > 0)

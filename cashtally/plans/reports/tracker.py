@@ -34,7 +34,7 @@ def daily_tracker(
 def tracker_rows(books: Books, period: Period) -> DataFrame:
     """The tracker for each date with activity in any source, even if it has no request."""
     profile, requests = books.profile, books.requests(period)
-    replenished = weighted_credits(books, period, books.table("request_log"))
+    replenished = weighted_credits(books, period)
     totals = (
         stack(
             _dated(requests, "log_date_time", "agg_id", "processing_status", "amount"),

@@ -71,8 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or else a new one in the shared folder."""
-    return out_dir or f"{shared_dir(spark)}/cashtally-output-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a new one that lasts to the end of the application."""
+    return out_dir or files.session_folder(spark, f"{shared_dir(spark)}/cashtally-output-")
 
 
 @contextmanager

@@ -1,12 +1,13 @@
-"""Result tables: Parquet folders under an output folder, written only through Spark's writer.
+"""Result tables: Parquet folders under an output folder.
 
-Spark commits a write after all of its tasks have succeeded, so lost executors leave nothing half
-done. A table has one writing job at a time.
+New rows are written beside a table or partition, which they replace only once all tasks have
+succeeded. A table has one writing job at a time.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,18 +20,52 @@ from cashtally.session import output_dir
 
 Partition = date | int | str
 
+# With a table's name appended, the setting for a SQL condition that all of its rows must meet.
+REQUIRE = "spark.cashtally.require."
+
 _REAL = "_real"
 _MOST_BATCH_FOLDERS = 64
 
 
 def store(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    """Replace table `name` with `rows`, even if there are none, and return it as stored."""
-    spark = rows.sparkSession
-    path = f"{output_dir(spark, out_dir)}/{name}"
-    rows.write.parquet(path, mode="overwrite")
+    """Replace table `name` with `rows`, even if there are none, and return it as stored.
+
+    If the write fails, as it does on a row that breaks the table's `REQUIRE` setting, the table
+    stays as it was. Otherwise the former edition is kept under `_replaced/<name>/<time>`, as a
+    record of what was reported and for rolling back.
+    """
+    spark, out_dir = rows.sparkSession, output_dir(rows.sparkSession, out_dir)
+    path = f"{out_dir}/{name}"
+    with files.working_folder(spark, f"{out_dir}/_writing-{name}-") as draft:
+        _guarded(rows, name).write.parquet(f"{draft}/rows")
+        with _set_aside(spark, path, f"{out_dir}/_replaced/{name}"):
+            files.move(spark, f"{draft}/rows", path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _guarded(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, checked as they are written."""
+    condition = rows.sparkSession.conf.get(REQUIRE + name, None)
+    if condition is None:
+        return rows
+    refusal, first = F.raise_error(f"a row of {name} breaks: {condition}"), rows.columns[0]
+    return rows.withColumn(first, F.when(F.expr(condition), F.col(first)).otherwise(refusal))
+
+
+@contextmanager
+def _set_aside(spark: SparkSession, path: str, editions: str) -> Iterator[None]:
+    """File the table at `path`, if any, among its `editions`; bring it back if the block fails."""
+    edition = f"{editions}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    if present := files.exists(spark, path):
+        files.move(spark, path, edition)
+    try:
+        yield
+    except BaseException:
+        if present:
+            files.move(spark, edition, path)
+        raise
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table divided by a non-null date or bucket number, and changed a partition at a time.
@@ -180,17 +215,24 @@ class BatchTable(PartitionedTable):
 
     subpartitions = ("batch_id",)
 
-    def append(self, rows: DataFrame, batch_id: int) -> set[str]:
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> set[str]:
         """Add a batch, in place of any earlier attempt at it; return the partitions that it hit.
 
         Earlier batches will not be run again. A partition that has gathered many of them is
-        rewritten with all of them under the previous batch's id, so its files stay few.
+        rewritten with all of them under the previous batch's id, so its files stay few. `condense`
+        may then put fewer rows in the place of those of each `batch_id`.
         """
         hit = self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
         if batch_id >= _MOST_BATCH_FOLDERS:
             cluttered = [value for value in hit if self._batches(value) > _MOST_BATCH_FOLDERS]
             merged_id = F.greatest("batch_id", F.lit(batch_id - 1))
-            self.rewrite(self.read(cluttered).withColumn("batch_id", merged_id), cluttered)
+            merged = self.read(cluttered).withColumn("batch_id", merged_id)
+            self.rewrite(condense(merged), cluttered)
         return hit
 
     def _batches(self, value: str) -> int:

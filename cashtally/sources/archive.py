@@ -10,7 +10,7 @@ from cashtally import files
 from cashtally.operators.joins import spread_join
 from cashtally.session import materialize
 from cashtally.sources.schemas import SCHEMAS
-from cashtally.sources.statements import TEXT_SUFFIX, file_pattern
+from cashtally.sources.statements import TEXT_SUFFIX, Layout
 from cashtally.sources.tables import file_stream
 from cashtally.sources.workbooks import WORKBOOK_SUFFIX, workbook_lines
 
@@ -25,21 +25,31 @@ class Archive:
     folder: str
     suffix: str = TEXT_SUFFIX
 
-    def lines(self, spark: SparkSession, run_date: date | None = None) -> DataFrame:
-        """The numbered lines of the files that a run on `run_date` looks for, or else of all."""
-        pattern = f"{self.folder}/{file_pattern(run_date, self.suffix)}"
+    def lines(
+        self, spark: SparkSession, layout: Layout, run_date: date | None, wanted: Column
+    ) -> DataFrame:
+        """The numbered lines of the files that a run on `run_date` looks for, or else of all.
+
+        Files whose `file_path` is not `wanted` are never opened.
+        """
+        pattern = f"{self.folder}/{layout.pattern(run_date, self.suffix)}"
         if not files.find(spark, pattern):
             return spark.createDataFrame([], SCHEMAS["statement_lines"])
-        if self.suffix == WORKBOOK_SUFFIX:
-            workbooks = spark.read.format("binaryFile").load(pattern)
-            return materialize(workbook_lines(workbooks.select(_file_path(), "content")))
-        return _numbered(spark.read.text(pattern))
+        if self.suffix != WORKBOOK_SUFFIX:
+            return _numbered(spark.read.text(pattern), _file_path(layout), wanted)
+        workbooks = spark.read.format("binaryFile").load(pattern)
+        workbooks = workbooks.select(_file_path(layout), "content")
+        # Spark passes over files without a single byte, such as an upload that broke off.
+        if hollow := files.find_empty(spark, pattern):
+            paths = spark.range(1).select(F.explode(F.lit(hollow)).alias("path"))
+            workbooks = workbooks.union(paths.select(_from_year(F.col("path"), layout), F.lit(b"")))
+        return materialize(workbook_lines(workbooks.where(wanted)))
 
-    def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, layout: Layout, max_files: int | None) -> DataFrame:
         """The numbered lines of all files as they arrive. Here a task reads a file in one piece."""
-        pattern = f"{self.folder}/{file_pattern(suffix=self.suffix)}"
+        pattern = f"{self.folder}/{layout.pattern(suffix=self.suffix)}"
         reader = file_stream(spark, max_files).format("binaryFile").schema(_BINARY_FILE)
-        arriving = reader.load(pattern).select(_file_path(), "content")
+        arriving = reader.load(pattern).select(_file_path(layout), "content")
         if self.suffix == WORKBOOK_SUFFIX:
             return workbook_lines(arriving)
         lines = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINE), 1)
@@ -47,24 +57,26 @@ class Archive:
         return placed.selectExpr("file_path", "place + 1L AS line_no", "line_text")
 
 
-def _file_path() -> Column:
+def _file_path(layout: Layout) -> Column:
     """The scanned file's path from the year folder on."""
     escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.substring_index(F.url_decode(escaped), "/", -4).alias("file_path")
+    return _from_year(F.url_decode(escaped), layout)
+
+
+def _from_year(path: Column, layout: Layout) -> Column:
+    return F.substring_index(path, "/", -4 - layout.stem.count("/")).alias("file_path")
 
 
-def _numbered(text: DataFrame) -> DataFrame:
+def _numbered(text: DataFrame, file_path: Column, wanted: Column) -> DataFrame:
     """Number the lines of text files, although large files are read in parallel blocks.
 
     A line's number is its place in its block plus the number of lines in the earlier blocks.
     """
+    block = F.col("_metadata.file_block_start").alias("block")
     scanned = materialize(
-        text.select(
-            _file_path(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+        text.select(file_path, block, F.col("value").alias("line_text"))
+        .where(wanted)
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
     offsets = (

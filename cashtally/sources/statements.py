@@ -1,11 +1,13 @@
 """The bank's statement files: where they lie and how their lines become typed rows.
 
-A file's path is `yyyy/MM/dd/statement_yyyyMMdd<tail>.txt`: the folder is the delivery day and
-the name holds the business day. Line 1 is a header in the bank's own words, so columns are taken
-by position. Everything here works on lines as rows of `file_path`, `line_no` and `line_text`.
+A file's folder is the delivery day and its name holds the business day. Line 1 is a header in the
+bank's own words, so columns are taken by position. Everything here works on lines as rows of
+`file_path`, `line_no` and `line_text`. A line without text stands for a file that cannot be read.
 """
 
+import posixpath
 import re
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +32,42 @@ _TYPED_FIELDS = {
 }
 
 
-def file_pattern(run_date: date | None = None, suffix: str = TEXT_SUFFIX) -> str:
-    """The statement files delivered on `run_date` for the day before, or else all of them."""
-    if run_date is None:
-        return f"*/*/*/statement_*{suffix}"
-    return f"{run_date:%Y/%m/%d}/statement_{run_date - DAY:%Y%m%d}*{suffix}"
+@dataclass(frozen=True)
+class Layout:
+    """Where statement files lie: `yyyy/MM/dd/<subfolder>/<prefix>yyyyMMdd<tail>`.
+
+    `subfolder` may be empty or have several levels. The dates are read from `file_path`.
+    """
+
+    prefix: str = "statement_"
+    subfolder: str = ""
+
+    @property
+    def stem(self) -> str:
+        """What stands between the delivery day's folder and the business day."""
+        return posixpath.join(self.subfolder.strip("/"), self.prefix)
+
+    def pattern(self, run_date: date | None = None, suffix: str = TEXT_SUFFIX) -> str:
+        """The files delivered on `run_date` for the day before, or else all of them."""
+        if run_date is None:
+            return f"*/*/*/{self.stem}*{suffix}"
+        return f"{run_date:%Y/%m/%d}/{self.stem}{run_date - DAY:%Y%m%d}*{suffix}"
+
+    @property
+    def delivery_date(self) -> Column:
+        """The date that the folder names, or null if that is no real date."""
+        return _date_in_path(rf"\A({_YEAR})/([0-9]{{2}})/([0-9]{{2}})/")
+
+    @property
+    def business_date(self) -> Column:
+        """The date in the file's name, or null if that is no real date."""
+        name = rf"{re.escape(self.stem)}({_YEAR})([0-9]{{2}})([0-9]{{2}})[^/]*"
+        return _date_in_path(rf"\A(?:[^/]*/){{3}}{name}\z")
+
+    def with_file_dates(self, lines: DataFrame) -> DataFrame:
+        """Rows of statement files whose path names two real dates, with both dates added."""
+        dates = {"business_date": self.business_date, "delivery_date": self.delivery_date}
+        return lines.withColumns(dates).where(present(*dates))
 
 
 def path_matches(pattern: str) -> Column:
@@ -46,19 +79,6 @@ def path_matches(pattern: str) -> Column:
     return path.startswith(literals[0]) & path.rlike(rf"\A{regex}\z")
 
 
-def with_file_dates(lines: DataFrame) -> DataFrame:
-    """Rows of statement files whose path names two real dates, with both dates added."""
-    form = rf"\A{_YEAR}/[0-9]{{2}}/[0-9]{{2}}/statement_{_YEAR}[0-9]{{4}}[^/]*\z"
-
-    def date_at(year: int, month: int, day: int) -> Column:
-        spans = ((year, 4), (month, 2), (day, 2))
-        digits = (F.substring("file_path", start, length) for start, length in spans)
-        return F.concat_ws("-", *digits).try_cast("date")
-
-    dates = {"business_date": date_at(22, 26, 28), "delivery_date": date_at(1, 6, 9)}
-    return lines.where(F.col("file_path").rlike(form)).withColumns(dates).where(present(*dates))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven typed statement columns, and a `reason` on lines that are no deposit.
 
@@ -99,3 +119,10 @@ def rejected_lines(parsed: DataFrame, *extra: str) -> DataFrame:
     """The parsed lines that are neither a header nor valid, unchanged, with place and reason."""
     rejected = parsed.where(F.col("reason") != HEADER)
     return rejected.select("file_path", "line_no", "line_text", "reason", *extra)
+
+
+def _date_in_path(form: str) -> Column:
+    """The date whose year, month and day are the three groups of `form`."""
+    path = F.col("file_path")
+    text = F.regexp_replace(path, f"(?s){form}.*", "$1-$2-$3")
+    return F.when(path.rlike(form), text).try_cast("date")

@@ -77,6 +77,8 @@ def messy_tables(seed: int, size: int = 300) -> dict[str, Rows]:
         row | {"processing_status": "R", "log_date_time": draw.time()}
         for row in made["request_log"][: size // 20]
     ]
+    for path in ("2022/08/10/statement_20220809.txt", "2022/08/11/statement_20220810.txt"):
+        lines += tables.statement_file(path, *(draw.line() for _ in range(size // 10)))
     return made | {"statement_lines": lines}
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cashtally.sources.schemas import SCHEMAS
@@ -20,6 +21,8 @@ NOON = datetime(2022, 7, 15, 12)
 
 def sample_dir(scale: str) -> str:
     """The folder of one size of the sample data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

@@ -3,18 +3,24 @@
 import io
 import zipfile
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from cashtally.books import Books
+from cashtally.jobs.daily import daily_run, month_to_date_run
 from cashtally.jobs.landing import (
     MissingStatementError,
+    UnreadableStatementError,
     land_workbooks,
+    statement_backfill,
     statement_landing,
     statement_rejects,
 )
 from cashtally.sources.archive import Archive
+from cashtally.sources.statements import Layout
 from cashtally.streaming.statements import stream_statement_landing
 from tests.support.compare import assert_as_defined, rows_of, run_sql
 from tests.support.tables import money
@@ -119,3 +125,65 @@ def test_archive_of_workbooks_quarantines_damaged_files_and_rows(spark, out_dir)
         (4, "transaction_amount"),
         (5, "transaction_date"),
     ]
+
+
+def test_long_numbers_and_late_fractions_land_unchanged(spark, tmp_path):
+    def row(*values):
+        return f"<row>{''.join(f'<c><v>{value}</v></c>' for value in values)}</row>"
+
+    content = workbook(
+        row("1.0", 4111111111111111, 9999999999999999998, "1234567890123456.78", "44775.50001157"),
+        row("2", 4111111111111112, 9999999999999999999, "0.30000000000000004", "44775.5000347222"),
+    )
+    landed = statement_landing(spark, archive_of(spark, tmp_path, {DUE: content}, ".xlsx"))
+    assert rows_of(landed, *landed.columns[:4]) == [
+        ("1", "4111111111111111", "9999999999999999998", money("1234567890123456.78")),
+        ("2", "4111111111111112", "9999999999999999999", money("0.30")),
+    ]
+    times = [datetime(2022, 8, 2, 12, 0, 0, 999_648), datetime(2022, 8, 2, 12, 0, 3)]
+    assert rows_of(landed, "transaction_date") == [(time,) for time in times]
+
+
+@pytest.mark.parametrize(
+    ("job", "damaged", "size"),
+    [
+        (daily_run, "2022/08/03/statement_20220802_2.xlsx", 200),
+        (daily_run, "2022/08/03/statement_20220802_2.xlsx", 0),
+        (month_to_date_run, "2022/08/01/statement_20220731.xlsx", 200),
+    ],
+)
+def test_run_writes_nothing_if_a_workbook_is_cut_off(spark, source, tmp_path, job, damaged, size):
+    books = archive_of(spark, tmp_path, {DUE: workbook(), damaged: workbook()[:size]}, ".xlsx")
+    books, out_dir = replace(books, location=source()), str(tmp_path / "out")
+    with pytest.raises(UnreadableStatementError, match=damaged):
+        job(spark, books, run_date=date(2022, 8, 3), out_dir=out_dir)
+    assert not Path(out_dir).exists()
+
+
+CONTENTS = {
+    ".txt": b"header\n|||100|||\n",
+    ".xlsx": workbook('<row><c r="D2"><v>100</v></c><c><v>44775</v></c></row>'),
+}
+
+
+@pytest.mark.parametrize("suffix", CONTENTS)
+def test_backfill_of_one_day_opens_no_other_file(spark, tmp_path, suffix):
+    due, other = (f"2022/08/03/statement_2022080{day}{suffix}" for day in (2, 1))
+    # A wrong checksum makes any read of the other file fail.
+    checksum = {f"2022/08/03/.statement_20220801{suffix}.crc": b"crc\0\0\0\2\0" + bytes(64)}
+    books = archive_of(spark, tmp_path, dict.fromkeys([due, other], CONTENTS[suffix]), suffix)
+    archive_of(spark, tmp_path, checksum, suffix)
+    landed = statement_backfill(spark, books, first_date=date(2022, 8, 2))
+    assert rows_of(landed, "file_path") == [(due,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        statement_backfill(spark, books)
+
+
+@pytest.mark.parametrize("suffix", CONTENTS)
+def test_files_may_have_a_prefix_and_subfolders_of_their_own(spark, tmp_path, suffix):
+    own = f"2022/08/03/cash/in/MIS.cdm-20220802_1{suffix}"
+    contents = dict.fromkeys([own, f"2022/08/03/statement_20220802{suffix}"], CONTENTS[suffix])
+    books = archive_of(spark, tmp_path, contents, suffix)
+    books = replace(books, layout=Layout("MIS.cdm-", "cash/in"))
+    for job in (statement_landing, statement_backfill, stream_statement_landing):
+        assert rows_of(job(spark, books), "file_path") == [(own,)]

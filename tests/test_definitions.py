@@ -13,7 +13,7 @@ from tests.support.tables import deliver, sample_dir
 
 JOBS = all_jobs()
 DEFINED = sorted({path.stem for path in Path(cashtally.__file__).parent.rglob("*.sql")} & set(JOBS))
-NEED_A_STATEMENT = {"statement_landing", "daily_run", "daily_run_restart"}
+NEED_A_STATEMENT = {"statement_landing", "daily_run", "daily_run_restart", "month_to_date_run"}
 
 
 def run_all(session, location, names):

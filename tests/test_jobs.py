@@ -4,19 +4,20 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cashtally import defaults
 from cashtally.books import Books
 from cashtally.functions.times import Period
 from cashtally.jobs.backfill import card_limit_backfill, summary_backfill, tracker_backfill
-from cashtally.jobs.daily import Run, build_tables, daily_run
+from cashtally.jobs.daily import Run, build_tables, daily_run, month_to_date_run
 from cashtally.jobs.landing import MissingStatementError, statement_backfill, statement_landing
 from cashtally.jobs.refresh import refresh_reconciliation, store_reconciliation
 from cashtally.jobs.register import update_break_register
 from cashtally.jobs.upserts import statement_history_upsert, upsert_request_states
 from cashtally.plans.reports import tracker
-from cashtally.sinks.tables import BatchTable, PartitionedTable
+from cashtally.sinks.tables import REQUIRE, BatchTable, PartitionedTable, store
 from cashtally.sources.tables import SchemaError
 from tests.support.compare import assert_as_defined, rows_of
 from tests.support.tables import (
@@ -97,6 +98,46 @@ def test_run_that_stopped_right_after_staging_replaces_half_written_tables(spark
     assert_as_defined(daily_run(spark, messy, resume=True, out_dir=out_dir), "daily_run", messy)
 
 
+def test_failed_write_leaves_the_table_and_a_good_one_files_it(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set(REQUIRE + "numbers", "id < 900")
+    store(session.range(3), out_dir, "numbers")
+    with pytest.raises(SparkRuntimeException, match="a row of numbers breaks: id < 900"):
+        store(session.range(1000), out_dir, "numbers")
+    assert rows_of(spark.read.parquet(f"{out_dir}/numbers")) == [(0,), (1,), (2,)]
+    assert store(session.range(0), out_dir, "numbers").isEmpty()
+    assert spark.read.parquet(f"{out_dir}/_replaced/numbers/*").count() == 3
+
+
+def test_daily_run_reads_the_request_log_of_all_time_once(spark, messy, monkeypatch):
+    read, opened = Books.table, []
+
+    def noting(books, name, period=None):
+        opened.append((name, period))
+        return read(books, name, period)
+
+    monkeypatch.setattr(Books, "table", noting)
+    daily_run(spark, messy)
+    assert opened.count(("request_log", None)) == 1
+    shared = Books(spark, messy).with_request_counts(Period.day(DAY))
+    assert "request_log" not in str(shared.request_counts(Period.day(DAY)).inputFiles())
+
+
+def test_month_to_date_counts_the_files_delivered_by_its_run_date(spark, source, out_dir):
+    corrected = "2022/08/04/statement_20220802_corrected.txt"
+    location = source(
+        request_log=[request(time=datetime(2022, 8, 2, 10))],
+        statement_lines=[
+            *statement_file(DUE, LINE),
+            *statement_file(corrected, LINE.replace("|100|", "|90|")),
+            *statement_file("2022/08/06/statement_20220805.txt"),
+        ],
+    )
+    for day, at_bank in (3, 100), (6, 90), (3, 100):
+        rows = month_to_date_run(spark, location, run_date=date(2022, 8, day), out_dir=out_dir)
+        assert rows_of(rows, "log_id", "bank_amount") == [("CDM1", at_bank)]
+
+
 @pytest.mark.parametrize("job", [tracker_backfill, card_limit_backfill, summary_backfill])
 def test_backfill_of_one_date_leaves_the_others_alone(spark, source, out_dir, job):
     job(spark, source(request_log=[request(), request(time=at(days=1))]), out_dir=out_dir)

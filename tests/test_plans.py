@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books
 from cashtally.functions.times import Period
-from cashtally.plans.credits.replenishments import credited_requests
 from cashtally.plans.reports.reconciliation import reconcile
 from cashtally.plans.reports.summaries import bank_totals, request_log_summary
 from cashtally.sources.tables import DATE_PARTITION
@@ -47,11 +46,20 @@ def test_report_date_reaches_the_scan_below_the_removal_of_copies(books, plan_of
 
 def test_reconciliation_shuffles_each_table_by_id_once_and_broadcasts_only_a_sieve(books, plan_of):
     plan = plan_of(reconcile(books, MONTH))
-    assert len(re.findall(r"hashpartitioning\(log_id#\d+, 8\)", plan)) == 5
+    assert len(re.findall(r"hashpartitioning\(log_id#\d+, stray#\d+, 8\)", plan)) == 5
     assert len(re.findall(r"\(\d+\) BroadcastExchange", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_rows_without_an_id_are_spread_and_start_no_second_plan(books, plan_of):
+    ledger = books.table("wallet_ledger")
+    strays = ledger.withColumn("unique_identification_no", F.lit(None).cast("string"))
+    strays = strays.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy")
+    plan = plan_of(reconcile(books.with_tables(wallet_ledger=ledger.union(strays)), MONTH))
+    assert len(re.findall(r"hashpartitioning\(log_id#\d+, stray#\d+, 8\)", plan)) == 5
+    assert "LeftAnti" not in plan
+
+
 def test_reconciliation_never_broadcasts_the_statement_on_an_estimate(spark, plan_of):
     plan = plan_of(reconcile(Books(spark, sample_dir("sf0.01")), MONTH))
     assert re.findall(r"(\w+Join)\nLeft keys .*ref_no", plan) == ["SortMergeJoin"]
@@ -59,7 +67,7 @@ def test_reconciliation_never_broadcasts_the_statement_on_an_estimate(spark, pla
 
 def test_report_on_one_day_leaves_most_of_the_request_log_behind(books):
     log = books.table("request_log")
-    assert 0 < credited_requests(books, Period.day(DAY), log).count() < log.count() / 20
+    assert 0 < books.credited_requests(Period.day(DAY), log).count() < log.count() / 20
 
 
 def test_source_partitioned_by_date_is_only_opened_where_needed(spark, messy, tmp_path):
