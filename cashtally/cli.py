@@ -10,15 +10,19 @@ from decimal import Decimal, InvalidOperation
 
 from cashtally.books import Books
 from cashtally.catalog import Job, all_jobs
-from cashtally.jobs.landing import MissingStatementError
+from cashtally.jobs.landing import MissingStatementError, UnreadableStatementError
 from cashtally.profile import DEFAULT_PROFILE, Profile
 from cashtally.session import build_session
 from cashtally.sinks.catalog import publish
 from cashtally.sinks.tables import store
 from cashtally.sources.archive import Archive
-from cashtally.sources.statements import TEXT_SUFFIX
+from cashtally.sources.statements import TEXT_SUFFIX, Layout
 from cashtally.sources.tables import SchemaError
-from cashtally.streaming.runner import Pace
+from cashtally.streaming.runner import ChangedParametersError, Pace
+
+_REFUSALS = (MissingStatementError, UnreadableStatementError, SchemaError, ChangedParametersError)
+# The jobs in these packages build on what their earlier runs have stored.
+_STATEFUL = ("cashtally.jobs.", "cashtally.streaming.")
 
 _DAYS_AGO = {"today": 0, "yesterday": 1}
 
@@ -68,10 +72,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     archive = Archive(options.archive, options.suffix) if options.archive else None
-    books = Books(spark, options.source, options.profile, archive=archive)
+    layout = Layout(options.prefix, options.subfolder)
+    books = Books(spark, options.source, options.profile, archive=archive, layout=layout)
     try:
         result = job(spark, books, **{name: getattr(options, name) for name in parameters})
-    except (MissingStatementError, SchemaError) as error:
+    except _REFUSALS as error:
         print(f"cashtally: {error}", file=sys.stderr)
         return 1
     if options.out_dir and "out_dir" not in parameters:
@@ -89,11 +94,16 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="folder of Parquet tables, or catalog:DATABASE")
-        command.add_argument("--out", dest="out_dir", help="folder for the stored tables")
+        keeps_state = job.__module__.startswith(_STATEFUL)
+        command.add_argument(
+            "--out", dest="out_dir", required=keeps_state, help="folder for the stored tables"
+        )
         command.add_argument("--table", metavar="NAME", help="catalog table for the result")
         command.add_argument("--append", action="store_true", help="add to that table")
         command.add_argument("--archive", help="folder tree of statement files")
         command.add_argument("--suffix", default=TEXT_SUFFIX, help="of those files: .txt or .xlsx")
+        command.add_argument("--prefix", default=Layout.prefix, help="of their names")
+        command.add_argument("--subfolder", default="", help="between the day's folder and them")
         command.add_argument(
             "--profile", type=Profile.load, default=DEFAULT_PROFILE, help="TOML file of codes"
         )

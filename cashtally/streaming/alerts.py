@@ -56,6 +56,7 @@ def stream_uncredited_alerts(
         name="uncredited_alerts",
         out_dir=output_dir(spark, out_dir),
         pace=pace,
+        books=books,
         reach=grace,
     ).drop("report_date")
 
@@ -98,4 +99,6 @@ def stream_card_limit_alerts(
         name="card_limit_alerts",
         out_dir=output_dir(spark, out_dir),
         pace=pace,
+        books=books,
+        amount_limit=amount_limit,
     )

@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashtally.books import Books
 from cashtally.functions.times import DAY
 from cashtally.operators.joins import narrow_to
 from cashtally.sinks.tables import BatchTable, PartitionedTable
@@ -91,12 +92,15 @@ def keep_derived(
     name: str,
     out_dir: str,
     pace: Pace,
+    books: Books,
     reach: timedelta = timedelta(0),
+    **parameters: object,
 ) -> DataFrame:
     """Keep table `name` equal to `derive` of all events so far, and return it.
 
     Events and derived rows both have the columns `keys` and a non-null `report_date`. After each
-    batch only its keys, on the dates within its `reach`, are derived again.
+    batch only its keys, on the dates within its `reach`, are derived again. `parameters` are those
+    that `derive` depends on.
     """
     journal = Journal.like(events, out_dir, name, keys, reach)
     table = PartitionedTable.like(derive(journal.table.read([])), out_dir, name, "report_date")
@@ -105,5 +109,5 @@ def keep_derived(
         arrival = journal.take_in(batch, batch_id)
         arrival.restate(table, derive(arrival.events))
 
-    pace.run(events.writeStream.foreachBatch(handle), table.path)
+    pace.run(events.writeStream.foreachBatch(handle), table.path, books, reach=reach, **parameters)
     return table.read()

@@ -49,6 +49,7 @@ def stream_reconciliation(
     rows = stack(*(streams.table(name).select(F.struct("*").alias(name)) for name in TABLES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        books.refresh(TABLES)
         if batch_id == 0:
             store_reconciliation(books, period, out_dir)
             return
@@ -57,7 +58,8 @@ def stream_reconciliation(
             new = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in TABLES}
             refresh_reconciliation(books, books.with_tables(**new), period, out_dir)
 
-    pace.run(rows.writeStream.foreachBatch(handle), f"{out_dir}/running_reconciliation")
+    writer, path = rows.writeStream.foreachBatch(handle), f"{out_dir}/running_reconciliation"
+    pace.run(writer, path, books, first_date=first_date, last_date=last_date)
     return stored_reconciliation(spark, out_dir)
 
 
@@ -99,7 +101,7 @@ def stream_request_bank_match(
         ]
         run_together(spark, writes)
 
-    pace.run(events.writeStream.foreachBatch(handle), matches.path)
+    pace.run(events.writeStream.foreachBatch(handle), matches.path, books, tolerance=tolerance)
     return stack(matches.read(), waiting.read()).drop("report_date", "batch_id")
 
 

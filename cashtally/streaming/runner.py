@@ -1,14 +1,22 @@
 """Starting streams and running them to their end."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import timedelta
+from decimal import Decimal
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cashtally import files
 from cashtally.books import Books
 from cashtally.sources.tables import stream_table
 
 
+class ChangedParametersError(ValueError):
+    """A stream's stored results were made with other parameters than it is given now."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes in files: at most `max_files` per source and batch.
@@ -29,8 +37,15 @@ class Pace:
         }
         return books.with_tables(**streams)
 
-    def run(self, writer: DataStreamWriter, table_path: str) -> None:
-        """Run a stream to its end, with its checkpoint beside the table that it feeds."""
+    def run(
+        self, writer: DataStreamWriter, table_path: str, books: Books, **parameters: object
+    ) -> None:
+        """Run a stream to its end, with its checkpoint beside the table that it feeds.
+
+        What is stored depends on the books' profile and on `parameters`, so a stream is only ever
+        resumed with those that it was started with.
+        """
+        _hold_to(books.spark, f"{table_path}.parameters", asdict(books.profile) | parameters)
         if self.every:
             writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
         else:
@@ -43,3 +58,18 @@ class Pace:
 
 
 CATCH_UP = Pace()
+
+
+def _hold_to(spark: SparkSession, path: str, parameters: dict[str, object]) -> None:
+    """Record the parameters at a stream's first start, and compare them at every later one."""
+
+    def as_text(value: object) -> str:
+        return f"{value.normalize():f}" if isinstance(value, Decimal) else str(value)
+
+    given = {name: as_text(value) for name, value in parameters.items()}
+    if not files.exists(spark, path):
+        files.write_text(spark, path, json.dumps(given, indent=2))
+    recorded = json.loads(files.read_text(spark, path))
+    changes = [f"{name} was {old}" for name, old in recorded.items() if given.get(name) != old]
+    if changes:
+        raise ChangedParametersError(f"{', '.join(changes)}; start anew in another output folder")

@@ -26,7 +26,7 @@ def stream_statement_landing(
     """
     books = Books.open(spark, source)
     if books.archive:
-        arriving = books.archive.stream(spark, pace.max_files)
+        arriving = books.archive.stream(spark, books.layout, pace.max_files)
     else:
         arriving = pace.streaming(books, "statement_lines").statement_lines()
     path = f"{output_dir(spark, out_dir)}/statement_intake"
@@ -39,7 +39,8 @@ def stream_statement_landing(
         "reason",
         first_of({"landed": valid, HEADER: F.col("reason") == HEADER}, "rejected").alias("kind"),
     )
-    pace.run(lines.writeStream.format("parquet").partitionBy("kind").option("path", path), path)
+    writer = lines.writeStream.format("parquet").partitionBy("kind").option("path", path)
+    pace.run(writer, path, books, file_names=books.layout.stem)
 
     stored = spark.read.schema(lines.schema).parquet(path)
     return stored.groupBy("file_path").agg(
@@ -72,5 +73,5 @@ def stream_statement_dedupe(
             fresh = spread_join(fresh, seen, DEPOSIT_KEY, "anti", nulls_match=True)
         table.append(fresh, batch_id)
 
-    pace.run(rows.writeStream.foreachBatch(pass_on), table.path)
+    pace.run(rows.writeStream.foreachBatch(pass_on), table.path, books)
     return table.read().select(*STATEMENT_COLUMNS, "deposit_second")

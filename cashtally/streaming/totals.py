@@ -4,8 +4,6 @@ A streaming aggregation hands on the whole totals of the groups that changed, no
 storing a batch twice does no harm.
 """
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +13,11 @@ from cashtally.functions.money import difference, total, total_or_zero
 from cashtally.functions.times import ALL_DATES, HOUR, floor_time, month_of
 from cashtally.operators.dedupe import first_per_group
 from cashtally.operators.joins import stack
-from cashtally.plans.wallets.owners import with_owners
-from cashtally.session import materialize, output_dir
+from cashtally.session import output_dir
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.streaming.journal import Journal
 from cashtally.streaming.runner import CATCH_UP, Pace
 
-_AGENT_BUCKETS = 16
 _TRACKER_COLUMNS = """
     report_date date, request_count bigint, net_amount decimal(38,2), bank_count bigint,
     bank_amount decimal(38,2), diff_bank decimal(38,2), batch_id bigint, month date
@@ -50,51 +46,10 @@ def stream_request_summary(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.upsert(changed, *keys)
 
-    pace.run(hours.writeStream.outputMode("update").foreachBatch(upsert), table.path)
+    pace.run(hours.writeStream.outputMode("update").foreachBatch(upsert), table.path, books)
     return table.read().drop("month")
 
 
-def stream_client_recharges(
-    spark: SparkSession, source: Source, *, pace: Pace = CATCH_UP, out_dir: str | None = None
-) -> DataFrame:
-    """Keep each agent's recharge total current; unknown wallets count under a null agent.
-
-    The stream totals by wallet first, so a busy wallet is looked up once per batch. Each owner's
-    share of the wallet totals is stored, and the agents' totals follow from those shares.
-    The client table is read at each start, whose first batch moves all totals to today's owners.
-    """
-    books = pace.streaming(Books.open(spark, source), "wallet_ledger")
-    books = books.with_tables(client_dim=materialize(books.table("client_dim")))
-    out_dir = output_dir(spark, out_dir)
-    wallets = (
-        books.recharges()
-        .groupBy("wallet_id")
-        .agg(
-            F.count("*").alias("recharge_rows"),
-            total_or_zero("credit_amount").alias("recharge_amount"),
-            F.max("credit_time").alias("last_recharge"),
-        )
-    )
-    layout = _per_owner(wallets, books)
-    shares = PartitionedTable.like(layout, out_dir, "wallet_recharges", "bucket")
-    agents = PartitionedTable.like(_per_agent(layout), out_dir, "client_recharges", "bucket")
-
-    @cache
-    def reassign_once() -> None:
-        if buckets := shares.partitions():
-            so_far = shares.read().select(*wallets.columns).distinct()
-            shares.rewrite(_per_owner(so_far, books), buckets)
-            agents.replace_partitions(_per_agent(shares.read()), buckets)
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        reassign_once()
-        touched = shares.upsert(_per_owner(changed, books), "retailer_id", "wallet_id")
-        agents.replace_partitions(_per_agent(shares.read(touched)))
-
-    pace.run(wallets.writeStream.outputMode("update").foreachBatch(upsert), agents.path)
-    return agents.read().drop("bucket")
-
-
 def stream_bank_tracker(
     spark: SparkSession, source: Source, *, pace: Pace = CATCH_UP, out_dir: str | None = None
 ) -> DataFrame:
@@ -127,23 +82,10 @@ def stream_bank_tracker(
         )
         tracker.upsert(_with_changes(tracker.read(), changes, batch_id), "report_date")
 
-    pace.run(stack(requests, statement).writeStream.foreachBatch(handle), tracker.path)
+    pace.run(stack(requests, statement).writeStream.foreachBatch(handle), tracker.path, books)
     return tracker.read().drop("batch_id", "month")
 
 
-def _per_owner(wallets: DataFrame, books: Books) -> DataFrame:
-    bucket = F.pmod(F.hash("retailer_id"), _AGENT_BUCKETS)
-    return with_owners(wallets, books).withColumn("bucket", bucket)
-
-
-def _per_agent(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("bucket", "retailer_id").agg(
-        tally("recharge_rows").alias("recharge_rows"),
-        total("recharge_amount").alias("recharge_amount"),
-        F.max("last_recharge").alias("last_recharge"),
-    )
-
-
 def _counted(bank_rows: DataFrame, sign: int) -> DataFrame:
     """The deposits among `bank_rows`, as changes that add them to the tracker or take them out."""
     deposits = first_per_group(bank_rows, ["report_date", *DEPOSIT_KEY], DEPOSIT_ORDER[:2])

@@ -58,8 +58,8 @@ def test_date_range_must_be_named(capsys):
     assert "required: --first-date" in capsys.readouterr().err
 
 
-def test_missing_statement_is_reported_in_one_line(spark, source, capsys):
-    assert main(["daily_run", source(), "--run-date", "2022-08-09"]) == 1
+def test_missing_statement_is_reported_in_one_line(spark, source, out_dir, capsys):
+    assert main(["daily_run", source(), "--run-date", "2022-08-09", "--out", out_dir]) == 1
     assert "no statement for 2022-08-08 came on 2022-08-09" in capsys.readouterr().err
 
 
@@ -67,3 +67,10 @@ def test_unreadable_option_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["card_limit_replay", "anywhere", "--amount-limit", "plenty"])
     assert "invalid amount value" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["daily_run", "stream_request_summary"])
+def test_job_that_keeps_state_needs_an_output_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        main([job, "anywhere"])
+    assert "required: --out" in capsys.readouterr().err

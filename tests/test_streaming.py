@@ -1,23 +1,29 @@
 """Streams end in the same state whatever the order of arrival, across stops and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from cashtally.books import Books
 from cashtally.catalog import all_jobs
 from cashtally.definitions import definition
 from cashtally.sinks.tables import PartitionedTable
-from cashtally.streaming.alerts import stream_uncredited_alerts
-from cashtally.streaming.runner import Pace
+from cashtally.sources.schemas import TABLES
+from cashtally.streaming.alerts import stream_card_limit_alerts, stream_uncredited_alerts
+from cashtally.streaming.matching import stream_reconciliation, stream_request_bank_match
+from cashtally.streaming.recharges import stream_client_recharges
+from cashtally.streaming.runner import CATCH_UP, ChangedParametersError, Pace
 from cashtally.streaming.statements import stream_statement_dedupe
-from cashtally.streaming.totals import stream_request_summary
+from cashtally.streaming.totals import stream_bank_tracker, stream_request_summary
 from tests.support.compare import assert_as_defined, rows_of, run_sql
 from tests.support.messy import messy_tables
-from tests.support.tables import at, bank_row, deliver, ledger_entry, request
+from tests.support.tables import DAY, at, bank_row, deliver, ledger_entry, listing, request
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -34,16 +40,22 @@ def after_restarts(spark, tmp_path_factory):
             raise ConnectionError("stopped between the write and its commit")
         return written
 
+    def dying_within_a_file(location):
+        """Landing writes through Spark's own sink, so there a task is made to fail."""
+        books = CATCH_UP.streaming(Books(spark, location), "statement_lines")
+        text = F.when(F.col("line_no") > 3, F.raise_error("stopped")).otherwise(F.col("line_text"))
+        lines = books.table("statement_lines").withColumn("line_text", text)
+        return books.with_tables(statement_lines=lines)
+
     def run(name, folder):
         job, out_dir = STREAMS[name], str(folder / "out")
         location = deliver(folder, **{table: rows[::2] for table, rows in tables.items()})
         job(spark, location, out_dir=out_dir)
         deliver(folder, **{table: rows[1::2] for table, rows in tables.items()})
-        if name != "stream_statement_landing":
-            doomed.add(out_dir)
-            with pytest.raises(StreamingQueryException):
-                job(spark, location, out_dir=out_dir)
-            doomed.remove(out_dir)
+        doomed.add(out_dir)
+        with pytest.raises(StreamingQueryException):
+            job(spark, dying_within_a_file(location), out_dir=out_dir)
+        doomed.remove(out_dir)
         return location, job(spark, location, out_dir=out_dir).toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
@@ -108,3 +120,73 @@ def test_late_credit_from_the_next_date_withdraws_an_alert(spark, source, out_di
     assert stream_uncredited_alerts(spark, location, out_dir=out_dir).count() == 1
     source(wallet_ledger=[ledger_entry(time=at(ten_to_midnight + 1800))])
     assert stream_uncredited_alerts(spark, location, out_dir=out_dir).isEmpty()
+
+
+def test_file_added_to_a_catalog_table_reaches_the_reconciliation(spark, source, out_dir):
+    location = source(request_log=[request("CDM1")])
+    spark.sql("CREATE DATABASE growing")
+    for name in TABLES:
+        spark.catalog.createTable(f"growing.{name}", f"{location}/{name}.parquet")
+    stream_reconciliation(spark, "catalog:growing", out_dir=out_dir)
+    source(request_log=[request("CDM2", 70, ref_no="R2")], bank_statement=[bank_row("R1", 90)])
+    current = stream_reconciliation(spark, "catalog:growing", out_dir=out_dir)
+    assert rows_of(current, "log_id", "diff_bank") == [("CDM1", 10), ("CDM2", 70)]
+    assert_as_defined(current, "transaction_reconciliation", location)
+    with pytest.raises(ChangedParametersError, match="last_date was 2022-07-31"):
+        stream_reconciliation(spark, location, last_date=date(2022, 8, 31), out_dir=out_dir)
+
+
+def test_alerts_resume_only_with_the_limit_that_they_began_with(spark, source, out_dir):
+    def alerts(limit, *deposits):
+        location = source(request_log=[request("CDM1", cash, at(s)) for cash, s in deposits])
+        options = {"amount_limit": Decimal(limit), "out_dir": out_dir}
+        return rows_of(stream_card_limit_alerts(spark, location, **options))
+
+    assert alerts("150", (100, 1), (50, 2), (5, 3)) == [("K1", DAY, at(3), 155, 155)]
+    assert alerts("150.00", (1, 0)) == [("K1", DAY, at(2), 151, 156)]
+    with pytest.raises(ChangedParametersError, match="amount_limit was 150"):
+        alerts("100")
+
+
+def test_batch_stores_only_its_own_agents_until_old_versions_are_dropped(
+    spark, source, out_dir, monkeypatch
+):
+    def stored_rows():
+        return spark.read.parquet(f"{out_dir}/client_recharges").count()
+
+    location = source(
+        client_dim=[listing(f"C{n}", f"W{n}") for n in range(50)],
+        wallet_ledger=[ledger_entry(wallet=f"W{n}") for n in range(50)],
+    )
+    stream_client_recharges(spark, location, out_dir=out_dir)
+    source(wallet_ledger=[ledger_entry(amount=1), ledger_entry(wallet="unknown")])
+    stream_client_recharges(spark, location, out_dir=out_dir)
+    assert stored_rows() == 52
+
+    monkeypatch.setattr("cashtally.sinks.tables._MOST_BATCH_FOLDERS", 2)
+    for amount in (2, None):
+        source(wallet_ledger=[ledger_entry(amount=amount, time=at(amount or 0))])
+    totals = stream_client_recharges(spark, location, pace=Pace(max_files=1), out_dir=out_dir)
+    expected = [(None, 1, 100, at()), ("C0", 1, 100, at()), ("C1", 4, 103, at(2))]
+    assert rows_of(totals)[:3] == expected
+    assert stored_rows() == 52
+
+
+def test_partners_may_be_exactly_an_hour_apart(spark, source):
+    cash = [bank_row("R1", 90, at(-3600)), bank_row("R2", 80, at(3600.000001)), bank_row(None)]
+    location = source(request_log=[request(), request("CDM2", ref_no="R2")], bank_statement=cash)
+    matched = stream_request_bank_match(spark, location)
+    assert rows_of(matched, "reference", "difference", "outcome") == [
+        ("R1", 10, "matched"),
+        ("R2", -80, "bank_only"),
+        ("R2", 100, "request_only"),
+    ]
+
+
+def test_smaller_bank_row_that_comes_later_displaces_the_counted_one(spark, source, out_dir):
+    logged = [request(status=status) for status in "SFP"]
+    location = source(request_log=logged, bank_statement=[bank_row("R2", 70)])
+    stream_bank_tracker(spark, location, out_dir=out_dir)
+    source(bank_statement=[bank_row("R1", 60, at(0.5))])
+    tracker = stream_bank_tracker(spark, location, out_dir=out_dir)
+    assert rows_of(tracker) == [(DAY, 3, 200, 1, 60, 140)]
