@@ -8,6 +8,7 @@ position, and falls back to shorter ones or steps back where neighbours are inco
 
 import base64
 import os
+import struct
 import sys
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from itertools import pairwise
@@ -17,17 +18,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from cashtally.llm.batches import annotate
+from cashtally.llm.pretokens import Splitter
 from cashtally.llm.words import joined_bytes
 
-# The published rule that cuts a text into pre-tokens, which are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# How many characters after a pre-token can decide where that pattern ends it.
-SPLIT_LOOKAHEAD = 2
-
 ID_BYTES = 4
 _NEVER = sys.maxsize
 _MEMO_ENTRIES = 1 << 19
@@ -58,20 +54,21 @@ class BytePairCodec:
     """Translates between texts and token ids, packed as little-endian unsigned 32-bit integers.
 
     Inside, a token is the Latin-1 reading of its bytes, since the automaton matches characters.
+    It is only ever walked from the current position, to find how long a match there can be.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([code]) not in ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.splitter = regex.compile(SPLIT_PATTERN)
+        self.splitter = Splitter()
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
-        self._automaton.make_automaton()
+        self._longest_token = max(map(len, self._ranks))
         self._histories = _Memo(self._merge_history)
         self._compatible = _Memo(self._stay_apart)
-        self._encoded = _Memo(self._backtrack)
+        self.encode_piece: Callable[[str], bytes] = _Memo(self._backtrack).__getitem__
 
     @classmethod
     def load(cls, path: str | Path) -> "BytePairCodec":
@@ -79,13 +76,17 @@ class BytePairCodec:
         lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. The names of special tokens are ordinary text."""
-        return b"".join(self.encode_pieces(self.splitter.findall(text)))
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each text. The names of special tokens are ordinary text."""
+        split = self.splitter.split(texts)
+        parts = pa.ListArray.from_arrays(split.bounds, self.encode_pieces(split.pieces))
+        return pc.binary_join(parts, b"")
 
-    def encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
-        """The packed ids of each pre-token."""
-        return list(map(self._encoded.__getitem__, pieces))
+    def encode_pieces(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each pre-token. Python sees each distinct one once."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.encode_piece, distinct)), pa.binary()).take(coded.indices)
 
     def spellings(self) -> pa.BinaryArray:
         """The bytes of each id, null for an unused one, and a last null for all larger ids."""
@@ -101,24 +102,21 @@ class BytePairCodec:
         data, ranks, compatible = piece.encode().decode("latin-1"), self._ranks, self._compatible
         if data in ranks:
             return ranks[data].to_bytes(ID_BYTES, "little")
-        longest = [1] * (len(data) + 1)
-        for last, size in self._automaton.iter(data):
-            longest[last + 1 - size] = size
-
-        tokens, position, size = [""], 0, longest[0]
+        walk, reach = self._automaton.longest_prefix, self._longest_token
+        tokens, dead_ends, position, size = [""], set(), 0, walk(data[:reach])
         while position < len(data):
+            end = position + size
+            token = data[position:end]
+            if token in ranks and compatible[tokens[-1], token] and end not in dead_ends:
+                tokens.append(token)
+                position, size = end, walk(data[end : end + reach])
+                continue
             if not size:
-                longest[position] = 0
+                dead_ends.add(position)
                 size = len(tokens.pop())
                 position -= size
-            elif longest[end := position + size]:
-                token = data[position:end]
-                if token in ranks and compatible[tokens[-1], token]:
-                    tokens.append(token)
-                    position, size = end, longest[end]
-                    continue
             size -= 1
-        return b"".join([ranks[token].to_bytes(ID_BYTES, "little") for token in tokens[1:]])
+        return struct.pack(f"<{len(tokens) - 1}I", *map(ranks.get, tokens[1:]))
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Replay the merges of two neighbours in rank order, and see if one across them wins."""
@@ -164,8 +162,8 @@ def encode(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id
     """
 
     def compute(texts: pa.Array) -> dict:
-        tokens = [codec.encode(text or "") for text in texts.to_pylist()]
-        return {"n_tokens": [len(ids) // ID_BYTES for ids in tokens], "tokens": tokens}
+        tokens = codec.encode(texts)
+        return {"n_tokens": pc.binary_length(tokens).to_numpy() // ID_BYTES, "tokens": tokens}
 
     return annotate(docs, compute, "n_tokens long, tokens binary", keep)
 

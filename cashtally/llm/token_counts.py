@@ -8,15 +8,19 @@ their ancestors change.
 
 from collections import deque
 from collections.abc import Iterable, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashtally.llm.arrays import owners_of, sums_of
 from cashtally.llm.batches import annotate
-from cashtally.llm.bpe import ID_BYTES, SPLIT_LOOKAHEAD, BytePairCodec
+from cashtally.llm.bpe import ID_BYTES, BytePairCodec
+from cashtally.llm.pretokens import SPLIT_LOOKAHEAD
 from cashtally.llm.spans import regex_matches
 
 LEAF_PIECES = 16
@@ -105,8 +109,13 @@ def count_tokens(
     """
 
     def compute(texts: pa.Array) -> dict:
-        splits = (codec.splitter.findall(text or "") for text in texts.to_pylist())
-        return _columns([SegmentTree.over(_leaves(own, LEAF_PIECES, codec)) for own in splits])
+        pieces, lengths, bounds = codec.splitter.split(texts)
+        tokens = pc.binary_length(codec.encode_pieces(pieces)).to_numpy() // ID_BYTES
+        places = np.arange(len(pieces)) - bounds[owners_of(bounds)]
+        runs = np.append(np.flatnonzero(places % LEAF_PIECES == 0), len(pieces))
+        leaves = list(zip(sums_of(lengths, runs).tolist(), sums_of(tokens, runs).tolist()))
+        shares = pairwise(np.searchsorted(runs, bounds))
+        return _columns([SegmentTree.over(leaves[start:end]) for start, end in shares])
 
     return annotate(docs, compute, _TREE_FIELDS, keep)
 
@@ -125,10 +134,11 @@ def apply_edits(
 
     def compute(*columns: pa.Array) -> dict:
         texts, trees, n_edits, n_recounted = [], [], [], []
-        for text, char_sums, token_sums, listed in zip(*(own.to_pylist() for own in columns)):
-            edits = _applicable(listed or [], len(text or ""))
+        for old_text, *sums, listed in zip(*columns):
+            text = old_text.as_py()
+            edits = _applicable(listed.as_py() or [], len(text or ""))
             text = _edited(text or "", edits) if edits else text
-            tree = SegmentTree(char_sums, token_sums)
+            tree = SegmentTree(*(own.values.to_numpy().tolist() for own in sums))
             patches = _recount(tree, text, edits, codec)
             texts.append(text)
             trees.append(tree.patched(patches))
@@ -159,7 +169,7 @@ def _recount(tree: SegmentTree, text: str, edits: list[Edit], codec: BytePairCod
     while pending:
         leaf, boundary = max((leaf, boundary), tree.locate(pending[0].start - SPLIT_LOOKAHEAD))
         first, position, pieces = leaf, boundary + shift, []
-        scanner = codec.splitter.finditer(text, position)
+        scanner = codec.splitter.pattern.finditer(text, position)
         while leaf == first or boundary < edited_until or position != boundary + shift:
             boundary += tree.char_sums[tree.width + leaf]
             leaf += 1
@@ -176,7 +186,7 @@ def _recount(tree: SegmentTree, text: str, edits: list[Edit], codec: BytePairCod
 
 
 def _leaves(pieces: list[str], per_leaf: int, codec: BytePairCodec) -> list[Leaf]:
-    runs = zip(batched(pieces, per_leaf), batched(codec.encode_pieces(pieces), per_leaf))
+    runs = zip(batched(pieces, per_leaf), batched(map(codec.encode_piece, pieces), per_leaf))
     return [(len("".join(run)), len(b"".join(ids)) // ID_BYTES) for run, ids in runs]
 
 

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from cashtally.llm.bpe import SPLIT_PATTERN, tokenizer_file
+from cashtally.llm.bpe import tokenizer_file
+from cashtally.llm.pretokens import SPLIT_PATTERN
 from cashtally.llm.queries import RANKS_FILE
 from tests.support.tables import sample_dir
 

@@ -2,6 +2,7 @@
 
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +26,10 @@ def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def encoded(codec, *texts):
+    return codec.encode(pa.array(texts, pa.string())).to_pylist()
+
+
 def test_round_trip_agrees_with_merging(strained, tmp_path):
     long_ones = ["ab" * 100_000, " " * 5000 + "x", "7" * 20_001]
     rows = numbered(long_ones + ODD_TEXTS) + sample_rows("sf0.001", "documents", "doc_id", "text")
@@ -38,7 +43,15 @@ def test_round_trip_agrees_with_merging(strained, tmp_path):
 @settings(max_examples=300)
 @given(st.text("aeinrst'ßé語🙂01.- \n\t\0", max_size=60))
 def test_any_text_is_encoded_as_by_merging(codec, text):
-    assert codec.encode(text) == packed(public_encoder().encode_ordinary(text))
+    assert encoded(codec, text) == [packed(public_encoder().encode_ordinary(text))]
+
+
+@settings(max_examples=1000)
+@given(st.lists(st.text("'''strevmldé7²!  \n\xa0", max_size=12)))
+def test_batch_is_cut_as_the_pattern_cuts_each_text(codec, texts):
+    pieces, _, bounds = codec.splitter.split(pa.array(texts, pa.string()))
+    cut = pa.ListArray.from_arrays(bounds, pieces).to_pylist()
+    assert cut == list(map(codec.splitter.pattern.findall, texts))
 
 
 @settings(max_examples=150)
@@ -50,13 +63,12 @@ def test_ranks_in_any_order_and_unreachable_tokens_are_reproduced(tokens, texts)
     spellings = [*(bytes([code]) for code in range(256)), *map(str.encode, tokens)]
     ranks = {spelling: rank for rank, spelling in enumerate(spellings)}
     own, merging = BytePairCodec(ranks), merging_encoder(ranks)
-    for text in texts:
-        assert own.encode(text) == packed(merging.encode_ordinary(text))
+    assert encoded(own, *texts) == [packed(merging.encode_ordinary(text)) for text in texts]
 
 
 def test_only_whole_known_ids_are_decoded(spark, codec):
     cut_off, unknown = b"\1\0\0", packed([1, 2**32 - 1])
-    tokens = [codec.encode("héllo"), b"", None, cut_off, unknown, codec.encode("x")]
+    tokens = [*encoded(codec, "héllo", ""), None, cut_off, unknown, *encoded(codec, "x")]
     rows = spark.createDataFrame(enumerate(tokens), "doc_id long, tokens binary").coalesce(1)
     decoded = [text for _, text in rows_of(decode(rows, codec))]
     assert decoded == ["héllo".encode(), b"", None, None, None, b"x"]
