@@ -6,6 +6,8 @@ Every byte is a piece, so every word has a segmentation.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import batched
+from math import exp, inf, log1p
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,10 @@ from cashtally.llm.arrays import owners_of
 from cashtally.llm.words import joined_bytes
 
 _SPACE_MARK = "▁"
+# Words advance side by side for so many bytes, more than any piece has. Arrays would not pay for
+# the few that are longer.
+_STEPS_ABREAST = 256
+_STEPS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -115,7 +121,7 @@ class Lattice:
         sizes = self._last - self._first
         by_size = np.argsort(sizes)
         origins, sizes = (self._first if forward else self._last)[by_size], sizes[by_size]
-        finished = np.searchsorted(sizes, np.arange(sizes[-1]), "right")
+        finished = np.searchsorted(sizes, np.arange(min(sizes[-1], _STEPS_ABREAST)), "right")
         direction = 1 if forward else -1
         rows = np.arange(len(self._arcs))[:, None]
         back = -direction * (rows + 1)
@@ -128,4 +134,20 @@ class Lattice:
             paths = totals[previous] + self._weights[arcs]
             best = paths.max(axis=0)
             totals[nodes] = best + np.log(np.exp(paths - best).sum(axis=0))
+        for origin, size in zip(origins[sizes > _STEPS_ABREAST], sizes[sizes > _STEPS_ABREAST]):
+            for steps in batched(range(_STEPS_ABREAST + 1, size + 1), _STEPS_AT_ONCE):
+                nodes = origin + direction * np.array(steps)
+                arcs = self._arcs[rows, nodes + back if forward else nodes]
+                totals[nodes] = _continued(totals[nodes[0] + back[::-1, 0]], self._weights[arcs.T])
         return totals
+
+
+def _continued(recent: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The next totals of one long word. Row i weighs the arcs that reach back 1, 2, ... nodes."""
+    steps, extra = np.nonzero(weights > -np.inf)
+    nodes, totals = steps + len(recent), recent.tolist() + [-inf] * len(weights)
+    arcs = zip(nodes.tolist(), (nodes - extra - 1).tolist(), weights[steps, extra].tolist())
+    for node, previous, weight in arcs:
+        known, path = totals[node], totals[previous] + weight
+        totals[node] = max(known, path) + log1p(exp(-abs(known - path)))
+    return totals[len(recent) :]

@@ -58,6 +58,15 @@ def test_lattice_sums_over_every_segmentation(words):
     assert lattice.expected_counts(counts) == pytest.approx(list(uses.values()))
 
 
+def test_long_word_is_summed_alike_alone_and_abreast(monkeypatch):
+    lattice, counts = Lattice(PIECES, pa.array(["ababé" * 200, "aba", "a" * 255])), np.ones(3)
+    monkeypatch.setattr("cashtally.llm.lattice._STEPS_AT_ONCE", 100)
+    scores, uses = lattice.log_probs(), lattice.expected_counts(counts)
+    monkeypatch.setattr("cashtally.llm.lattice._STEPS_ABREAST", 10_000)
+    assert scores == pytest.approx(lattice.log_probs())
+    assert uses == pytest.approx(lattice.expected_counts(counts))
+
+
 def test_long_word_does_not_underflow():
     (score,) = Lattice(PIECES, pa.array(["b" * 5000])).log_probs()
     assert exp(score) == 0
