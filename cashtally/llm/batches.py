@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,8 +28,6 @@ def map_batches(
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, str(BATCH_BYTES))
-    if "text" in rows.columns:
-        rows = rows.withColumn("text", F.col("text").cast("string"))
     return rows.mapInArrow(transform, schema)
 
 

@@ -70,8 +70,7 @@ def find_personal_data(
 
 def propose_spans(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For each row, the columns `keep` and all candidate `spans` with `votes` and `features`."""
-    text = F.col("text").cast("string")
-    spans = F.concat(*(_candidates(text, kind) for kind in KINDS))
+    spans = F.concat(*(_candidates(F.col("text"), kind) for kind in KINDS))
     return pick(docs, "text", *keep).select(*keep, spans.alias("spans"))
 
 

@@ -86,6 +86,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     ]
 
 
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    tokenized = queries.tokenize_and_verify(docs)
+    assert rows_of(tokenized, "decoded_sha256") == [(sha256("a\ufffdb"),)]
+
+
 def test_length_follows_a_redacted_text_only(spark):
     # The password is made up for the test.
     rows = [(1, "password=made-up-value", "en", "web", 22), (2, "clean", None, None, 99)]
