@@ -20,6 +20,9 @@ from cashtally.session import sieve_words
 
 Keys = str | Sequence[str]
 
+# A sieve as full as this lets about a quarter of the unwanted rows through.
+_MOST_KEYS_PER_WORD = 20
+
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of all frames by column name; columns that a frame lacks are null."""
@@ -61,9 +64,11 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
 def sparse_join(rows: DataFrame, few: DataFrame, on: Keys, how: str) -> DataFrame:
     """A left or anti join of wide rows, most of which have no partner.
 
-    Rows that a sieve shows to have none pass by the shuffle. Both inputs are read twice, so they
-    should be stored tables.
+    Rows that a sieve shows to have none pass by the shuffle, unless the partners are too many for
+    a sieve to tell. Both inputs are read more than once, so they should be stored tables.
     """
+    if few.count() > _MOST_KEYS_PER_WORD * sieve_words(rows.sparkSession):
+        return spread_join(rows, few, on, how)
     words, passes = _bloom_filter(rows, few, on)
     joined = spread_join(rows.join(words, passes, "semi"), few, on, how)
     return stack(rows.join(words, passes, "anti"), joined)
