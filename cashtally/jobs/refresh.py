@@ -1,25 +1,36 @@
-"""Keeping a stored four-way reconciliation current without rebuilding all of it."""
+"""Keeping a stored four-way reconciliation current without rebuilding all of it.
+
+The rows that the reconciliation reads are filed beside it as they arrive, under a hash of each key
+by which they may be needed. A refresh never returns to the sources: it looks up the ids that a
+batch affects and their rows, so its work follows the batch. Two keys with one hash are merely
+recomputed together.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashtally import defaults
-from cashtally.books import DEPOSIT_KEY, Books, Source, with_deposit_second
-from cashtally.functions.times import Period
-from cashtally.operators.joins import narrow_to, stack
-from cashtally.plans.reports.reconciliation import BOOKKEEPING, reconcile
-from cashtally.session import materialize, materialize_all, output_dir, scratch_space
+from cashtally.books import Books, Source
+from cashtally.functions.times import SECOND, Period, floor_time
+from cashtally.operators.joins import stack
+from cashtally.plans.reports.reconciliation import BOOKKEEPING, match_code, reconcile
+from cashtally.session import materialize, output_dir, run_together, scratch_space
+from cashtally.sinks.lookup import LookupTable
 from cashtally.sinks.tables import PartitionedTable
-from cashtally.sources.schemas import ID_COLUMNS, TIME_COLUMNS
+from cashtally.sources.schemas import ID_COLUMNS, TABLES, TIME_COLUMNS
 
+# All that matters of a request row of another date or aggregator, which multiplies replenishments.
+_COUNTED_COLUMNS = ("log_id", "agg_id", "trans_type")
 _STORED_COLUMNS = """
     log_id string, bank_transaction_id string, txn_date date, client_id string,
     replenishment_trans_type string, agg_id string, processing_status string,
     processing_desc string, replenishment_status string, replenishment_reason string,
     bank_card_num string, request_amount decimal(38,2), ledger_amount decimal(38,2),
     replenishment_amount decimal(38,2), bank_amount decimal(38,2), diff_ledger decimal(38,2),
-    diff_replenishment decimal(38,2), diff_bank decimal(38,2), match_id string, activity_date date
+    diff_replenishment decimal(38,2), diff_bank decimal(38,2), match_code bigint,
+    activity_date date
 """
 
 
@@ -42,30 +53,38 @@ def reconciliation_refresh(
     later = {name: books.table(name).where(~known.holds(at)) for name, at in TIME_COLUMNS.items()}
     later["client_dim"] = books.table("client_dim").limit(0)
     store_reconciliation(books.with_tables(**earlier), period, out_dir)
-    return refresh_reconciliation(books, books.with_tables(**later), period, out_dir)
+    return refresh_reconciliation(books.with_tables(**later), 1, period, out_dir)
 
 
 def store_reconciliation(books: Books, period: Period, out_dir: str) -> None:
-    """Replace the stored reconciliation, in the layout that `refresh_reconciliation` works on."""
-    table = _table(books.spark, out_dir)
+    """Start the stored reconciliation anew, with the rows of `books` as its batch 0."""
+    entries, table = _entries(books, period), _table(books.spark, out_dir)
+    writes = [
+        lambda: _inputs(entries, out_dir).restart(entries),
+        lambda: table.replace_partitions(reconcile(books, period), table.partitions()),
+    ]
     with scratch_space(books.spark):
-        table.replace_partitions(reconcile(books, period), table.partitions())
+        run_together(books.spark, writes)
 
 
 def refresh_reconciliation(
-    books: Books, arrivals: Books, period: Period, out_dir: str
+    arrivals: Books, batch_id: int, period: Period, out_dir: str
 ) -> DataFrame:
     """Recompute the ids that newly arrived rows affect, swap them in and return the table.
 
-    `books` holds all rows, the new ones included, and `arrivals` only the new ones.
+    `arrivals` holds only the new rows. Batches count up from 1, and the last may be repeated.
     """
-    table = _table(books.spark, out_dir)
-    with scratch_space(books.spark):
-        ids = materialize(_affected_ids(books, arrivals, period))
-        rows = materialize(reconcile(_books_of(ids, books, period), period))
-        outdated = narrow_to(table.read(), ids)
-        table.replace_keys(ids, rows, table.partitions_of(stack(outdated, rows)))
-    return stored_reconciliation(books.spark, out_dir)
+    spark, entries = arrivals.spark, _entries(arrivals, period)
+    inputs, table = _inputs(entries, out_dir), _table(spark, out_dir)
+    inputs.append(entries, batch_id)
+    with scratch_space(spark):
+        affected = materialize(_affected(inputs, batch_id))
+        books = arrivals.with_tables(**_tables_for(affected, inputs))
+        times = stack(books.requests(period), books.recharges(period))
+        dates = times.selectExpr("to_date(coalesce(log_date_time, credit_time)) AS activity_date")
+        codes = affected.toDF("match_code")
+        table.replace_keys(codes, reconcile(books, period), table.partitions_of(dates))
+    return stored_reconciliation(spark, out_dir)
 
 
 def stored_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -73,38 +92,87 @@ def stored_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:
     return _table(spark, out_dir).read().drop(*BOOKKEEPING)
 
 
-def _affected_ids(books: Books, arrivals: Books, period: Period) -> DataFrame:
-    """The `match_id` of the new rows, and of all whose bank rows or wallet listings they change."""
-    statement, new_rows = (
-        with_deposit_second(side.table("bank_statement", period)) for side in (books, arrivals)
-    )
+def unpacked(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of a source table that travel in a struct column of its name."""
+    return rows.where(F.isnotnull(table)).select(f"{table}.*")
+
+
+def _entries(books: Books, period: Period) -> DataFrame:
+    """What is filed under each `lookup` and `code`: source rows, or the `match_code` of one."""
+    profile = books.profile
+    reported = (F.col("agg_id") == profile.aggregator) & period.holds("log_date_time")
+    log = books.table("request_log").where(reported | profile.service_id)
+    details = (name for name in log.columns if name not in _COUNTED_COLUMNS)
+    rows = {name: books.table(name, period) for name in TIME_COLUMNS}
+    rows["request_log"] = log.withColumns({name: F.when(reported, F.col(name)) for name in details})
+    rows["wallet_ledger"] = rows["wallet_ledger"].where(F.col("comments") == profile.recharge)
+    rows["client_dim"] = books.table("client_dim")
+
+    def filed(lookup: str, table: str, code: Column) -> DataFrame:
+        row = F.struct(*TABLES[table].fieldNames()).alias(table)
+        return rows[table].select(F.lit(lookup).alias("lookup"), code.alias("code"), row)
+
+    def pointing(lookup: str, table: str, key: str) -> DataFrame:
+        known = rows[table].where(F.isnotnull(key))
+        return known.select(F.lit(lookup).alias("lookup"), _code(key), match_code(table))
+
+    return stack(
+        *(filed("rows_of_id", table, match_code(table)) for table in ID_COLUMNS),
+        filed("cash_of_reference", "bank_statement", _code("transaction_id")),
+        filed("cash_of_second", "bank_statement", _second_code()),
+        filed("listings_of_wallet", "client_dim", _code("ret_wallet_id")),
+        pointing("ids_of_reference", "request_log", "ref_no"),
+        pointing("ids_of_wallet", "wallet_ledger", "retailer_wallet_id"),
+    ).withColumn("batch_id", F.lit(0).cast("long"))
+
+
+def _affected(inputs: LookupTable, batch_id: int) -> DataFrame:
+    """The `code` of a batch's own ids, and of all whose bank rows or wallet listings it changes."""
+
+    def new(lookup: str) -> DataFrame:
+        return inputs.read([lookup]).where(F.col("batch_id") == batch_id).select("code")
+
     # A new bank row may displace another in its second, whose request then loses its cash.
-    rivals = narrow_to(statement, new_rows.select(*DEPOSIT_KEY).distinct())
-    references = rivals.selectExpr("transaction_id AS ref_no").dropna().distinct()
-    wallets = arrivals.wallet_listings().select("wallet_id").distinct()
-    touched = stack(
-        narrow_to(books.requests(period), references),
-        arrivals.requests(period),
-        books.credited_requests(period, arrivals.table("request_log")),
-        arrivals.credits(period),
-        arrivals.accepts(period),
-        narrow_to(books.recharges(period), wallets),
+    rivals = unpacked(inputs.find("cash_of_second", new("cash_of_second")), "bank_statement")
+    pointers = stack(
+        inputs.find("ids_of_reference", _codes(rivals, "transaction_id")),
+        inputs.find("ids_of_wallet", new("listings_of_wallet")),
     )
-    return touched.selectExpr("log_id AS match_id").distinct()
+    return stack(new("rows_of_id"), pointers.selectExpr("match_code AS code")).distinct()
+
+
+def _tables_for(ids: DataFrame, inputs: LookupTable) -> dict[str, DataFrame]:
+    """The source tables cut down to what the reconciliation of some ids reads."""
+    own = materialize(inputs.find("rows_of_id", ids).select(*ID_COLUMNS))
+    tables = {name: unpacked(own, name) for name in ID_COLUMNS}
+
+    def listings() -> DataFrame:
+        wallets = _codes(tables["wallet_ledger"], "retailer_wallet_id")
+        return materialize(unpacked(inputs.find("listings_of_wallet", wallets), "client_dim"))
+
+    def statement() -> DataFrame:
+        cash = inputs.find("cash_of_reference", _codes(tables["request_log"], "ref_no"))
+        seconds = unpacked(cash, "bank_statement").select(_second_code())
+        return materialize(unpacked(inputs.find("cash_of_second", seconds), "bank_statement"))
+
+    looked_up = run_together(inputs.spark, [listings, statement])
+    return tables | dict(zip(["client_dim", "bank_statement"], looked_up))
+
+
+def _code(*key: str | Column) -> Column:
+    return F.xxhash64(*key).alias("code")
+
+
+def _codes(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.isnotnull(key)).select(_code(key))
 
 
-def _books_of(ids: DataFrame, books: Books, period: Period) -> Books:
-    """The books cut down to what the reconciliation of `ids` reads."""
+def _second_code() -> Column:
+    return _code(floor_time("transaction_date", SECOND), "cdm_card_num")
 
-    def rows_of(name: str, column: str) -> DataFrame:
-        """Request rows of any date multiply a replenishment, so only they are not cut by date."""
-        rows = books.table(name, None if name == "request_log" else period)
-        return narrow_to(rows, ids.toDF(column))
 
-    tables = materialize_all(*(rows_of(name, column) for name, column in ID_COLUMNS.items()))
-    statement = books.table("bank_statement", period)
-    narrowed = books.with_tables(bank_statement=statement, **dict(zip(ID_COLUMNS, tables)))
-    return narrowed.around(narrowed.requests(period))
+def _inputs(entries: DataFrame, out_dir: str) -> LookupTable:
+    return LookupTable.like(entries, out_dir, "running_reconciliation_inputs", "lookup")
 
 
 def _table(spark: SparkSession, out_dir: str) -> PartitionedTable:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtally import defaults
@@ -12,12 +12,12 @@ from cashtally.functions.times import Period
 from cashtally.operators.joins import spread_join, stack
 from cashtally.operators.salting import Join, per_key, salted_join
 from cashtally.sinks.tables import store
+from cashtally.sources.schemas import ID_COLUMNS
 
-# Not part of the report: the id that a row was matched by, and the day that it belongs to.
-BOOKKEEPING = ("match_id", "activity_date")
+# Not part of the report: a hash of the key that a row was matched by, and its day.
+BOOKKEEPING = ("match_code", "activity_date")
 
 _KEY = ("log_id", "stray")
-_LEDGER_ENTRY = ("retailer_id", "credit_time", "direction")
 _REQUEST_STATE = (
     "ref_no",
     "txn_date",
@@ -53,7 +53,7 @@ def reconcile(books: Books, period: Period) -> DataFrame:
     accepts = books.accepts(period)
     tables = (
         _keyed(requests, *_REQUEST_STATE),
-        _keyed(_listed_recharges(books, period), *_LEDGER_ENTRY),
+        _keyed(_listed_recharges(books, period), "credit_time", "direction"),
         *map(_keyed, (credits, accepts, books.request_counts(period))),
     )
     census = _keyed(stack(requests, recharges, credits, accepts))
@@ -80,11 +80,18 @@ def reconcile(books: Books, period: Period) -> DataFrame:
         difference("request_amount", "ledger_amount").alias("diff_ledger"),
         difference("request_amount", "replenishment_amount").alias("diff_replenishment"),
         difference("request_amount", "transaction_amount").alias("diff_bank"),
-        F.col("log_id").alias("match_id"),
+        F.xxhash64(*_KEY).alias("match_code"),
         F.coalesce("request_date", F.to_date("credit_time")).alias("activity_date"),
     )
 
 
+def match_code(table: str) -> Column:
+    """The `match_code` of the results that a row of one of the operator's tables takes part in."""
+    groups = {"request_log": _REQUEST_STATE, "wallet_ledger": ("transfer_date", "trans_type")}
+    log_id = ID_COLUMNS[table]
+    return F.xxhash64(log_id, _stray(log_id, *groups.get(table, ()))).alias("match_code")
+
+
 def _listed_recharges(books: Books, period: Period) -> DataFrame:
     """The recharges per agent who is listed for their wallet, with the `count` of listings."""
     recharges = (
@@ -97,9 +104,12 @@ def _listed_recharges(books: Books, period: Period) -> DataFrame:
 
 
 def _keyed(rows: DataFrame, *group: str) -> DataFrame:
-    """Complete the `_KEY`. Rows without an id match nothing, and are spread by their `group`."""
-    stray = F.when(F.isnull("log_id"), F.hash("log_id", *group)).otherwise(0)
-    return rows.withColumn("stray", stray)
+    return rows.withColumn("stray", _stray("log_id", *group))
+
+
+def _stray(log_id: str, *group: str) -> Column:
+    """The rest of the `_KEY`. Rows without an id match nothing, and are spread by their `group`."""
+    return F.when(F.isnull(log_id), F.hash(log_id, *group)).otherwise(0)
 
 
 def _match_by_id(
@@ -119,7 +129,7 @@ def _match_by_id(
         total("amount").alias("request_amount"),
         F.to_date(F.min("log_date_time")).alias("request_date"),
     )
-    ledger = listed_recharges.groupBy(*_KEY, *_LEDGER_ENTRY).agg(
+    ledger = listed_recharges.groupBy(*_KEY, "retailer_id", "credit_time", "direction").agg(
         total(multiple("credit_amount", "count")).alias("ledger_amount")
     )
     paid = credits.groupBy(*_KEY, "credit_time").agg(total("credit_amount").alias("paid"))

@@ -78,6 +78,7 @@ class PartitionedTable:
     schema: StructType
     partition: str
     subpartitions: ClassVar[tuple[str, ...]] = ()
+    write_options: ClassVar[dict[str, str]] = {}
 
     @classmethod
     def like(cls, rows: DataFrame, out_dir: str | None, name: str, partition: str) -> Self:
@@ -120,8 +121,7 @@ class PartitionedTable:
         layout = [self.partition, *self.subpartitions]
         seen = Observation()
         (
-            # Rebalancing gathers each partition into few files and splits oversized ones.
-            rows.hint("rebalance", self.partition)
+            self._arranged(rows)
             .observe(
                 seen,
                 F.collect_set(self._label).alias("offered"),
@@ -129,7 +129,7 @@ class PartitionedTable:
             )
             .where(keep)
             .select(*self.schema.fieldNames())
-            .write.option("partitionOverwriteMode", "dynamic")
+            .write.options(partitionOverwriteMode="dynamic", **self.write_options)
             .parquet(self.path, mode="overwrite", partitionBy=layout)
         )
         metrics = seen.get
@@ -183,6 +183,10 @@ class PartitionedTable:
     def _label(self) -> Column:
         return F.col(self.partition).cast("string")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers each partition into few files and splits oversized ones."""
+        return rows.hint("rebalance", self.partition)
+
     def _finish_rewrites(self) -> None:
         for name in files.find(self.spark, f"{self.path}.redo/*"):
             redo = f"{self.path}.redo/{name}"
@@ -241,5 +245,6 @@ class BatchTable(PartitionedTable):
     def _swap_in(self, saved: DataFrame) -> None:
         """A dynamic overwrite would keep the merged batches' folders, so partitions go whole."""
         for value in self.partitions_of(saved):
-            rows = saved.where(F.col(_REAL) & (self._label == value)).drop(self.partition, _REAL)
-            rows.write.parquet(self._folder(value), mode="overwrite", partitionBy="batch_id")
+            rows = self._arranged(saved.where(F.col(_REAL) & (self._label == value)))
+            writer = rows.drop(self.partition, _REAL).write.options(**self.write_options)
+            writer.parquet(self._folder(value), mode="overwrite", partitionBy="batch_id")

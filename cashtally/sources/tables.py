@@ -39,12 +39,6 @@ def read_table(
     return rows if rows.schema == schema else rows.to(schema)
 
 
-def refresh_table(spark: SparkSession, location: str, name: str) -> None:
-    """Drop the list of files that the session remembers for a catalog table."""
-    if location.startswith(_CATALOG):
-        spark.catalog.refreshTable(_catalog_name(location, name))
-
-
 def stream_table(
     spark: SparkSession, location: str, name: str, max_files: int | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from cashtally.jobs.refresh import (
     refresh_reconciliation,
     store_reconciliation,
     stored_reconciliation,
+    unpacked,
 )
 from cashtally.operators.joins import stack
 from cashtally.operators.neighbours import pairs_within, with_counterpart
@@ -41,22 +42,21 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Keep the four-way reconciliation of a date range current as files reach any source.
 
-    The stream only tells which rows are new. The ids that they affect are then recomputed from
-    the stored sources, so there is no state to keep and a batch may safely run twice.
+    Each batch is filed beside the result, and the ids that it affects are recomputed from what has
+    been filed. No source is read again, and a batch may safely run twice.
     """
     books, out_dir = Books.open(spark, source), output_dir(spark, out_dir)
     period, streams = Period(first_date, last_date), pace.streaming(books, *TABLES)
     rows = stack(*(streams.table(name).select(F.struct("*").alias(name)) for name in TABLES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        books.refresh(TABLES)
-        if batch_id == 0:
-            store_reconciliation(books, period, out_dir)
-            return
         with scratch_space(spark):
             batch = materialize(batch)
-            new = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in TABLES}
-            refresh_reconciliation(books, books.with_tables(**new), period, out_dir)
+            arrivals = books.with_tables(**{name: unpacked(batch, name) for name in TABLES})
+            if batch_id == 0:
+                store_reconciliation(arrivals, period, out_dir)
+            else:
+                refresh_reconciliation(arrivals, batch_id, period, out_dir)
 
     writer, path = rows.writeStream.foreachBatch(handle), f"{out_dir}/running_reconciliation"
     pace.run(writer, path, books, first_date=first_date, last_date=last_date)

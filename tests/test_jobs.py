@@ -17,6 +17,7 @@ from cashtally.jobs.refresh import refresh_reconciliation, store_reconciliation
 from cashtally.jobs.register import update_break_register
 from cashtally.jobs.upserts import statement_history_upsert, upsert_request_states
 from cashtally.plans.reports import tracker
+from cashtally.sinks.lookup import LookupTable
 from cashtally.sinks.tables import REQUIRE, BatchTable, PartitionedTable, store
 from cashtally.sources.tables import SchemaError
 from tests.support.compare import assert_as_defined, rows_of
@@ -200,7 +201,11 @@ def test_refresh_swaps_affected_ids_and_leaves_other_dates_alone(spark, source,
             *(request(f"CDM{n}", ref_no=f"R{n}") for n in (1, 3, 4)),
             request("CDM5", time=at(days=-5), ref_no="R5"),
         ],
-        wallet_ledger=[ledger_entry("CDM2", time=at(days=-1)), ledger_entry("CDM6", wallet="W2")],
+        wallet_ledger=[
+            ledger_entry("CDM2", time=at(days=-1)),
+            ledger_entry("CDM6", wallet="W2"),
+            *(ledger_entry(None, time=at(days=-age)) for age in (0, 5)),
+        ],
         client_dim=[listing()],
         limit_accept_log=[decision("CDM3")],
         limit_credit_ledger=[limit_credit("CDM3")],
@@ -211,17 +216,33 @@ def test_refresh_swaps_affected_ids_and_leaves_other_dates_alone(spark, source,
 
     late = {
         "client_dim": [listing(wallet="W2")],
-        "wallet_ledger": [ledger_entry("CDM1", time=at(days=3))],
+        "wallet_ledger": [ledger_entry("CDM1", time=at(days=3)), ledger_entry(None, 5)],
         "request_log": [request("CDM2", ref_no="R2"), request("CDM3", time=None, agg_id="AGG_B")],
         "bank_statement": [bank_row("A smaller id in the second of R4", time=at(0.5))],
     }
-    books, arrivals = Books(spark, source(**late)), Books(spark, deliver(tmp_path / "new", **late))
+    source(**late)
+    arrivals = Books(spark, deliver(tmp_path / "new", **late))
     for _ in range(2):
-        refreshed = refresh_reconciliation(books, arrivals, month, out_dir)
+        refreshed = refresh_reconciliation(arrivals, 1, month, out_dir)
         assert_as_defined(refreshed, "transaction_reconciliation", location)
     assert untouched and untouched <= data_files(out_dir)
 
 
+def test_lookup_of_a_few_codes_reads_a_few_pages(spark, out_dir):
+    def entries(*bounds):
+        columns = ("id", "xxhash64(id) AS code", "'ids' AS lookup", "0L AS batch_id")
+        return spark.range(*bounds).selectExpr(*columns)
+
+    table = LookupTable.like(entries(0), out_dir, "inputs", "lookup")
+    table.restart(entries(100_000))
+    table.append(entries(100_000, 200_000), 1)
+    found = table.find("ids", entries(99_995, 100_005)).select("id")
+    assert sorted(row.id for row in found.collect()) == list(range(99_995, 100_005))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 5000
+    assert table.find("ids", entries(99_000, 101_000)).count() == 2000
+
+
 def test_merge_that_dies_while_swapping_is_finished_by_the_next_job(spark, out_dir, monkeypatch):
     rows = spark.range(4).selectExpr("id", "0 AS bucket", "'old' AS state")
     table = PartitionedTable.like(rows, out_dir, "states", "bucket")
