@@ -18,24 +18,35 @@ from cashtally.llm.words import NOT_ALPHANUMERIC, split_words
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-DIMENSIONS = 8
+# A word's vector is its own embedding followed by that of its first so many letters, which lets a
+# rare form of a word profit from the others.
+STEMS = (5,)
+DIMENSIONS = 6
 
-_SPAN = max(WIDTHS)
+_PARTS = 1 + len(STEMS)
+_SPAN = max(WIDTHS) * _PARTS
 _WINDOWS_AT_ONCE = 1 << 15
 _MIN_TEXTS_PER_WORD = 2
 # A word counts as if it had also been seen in so many texts, evenly over the classes.
 _PRIOR_TEXTS = 20
 _STEPS, _BATCH_TEXTS = 400, 32
-_RATE, _EMBEDDING_RATE = 0.2, 0.05
-_SPREAD = 0.2
+_RATE, _EMBEDDING_RATE = 0.1, 0.05
+_SPREAD = 0.3
 
 
 def hashed_words(texts: pa.Array) -> pa.ListArray:
-    """For each text, the 32-bit hashes of its words in lower case."""
+    """For each text, the 32-bit hashes of each word in lower case and then of its `STEMS`."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    spellings = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh32_intdigest, spellings), np.uint32, len(spellings))
-    return pa.ListArray.from_arrays(words.bounds, hashes.view(np.int32)[words.ids])
+    lowered = pc.utf8_lower(words.vocabulary)
+    parts = [lowered, *(pc.utf8_slice_codeunits(lowered, 0, size) for size in STEMS)]
+    hashes = np.column_stack(list(map(_hashes, parts))).take(words.ids, axis=0)
+    return pa.ListArray.from_arrays(words.bounds * _PARTS, hashes.ravel())
+
+
+def _hashes(values: pa.StringArray) -> np.ndarray:
+    coded = values.cast(pa.binary()).dictionary_encode()
+    distinct = map(xxh32_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+    return np.fromiter(distinct, np.uint32).view(np.int32)[coded.indices.to_numpy()]
 
 
 @dataclass
@@ -58,7 +69,7 @@ class ConvNet:
         """Minimise log loss with AdaGrad, on batches that hold both classes equally."""
         random = np.random.default_rng(seed)
         buckets, seen_in, evidence = _word_evidence(texts, labels)
-        widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
+        widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH) * _PARTS
         reach = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * widths[:, None]
 
         # Pooling passes gradients only to the strongest window. From a random start that is seldom
@@ -104,10 +115,10 @@ class ConvNet:
     def _windows(self, texts: pa.ListArray) -> list[np.ndarray]:
         """For each text, the embedding rows under each position of a filter, with padding."""
         rows = pc.index_in(texts.flatten(), pa.array(self.buckets)).fill_null(-1).to_numpy()
-        bounds, padding = bounds_of(texts.value_lengths().to_numpy()), _SPAN - 1
+        bounds, padding = bounds_of(texts.value_lengths().to_numpy()), _SPAN - _PARTS
         windows = sliding_window_view(np.insert(rows, np.repeat(bounds, padding), -1), _SPAN)
         starts = bounds + padding * np.arange(len(bounds))
-        return [windows[start:end] for start, end in pairwise(starts)]
+        return [windows[start:end:_PARTS] for start, end in pairwise(starts)]
 
     def _strongest(self, windows: np.ndarray) -> np.ndarray:
         """Convolve and pool: for each filter, the window that it responds to most."""
