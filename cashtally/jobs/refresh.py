@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books, Source
 from cashtally.functions.times import SECOND, Period, floor_time
-from cashtally.operators.joins import stack
+from cashtally.operators.joins import spread_join, stack
 from cashtally.plans.reports.reconciliation import BOOKKEEPING, match_code, reconcile
-from cashtally.session import materialize, output_dir, run_together, scratch_space
-from cashtally.sinks.lookup import LookupTable
+from cashtally.session import materialize, materialize_all, output_dir, run_together, scratch_space
+from cashtally.sinks.lookup import Codes, LookupTable
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import ID_COLUMNS, TABLES, TIME_COLUMNS
 
@@ -78,11 +78,11 @@ def refresh_reconciliation(
     inputs, table = _inputs(entries, out_dir), _table(spark, out_dir)
     inputs.append(entries, batch_id)
     with scratch_space(spark):
-        affected = materialize(_affected(inputs, batch_id))
+        affected = _affected(inputs, batch_id)
         books = arrivals.with_tables(**_tables_for(affected, inputs))
         times = stack(books.requests(period), books.recharges(period))
         dates = times.selectExpr("to_date(coalesce(log_date_time, credit_time)) AS activity_date")
-        codes = affected.toDF("match_code")
+        codes = affected.table.toDF("match_code")
         table.replace_keys(codes, reconcile(books, period), table.partitions_of(dates))
     return stored_reconciliation(spark, out_dir)
 
@@ -98,7 +98,7 @@ def unpacked(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _entries(books: Books, period: Period) -> DataFrame:
-    """What is filed under each `lookup` and `code`: source rows, or the `match_code` of one."""
+    """What is filed under each `lookup` and `code`: a source row, or the code of one."""
     profile = books.profile
     reported = (F.col("agg_id") == profile.aggregator) & period.holds("log_date_time")
     log = books.table("request_log").where(reported | profile.service_id)
@@ -108,67 +108,84 @@ def _entries(books: Books, period: Period) -> DataFrame:
     rows["wallet_ledger"] = rows["wallet_ledger"].where(F.col("comments") == profile.recharge)
     rows["client_dim"] = books.table("client_dim")
 
-    def filed(lookup: str, table: str, code: Column) -> DataFrame:
-        row = F.struct(*TABLES[table].fieldNames()).alias(table)
-        return rows[table].select(F.lit(lookup).alias("lookup"), code.alias("code"), row)
+    lookups = {table: {table: match_code(table)} for table in ID_COLUMNS}
+    lookups["request_log"]["ids_of_reference"] = _code("ref_no")
+    lookups["wallet_ledger"]["ids_of_wallet"] = _code("retailer_wallet_id")
+    lookups["client_dim"] = {"client_dim": _code("ret_wallet_id")}
+    lookups["bank_statement"] = {
+        "bank_statement": _second_code(),
+        "seconds_of_reference": _code("transaction_id"),
+    }
+
+    def filed(table: str) -> DataFrame:
+        """In one scan: each row under its table's name, and under other keys its `target` there."""
+        row, target = F.struct(*TABLES[table].fieldNames()), lookups[table][table]
+        entries = (
+            F.struct(
+                F.lit(lookup).alias("lookup"),
+                code.alias("code"),
+                F.when(F.lit(lookup != table), target).alias("target"),
+                F.when(F.lit(lookup == table), row).alias(table),
+            )
+            for lookup, code in lookups[table].items()
+        )
+        return rows[table].select(F.inline(F.array(*entries))).where(F.isnotnull("code"))
+
+    return stack(*map(filed, TABLES)).withColumn("batch_id", F.lit(0).cast("long"))
+
+
+def _affected(inputs: LookupTable, batch_id: int) -> Codes:
+    """A batch's own ids, and all whose bank rows or wallet listings it changes."""
+
+    def new(*tables: str) -> DataFrame:
+        return inputs.read(tables).where(F.col("batch_id") == batch_id).select("code")
 
-    def pointing(lookup: str, table: str, key: str) -> DataFrame:
-        known = rows[table].where(F.isnotnull(key))
-        return known.select(F.lit(lookup).alias("lookup"), _code(key), match_code(table))
-
-    return stack(
-        *(filed("rows_of_id", table, match_code(table)) for table in ID_COLUMNS),
-        filed("cash_of_reference", "bank_statement", _code("transaction_id")),
-        filed("cash_of_second", "bank_statement", _second_code()),
-        filed("listings_of_wallet", "client_dim", _code("ret_wallet_id")),
-        pointing("ids_of_reference", "request_log", "ref_no"),
-        pointing("ids_of_wallet", "wallet_ledger", "retailer_wallet_id"),
-    ).withColumn("batch_id", F.lit(0).cast("long"))
-
-
-def _affected(inputs: LookupTable, batch_id: int) -> DataFrame:
-    """The `code` of a batch's own ids, and of all whose bank rows or wallet listings it changes."""
+    # A new bank row may displace another in its second, whose request then loses its cash.
+    rivals = _rows(inputs, "bank_statement", Codes.of(new("bank_statement")))
+    by_cash = _targets(inputs, "ids_of_reference", _codes(rivals, "transaction_id"))
+    by_listing = _targets(inputs, "ids_of_wallet", Codes.of(new("client_dim")))
+    return Codes.of(stack(new(*ID_COLUMNS), by_cash, by_listing))
 
-    def new(lookup: str) -> DataFrame:
-        return inputs.read([lookup]).where(F.col("batch_id") == batch_id).select("code")
 
-    # A new bank row may displace another in its second, whose request then loses its cash.
-    rivals = unpacked(inputs.find("cash_of_second", new("cash_of_second")), "bank_statement")
-    pointers = stack(
-        inputs.find("ids_of_reference", _codes(rivals, "transaction_id")),
-        inputs.find("ids_of_wallet", new("listings_of_wallet")),
-    )
-    return stack(new("rows_of_id"), pointers.selectExpr("match_code AS code")).distinct()
+def _tables_for(ids: Codes, inputs: LookupTable) -> dict[str, DataFrame]:
+    """The source tables cut down to what the reconciliation of exactly these ids reads."""
 
+    def own_rows(table: str) -> DataFrame:
+        return unpacked(spread_join(inputs.find(table, ids), ids.table, "code", "semi"), table)
 
-def _tables_for(ids: DataFrame, inputs: LookupTable) -> dict[str, DataFrame]:
-    """The source tables cut down to what the reconciliation of some ids reads."""
-    own = materialize(inputs.find("rows_of_id", ids).select(*ID_COLUMNS))
-    tables = {name: unpacked(own, name) for name in ID_COLUMNS}
+    tables = dict(zip(ID_COLUMNS, materialize_all(*map(own_rows, ID_COLUMNS))))
 
     def listings() -> DataFrame:
         wallets = _codes(tables["wallet_ledger"], "retailer_wallet_id")
-        return materialize(unpacked(inputs.find("listings_of_wallet", wallets), "client_dim"))
+        return _rows(inputs, "client_dim", wallets)
 
     def statement() -> DataFrame:
-        cash = inputs.find("cash_of_reference", _codes(tables["request_log"], "ref_no"))
-        seconds = unpacked(cash, "bank_statement").select(_second_code())
-        return materialize(unpacked(inputs.find("cash_of_second", seconds), "bank_statement"))
+        seconds = _targets(inputs, "seconds_of_reference", _codes(tables["request_log"], "ref_no"))
+        return materialize(_rows(inputs, "bank_statement", Codes.of(seconds)))
 
     looked_up = run_together(inputs.spark, [listings, statement])
     return tables | dict(zip(["client_dim", "bank_statement"], looked_up))
 
 
-def _code(*key: str | Column) -> Column:
-    return F.xxhash64(*key).alias("code")
+def _rows(inputs: LookupTable, table: str, wanted: Codes) -> DataFrame:
+    return unpacked(inputs.find(table, wanted), table)
+
+
+def _targets(inputs: LookupTable, lookup: str, wanted: Codes) -> DataFrame:
+    return inputs.find(lookup, wanted).select(F.col("target").alias("code"))
+
+
+def _code(key: str) -> Column:
+    """Null for a null key, which leads nowhere."""
+    return F.when(F.isnotnull(key), F.xxhash64(key))
 
 
-def _codes(rows: DataFrame, key: str) -> DataFrame:
-    return rows.where(F.isnotnull(key)).select(_code(key))
+def _codes(rows: DataFrame, key: str) -> Codes:
+    return Codes.of(rows.select(_code(key).alias("code")).dropna())
 
 
 def _second_code() -> Column:
-    return _code(floor_time("transaction_date", SECOND), "cdm_card_num")
+    return F.xxhash64(floor_time("transaction_date", SECOND), "cdm_card_num")
 
 
 def _inputs(entries: DataFrame, out_dir: str) -> LookupTable:

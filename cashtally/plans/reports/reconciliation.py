@@ -89,7 +89,7 @@ def match_code(table: str) -> Column:
     """The `match_code` of the results that a row of one of the operator's tables takes part in."""
     groups = {"request_log": _REQUEST_STATE, "wallet_ledger": ("transfer_date", "trans_type")}
     log_id = ID_COLUMNS[table]
-    return F.xxhash64(log_id, _stray(log_id, *groups.get(table, ()))).alias("match_code")
+    return F.xxhash64(log_id, _stray(log_id, *groups.get(table, ())))
 
 
 def _listed_recharges(books: Books, period: Period) -> DataFrame:

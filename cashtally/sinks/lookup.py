@@ -1,19 +1,36 @@
 """A table that is sorted by a hash code, so that Parquet can skip to the rows of a few codes."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashtally.operators.joins import narrow_to
+from cashtally.operators.joins import sieve
+from cashtally.session import materialize_counted
 from cashtally.sinks.tables import BatchTable
 
-# More codes than this are not named in a filter but joined, which scans their partition.
+# More codes than this are not named in a filter but sieved, which scans their partition.
 _MOST_NAMED_CODES = 512
 # The rows of a batch whose codes start with the same so many bits go to one file.
 _RANGE_BITS = 12
 
 
+class Codes(NamedTuple):
+    """Distinct codes as a stored `table`, and also `named` in a list if they are few."""
+
+    table: DataFrame
+    named: list[int] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Codes":
+        """Those in the column `code`."""
+        table, count = materialize_counted(rows.select("code").distinct())
+        if count > _MOST_NAMED_CODES:
+            return cls(table, None)
+        return cls(table, sorted(code for (code,) in table.collect()) if count else [])
+
+
 class LookupTable(BatchTable):
     """Rows with a long `code`. Finding one costs a small page per batch, however large they are."""
 
@@ -25,15 +42,11 @@ class LookupTable(BatchTable):
         writer = arranged.write.options(partitionOverwriteMode="static", **self.write_options)
         writer.parquet(self.path, mode="overwrite", partitionBy=[self.partition, "batch_id"])
 
-    def find(self, partition: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a partition that have the `code` of a `wanted` row."""
-        codes = wanted.select("code").distinct()
-        named = sorted(code for (code,) in codes.limit(_MOST_NAMED_CODES + 1).collect())
-        if not named:
-            return self.read([])
-        if len(named) > _MOST_NAMED_CODES:
-            return narrow_to(self.read([partition]), codes)
-        return self.read([partition]).where(_any_of(named))
+    def find(self, partition: str, wanted: Codes) -> DataFrame:
+        """All rows of a partition that have a wanted code, and perhaps all rows of a few others."""
+        if wanted.named is None:
+            return sieve(self.read([partition]), wanted.table, "code")
+        return self.read([partition]).where(_any_of(wanted.named) if wanted.named else "false")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return (

@@ -17,7 +17,7 @@ from cashtally.jobs.refresh import refresh_reconciliation, store_reconciliation
 from cashtally.jobs.register import update_break_register
 from cashtally.jobs.upserts import statement_history_upsert, upsert_request_states
 from cashtally.plans.reports import tracker
-from cashtally.sinks.lookup import LookupTable
+from cashtally.sinks.lookup import Codes, LookupTable
 from cashtally.sinks.tables import REQUIRE, BatchTable, PartitionedTable, store
 from cashtally.sources.tables import SchemaError
 from tests.support.compare import assert_as_defined, rows_of
@@ -236,11 +236,11 @@ def test_lookup_of_a_few_codes_reads_a_few_pages(spark, out_dir):
     table = LookupTable.like(entries(0), out_dir, "inputs", "lookup")
     table.restart(entries(100_000))
     table.append(entries(100_000, 200_000), 1)
-    found = table.find("ids", entries(99_995, 100_005)).select("id")
+    found = table.find("ids", Codes.of(entries(99_995, 100_005))).select("id")
     assert sorted(row.id for row in found.collect()) == list(range(99_995, 100_005))
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 5000
-    assert table.find("ids", entries(99_000, 101_000)).count() == 2000
+    assert table.find("ids", Codes.of(entries(99_000, 101_000))).count() == 2000
 
 
 def test_merge_that_dies_while_swapping_is_finished_by_the_next_job(spark, out_dir, monkeypatch):
