@@ -10,7 +10,7 @@ import base64
 import os
 import struct
 import sys
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,13 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cashtally.llm.batches import annotate
+from cashtally.llm.memo import Memo
 from cashtally.llm.pretokens import Splitter
 from cashtally.llm.words import joined_bytes
 
 ID_BYTES = 4
 _NEVER = sys.maxsize
-_MEMO_ENTRIES = 1 << 19
-_MEMO_KEY_LENGTH = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -35,19 +34,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable) -> None:
-        self.compute = compute
-
-    def __missing__(self, key: Hashable) -> object:
-        value = self.compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+def read_ranks(path: str | Path) -> dict[bytes, int]:
+    """A `.tiktoken` file, which has a token in Base64 and its rank on each line."""
+    lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, _, rank in lines}
 
 
 class BytePairCodec:
@@ -66,28 +56,16 @@ class BytePairCodec:
         for token in self._ranks:
             self._automaton.add_word(token)
         self._longest_token = max(map(len, self._ranks))
-        self._histories = _Memo(self._merge_history)
-        self._compatible = _Memo(self._stay_apart)
-        self.encode_piece: Callable[[str], bytes] = _Memo(self._backtrack).__getitem__
-
-    @classmethod
-    def load(cls, path: str | Path) -> "BytePairCodec":
-        """From a `.tiktoken` file, which has a token in Base64 and its rank on each line."""
-        lines = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in lines})
+        self._histories = Memo(self._merge_history)
+        self._compatible = Memo(self._stay_apart)
+        self._encoded = Memo(self._backtrack)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text. The names of special tokens are ordinary text."""
-        split = self.splitter.split(texts)
-        parts = pa.ListArray.from_arrays(split.bounds, self.encode_pieces(split.pieces))
+        pieces, _, bounds = self.splitter.split(texts)
+        parts = pa.ListArray.from_arrays(bounds, self._encoded.of_each(pieces, pa.binary()))
         return pc.binary_join(parts, b"")
 
-    def encode_pieces(self, pieces: pa.StringArray) -> pa.BinaryArray:
-        """The packed ids of each pre-token. Python sees each distinct one once."""
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array(list(map(self.encode_piece, distinct)), pa.binary()).take(coded.indices)
-
     def spellings(self) -> pa.BinaryArray:
         """The bytes of each id, null for an unused one, and a last null for all larger ids."""
         tokens = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}

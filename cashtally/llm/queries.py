@@ -21,7 +21,7 @@ from cashtally.llm.repetition import judge_quality
 from cashtally.llm.secret_scan import BASE_RULES, find_secrets
 from cashtally.llm.simhash import near_duplicate_groups
 from cashtally.llm.spans import span_list
-from cashtally.llm.token_counts import apply_edits, count_tokens, replacements
+from cashtally.llm.token_counts import TokenCounter, apply_edits, count_tokens, replacements
 from cashtally.llm.toxicity import (
     DEFAULT_THRESHOLD,
     fit_toxicity,
@@ -45,7 +45,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 def tokenize_and_verify(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Each row's `n_tokens`, digests of its ids and of their decoding, and the packed `tokens`."""
-    codec = bpe.BytePairCodec.load(bpe.tokenizer_file(RANKS_FILE, tokenizers))
+    codec = bpe.BytePairCodec(bpe.read_ranks(bpe.tokenizer_file(RANKS_FILE, tokenizers)))
     encoded = bpe.encode(docs, codec)
     return bpe.decode(encoded, codec, keep=encoded.columns).select(
         "doc_id",
@@ -123,11 +123,11 @@ def edited_token_counts(
     tokenizers: str | None = None,
 ) -> DataFrame:
     """What a clean-up does to the token budget: `n_tokens` now and `n_tokens_edited` after it."""
-    codec = bpe.BytePairCodec.load(bpe.tokenizer_file(RANKS_FILE, tokenizers))
+    counter = TokenCounter(bpe.read_ranks(bpe.tokenizer_file(RANKS_FILE, tokenizers)))
     edits = F.concat(*(replacements(F.col("text"), *rule) for rule in clean_up.items()))
-    counted = count_tokens(read_corpus(spark, folder), codec)
+    counted = count_tokens(read_corpus(spark, folder), counter)
     counted = counted.withColumns({"edits": edits, "before": F.col("n_tokens")})
-    return apply_edits(counted, codec, keep=["doc_id", "before"]).select(
+    return apply_edits(counted, counter, keep=["doc_id", "before"]).select(
         "doc_id",
         F.col("before").alias("n_tokens"),
         F.col("n_tokens").alias("n_tokens_edited"),

@@ -7,20 +7,22 @@ their ancestors change.
 """
 
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched, pairwise
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashtally.llm.arrays import owners_of, sums_of
 from cashtally.llm.batches import annotate
-from cashtally.llm.bpe import ID_BYTES, BytePairCodec
-from cashtally.llm.pretokens import SPLIT_LOOKAHEAD
+from cashtally.llm.memo import Memo
+from cashtally.llm.pretokens import SPLIT_LOOKAHEAD, Splitter
 from cashtally.llm.spans import regex_matches
 
 LEAF_PIECES = 16
@@ -48,6 +50,17 @@ class Patch(NamedTuple):
     leaves: list[Leaf]
 
 
+class TokenCounter:
+    """Cuts texts into pre-tokens, and knows the number of `tokens` of each under a vocabulary."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        encoding = tiktoken.Encoding(
+            "pre-tokens", pat_str="(?s).+", mergeable_ranks=dict(ranks), special_tokens={}
+        )
+        self.splitter = Splitter()
+        self.tokens = Memo(lambda piece: len(encoding.encode_ordinary(piece)))
+
+
 class SegmentTree:
     """Sums in heap order: the root is node 1, and the children of node i are 2i and 2i + 1."""
 
@@ -96,11 +109,12 @@ class SegmentTree:
         while low > 1:
             low, high = low // 2, high // 2
             for sums in (self.char_sums, self.token_sums):
-                sums[low : high + 1] = map(sum, batched(sums[2 * low : 2 * high + 2], 2))
+                children = sums[2 * low : 2 * high + 2]
+                sums[low : high + 1] = map(add, children[::2], children[1::2])
 
 
 def count_tokens(
-    docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id", "text")
+    docs: DataFrame, counter: TokenCounter, keep: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
     """For each row, the columns `keep`, `n_tokens`, and its tree as `char_sums` and `token_sums`.
 
@@ -109,19 +123,24 @@ def count_tokens(
     """
 
     def compute(texts: pa.Array) -> dict:
-        pieces, lengths, bounds = codec.splitter.split(texts)
-        tokens = pc.binary_length(codec.encode_pieces(pieces)).to_numpy() // ID_BYTES
+        pieces, lengths, bounds = counter.splitter.split(texts)
+        tokens = counter.tokens.of_each(pieces, pa.int32()).to_numpy()
         places = np.arange(len(pieces)) - bounds[owners_of(bounds)]
         runs = np.append(np.flatnonzero(places % LEAF_PIECES == 0), len(pieces))
         leaves = list(zip(sums_of(lengths, runs).tolist(), sums_of(tokens, runs).tolist()))
         shares = pairwise(np.searchsorted(runs, bounds))
-        return _columns([SegmentTree.over(leaves[start:end]) for start, end in shares])
+        trees = [SegmentTree.over(leaves[start:end]) for start, end in shares]
+        return {
+            "n_tokens": [tree.token_sums[1] for tree in trees],
+            "char_sums": [tree.char_sums for tree in trees],
+            "token_sums": [tree.token_sums for tree in trees],
+        }
 
     return annotate(docs, compute, _TREE_FIELDS, keep)
 
 
 def apply_edits(
-    counted: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id",)
+    counted: DataFrame, counter: TokenCounter, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Bring the rows of `count_tokens` up to date with their `edits`: `start`, `end` and `text`.
 
@@ -133,19 +152,17 @@ def apply_edits(
     """
 
     def compute(*columns: pa.Array) -> dict:
-        texts, trees, n_edits, n_recounted = [], [], [], []
-        for old_text, *sums, listed in zip(*columns):
-            text = old_text.as_py()
-            edits = _applicable(listed.as_py() or [], len(text or ""))
-            text = _edited(text or "", edits) if edits else text
-            tree = SegmentTree(*(own.values.to_numpy().tolist() for own in sums))
-            patches = _recount(tree, text, edits, codec)
-            texts.append(text)
-            trees.append(tree.patched(patches))
-            n_edits.append(len(edits))
-            n_recounted.append(sum(chars for patch in patches for chars, _ in patch.leaves))
-        work = {"n_edits": n_edits, "n_recounted_chars": n_recounted}
-        return {"text": texts} | _columns(trees) | work
+        texts, char_sums, token_sums, edits = columns
+        result = {"text": texts, "char_sums": char_sums, "token_sums": token_sums}
+        result |= dict.fromkeys(["n_edits", "n_recounted_chars"], pa.repeat(0, len(texts)))
+        # Rows without edits keep their Arrow values, and Python never looks at them.
+        due = np.flatnonzero(edits.value_lengths().fill_null(0))
+        updates = [_updated(counter, *row) for row in zip(*(own.take(due) for own in columns))]
+        choice = np.arange(len(texts))
+        choice[due] = len(texts) + np.arange(len(due))
+        for (name, old), new in zip(list(result.items()), zip(*updates)):
+            result[name] = pa.concat_arrays([old, pa.array(new, old.type)]).take(choice)
+        return result | {"n_tokens": pc.list_element(result["token_sums"], 1)}
 
     fields = f"text string, {_TREE_FIELDS}, n_edits long, n_recounted_chars long"
     return annotate(counted, compute, fields, keep, ["text", "char_sums", "token_sums", "edits"])
@@ -161,7 +178,24 @@ def replacements(text: Column, pattern: str, replacement: str) -> Column:
     )
 
 
-def _recount(tree: SegmentTree, text: str, edits: list[Edit], codec: BytePairCodec) -> list[Patch]:
+def _updated(
+    counter: TokenCounter,
+    old_text: pa.Scalar,
+    char_sums: pa.Scalar,
+    token_sums: pa.Scalar,
+    listed: pa.Scalar,
+) -> tuple:
+    """One row's new text and sums, the number of its edits and of the characters recounted."""
+    text = old_text.as_py()
+    edits = _applicable(listed.values, len(text or ""))
+    text = _edited(text or "", edits) if edits else text
+    tree = SegmentTree(*(sums.values.to_numpy().tolist() for sums in (char_sums, token_sums)))
+    patches = _recount(tree, text, edits, counter)
+    tree, recounted = tree.patched(patches), (chars for each in patches for chars, _ in each.leaves)
+    return text, tree.char_sums, tree.token_sums, len(edits), sum(recounted)
+
+
+def _recount(tree: SegmentTree, text: str, edits: list[Edit], counter: TokenCounter) -> list[Patch]:
     """The leaves of `tree` that must change for it to describe `text`, the result of `edits`."""
     pending, patches = deque(edits), []
     # `boundary` is where `leaf` starts in the old text. Adding `shift` leads to the new one.
@@ -169,7 +203,7 @@ def _recount(tree: SegmentTree, text: str, edits: list[Edit], codec: BytePairCod
     while pending:
         leaf, boundary = max((leaf, boundary), tree.locate(pending[0].start - SPLIT_LOOKAHEAD))
         first, position, pieces = leaf, boundary + shift, []
-        scanner = codec.splitter.pattern.finditer(text, position)
+        scanner = counter.splitter.pattern.finditer(text, position)
         while leaf == first or boundary < edited_until or position != boundary + shift:
             boundary += tree.char_sums[tree.width + leaf]
             leaf += 1
@@ -181,25 +215,25 @@ def _recount(tree: SegmentTree, text: str, edits: list[Edit], codec: BytePairCod
                 position += len(pieces[-1])
         per_leaf = max(-(-len(pieces) // (leaf - first)), 1)
         per_leaf = per_leaf if per_leaf <= _MAX_LEAF_PIECES else LEAF_PIECES
-        patches.append(Patch(first, leaf, _leaves(pieces, per_leaf, codec)))
+        patches.append(Patch(first, leaf, _leaves(pieces, per_leaf, counter)))
     return patches
 
 
-def _leaves(pieces: list[str], per_leaf: int, codec: BytePairCodec) -> list[Leaf]:
-    runs = zip(batched(pieces, per_leaf), batched(map(codec.encode_piece, pieces), per_leaf))
-    return [(len("".join(run)), len(b"".join(ids)) // ID_BYTES) for run, ids in runs]
+def _leaves(pieces: list[str], per_leaf: int, counter: TokenCounter) -> list[Leaf]:
+    count = counter.tokens.__getitem__
+    return [(len("".join(run)), sum(map(count, run))) for run in batched(pieces, per_leaf)]
 
 
-def _applicable(listed: Iterable[dict | None], size: int) -> list[Edit]:
-    clamped = (
-        Edit(*(max(min(edit[side], size), 0) for side in ("start", "end")), edit["text"] or "")
-        for edit in listed
-        if edit and None not in (edit["start"], edit["end"]) and edit["start"] <= edit["end"]
-    )
-    edits = []
-    for edit in sorted(clamped, key=lambda edit: edit[:2]):
-        if not edits or edit.start >= edits[-1].end:
+def _applicable(listed: pa.StructArray, size: int) -> list[Edit]:
+    start, end = (pc.struct_field(listed, side) for side in ("start", "end"))
+    listed = listed.filter(pc.less_equal(start, end))
+    starts, ends = (listed.field(side).to_numpy().clip(0, size) for side in ("start", "end"))
+    texts = listed.field("text").fill_null("").to_numpy(zero_copy_only=False)
+    order, edits, done = np.lexsort((ends, starts)), [], 0
+    for edit in map(Edit, starts[order].tolist(), ends[order].tolist(), texts[order]):
+        if edit.start >= done:
             edits.append(edit)
+            done = edit.end
     return edits
 
 
@@ -209,11 +243,3 @@ def _edited(text: str, edits: list[Edit]) -> str:
         parts += [text[done:start], inserted]
         done = end
     return "".join(parts) + text[done:]
-
-
-def _columns(trees: list[SegmentTree]) -> dict:
-    return {
-        "n_tokens": [tree.token_sums[1] for tree in trees],
-        "char_sums": [tree.char_sums for tree in trees],
-        "token_sums": [tree.token_sums for tree in trees],
-    }

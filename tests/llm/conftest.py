@@ -1,11 +1,17 @@
-"""Vocabularies that several test modules share."""
+"""The vocabulary that several test modules share."""
 
 import pytest
 
-from cashtally.llm.bpe import BytePairCodec, tokenizer_file
+from cashtally.llm.bpe import BytePairCodec, read_ranks, tokenizer_file
 from cashtally.llm.queries import RANKS_FILE
+from cashtally.llm.token_counts import TokenCounter
 
 
 @pytest.fixture(scope="session")
 def codec():
-    return BytePairCodec.load(tokenizer_file(RANKS_FILE))
+    return BytePairCodec(read_ranks(tokenizer_file(RANKS_FILE)))
+
+
+@pytest.fixture(scope="session")
+def counter():
+    return TokenCounter(read_ranks(tokenizer_file(RANKS_FILE)))

@@ -27,12 +27,12 @@ def count(text):
     return len(public_encoder().encode_ordinary(text or ""))
 
 
-def edited(counted, edits, codec):
+def edited(counted, edits, counter):
     listed = counted.sparkSession.createDataFrame(enumerate(edits), f"doc_id long, edits {EDITS}")
-    return apply_edits(counted.join(listed, "doc_id"), codec)
+    return apply_edits(counted.join(listed, "doc_id"), counter)
 
 
-def test_counts_stay_exact_through_successive_edits(spark, codec):
+def test_counts_stay_exact_through_successive_edits(spark, counter):
     draw = random.Random(1)
 
     def fragments(*sizes):
@@ -46,10 +46,10 @@ def test_counts_stay_exact_through_successive_edits(spark, codec):
         return edits
 
     texts = [fragments(0, 1, 30, 200) for _ in range(1500)]
-    counted = count_tokens(frame_of(spark, enumerate(texts)).coalesce(1), codec)
+    counted = count_tokens(frame_of(spark, enumerate(texts)).coalesce(1), counter)
     for _ in range(3):
         edits = list(map(edits_for, texts))
-        counted = edited(counted, edits, codec)
+        counted = edited(counted, edits, counter)
         for row, own in enumerate(edits):
             for start, end, inserted in reversed(own):
                 texts[row] = texts[row][:start] + inserted + texts[row][end:]
@@ -57,15 +57,15 @@ def test_counts_stay_exact_through_successive_edits(spark, codec):
     assert rows_of(found) == [(row, text, count(text), len(text)) for row, text in enumerate(texts)]
 
 
-def test_small_edit_of_a_long_text_recounts_little(spark, codec):
+def test_small_edit_of_a_long_text_recounts_little(spark, counter):
     text = prose(0, 50_000)
-    counted = count_tokens(frame_of(spark, [(0, text)]), codec)
-    (row,) = edited(counted, [[(150_000, 150_003, " it's ")]], codec).collect()
+    counted = count_tokens(frame_of(spark, [(0, text)]), counter)
+    (row,) = edited(counted, [[(150_000, 150_003, " it's ")]], counter).collect()
     assert row.n_tokens == count(text[:150_000] + " it's " + text[150_003:])
     assert 0 < row.n_recounted_chars < 400
 
 
-def test_odd_edits_have_defined_results(spark, codec):
+def test_odd_edits_have_defined_results(spark, counter):
     cases = [
         ("abcdef", None, "abcdef"),
         ("abcdef", [None, (None, 2, "x"), (3, 1, "x")], "abcdef"),
@@ -76,8 +76,8 @@ def test_odd_edits_have_defined_results(spark, codec):
         (None, [(0, 0, "new text")], "new text"),
     ]
     texts, edits, results = zip(*cases)
-    counted = count_tokens(frame_of(spark, enumerate(texts)).coalesce(1), codec)
-    assert rows_of(edited(counted, edits, codec), "doc_id", "text", "n_tokens") == [
+    counted = count_tokens(frame_of(spark, enumerate(texts)).coalesce(1), counter)
+    assert rows_of(edited(counted, edits, counter), "doc_id", "text", "n_tokens") == [
         (row, text, count(text)) for row, text in enumerate(results)
     ]
 
