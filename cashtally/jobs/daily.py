@@ -17,7 +17,7 @@ from cashtally.books import Books, Source
 from cashtally.functions.money import TOTAL, total_or_zero
 from cashtally.functions.times import DAY, Period
 from cashtally.jobs.history import StatementHistory
-from cashtally.jobs.landing import count_readable, delivered_lines, stage
+from cashtally.jobs.landing import check_readable, delivered_lines, stage
 from cashtally.operators.joins import stack
 from cashtally.plans.reports import limits, reconciliation, summaries, tracker
 from cashtally.session import output_dir, run_together, scratch_space
@@ -223,7 +223,7 @@ def _history_up_to(
         history = StatementHistory.open(books, output_dir(books.spark, None))
     deliveries = history.outstanding(run_date)
     lines = history.lines(deliveries)
-    count_readable(lines)
+    check_readable(lines)
 
     def merge_and_read() -> DataFrame:
         history.merge(lines, deliveries)

@@ -74,18 +74,18 @@ def land_workbooks(
 def delivered_lines(books: Books, run_date: date) -> DataFrame:
     """The lines of the statement that is due on `run_date`, which must have come and be whole."""
     lines = books.statement_lines(run_date)
-    if not count_readable(lines):
+    if not check_readable(lines):
         raise MissingStatementError(f"no statement for {run_date - DAY} came on {run_date}")
     return lines
 
 
-def count_readable(lines: DataFrame) -> int:
-    """The number of lines. Raises `UnreadableStatementError` if a file could not be decoded."""
-    damaged = F.min(F.when(F.isnull("line_text"), F.col("file_path")))
-    ((count, path),) = lines.agg(F.count("*"), damaged).collect()
-    if path:
-        raise UnreadableStatementError(f"{path} cannot be decoded")
-    return count
+def check_readable(lines: DataFrame) -> bool:
+    """Whether there are lines. Raises `UnreadableStatementError` if a file could not be decoded."""
+    sources = lines.select(F.isnotnull("line_text").alias("readable"), "file_path")
+    worst = sources.orderBy("readable", "file_path").first()
+    if worst and not worst.readable:
+        raise UnreadableStatementError(f"{worst.file_path} cannot be decoded")
+    return worst is not None
 
 
 def stage(lines: DataFrame, out_dir: str) -> DataFrame:

@@ -32,11 +32,30 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left or full equi-join that spreads each crowded key over many tasks.
 
-    The key's rows are hashed into lanes, and the other side's rows of that key visit every lane.
     A side is sampled by `right_by` or `left_by`; without the latter the left is not salted.
     """
-    crowded_right = frozen(_crowded(right, keys, right_by))
-    crowded_left = None if left_by is None else frozen(_crowded(left, keys, left_by))
+    crowded_left = None if left_by is None else hot_keys(left, keys, left_by)
+    return join_in_lanes(left, right, keys, how, crowded_left, hot_keys(right, keys, right_by))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str]) -> DataFrame | None:
+    """The keys that a sample shows to need several lanes, as a `frozen` table."""
+    lane_rows = task_rows(rows.sparkSession) // _LANES_PER_TASK
+    return frozen(crowded_keys(rows, keys, sample_by, lane_rows))
+
+
+def join_in_lanes(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    crowded_left: DataFrame | None,
+    crowded_right: DataFrame | None,
+) -> DataFrame:
+    """The `salted_join` for sides whose `hot_keys` are known.
+
+    A key's rows are hashed into lanes, and the other side's rows of that key visit every lane.
+    """
     lanes = []
     if crowded_right is not None:
         right, left = _in_lanes(right, left, crowded_right, keys, "_right")
@@ -71,7 +90,7 @@ def per_key(
     def salted(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return salted_join(*materialize_all(left, right), keys, how, left_by=(), right_by=())
 
-    hot = frozen(_crowded(census.where(present(*keys)), keys, ()))
+    hot = hot_keys(census.where(present(*keys)), keys, ())
     if hot is None:
         return plan(plain, *(rows.repartition(*keys) for rows in tables))
 
@@ -84,10 +103,6 @@ def per_key(
     )
 
 
-def _crowded(rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str]) -> DataFrame:
-    return crowded_keys(rows, keys, sample_by, task_rows(rows.sparkSession) // _LANES_PER_TASK)
-
-
 def _in_lanes(
     residents: DataFrame, visitors: DataFrame, crowded: DataFrame, keys: Sequence[str], lane: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,8 @@ from cashtally.books import DEPOSIT_KEY, Books, Source
 from cashtally.functions.money import difference, multiple, or_zero, total
 from cashtally.functions.times import Period
 from cashtally.operators.joins import spread_join, stack
-from cashtally.operators.salting import Join, per_key, salted_join
+from cashtally.operators.salting import Join, hot_keys, join_in_lanes, per_key
+from cashtally.session import run_together
 from cashtally.sinks.tables import store
 from cashtally.sources.schemas import ID_COLUMNS
 
@@ -57,10 +58,15 @@ def reconcile(books: Books, period: Period) -> DataFrame:
         *map(_keyed, (credits, accepts, books.request_counts(period))),
     )
     census = _keyed(stack(requests, recharges, credits, accepts))
-    rows = per_key(_match_by_id, tables, _KEY, census)
-
     bank = books.deposits(period).withColumn("ref_no", F.col("transaction_id"))
-    rows = salted_join(rows, bank, ["ref_no"], "left", right_by=DEPOSIT_KEY)
+    rows, hot_references = run_together(
+        books.spark,
+        [
+            lambda: per_key(_match_by_id, tables, _KEY, census),
+            lambda: hot_keys(bank, ["ref_no"], DEPOSIT_KEY),
+        ],
+    )
+    rows = join_in_lanes(rows, bank, ["ref_no"], "left", None, hot_references)
     return rows.select(
         F.when(F.isnotnull("request_date"), F.col("log_id")).alias("log_id"),
         F.col("transaction_id").alias("bank_transaction_id"),
