@@ -28,7 +28,13 @@ def map_batches(
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, str(BATCH_BYTES))
-    return rows.mapInArrow(transform, schema)
+
+    def transform_and_tidy(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # The worker lives on for other tasks, and would keep its peak of memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(transform_and_tidy, schema)
 
 
 def annotate(

@@ -11,6 +11,7 @@ import os
 import struct
 import sys
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,6 +28,7 @@ from cashtally.llm.words import joined_bytes
 
 ID_BYTES = 4
 _NEVER = sys.maxsize
+_ENCODED, _DECODED = "n_tokens long, tokens binary", "decoded binary"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -56,6 +58,9 @@ class BytePairCodec:
         for token in self._ranks:
             self._automaton.add_word(token)
         self._longest_token = max(map(len, self._ranks))
+        # Null for an unused id, and a last null for all larger ones.
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._spellings = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
         self._histories = Memo(self._merge_history)
         self._compatible = Memo(self._stay_apart)
         self._encoded = Memo(self._backtrack)
@@ -66,10 +71,15 @@ class BytePairCodec:
         parts = pa.ListArray.from_arrays(bounds, self._encoded.of_each(pieces, pa.binary()))
         return pc.binary_join(parts, b"")
 
-    def spellings(self) -> pa.BinaryArray:
-        """The bytes of each id, null for an unused one, and a last null for all larger ids."""
-        tokens = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+    def decode(self, tokens: pa.Array) -> pa.BinaryArray:
+        """The bytes that each value's packed ids stand for; null unless all are whole and known."""
+        broken = pc.binary_length(tokens).fill_null(1).to_numpy() % ID_BYTES > 0
+        data, bounds = joined_bytes(tokens.take(pa.array(np.arange(len(tokens)), mask=broken)))
+        ids = np.minimum(np.frombuffer(data, "<u4"), len(self._spellings) - 1)
+        parts = pa.ListArray.from_arrays(
+            bounds // ID_BYTES, self._spellings.take(ids), mask=pa.array(broken)
+        )
+        return pc.binary_join(parts, b"")
 
     def _backtrack(self, piece: str) -> bytes:
         """Encode one pre-token.
@@ -138,12 +148,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id
     A null or empty text has no tokens, and a long one is encoded whole. Rows are independent, so
     null ids and repeated rows pass through, and no rows give no rows.
     """
-
-    def compute(texts: pa.Array) -> dict:
-        tokens = codec.encode(texts)
-        return {"n_tokens": pc.binary_length(tokens).to_numpy() // ID_BYTES, "tokens": tokens}
-
-    return annotate(docs, compute, "n_tokens long, tokens binary", keep)
+    return annotate(docs, partial(_encoding, codec), _ENCODED, keep)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -151,15 +156,25 @@ def decode(rows: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id
 
     They are null if `tokens` is null, ends within an id or holds an id that is not in use.
     """
-    spellings = codec.spellings()
 
     def compute(tokens: pa.Array) -> dict:
-        broken = pc.binary_length(tokens).fill_null(1).to_numpy() % ID_BYTES > 0
-        data, bounds = joined_bytes(tokens.take(pa.array(np.arange(len(tokens)), mask=broken)))
-        ids = np.minimum(np.frombuffer(data, "<u4"), len(spellings) - 1)
-        parts = pa.ListArray.from_arrays(
-            bounds // ID_BYTES, spellings.take(ids), mask=pa.array(broken)
-        )
-        return {"decoded": pc.binary_join(parts, b"")}
+        return {"decoded": codec.decode(tokens)}
+
+    return annotate(rows, compute, _DECODED, keep, reads=["tokens"])
+
+
+def round_trip(
+    docs: DataFrame, codec: BytePairCodec, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """`encode` and then `decode`. Chained, the two would need two Python workers for each task."""
+
+    def compute(texts: pa.Array) -> dict:
+        encoding = _encoding(codec, texts)
+        return encoding | {"decoded": codec.decode(encoding["tokens"])}
+
+    return annotate(docs, compute, f"{_ENCODED}, {_DECODED}", keep)
+
 
-    return annotate(rows, compute, "decoded binary", keep, reads=["tokens"])
+def _encoding(codec: BytePairCodec, texts: pa.Array) -> dict:
+    tokens = codec.encode(texts)
+    return {"n_tokens": pc.binary_length(tokens).to_numpy() // ID_BYTES, "tokens": tokens}

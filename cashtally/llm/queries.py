@@ -46,8 +46,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
 def tokenize_and_verify(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Each row's `n_tokens`, digests of its ids and of their decoding, and the packed `tokens`."""
     codec = bpe.BytePairCodec(bpe.read_ranks(bpe.tokenizer_file(RANKS_FILE, tokenizers)))
-    encoded = bpe.encode(docs, codec)
-    return bpe.decode(encoded, codec, keep=encoded.columns).select(
+    return bpe.round_trip(docs, codec).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),
