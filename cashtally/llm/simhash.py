@@ -109,13 +109,14 @@ def near_links(
     in a tile of their own.
     """
     masks = np.array(grid_masks(count, max_distance), np.uint64).view(np.int64).tolist()
-    placed = prints.select(
-        "fingerprint",
-        embed(F.col("fingerprint")).alias("point"),
-    ).select("*", F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))).alias("walls"))
+    grids = F.array(*(F.lit(mask).cast("long") for mask in masks))
     # Should two cells share a hash, their points are merely compared in vain.
     cell = F.xxhash64("walls", F.col("point").bitwiseAND(F.col("walls")))
-    placed = placed.select("fingerprint", "point", cell.alias("cell"))
+    placed = (
+        prints.withColumn("point", embed(F.col("fingerprint")))
+        .withColumn("walls", F.explode(grids))
+        .select("fingerprint", "point", cell.alias("cell"))
+    )
     shared = (
         placed.groupBy("cell")
         .count()
@@ -129,7 +130,8 @@ def near_links(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(tile.alias("tile"), "point", "fingerprint")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # Which links are chosen depends on the order, which a repeated task must find unchanged.
+        .sortWithinPartitions("tile", "fingerprint")
     )
     return map_batches(tiles, partial(_link_tiles, max_distance=max_distance), "a long, b long")
 
