@@ -24,13 +24,16 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for wide rows. Sets the session's batch size in bytes unless the user has."""
+    """`mapInArrow` for wide rows. Sets the session's batch size in bytes unless the user has.
+
+    In a column `text`, bytes that are not valid UTF-8 become replacement characters.
+    """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, str(BATCH_BYTES))
 
     def transform_and_tidy(batches: Batches) -> Batches:
-        yield from transform(batches)
+        yield from transform(map(_with_valid_text, batches))
         # The worker lives on for other tasks, and would keep its peak of memory.
         pa.default_memory_pool().release_unused()
 
@@ -80,3 +83,15 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[Iterable[pa.RecordBatc
             yield from (batch[start:end] for start, end in pairwise(cuts))
 
     return (run for _, run in groupby(pieces(), lambda piece: piece[key][0].as_py()))
+
+
+def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    if "text" not in batch.column_names:
+        return batch
+    try:
+        batch["text"].validate(full=True)
+    except pa.ArrowInvalid:
+        stored = batch["text"].cast(pa.binary()).to_pylist()
+        mended = pa.array([text and text.decode(errors="replace") for text in stored], pa.string())
+        return batch.set_column(batch.column_names.index("text"), "text", mended)
+    return batch

@@ -15,14 +15,11 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
 
 
 def pick(rows: DataFrame, *names: str) -> DataFrame:
-    """The first column of each name, even if others repeat it or differ from it only by case.
-
-    In `text`, bytes that are not valid UTF-8 become replacement characters.
-    """
+    """The first column of each name, even if others repeat it or differ from it only by case."""
     by_place = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
     columns = {name: F.col(f"_{rows.columns.index(name)}") for name in names}
     if "text" in columns:
-        columns["text"] = F.make_valid_utf8(columns["text"].cast("string"))
+        columns["text"] = columns["text"].cast("string")
     return by_place.select(*(column.alias(name) for name, column in columns.items()))
 
 
