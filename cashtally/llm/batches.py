@@ -17,7 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU's cache.
 SLICE_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -33,9 +33,9 @@ def map_batches(
         settings.set(_BATCH_SETTING, str(BATCH_BYTES))
 
     def transform_and_tidy(batches: Batches) -> Batches:
+        _release_memory()
         yield from transform(map(_with_valid_text, batches))
-        # The worker lives on for other tasks, and would keep its peak of memory.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(transform_and_tidy, schema)
 
@@ -85,6 +85,12 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[Iterable[pa.RecordBatc
     return (run for _, run in groupby(pieces(), lambda piece: piece[key][0].as_py()))
 
 
+def _release_memory() -> None:
+    """A worker serves task after task, and each of its allocators would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _with_valid_text(batch: pa.RecordBatch) -> pa.RecordBatch:
     if "text" not in batch.column_names:
         return batch

@@ -54,6 +54,8 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.splitter = Splitter()
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        # One object for each token, which all remembered pairs share.
+        self._tokens = {token: token for token in self._ranks}
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
@@ -90,12 +92,12 @@ class BytePairCodec:
         data, ranks, compatible = piece.encode().decode("latin-1"), self._ranks, self._compatible
         if data in ranks:
             return ranks[data].to_bytes(ID_BYTES, "little")
-        walk, reach = self._automaton.longest_prefix, self._longest_token
+        walk, reach, known = self._automaton.longest_prefix, self._longest_token, self._tokens.get
         tokens, dead_ends, position, size = [""], set(), 0, walk(data[:reach])
         while position < len(data):
             end = position + size
-            token = data[position:end]
-            if token in ranks and compatible[tokens[-1], token] and end not in dead_ends:
+            token = known(data[position:end])
+            if token and compatible[tokens[-1], token] and end not in dead_ends:
                 tokens.append(token)
                 position, size = end, walk(data[end : end + reach])
                 continue
