@@ -34,7 +34,9 @@ def map_batches(
 
     def transform_and_tidy(batches: Batches) -> Batches:
         _release_memory()
-        yield from transform(map(_with_valid_text, batches))
+        for result in transform(map(_with_valid_text, batches)):
+            yield result
+            pa.default_memory_pool().release_unused()
         _release_memory()
 
     return rows.mapInArrow(transform_and_tidy, schema)

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cashtally.llm.batches import annotate
-from cashtally.llm.memo import Memo
+from cashtally.llm.memo import BatchMemo, Memo
 from cashtally.llm.pretokens import Splitter
 from cashtally.llm.words import joined_bytes
 
@@ -65,12 +65,12 @@ class BytePairCodec:
         self._spellings = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
         self._histories = Memo(self._merge_history)
         self._compatible = Memo(self._stay_apart)
-        self._encoded = Memo(self._backtrack)
+        self._encoded = BatchMemo(self._backtrack, pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text. The names of special tokens are ordinary text."""
         pieces, _, bounds = self.splitter.split(texts)
-        parts = pa.ListArray.from_arrays(bounds, self._encoded.of_each(pieces, pa.binary()))
+        parts = pa.ListArray.from_arrays(bounds, self._encoded(pieces))
         return pc.binary_join(parts, b"")
 
     def decode(self, tokens: pa.Array) -> pa.BinaryArray:

@@ -107,16 +107,30 @@ def _invert(batches: Batches, schema: pa.Schema, shard_bytes: int) -> Batches:
 
     for number, part in enumerate(slices(batches, max_bytes=shard_bytes)):
         shard = TaskContext.get().partitionId() << 32 | number
-        words = split_words(pc.ascii_lower(part["text"]), NOT_ALPHANUMERIC)
-        terms = pa.concat_arrays([words.vocabulary, pa.array([_DOCUMENT_MARK])])
-        ids = np.insert(words.ids, words.bounds[:-1], len(terms) - 1).astype(np.int64)
-        positions = np.sort(ids << 32 | np.arange(len(ids))).astype(np.int32)
+        terms, ids = _numbered_terms(part)
+        entries = ids.astype(np.int64) << 32
+        entries |= np.arange(len(ids), dtype=np.int32)
+        entries.sort()
         counts = np.bincount(ids)
-        lists = pa.ListArray.from_arrays(bounds_of(counts), positions)
+        lists = pa.ListArray.from_arrays(bounds_of(counts), entries.astype(np.int32))
         yield rows(shard, len(terms), term=terms, frequency=counts, positions=lists)
 
-        origins = words.bounds[:-1] + np.arange(len(part))
-        yield rows(shard, len(part), origin=origins, n_words=np.diff(words.bounds), key=part["key"])
+        origins = np.flatnonzero(ids == ids[0])
+        n_words = np.diff(origins, append=len(ids)) - 1
+        yield rows(shard, len(part), origin=origins, n_words=n_words, key=part["key"])
+
+
+def _numbered_terms(shard: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """A shard's distinct terms, and the number of the term at each position."""
+
+    def numbered(part: pa.RecordBatch) -> pa.DictionaryArray:
+        words = split_words(pc.ascii_lower(part["text"]), NOT_ALPHANUMERIC)
+        terms = pa.concat_arrays([words.vocabulary, pa.array([_DOCUMENT_MARK])])
+        ids = np.insert(words.ids, words.bounds[:-1], len(terms) - 1)
+        return pa.DictionaryArray.from_arrays(ids, terms)
+
+    united = pa.chunked_array(map(numbered, slices([shard]))).unify_dictionaries().combine_chunks()
+    return united.dictionary, united.indices.to_numpy()
 
 
 def _search_shards(batches: Batches, max_gaps: int) -> Batches:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cashtally.llm.arrays import owners_of, sums_of
 from cashtally.llm.batches import annotate
-from cashtally.llm.memo import Memo
+from cashtally.llm.memo import BatchMemo, Memo
 from cashtally.llm.pretokens import SPLIT_LOOKAHEAD, Splitter
 from cashtally.llm.spans import regex_matches
 
@@ -59,6 +59,7 @@ class TokenCounter:
         )
         self.splitter = Splitter()
         self.tokens = Memo(lambda piece: len(encoding.encode_ordinary(piece)))
+        self.tokens_of_each = BatchMemo(self.tokens.compute, pa.int32())
 
 
 class SegmentTree:
@@ -124,7 +125,7 @@ def count_tokens(
 
     def compute(texts: pa.Array) -> dict:
         pieces, lengths, bounds = counter.splitter.split(texts)
-        tokens = counter.tokens.of_each(pieces, pa.int32()).to_numpy()
+        tokens = counter.tokens_of_each(pieces).to_numpy()
         places = np.arange(len(pieces)) - bounds[owners_of(bounds)]
         runs = np.append(np.flatnonzero(places % LEAF_PIECES == 0), len(pieces))
         leaves = list(zip(sums_of(lengths, runs).tolist(), sums_of(tokens, runs).tolist()))
