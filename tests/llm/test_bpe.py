@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cashtally.llm.bpe import BytePairCodec, decode
+from cashtally.llm.memo import BatchMemo
 from cashtally.llm.queries import bpe_round_trip
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -74,6 +75,17 @@ def test_only_whole_known_ids_are_decoded(spark, codec):
     assert decoded == ["héllo".encode(), b"", None, None, None, b"x"]
 
 
+def test_full_memo_forgets_but_stays_right(monkeypatch):
+    monkeypatch.setattr("cashtally.llm.memo._MAX_BYTES", 200)
+    computed = []
+    memo = BatchMemo(lambda key: computed.append(key) or int(key), pa.int32())
+    for start in range(0, 100, 5):
+        numbers = [0, *range(start, start + 10), 0]
+        assert memo(pa.array(map(str, numbers))).to_pylist() == numbers
+    assert computed.count("0") == 1
+    assert len(computed) > len(set(computed))
+
+
 def test_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCodec({b"a": 0})
