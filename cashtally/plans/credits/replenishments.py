@@ -74,8 +74,12 @@ def weighted_credits(books: Books, period: Period, aggregator: str | None = None
         )
         .where(F.col("credit_rows") > 0)
     )
-    # The counts for a longer period hold those for this one.
-    logged = books.request_counts(next(filter(period.lies_in, books.counted), period))
+    # Shared counts for a longer period hold those for this one. Raw rows save a grouping.
+    if shared := next(filter(period.lies_in, books.counted), None):
+        logged = books.request_counts(shared)
+    else:
+        logged = books.credited_requests(period, books.table("request_log"))
+        logged = logged.withColumn("count", F.lit(1))
     if aggregator is not None:
         logged = logged.where(F.col("agg_id") == aggregator)
     logged = logged.groupBy("log_id").agg(F.sum("count").alias("count"))
