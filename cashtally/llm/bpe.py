@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from cashtally.llm.batches import annotate
 from cashtally.llm.memo import BatchMemo, Memo
-from cashtally.llm.pretokens import Splitter
+from cashtally.llm.pretokens import published_splitter
 from cashtally.llm.words import joined_bytes
 
 ID_BYTES = 4
@@ -52,7 +52,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([code]) not in ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.splitter = Splitter()
+        self.splitter = published_splitter()
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         # One object for each token, which all remembered pairs share.
         self._tokens = {token: token for token in self._ranks}

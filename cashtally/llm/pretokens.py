@@ -1,11 +1,12 @@
 """Cutting texts into the pre-tokens that byte-pair encoding treats separately."""
 
+import re
 import sys
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from cashtally.llm.words import joined_bytes
 
@@ -15,8 +16,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPLIT_LOOKAHEAD = 2
 
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_SPACE = 1
-_CLASSES = {_SPACE: r"\s+", 2: r"\p{L}+", 3: r"\p{N}+"}
+_OTHER, _SPACE, _LETTER, _NUMBER = range(4)
+_CLASSES = {_SPACE: r"\s", _LETTER: r"\p{L}", _NUMBER: r"\p{N}"}
 
 
 class PreTokens(NamedTuple):
@@ -30,14 +31,14 @@ class PreTokens(NamedTuple):
 class Splitter:
     """Applies `pattern` to whole batches by array operations, as each cut is a local decision."""
 
-    def __init__(self) -> None:
-        self.pattern = regex.compile(SPLIT_PATTERN)
-        every_code = np.arange(sys.maxunicode + 1, dtype="<u4")
-        characters = every_code.tobytes().decode("utf-32-le", "surrogatepass")
-        self._classes = np.zeros(len(characters), np.uint8)
-        for number, members in _CLASSES.items():
-            for run in regex.finditer(members, characters):
-                self._classes[run.start() : run.end()] = number
+    def __init__(self, classes: np.ndarray) -> None:
+        self._classes = classes
+        space, letter, number = (_as_ranges(classes == wanted) for wanted in _CLASSES)
+        self.pattern = re.compile(
+            f"'(?:{'|'.join(_CONTRACTIONS)})"
+            f"| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+            f"|[{space}]+(?![^{space}])|[{space}]+"
+        )
 
     def split(self, texts: pa.Array) -> PreTokens:
         """The pattern's matches in each text, with their lengths in code points."""
@@ -71,3 +72,26 @@ class Splitter:
                 found = found[codes[found + distance] == ord(letter)]
             cuts[found + 1], cuts[found + 1 + len(ending)] = False, True
         return cuts
+
+
+def published_splitter() -> Splitter:
+    """The splitter that cuts exactly where tiktoken does by `SPLIT_PATTERN`.
+
+    Engines for regular expressions know different versions of Unicode and disagree on thousands of
+    letters, so tiktoken itself is asked for the members of each class.
+    """
+    every_code = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = every_code.tobytes().decode("utf-32-le", "ignore")
+    unmerged = {bytes([code]): code for code in range(256)}
+    classes = np.full(len(every_code), _OTHER, np.uint8)
+    for number, pattern in _CLASSES.items():
+        sifter = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=unmerged, special_tokens={})
+        members = sifter.decode(sifter.encode_ordinary(characters))
+        classes[list(map(ord, members))] = number
+    return Splitter(classes)
+
+
+def _as_ranges(members: np.ndarray) -> str:
+    """The code points at which `members` is true, as the inside of a character class."""
+    edges = np.flatnonzero(np.diff(members, prepend=False, append=False))
+    return "".join(rf"\U{start:08x}-\U{end - 1:08x}" for start, end in edges.reshape(-1, 2))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cashtally.llm.arrays import owners_of, sums_of
 from cashtally.llm.batches import annotate
 from cashtally.llm.memo import BatchMemo, Memo
-from cashtally.llm.pretokens import SPLIT_LOOKAHEAD, Splitter
+from cashtally.llm.pretokens import SPLIT_LOOKAHEAD, published_splitter
 from cashtally.llm.spans import regex_matches
 
 LEAF_PIECES = 16
@@ -57,7 +57,7 @@ class TokenCounter:
         encoding = tiktoken.Encoding(
             "pre-tokens", pat_str="(?s).+", mergeable_ranks=dict(ranks), special_tokens={}
         )
-        self.splitter = Splitter()
+        self.splitter = published_splitter()
         self.tokens = Memo(lambda piece: len(encoding.encode_ordinary(piece)))
         self.tokens_of_each = BatchMemo(self.tokens.compute, pa.int32())
 

@@ -1,14 +1,18 @@
 """Backtracking gives the ids that merging gives, and decoding undoes it."""
 
 import struct
+import sys
+from itertools import batched
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cashtally.llm.bpe import BytePairCodec, decode
 from cashtally.llm.memo import BatchMemo
+from cashtally.llm.pretokens import SPLIT_PATTERN
 from cashtally.llm.queries import bpe_round_trip
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -53,6 +57,15 @@ def test_batch_is_cut_as_the_pattern_cuts_each_text(codec, texts):
     pieces, _, bounds = codec.splitter.split(pa.array(texts, pa.string()))
     cut = pa.ListArray.from_arrays(bounds, pieces).to_pylist()
     assert cut == list(map(codec.splitter.pattern.findall, texts))
+    assert cut == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_every_code_point_is_encoded_as_by_merging(codec):
+    # Only after a letter, a digit or white space does the contraction stay in one piece.
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, sys.maxunicode + 1, 97)]
+    texts = ["".join(f"{chr(code)}'s" for code in run) for run in batched(codes, 4096)]
+    merged = [packed(public_encoder().encode_ordinary(text)) for text in texts]
+    assert list(map(sha256, encoded(codec, *texts))) == list(map(sha256, merged))
 
 
 @settings(max_examples=150)
