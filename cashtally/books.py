@@ -192,6 +192,15 @@ class Books:
         """The decisions that granted a replenishment, exact repeats included."""
         return self.decisions(period).where(F.col("status") == self.profile.accepted)
 
+    def verdicts(self) -> DataFrame:
+        """Each `cause` that an analyst named for a `log_id`. Typed by hand, both are tidied up."""
+        tidied = self.table("break_reviews").select(
+            F.trim("log_id").alias("log_id"),
+            F.lower(F.trim("confirmed_cause")).alias("cause"),
+            "reviewed_at",
+        )
+        return tidied.where("log_id != '' AND cause != ''")
+
     def wallet_listings(self) -> DataFrame:
         """The rows of the client table as `wallet_id` and `retailer_id`, repeats included."""
         return self.table("client_dim").selectExpr("ret_wallet_id AS wallet_id", "retailer_id")

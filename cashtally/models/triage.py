@@ -8,20 +8,20 @@ leaves are the recurring kinds of break.
 
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashtally import defaults
 from cashtally.books import Books, Source
-from cashtally.functions.columns import first_of, tally
-from cashtally.functions.money import total
-from cashtally.functions.times import ALL_DATES
-from cashtally.operators.joins import spread_join, stack
-from cashtally.session import materialize, materialize_counted
-
-_LATE_HOUR = 23
+from cashtally.functions.columns import first_of
+from cashtally.models.symptoms import (
+    bank_has_reported,
+    daily_tallies,
+    diagnose,
+    summed_tallies,
+    symptoms_of,
+)
+from cashtally.session import materialize
 
 
 def break_cause_triage(
@@ -35,38 +35,19 @@ def break_cause_triage(
     routing. Without any history the first day's rows are taken at face value.
     """
     breaks = materialize(_breaks(Books.open(spark, source), triage_from))
-    symptoms, in_hindsight = _symptoms(), _causes("hindsight")
-    causes, cause = F.lit(list(in_hindsight)), first_of(in_hindsight)
-    flags = F.array(*(symptom.cast("double") for symptom in symptoms.values()))
-    is_history = F.col("request_date") < triage_from
-
-    # The history shrinks to one weighted row per combination of symptoms and cause.
-    label = F.array_position(causes, cause) - 1
-    history, combinations = materialize_counted(
-        breaks.where(is_history).groupBy(flags.alias("flags"), label.alias("label")).count()
-    )
-    new = breaks.where(~is_history).withColumn("features", array_to_vector(flags))
-    if combinations:
-        tree = DecisionTreeClassifier(
-            weightCol="count", leafCol="kind", maxDepth=10, minWeightFractionPerNode=0.001, seed=0
-        ).fit(history.withColumn("features", array_to_vector("flags")))
-        new = tree.transform(new)
-        kind, likely = F.col("kind"), causes[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
-    else:
-        kind, likely, confidence = F.lit(None), first_of(_causes("evening")), F.lit(None)
-
-    evening, shown = F.col("evening"), (F.when(seen, name) for name, seen in symptoms.items())
-    return new.select(
+    breaks = breaks.withColumn("cause", first_of(_causes("hindsight")))
+    evening, is_history = F.col("evening"), F.col("request_date") < triage_from
+    new, history = breaks.where(~is_history), breaks.where(is_history)
+    return diagnose(new, history, symptoms_of(evening), list(_causes("hindsight"))).select(
         "log_id",
         "request_date",
         (evening.deposited - evening.credited).alias("credit_gap"),
         F.when(F.col("bank_reported"), evening.deposited - evening.cash).alias("bank_gap"),
-        F.concat_ws(",", *shown).alias("symptoms"),
-        kind.cast("int").alias("kind"),
-        likely.alias("likely_cause"),
-        confidence.cast("double").alias("confidence"),
-        cause.alias("cause_so_far"),
+        "symptoms",
+        "kind",
+        F.coalesce("likely_cause", first_of(_causes("evening"))).alias("likely_cause"),
+        "confidence",
+        F.col("cause").alias("cause_so_far"),
     )
 
 
@@ -75,15 +56,8 @@ def _breaks(books: Books, triage_from: date) -> DataFrame:
 
     Hindsight on the history ends before `triage_from`, so nothing later is learnt from.
     """
-    days = _daily_tallies(books)
-    tallies = [name for name in days.columns if name not in ("log_id", "day", "logged_at")]
-    statement = books.table("bank_statement")
-    (last_statement,) = statement.agg(F.max(F.to_date("transaction_date"))).first()
-    day, first_day = F.col("day"), F.to_date("logged_at")
-
-    def summed(known: Column) -> Column:
-        return F.struct(*(tally(F.when(known, F.col(name))).alias(name) for name in tallies))
-
+    days, day, first_day = daily_tallies(books), F.col("day"), F.to_date("logged_at")
+    in_hindsight = (day < triage_from) | (first_day >= triage_from)
     # The window sees one row per date, however hot the id.
     return (
         days.withColumn("logged_at", F.min("logged_at").over(Window.partitionBy("log_id")))
@@ -91,77 +65,14 @@ def _breaks(books: Books, triage_from: date) -> DataFrame:
         .groupBy("log_id", "logged_at")
         .agg(
             first_day.alias("request_date"),
-            F.coalesce(first_day <= last_statement, F.lit(False)).alias("bank_reported"),
-            summed(day <= first_day).alias("evening"),
-            summed((day < triage_from) | (first_day >= triage_from)).alias("hindsight"),
+            bank_has_reported(books, first_day).alias("bank_reported"),
+            summed_tallies(days, day <= first_day).alias("evening"),
+            summed_tallies(days, in_hindsight).alias("hindsight"),
         )
         .where(~_causes("evening")["timing"])
     )
 
 
-def _daily_tallies(books: Books) -> DataFrame:
-    """What each source adds to a request on each day."""
-    profile = books.profile
-    requests = books.requests(ALL_DATES)
-    cash = (
-        books.deposits()
-        .groupBy(F.col("transaction_id").alias("ref_no"), F.to_date("deposit_second").alias("day"))
-        .agg(F.count("*").alias("bank_rows"), total("transaction_amount").alias("cash"))
-    )
-    references = requests.where(profile.has_reference).select("log_id", "ref_no").distinct()
-    own_time = F.coalesce("log_date_time", "credit_time", "txn_date_time")
-    # A decision that was taken on a later day was still open on the evening of its request.
-    decided = F.to_date(F.coalesce("accept_date_time", "txn_date_time"))
-    decisions = books.decisions(ALL_DATES)
-    return (
-        stack(
-            requests,
-            books.credits(ALL_DATES),
-            decisions.select("log_id", "txn_date_time"),
-            decisions.select("log_id", "status", decided.alias("day")),
-            spread_join(references, cash, "ref_no").drop("ref_no"),
-        )
-        .where(F.isnotnull("log_id"))
-        .groupBy("log_id", F.coalesce("day", F.to_date(own_time)).alias("day"))
-        .agg(
-            F.min("log_date_time").alias("logged_at"),
-            F.count_if(profile.succeeded).alias("successes"),
-            F.count_if(profile.failed).alias("failures"),
-            F.count_if(profile.has_reference).alias("referenced"),
-            total("amount", profile.succeeded).alias("deposited"),
-            F.count("route").alias("credits"),
-            total("credit_amount").alias("credited"),
-            F.count("txn_date_time").alias("limit_requests"),
-            F.count_if(F.col("status") == profile.accepted).alias("accepts"),
-            F.count_if(F.col("status") == profile.rejected).alias("rejects"),
-            F.sum("bank_rows").alias("bank_rows"),
-            total("cash").alias("cash"),
-        )
-    )
-
-
-def _symptoms() -> dict[str, Column]:
-    """What can be seen of a break on its first evening."""
-    seen, reported = F.col("evening"), F.col("bank_reported")
-    return {
-        "logged_late": F.hour("logged_at") >= _LATE_HOUR,
-        "no_success": seen.successes == 0,
-        "several_successes": seen.successes > 1,
-        "failed": seen.failures > 0,
-        "no_reference": seen.referenced == 0,
-        "no_credit": seen.credits == 0,
-        "several_credits": seen.credits > 1,
-        "credit_short": seen.credited < seen.deposited,
-        "credit_over": seen.credited > seen.deposited,
-        "limit_requested": seen.limit_requests > 0,
-        "limit_accepted": seen.accepts > 0,
-        "limit_rejected": seen.rejects > 0,
-        "no_bank_row": reported & (seen.bank_rows == 0),
-        "cash_short": reported & (seen.cash < seen.deposited),
-        "cash_over": reported & (seen.cash > seen.deposited),
-    }
-
-
 def _causes(view: str) -> dict[str, Column]:
     """The causes in order of precedence, each with the tallies that establish it."""
     known = F.col(view)

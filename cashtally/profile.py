@@ -25,6 +25,22 @@ class Profile:
     credit: str = "CR"  # ledger directions
     debit: str = "DR"
     placeholders: tuple[str, ...] = ("", "NA")  # logged when the bank gave no reference
+    # What an analyst may confirm of a break: a fault in the log, the credit or the bank, or none.
+    causes: tuple[str, ...] = (
+        "log_error",
+        "paid_in_error",
+        "limit_refused",
+        "credit_misposted",
+        "credit_not_sent",
+        "double_credit",
+        "wrong_credit_amount",
+        "statement_pending",
+        "reference_reused",
+        "no_cash",
+        "reference_lost",
+        "cash_miscounted",
+        "no_fault",
+    )
 
     @classmethod
     def load(cls, path: str) -> "Profile":

@@ -64,8 +64,11 @@ TABLES = {
     ),
 }
 
-# `statement_lines` holds statement files that are not staged yet, a row per line.
-SCHEMAS = TABLES | {"statement_lines": _columns(file_path=TEXT, line_no=LongType(), line_text=TEXT)}
+# Beside them lie the lines of statement files that are not staged yet, and analysts' verdicts.
+SCHEMAS = TABLES | {
+    "statement_lines": _columns(file_path=TEXT, line_no=LongType(), line_text=TEXT),
+    "break_reviews": _columns(log_id=TEXT, confirmed_cause=TEXT, reviewed_at=TIME),
+}
 
 STATEMENT_COLUMNS = TABLES["bank_statement"].fieldNames()
 

@@ -79,7 +79,8 @@ def messy_tables(seed: int, size: int = 300) -> dict[str, Rows]:
     ]
     for path in ("2022/08/10/statement_20220809.txt", "2022/08/11/statement_20220810.txt"):
         lines += tables.statement_file(path, *(draw.line() for _ in range(size // 10)))
-    return made | {"statement_lines": lines}
+    verdicts = [draw.verdict() for _ in range(size // 2)]
+    return made | {"statement_lines": lines, "break_reviews": verdicts + verdicts[: size // 20]}
 
 
 def _fields(row: dict) -> list[str]:
@@ -152,6 +153,10 @@ class _Draw(random.Random):
             time_of_deposit=self.pick(["12:00:00", "1200"]),
         )
 
+    def verdict(self) -> dict:
+        causes = ["no_cash", "NO_CASH", "log_error", " double_credit", *_ODD_TEXTS]
+        return tables.verdict(self.pick([*_IDS, "CDMx", " "]), self.pick(causes), self.time())
+
     def line(self) -> str:
         fields = _fields(self.bank_row())
         luck = self.random()

@@ -111,6 +111,11 @@ def bank_row(ref_no="R1", amount=100, time=NOON, card="K1", **others) -> dict:
     } | others
 
 
+def verdict(log_id="CDM1", cause="no_cash", time=NOON) -> dict:
+    """An analyst's verdict on a break."""
+    return {"log_id": log_id, "confirmed_cause": cause, "reviewed_at": time}
+
+
 def statement_file(path: str, *lines: str) -> Rows:
     """The rows of a statement file that holds a header and `lines`."""
     numbered = enumerate(["Id|Card|Txn|Amount|Date|Posted|Time", *lines], start=1)
