daily_run_fail_safe: read each run's rows once

Symptom: every daily run scanned the request log six times and the three ledgers and logs four or five times each, and cleaned the same statement for three reports.
Evidence: on the ten-times tables daily_run_fail_safe read 53,491,426 rows, shuffled 58 MB and took 44 and 48 CPU s; a filter on a zoneless time skips no Parquet data, so each scan of a day read a whole table.
Fix: a run stores the period's source rows and the day's deposits once and its reports share them; sources partitioned by date are not copied, and after the failed write only the returned table is read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1224 -> 1176 s, shuffle 0.56 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 3.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 447 -> 447 MB; at 6 GB of input CPU 2796 -> 2925 s, shuffle 3.70 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 47.67 -> 19.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 598 -> 598 MB; with hot keys, at 1 GB of input CPU 1155 -> 1297 s, shuffle 0.55 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 3.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 447 -> 447 MB.

@@ -60,7 +60,8 @@ class Books:
 
     A DataFrame in `tables` stands in for the stored table of the same name. Statement files are
     read from `archive` if there is one, and else from the table `statement_lines`; either way
-    `layout` says how they are named. `counted` holds `request_counts` that are already known.
+    `layout` says how they are named. `counted` holds `request_counts` that are already known, and
+    `deposited` such `deposits`.
     """
 
     spark: SparkSession
@@ -70,6 +71,7 @@ class Books:
     archive: Archive | None = None
     layout: Layout = Layout()
     counted: Mapping[Period, DataFrame] = field(default_factory=dict)
+    deposited: Mapping[Period, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Books":
@@ -84,6 +86,10 @@ class Books:
         """The same books with `request_counts` computed now, for several reports to share."""
         return replace(self, counted={period: materialize(self.request_counts(period))})
 
+    def with_deposits(self, period: Period) -> "Books":
+        """The same books with `deposits` computed now, for several reports to share."""
+        return replace(self, deposited={period: materialize(self.deposits(period))})
+
     def around(self, references: DataFrame) -> "Books":
         """The same books with a statement that is only complete for some values of `ref_no`.
 
@@ -94,8 +100,8 @@ class Books:
         kept = sieve(statement, sieve(statement, wanted, "transaction_id"), DEPOSIT_KEY)
         return self.with_tables(bank_statement=kept.drop("deposit_second"))
 
-    def check_schemas(self, names: Collection[str]) -> None:
-        """Raise `SchemaError` unless the tables hold their declared columns and types."""
+    def check_schemas(self, names: Collection[str]) -> dict[str, StructType]:
+        """The tables' real columns. Raises `SchemaError` unless they include the declared ones."""
 
         def schema_of(name: str) -> StructType:
             if name in self.tables:
@@ -103,7 +109,9 @@ class Books:
             return stored_schema(self.spark, self.location, name)
 
         found = run_together(self.spark, (partial(schema_of, name) for name in names))
-        check_schemas(dict(zip(names, found)))
+        schemas = dict(zip(names, found))
+        check_schemas(schemas)
+        return schemas
 
     def table(self, name: str, period: Period | None = None) -> DataFrame:
         """A source table as stored."""
@@ -214,6 +222,8 @@ class Books:
 
         `further` statement columns are returned too, and decide remaining ties in that order.
         """
+        if period in self.deposited and not further:
+            return self.deposited[period]
         statement = with_deposit_second(self.table("bank_statement", period))
         return first_per_group(statement, DEPOSIT_KEY, [*DEPOSIT_ORDER[:2], *further])
 

@@ -4,7 +4,7 @@ A run notes each table that it has stored under `_runs` in the output folder. Th
 whether the tables belong together, and lets an interrupted run go on where it stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -20,10 +20,11 @@ from cashtally.jobs.history import StatementHistory
 from cashtally.jobs.landing import check_readable, delivered_lines, stage
 from cashtally.operators.joins import stack
 from cashtally.plans.reports import limits, reconciliation, summaries, tracker
-from cashtally.session import output_dir, run_together, scratch_space
+from cashtally.session import materialize, output_dir, run_together, scratch_space
 from cashtally.sinks.catalog import publish
 from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import TABLES
+from cashtally.sources.tables import DATE_PARTITION
 
 STAGING = "statement_landing"
 
@@ -153,9 +154,10 @@ def build_tables(
     spark, day = books.spark, run_date - DAY
     period = Period(day.replace(day=1) if month_to_date else day, day)
     sources = [name for name in TABLES if month_to_date or name != "bank_statement"]
-    lines, _ = run_together(
+    lines, schemas = run_together(
         spark, [partial(delivered_lines, books, run_date), partial(books.check_schemas, sources)]
     )
+    partitioned = [name for name in sources if DATE_PARTITION in schemas[name].names]
     if month_to_date:
         statement = _history_up_to(run_date, books, period, out_dir)
     else:
@@ -182,9 +184,11 @@ def build_tables(
         return statement()
 
     with scratch_space(spark):
-        # Three reports count request rows of all time. That scan is made once, for all of them.
-        landed, books = run_together(spark, [land, partial(books.with_request_counts, period)])
+        landed, books = run_together(spark, [land, partial(_extracted, books, period, partitioned)])
         books, reports = books.with_tables(bank_statement=landed), _reports(period)
+        if not month_to_date:
+            # Three reports need the same day's statement without the bank's repeats.
+            books = books.with_deposits(period)
 
         def make(name: str) -> None:
             finish(name, reports[name](spark, books, out_dir=out_dir))
@@ -209,6 +213,25 @@ def control_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def _extracted(books: Books, period: Period, partitioned: Collection[str]) -> Books:
+    """The books with the operator's tables cut down to what the reports on a period read.
+
+    Spark skips no Parquet data by a zoneless time, so each report would scan whole tables. Those
+    that are `partitioned` by date are cheaper to read where they lie.
+    """
+    wanted = {
+        "request_log": books.requests(period),
+        "wallet_ledger": books.table("wallet_ledger", period).where(books.profile.deposit_entry),
+        "limit_accept_log": books.table("limit_accept_log", period),
+        "limit_credit_ledger": books.table("limit_credit_ledger", period),
+    }
+    steps = {name: partial(materialize, wanted[name]) for name in wanted if name not in partitioned}
+    extracts = dict(zip(steps, run_together(books.spark, steps.values())))
+    # Three reports count request rows of all time. That scan is made once, for all of them.
+    others = {name: rows for name, rows in extracts.items() if name != "request_log"}
+    return books.with_tables(**others).with_request_counts(period).with_tables(**extracts)
+
+
 def _staged_statement(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(TABLES["bank_statement"]).parquet(f"{out_dir}/{STAGING}")
 
