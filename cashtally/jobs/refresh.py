@@ -58,13 +58,12 @@ def reconciliation_refresh(
 
 def store_reconciliation(books: Books, period: Period, out_dir: str) -> None:
     """Start the stored reconciliation anew, with the rows of `books` as its batch 0."""
-    entries, table = _entries(books, period), _table(books.spark, out_dir)
-    writes = [
-        lambda: _inputs(entries, out_dir).restart(entries),
-        lambda: table.replace_partitions(reconcile(books, period), table.partitions()),
-    ]
+    entries = _entries(books, period)
+    inputs, table = _inputs(entries, out_dir), _table(books.spark, out_dir)
+    inputs.restart(entries)
+    filed = books.with_tables(**{name: unpacked(inputs.read([name]), name) for name in TABLES})
     with scratch_space(books.spark):
-        run_together(books.spark, writes)
+        table.replace_partitions(reconcile(filed, period), table.partitions())
 
 
 def refresh_reconciliation(
@@ -135,25 +134,33 @@ def _entries(books: Books, period: Period) -> DataFrame:
 
 
 def _affected(inputs: LookupTable, batch_id: int) -> Codes:
-    """A batch's own ids, and all whose bank rows or wallet listings it changes."""
+    """The ids whose own rows, replenishments, bank rows or wallet listings a batch changes."""
 
     def new(*tables: str) -> DataFrame:
-        return inputs.read(tables).where(F.col("batch_id") == batch_id).select("code")
+        return inputs.read(tables).where(F.col("batch_id") == batch_id)
 
+    # A request row of another date or aggregator matters only to an id that has a limit credit.
+    counted = (F.col("lookup") == "request_log") & F.isnull("request_log.log_date_time")
+    by_count = inputs.find("limit_credit_ledger", Codes.of(new("request_log").where(counted)))
     # A new bank row may displace another in its second, whose request then loses its cash.
     rivals = _rows(inputs, "bank_statement", Codes.of(new("bank_statement")))
     by_cash = _targets(inputs, "ids_of_reference", _codes(rivals, "transaction_id"))
     by_listing = _targets(inputs, "ids_of_wallet", Codes.of(new("client_dim")))
-    return Codes.of(stack(new(*ID_COLUMNS), by_cash, by_listing))
+    own = stack(new(*ID_COLUMNS).where(~counted), by_count).select("code")
+    return Codes.of(stack(own, by_cash, by_listing))
 
 
 def _tables_for(ids: Codes, inputs: LookupTable) -> dict[str, DataFrame]:
     """The source tables cut down to what the reconciliation of exactly these ids reads."""
 
     def own_rows(table: str) -> DataFrame:
-        return unpacked(spread_join(inputs.find(table, ids), ids.table, "code", "semi"), table)
+        rows = spread_join(inputs.find(table, ids), ids.table, "code", "semi")
+        return rows.select("lookup", table)
 
-    tables = dict(zip(ID_COLUMNS, materialize_all(*map(own_rows, ID_COLUMNS))))
+    # In one plan the four lookups share their sieve and the shuffle of the ids. A task writes rows
+    # of one table only, so Parquet skips the others by `lookup`.
+    found = materialize(stack(*map(own_rows, ID_COLUMNS)))
+    tables = {name: unpacked(found.where(F.col("lookup") == name), name) for name in ID_COLUMNS}
 
     def listings() -> DataFrame:
         wallets = _codes(tables["wallet_ledger"], "retailer_wallet_id")
@@ -161,9 +168,9 @@ def _tables_for(ids: Codes, inputs: LookupTable) -> dict[str, DataFrame]:
 
     def statement() -> DataFrame:
         seconds = _targets(inputs, "seconds_of_reference", _codes(tables["request_log"], "ref_no"))
-        return materialize(_rows(inputs, "bank_statement", Codes.of(seconds)))
+        return _rows(inputs, "bank_statement", Codes.of(seconds))
 
-    looked_up = run_together(inputs.spark, [listings, statement])
+    looked_up = materialize_all(*run_together(inputs.spark, [listings, statement]))
     return tables | dict(zip(["client_dim", "bank_statement"], looked_up))
 
 

@@ -1,18 +1,30 @@
 """Jobs of several steps share what they read and compute, and still count every odd row."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from cashtally import defaults
 from cashtally.books import Books
+from cashtally.functions.times import Period
 from cashtally.jobs.daily import daily_run
-from cashtally.sources.schemas import SCHEMAS, TIME_COLUMNS
+from cashtally.jobs.refresh import (
+    reconciliation_refresh,
+    refresh_reconciliation,
+    store_reconciliation,
+    stored_reconciliation,
+)
+from cashtally.sources.schemas import ID_COLUMNS, SCHEMAS, TABLES, TIME_COLUMNS
 from cashtally.sources.tables import DATE_PARTITION
 from tests.support.compare import assert_as_defined, rows_of
 from tests.support.reads import plans_run, scans
 from tests.support.tables import (
+    at,
     decision,
+    deliver,
     ledger_entry,
     limit_credit,
     listing,
@@ -23,6 +35,7 @@ from tests.support.tables import (
 DUE = "2022/08/03/statement_20220802.txt"
 LINE = "Q1|007|R1|100|2022-08-02 10:00:00||10:00"
 MORNING = datetime(2022, 8, 2, 10)
+MONTH = Period(defaults.MONTH_START, defaults.MONTH_END)
 
 
 @pytest.fixture
@@ -75,3 +88,46 @@ def test_daily_run_copies_no_source_that_is_partitioned_by_date(spark, odd_day,
     assert_as_defined(totals, "daily_run", odd_day)
     summary = [plan for plan in plans if "_writing-ledger_summary-" in plan]
     assert scans(summary) == {"wallet_ledger": 1}
+
+
+def test_storing_a_reconciliation_reads_each_source_once(spark, messy, out_dir):
+    with plans_run(spark) as plans:
+        store_reconciliation(Books(spark, messy), MONTH, out_dir)
+    assert_as_defined(stored_reconciliation(spark, out_dir), "transaction_reconciliation", messy)
+    assert {name: scans(plans)[name] for name in TABLES} == dict.fromkeys(TABLES, 1)
+
+
+def test_unreported_request_refreshes_only_an_id_with_a_credit(spark, source, tmp_path, out_dir):
+    location = source(
+        request_log=[request(), request("CDM2", time=at(days=-5)), request(None)],
+        limit_accept_log=[decision(), decision("CDM2")],
+        limit_credit_ledger=[limit_credit(), limit_credit(None)],
+    )
+    store_reconciliation(Books(spark, location), MONTH, out_dir)
+    day_of_cdm2 = Path(out_dir, "running_reconciliation", "activity_date=2022-07-10")
+    stored = set(day_of_cdm2.iterdir())
+
+    def replenished(batch_id, **late):
+        source(**late)
+        arrivals = Books(spark, deliver(tmp_path / f"batch{batch_id}", **late))
+        rows = refresh_reconciliation(arrivals, batch_id, MONTH, out_dir)
+        assert_as_defined(rows, "transaction_reconciliation", location)
+        return dict(rows_of(rows, "log_id", "replenishment_amount"))
+
+    unreported = [
+        request(log_id, **odd)
+        for log_id in ("CDM1", "CDM2", None)
+        for odd in ({"time": None}, {"time": None}, {"time": at(days=30)}, {"agg_id": None})
+    ]
+    assert replenished(1, request_log=unreported) == {None: 0, "CDM1": 400, "CDM2": 0}
+    assert set(day_of_cdm2.iterdir()) == stored
+    assert replenished(2, limit_credit_ledger=[limit_credit("CDM2")])["CDM2"] == 400
+
+
+def test_large_batch_sieves_the_four_tables_in_one_plan(spark, messy, monkeypatch):
+    monkeypatch.setattr("cashtally.sinks.lookup._MOST_NAMED_CODES", 0)
+    with plans_run(spark) as plans:
+        refreshed = reconciliation_refresh(spark, messy)
+    assert_as_defined(refreshed, "reconciliation_refresh", messy)
+    (lookups,) = (plan for plan in plans if re.search(r"\[_hash#\d+L, code#.*LeftSemi", plan))
+    assert all(scans([lookups])[f"lookup={name}"] == 1 for name in ID_COLUMNS)
