month_to_date_run: give each step only the rows that it needs

Symptom: the six reports on one day read the whole month, and the merge read or shuffled every delivered line to find the few bad ones and wrote the deposits of new dates twice.
Evidence: on the ten-times tables, before reports shared their source rows, month_to_date_run read 20,427,893 rows, shuffled 192 MB and took 45 and 48 CPU s.
Fix: day reports pick the shared rows and the history by a date that Parquet can skip by, the search for unreadable files reaches the scan, valid lines pass the rejects' shuffle without their text, and new dates are written once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 1030 s, shuffle 1.94 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.98 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 546 -> 546 MB; at 6 GB of input CPU 2805 -> 2925 s, shuffle 11.91 -> 10.57 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 11.71 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1023 -> 1023 MB; with hot keys, at 1 GB of input CPU 1054 -> 1057 s, shuffle 1.90 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.96 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 546 -> 546 MB.

@@ -4,7 +4,7 @@ A run notes each table that it has stored under `_runs` in the output folder. Th
 whether the tables belong together, and lets an interrupted run go on where it stopped.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -23,7 +23,7 @@ from cashtally.plans.reports import limits, reconciliation, summaries, tracker
 from cashtally.session import materialize, output_dir, run_together, scratch_space
 from cashtally.sinks.catalog import publish
 from cashtally.sinks.tables import PartitionedTable
-from cashtally.sources.schemas import TABLES
+from cashtally.sources.schemas import STATEMENT_COLUMNS, TABLES, TIME_COLUMNS
 from cashtally.sources.tables import DATE_PARTITION
 
 STAGING = "statement_landing"
@@ -184,14 +184,22 @@ def build_tables(
         return statement()
 
     with scratch_space(spark):
-        landed, books = run_together(spark, [land, partial(_extracted, books, period, partitioned)])
-        books, reports = books.with_tables(bank_statement=landed), _reports(period)
-        if not month_to_date:
+        extract = partial(_extracts, books, period, partitioned)
+        landed, extracts = run_together(spark, [land, extract])
+        # Three reports count request rows of all time. That scan is made once, for all of them.
+        others = {name: rows for name, rows in extracts.items() if name != "request_log"}
+        books = _with_extracts(books, others, period).with_request_counts(period)
+        if month_to_date:
+            extracts["bank_statement"] = landed
+        else:
             # Three reports need the same day's statement without the bank's repeats.
-            books = books.with_deposits(period)
+            books = books.with_tables(bank_statement=landed).with_deposits(period)
+        of_period = _with_extracts(books, extracts, period)
+        of_day, reports = _with_extracts(books, extracts, Period.day(day)), _reports(period)
 
         def make(name: str) -> None:
-            finish(name, reports[name](spark, books, out_dir=out_dir))
+            source = of_period if name == "transaction_reconciliation" else of_day
+            finish(name, reports[name](spark, source, out_dir=out_dir))
 
         run_together(spark, [partial(make, name) for name in run.pending()[:stop_after]])
 
@@ -213,8 +221,8 @@ def control_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _extracted(books: Books, period: Period, partitioned: Collection[str]) -> Books:
-    """The books with the operator's tables cut down to what the reports on a period read.
+def _extracts(books: Books, period: Period, partitioned: Collection[str]) -> dict[str, DataFrame]:
+    """What the reports on a period read of the operator's tables, stored with each row's date.
 
     Spark skips no Parquet data by a zoneless time, so each report would scan whole tables. Those
     that are `partitioned` by date are cheaper to read where they lie.
@@ -225,11 +233,19 @@ def _extracted(books: Books, period: Period, partitioned: Collection[str]) -> Bo
         "limit_accept_log": books.table("limit_accept_log", period),
         "limit_credit_ledger": books.table("limit_credit_ledger", period),
     }
-    steps = {name: partial(materialize, wanted[name]) for name in wanted if name not in partitioned}
-    extracts = dict(zip(steps, run_together(books.spark, steps.values())))
-    # Three reports count request rows of all time. That scan is made once, for all of them.
-    others = {name: rows for name, rows in extracts.items() if name != "request_log"}
-    return books.with_tables(**others).with_request_counts(period).with_tables(**extracts)
+    steps = {
+        name: partial(materialize, rows.withColumn(DATE_PARTITION, F.to_date(TIME_COLUMNS[name])))
+        for name, rows in wanted.items()
+        if name not in partitioned
+    }
+    return dict(zip(steps, run_together(books.spark, steps.values())))
+
+
+def _with_extracts(books: Books, extracts: Mapping[str, DataFrame], period: Period) -> Books:
+    """The books with a period of the extracts, picked by date so that Parquet can skip the rest."""
+    within = period.holds(DATE_PARTITION)
+    tables = {name: rows.where(within).drop(DATE_PARTITION) for name, rows in extracts.items()}
+    return books.with_tables(**tables)
 
 
 def _staged_statement(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -246,11 +262,13 @@ def _history_up_to(
         history = StatementHistory.open(books, output_dir(books.spark, None))
     deliveries = history.outstanding(run_date)
     lines = history.lines(deliveries)
-    check_readable(lines)
+    # Only a line without text can fail the check, and Parquet knows which files hold one.
+    check_readable(lines.where(F.isnull("line_text")))
 
     def merge_and_read() -> DataFrame:
         history.merge(lines, deliveries)
-        return history.table.read(period.days()).to(TABLES["bank_statement"])
+        deposits = history.table.read(period.days())
+        return deposits.select(*STATEMENT_COLUMNS, F.col("deposit_date").alias(DATE_PARTITION))
 
     return merge_and_read
 

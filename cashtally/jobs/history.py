@@ -12,6 +12,7 @@ from cashtally.functions.times import ALL_DATES, Period
 from cashtally.operators.joins import stack
 from cashtally.session import materialize, run_together
 from cashtally.sinks.tables import PartitionedTable
+from cashtally.sources.schemas import SCHEMAS
 from cashtally.sources.statements import HEADER, parse_lines, rejected_lines, valid_lines
 
 
@@ -67,16 +68,25 @@ class StatementHistory:
         parsed = parsed.withColumn("delivery", delivery)
         layout = rejected_lines(parsed, "delivery")
         table = PartitionedTable.like(layout, self.out_dir, "statement_history_rejects", "delivery")
-        table.replace_partitions(parsed, keep=F.col("reason") != HEADER)
+        # Other lines are shuffled only to name their delivery, whose former rejects must go.
+        rejected = F.col("reason") != HEADER
+        details = {name: F.when(rejected, F.col(name)) for name in SCHEMAS["statement_lines"].names}
+        table.replace_partitions(parsed.withColumns(details), keep=rejected)
 
     def _upsert(self, parsed: DataFrame) -> None:
         delivered = with_deposit_second(valid_lines(parsed).where(F.isnotnull("transaction_date")))
         delivered = materialize(_dated(latest_versions(delivered)))
         touched = self.table.partitions_of(delivered)
+        known = touched.intersection(self.table.partitions())
+        on_known_date = F.col("deposit_date").cast("string").isin(known)
         # Both sides hold one row per deposit by now, so this window sees two at most.
         ever_staged = F.max("staged").over(Window.partitionBy(*DEPOSIT_KEY))
-        rivals = stack(self.table.read(touched), delivered).withColumn("staged", ever_staged)
-        self.table.rewrite(latest_versions(rivals), touched)
+        rivals = stack(self.table.read(known), delivered.where(on_known_date))
+        self.table.rewrite(latest_versions(rivals.withColumn("staged", ever_staged)), known)
+        # On a new date a deposit has no rival, and there are no stored rows to save first.
+        unrivalled = delivered.where(~on_known_date)
+        never_staged = F.lit(None).cast("boolean")
+        self.table.rewrite(unrivalled.withColumn("staged", never_staged), touched - known)
 
 
 def _staged(books: Books) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs of several steps share what they read and compute, and still count every odd row."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from cashtally import defaults
 from cashtally.books import Books
 from cashtally.functions.times import Period
-from cashtally.jobs.daily import daily_run
+from cashtally.jobs.daily import daily_run, month_to_date_run
+from cashtally.jobs.landing import UnreadableStatementError
 from cashtally.jobs.refresh import (
     reconciliation_refresh,
     refresh_reconciliation,
     store_reconciliation,
     stored_reconciliation,
 )
+from cashtally.jobs.upserts import statement_history_upsert
+from cashtally.sinks.tables import PartitionedTable
 from cashtally.sources.schemas import ID_COLUMNS, SCHEMAS, TABLES, TIME_COLUMNS
 from cashtally.sources.tables import DATE_PARTITION
 from tests.support.compare import assert_as_defined, rows_of
 from tests.support.reads import plans_run, scans
 from tests.support.tables import (
     at,
+    bank_row,
     decision,
     deliver,
     ledger_entry,
@@ -35,6 +39,7 @@ from tests.support.tables import (
 DUE = "2022/08/03/statement_20220802.txt"
 LINE = "Q1|007|R1|100|2022-08-02 10:00:00||10:00"
 MORNING = datetime(2022, 8, 2, 10)
+AMOUNTS = ("ledger_amount", "replenishment_amount", "bank_amount")
 MONTH = Period(defaults.MONTH_START, defaults.MONTH_END)
 
 
@@ -65,8 +70,7 @@ def test_daily_reports_share_the_days_rows_and_deposits(spark, odd_day, out_dir)
         totals = daily_run(spark, odd_day, out_dir=out_dir)
     assert_as_defined(totals, "daily_run", odd_day)
     tracker = spark.read.parquet(f"{out_dir}/daily_tracker")
-    amounts = ("ledger_amount", "replenishment_amount", "bank_amount")
-    assert rows_of(tracker, "request_count", *amounts) == [(3, 200, 400, 200)]
+    assert rows_of(tracker, "request_count", *AMOUNTS) == [(3, 200, 400, 200)]
 
     read = scans(plans)
     assert read["wallet_ledger"] == read["limit_accept_log"] == read["limit_credit_ledger"] == 1
@@ -90,6 +94,60 @@ def test_daily_run_copies_no_source_that_is_partitioned_by_date(spark, odd_day,
     assert scans(summary) == {"wallet_ledger": 1}
 
 
+def test_month_to_date_reports_on_the_day_read_only_that_day(spark, odd_day, source, out_dir):
+    day_before = datetime(2022, 8, 1, 23, 59, 59, 999_999)
+    source(
+        request_log=[request("CDM2", time=day_before, ref_no="R2")],
+        bank_statement=[bank_row("R2", time=day_before), bank_row(time=None)],
+    )
+    with plans_run(spark) as plans:
+        rows = month_to_date_run(spark, odd_day, run_date=defaults.RUN_DATE, out_dir=out_dir)
+    assert ("CDM2", 100) in rows_of(rows, "log_id", "bank_amount")
+    tracker = spark.read.parquet(f"{out_dir}/daily_tracker")
+    assert rows_of(tracker, "request_count", *AMOUNTS) == [(3, 200, 400, 200)]
+
+    (plan,) = (plan for plan in plans if "_writing-daily_tracker-" in plan)
+    assert plan.count(f"GreaterThanOrEqual({DATE_PARTITION},2022-08-02)") == len(ID_COLUMNS)
+    assert re.search(r"PartitionFilters: [^\]]*deposit_date#\d+ >= 2022-08-02", plan)
+
+
+def test_search_for_unreadable_files_reaches_the_scan(spark, source, out_dir):
+    # A line without text stands for a file that is corrupted, here on purpose.
+    unreadable = statement_file("2022/08/02/statement_20220801.txt", None)
+    location = source(statement_lines=statement_file(DUE, LINE) + unreadable)
+    with plans_run(spark) as plans, pytest.raises(UnreadableStatementError, match="20220801"):
+        month_to_date_run(spark, location, run_date=defaults.RUN_DATE, out_dir=out_dir)
+    assert "IsNull(line_text)" in plans[-1]
+    assert not Path(out_dir).exists()
+
+
+def test_merge_saves_only_dates_that_hold_rows_before_swapping(spark, source, monkeypatch):
+    lines = [LINE, LINE, LINE.replace("007|R1", "|"), "Q2|K1|R2|90|2022-07-15 12:00:00||", "||||||"]
+    location = source(bank_statement=2 * [bank_row()], statement_lines=statement_file(DUE, *lines))
+    swap_in, saved = PartitionedTable._swap_in, []
+
+    def noting(table, rows):
+        saved.extend(rows_of(rows.select("deposit_date").distinct()))
+        swap_in(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "_swap_in", noting)
+    history = statement_history_upsert(spark, location)
+    assert_as_defined(history, "statement_history_upsert", location)
+    assert rows_of(history, "merge_action") == [("inserted",), ("inserted",), ("updated",)]
+    assert saved == [(date(2022, 7, 15),)]
+
+
+def test_mended_delivery_loses_its_rejects(spark, tmp_path, out_dir):
+    def rejects(folder, *lines):
+        location = deliver(tmp_path / folder, statement_lines=statement_file(DUE, *lines))
+        statement_history_upsert(spark, location, out_dir=out_dir)
+        return rows_of(spark.read.parquet(f"{out_dir}/statement_history_rejects"))
+
+    # The second line is corrupted on purpose.
+    assert rejects("first", LINE, "Q1|00") == [(DUE, 3, "Q1|00", "field_count", defaults.RUN_DATE)]
+    assert rejects("second", LINE) == []
+
+
 def test_storing_a_reconciliation_reads_each_source_once(spark, messy, out_dir):
     with plans_run(spark) as plans:
         store_reconciliation(Books(spark, messy), MONTH, out_dir)
